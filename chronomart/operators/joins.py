@@ -1,0 +1,21 @@
+"""Joins in which one key may hold a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def skew_join(
+    many: DataFrame, few: DataFrame, on: Sequence[str] | str, how: str = "inner"
+) -> DataFrame:
+    """An equi-join that adaptive execution is free to broadcast or to split by hot key.
+
+    Spark splits a skewed partition only if both inputs come straight from a shuffle and no later
+    step relies on the join's partitioning. An input that was just aggregated by the join key
+    brings its partitioning along and silently rules the split out. Adding 0 to the leading
+    (numeric) key makes the planner forget that partitioning, before the join and after it.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    afresh = {keys[0]: F.expr(f"{keys[0]} + 0")}
+    return many.join(few.withColumns(afresh), keys, how).withColumns(afresh)

@@ -1,0 +1,105 @@
+"""Point-in-time lookups whose cost does not multiply a key's events by its versions."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chronomart.operators.rows import stack
+from chronomart.operators.timeline import running_before
+
+# A key with up to this many spans is searched span by span.
+SHORT_HISTORY = 32
+# Bounds the broadcast list of long histories (32 bytes each). Keys beyond it are searched span
+# by span too, with the same result.
+MAX_LONG_HISTORIES = 50_000
+
+
+def lookup(
+    events: DataFrame, spans: DataFrame, key: str, at: str, how: str = "inner"
+) -> DataFrame:
+    """Add to each event the columns of its key's span with `valid_from <= at < valid_to`.
+
+    `spans` holds `key`, `valid_from`, `valid_to` and the columns to add. The spans of a key must
+    not overlap; a null bound is open. `how` is "inner" or "left".
+
+    The time axis of a long history is cut into as many equal cells as it has spans, and the join
+    is on key and cell. That at most doubles those spans, leaves each event a few to compare with,
+    and spreads the key over many tasks. A busy key with a short history is an ordinary skewed
+    join, which adaptive execution splits.
+    """
+    grids = F.broadcast(
+        spans.groupBy(key)
+        .agg(
+            F.expr("count(valid_from) as _cells"),
+            F.expr("min(valid_from) as _origin"),
+            F.expr("(max(valid_from) - min(valid_from) + 1) / count(*) as _width"),
+        )
+        .where(f"_cells > {SHORT_HISTORY}")
+        .orderBy(F.desc("_cells"), key)
+        .limit(MAX_LONG_HISTORIES)
+    )
+
+    def cell(time: str) -> str:
+        # Null arguments are skipped: no grid gives cell 0, and an open end gives the last cell.
+        return f"greatest(0, least(_cells - 1, floor(({time} - _origin) / _width)))"
+
+    added = [name for name in spans.columns if name not in (key, "valid_from", "valid_to")]
+    first_cell, last_cell = cell("coalesce(valid_from, _origin)"), cell("valid_to - 1")
+    placed_spans = spans.join(grids, key, "left").selectExpr(
+        f"{key} as _span_key",
+        f"explode(sequence({first_cell}, {last_cell})) as _span_cell",
+        "valid_from",
+        "valid_to",
+        *added,
+    )
+    placed_events = events.join(grids, key, "left").selectExpr(
+        *events.columns, f"{cell(at)} as _cell"
+    )
+    covers = F.expr(
+        f"{key} = _span_key and _cell = _span_cell"
+        f" and (valid_from is null or valid_from <= {at})"
+        f" and (valid_to is null or {at} < valid_to)"
+    )
+    return placed_events.join(placed_spans, covers, how).selectExpr(*events.columns, *added)
+
+
+def lookup_as_known(questions: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """Answer "which version applied at that time, going by what had arrived by that day?".
+
+    `questions` holds `key`, `at` and `known_day`; `versions` holds `key`, `effective_date` and
+    `arrival_day`, with days as numbers. Returns the distinct questions with the greatest
+    `effective_date <= at` among the versions with `arrival_day <= known_day`, or null.
+
+    The days up to any `known_day` are a union of a few blocks whose lengths are powers of two, as
+    in a Fenwick tree. Versions and questions are sent to their blocks, and a running maximum in
+    time answers each block. Rows multiply by the logarithm of the number of days and no more.
+    """
+    first, last = versions.agg(F.min("arrival_day"), F.max("arrival_day")).first()
+    first, days = (0, 1) if first is None else (first, last - first + 1)
+
+    def blocks(day: Column, bit: int) -> Column:
+        # Day a precedes day b exactly if, at their highest differing bit, a has 0 and b has 1.
+        def block(level: int) -> Column:
+            start = F.shiftleft(F.shiftright(day, level + 1), level + 1)
+            return F.when(F.getbit(day, F.lit(level)) == bit, start + (1 << level))
+
+        return F.array_compact(F.array(*map(block, range(days.bit_length()))))
+
+    days_known = F.expr(f"greatest(0, least({days}, known_day - {first} + 1))")
+    asked = questions.distinct().withColumn("_block", F.explode_outer(blocks(days_known, 1)))
+    offered = versions.withColumn("_block", F.explode(blocks(F.col("arrival_day") - first, 0)))
+    instants = (
+        stack(
+            [
+                asked.select(key, "_block", "at"),
+                offered.selectExpr(key, "_block", "effective_date as at", "effective_date"),
+            ]
+        )
+        .groupBy(key, "_block", "at")
+        .agg(F.max("effective_date").alias("_starting"))
+    )
+    answers = running_before(instants, [key, "_block"], "at", maxima={"_started": "_starting"})
+    return (
+        asked.join(answers, [key, "_block", "at"], "left")
+        .groupBy(key, "at", "known_day")
+        .agg(F.max(F.coalesce("_starting", "_started")).alias("effective_date"))
+    )
