@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.money import count_sum, money_sum
 from chronomart.functions.times import epoch_ms, month_label
-from chronomart.model import CUSTOMER, ORDERS
-from chronomart.operators.joins import skew_join
-from chronomart.operators.lookup import lookup
-from chronomart.operators.timeline import neighbours, running_before
+from chronomart.model import CUSTOMER, ORDERS, Dimension
+from chronomart.operators.skew import skew_join
+from chronomart.operators.timeline import Timelines
 from chronomart.sources.dataset import Dataset
 
 
@@ -31,7 +30,8 @@ def integrity(history: DataFrame, key: str) -> DataFrame:
             F.max(F.when(filled, F.col("expiry_date"))).alias("last_end"),
         )
     )
-    compared = running_before(starts, [key], "effective_date", maxima={"reached": "last_end"})
+    timelines = Timelines.measured(history, key)
+    compared = timelines.running_before(starts, "effective_date", maxima={"reached": "last_end"})
     # Of intervals that start together, all but the first overlap.
     faults = {
         "undated_rows": "if(effective_date is null, rows, 0)",
@@ -47,17 +47,36 @@ def integrity(history: DataFrame, key: str) -> DataFrame:
     return members.withColumn("sound", (F.col("active_rows") == 1) & (F.greatest(*faults) == 0))
 
 
-def coverage(history: DataFrame, key: str) -> DataFrame:
+def coverage(history: DataFrame, timelines: Timelines) -> DataFrame:
     """Spans that do not overlap, each with the number of rows of `history` that match within it."""
     steps = (
-        history.where("effective_date < expiry_date")
-        .selectExpr(key, "stack(2, effective_date, 1, expiry_date, -1) as (valid_from, step)")
-        .groupBy(key, "valid_from")
+        timelines.gathered(history.where("effective_date < expiry_date"))
+        .selectExpr(timelines.key, "stack(2, effective_date, 1, expiry_date, -1) as (valid_from, step)")
+        .groupBy(timelines.key, "valid_from")
         .agg(F.sum("step").alias("step"))
     )
-    depths = running_before(steps, [key], "valid_from", sums={"open": "step"})
-    bounded = neighbours(depths, key, "valid_from", following={"valid_to": "valid_from"})
-    return bounded.selectExpr(key, "valid_from", "valid_to", "open + step as matches")
+    depths = timelines.running_before(steps, "valid_from", sums={"open": "step"})
+    bounded = timelines.neighbours(depths, "valid_from", following={"valid_to": "valid_from"})
+    return bounded.withColumn("matches", F.expr("zeroifnull(open) + step")).drop("open", "step")
+
+
+def fact_pointers(facts: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
+    """Per order year: the facts whose version is gone, and those it no longer covers.
+
+    The latter were keyed before a change arrived, and are what a repair would re-key.
+    """
+    versions = history.selectExpr(f"surrogate_key as {dimension.fact_key}", "expiry_date")
+    outdated = F.expr("order_date >= expiry_date")
+    return (
+        facts.join(versions, dimension.fact_key, "left")
+        .groupBy(F.lit(dimension.name).alias("dimension"), "order_year")
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.count_if(F.isnull("expiry_date")).alias("dangling_rows"),
+            F.count_if(outdated).alias("outdated_rows"),
+            money_sum(F.when(outdated, F.col("line_amount"))).alias("outdated_amount"),
+        )
+    )
 
 
 def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +91,11 @@ def lookup_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dataset = Dataset(spark, data_dir)
     orders = dataset.source(ORDERS).where("order_date is not null").withColumn("at", epoch_ms("order_date"))
-    covered = coverage(dataset.legacy(CUSTOMER), CUSTOMER.key)
+    history = dataset.legacy(CUSTOMER)
+    timelines = Timelines.measured(history, CUSTOMER.key)
     matches, amount = F.zeroifnull("matches"), F.col("total_amount")
     return (
-        lookup(orders, covered, CUSTOMER.key, "at", "left")
+        timelines.look_up(orders, coverage(history, timelines), "at", "left")
         .groupBy(month_label(F.to_date("order_date")).alias("order_month"))
         .agg(
             F.count("*").alias("order_count"),

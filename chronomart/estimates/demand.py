@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from chronomart.defaults import FORECAST_START
 from chronomart.functions.money import count_sum
-from chronomart.functions.text import label
+from chronomart.functions.text import category
 from chronomart.model import LINES, ORDERS, PRODUCT, PRODUCTS
 from chronomart.sources.dataset import Dataset
 from chronomart.sources.scratch import materialize
@@ -29,7 +29,7 @@ def price_elasticity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     ordered = lines.join(dataset.source(ORDERS), "order_id")
     products = (
         StagedStar(dataset)
-        .as_ordered(ordered, PRODUCT, label("category").alias("category"))
+        .as_ordered(ordered, PRODUCT, category())
         .groupBy("category", "product_id")
         .agg(
             F.count("*").alias("lines"),
@@ -78,7 +78,7 @@ def category_demand_forecast(
         dataset.source(LINES)
         .join(days.where(F.col("day") < horizon), "order_id")
         .join(dataset.source(PRODUCTS), "product_id", "left")
-        .groupBy(label("category").alias("category"), "day")
+        .groupBy(category(), "day")
         .agg(count_sum("quantity").alias("units"))
     )
 

@@ -147,7 +147,7 @@ def tier_upgrade_uplift(
         .select("month", "from_tier", "to_tier", "buying.*")
         .fillna(0)
     )
-    step = tier_rank(F.col("to_tier")) - tier_rank(F.col("from_tier"))
+    step = tier_rank("to_tier") - tier_rank("from_tier")
     bands = "struct(month, floor(4 * log2(1 + prior_orders)), floor(log2(1 + greatest(prior_spend, 0))))"
     eligible = customers.where(F.col("from_tier").isin(*TIERS[:-1]) & (step >= 0))
     return upgrade_effect(eligible.withColumns({"upgraded": step > 0, "stratum": F.expr(bands)}))

@@ -97,7 +97,7 @@ def tier_upgrade_model(
 ) -> DataFrame:
     """Each lower-tier member's probability of a higher tier a month on, and whether they got it."""
     snapshots = _snapshots(Dataset(spark, data_dir), cutoff, training_months)
-    upgraded = tier_rank(F.col("next_tier")) > tier_rank(F.col("tier"))
+    upgraded = tier_rank("next_tier") > tier_rank("tier")
     members = snapshots.where(F.col("tier").isin(*TIERS[:-1])).withColumn("upgraded", upgraded)
     features = [*map(F.log1p, ("all_orders", "recent_orders")), _is_tier(TIERS[1])]
     scored = _scored(members, "upgraded", features)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.functions.text import ALL, label
+from chronomart.functions.text import ALL, label, tier
 from chronomart.functions.times import month_label
 from chronomart.model import CUSTOMER, LINES, ORDERS, PRODUCT
 from chronomart.operators.rows import stack
@@ -58,7 +58,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
         .as_ordered(orders, CUSTOMER, "membership_tier", how="left")
         .groupBy(
             month_label(F.to_date("order_date")).alias("order_month"),
-            label("membership_tier").alias("tier"),
+            tier(),
         )
         .agg(F.count("*").alias("order_count"), quantiles.alias("quantiles"))
         .withColumns({f"p{p}": F.col("quantiles")[index] for index, p in enumerate(percents)})

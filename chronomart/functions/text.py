@@ -20,11 +20,21 @@ def label(text: Column | str) -> Column:
     return F.when(F.trim(text) != "", folded(text)).otherwise(UNKNOWN)
 
 
-def town(address: str) -> Column:
-    """The label after the last comma of an address; 'unknown' without one."""
-    return label(F.when(F.col(address).contains(","), F.substring_index(address, ",", -1)))
+def tier(name: str = "tier") -> Column:
+    """A customer row's membership tier as a label."""
+    return label("membership_tier").alias(name)
 
 
-def tier_rank(tier: Column) -> Column:
+def category(name: str = "category") -> Column:
+    """A product row's category as a label."""
+    return label("category").alias(name)
+
+
+def town(name: str) -> Column:
+    """The label after the last comma of a customer row's address; 'unknown' without one."""
+    return label(F.expr("if(contains(address, ','), substring_index(address, ',', -1), null)")).alias(name)
+
+
+def tier_rank(tier_label: str) -> Column:
     """1 for the lowest tier label and upwards; 0 for any other label."""
-    return F.array_position(F.lit(list(TIERS)), tier)
+    return F.array_position(F.lit(list(TIERS)), F.col(tier_label))

@@ -33,12 +33,12 @@ def utc_year(millis: str) -> Column:
 
 
 def utc_month(millis: str) -> Column:
-    """The UTC month of an epoch-millisecond column, as 'yyyy-MM'."""
-    return month_label(utc_date(millis))
+    """The first day of the UTC month of an epoch-millisecond column."""
+    return F.trunc(utc_date(millis), "month")
 
 
 def month_label(day: Column | str) -> Column:
-    """The month of a date as 'yyyy-MM'."""
+    """The month of a date as 'yyyy-MM'. Formatting is slow, so it is best done after grouping."""
     return F.date_format(day, "yyyy-MM")
 
 

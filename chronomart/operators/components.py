@@ -7,7 +7,7 @@ never adds edges, and a chain of n nodes takes about log n passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.operators.joins import skew_join
+from chronomart.operators.skew import skew_join
 from chronomart.sources.scratch import materialize
 
 

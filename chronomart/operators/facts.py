@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from enum import Enum
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.money import line_amount
@@ -11,9 +11,9 @@ from chronomart.functions.text import UNKNOWN
 from chronomart.functions.times import day_number, utc_year
 from chronomart.model import CUSTOMER, FACT_SCHEMA, LINES, ORDERS, PRODUCT, UNKNOWN_KEY, Dimension
 from chronomart.operators.history import spans
-from chronomart.operators.joins import skew_join
-from chronomart.operators.lookup import lookup
+from chronomart.operators.skew import has_hot_key, skew_join
 from chronomart.operators.rows import keep_greatest, stack
+from chronomart.operators.timeline import Timelines
 
 Histories = Mapping[Dimension, DataFrame]
 
@@ -31,14 +31,31 @@ def latest_orders(staged: DataFrame) -> DataFrame:
     return keep_greatest(staged, ORDERS.key, ["load_date"])
 
 
-def latest_lines(staged: DataFrame) -> DataFrame:
-    """One row per order and product: the copy that landed last."""
-    return keep_greatest(staged, LINES.key, ["load_date"])
+def latest_lines(staged: DataFrame, **measures: Column) -> DataFrame:
+    """One row per order and product: the copy that landed last, with `measures` over all copies."""
+    return keep_greatest(staged, LINES.key, ["load_date"], **measures)
+
+
+def _as_headers(orders: DataFrame) -> DataFrame:
+    return orders.withColumnRenamed("load_date", "header_on")
 
 
 def with_headers(lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
     """Lines with their order's columns; the header's own load date becomes `header_on`."""
-    return skew_join(lines, orders.withColumnRenamed("load_date", "header_on"), "order_id", how)
+    return skew_join(lines, _as_headers(orders), "order_id", how)
+
+
+def order_lines(
+    staged_lines: DataFrame, orders: DataFrame, how: str = "inner", **measures: Column
+) -> DataFrame:
+    """The `latest_lines` of a stored table `with_headers`.
+
+    Unless one order is hot, a single shuffle of the lines by order serves both steps.
+    """
+    if has_hot_key(staged_lines, "order_id"):
+        return with_headers(latest_lines(staged_lines, **measures), orders, how)
+    lines = latest_lines(staged_lines.repartition("order_id"), **measures)
+    return lines.join(_as_headers(orders), "order_id", how)
 
 
 def with_version(
@@ -61,17 +78,18 @@ def with_version(
         )
         before_first = first.select(dimension.key, F.expr("effective_date as valid_to"), *pointer)
         versions = stack([versions, before_first])
+    timelines = Timelines.measured(history, dimension.key)
     if unmatched is Unmatched.UNKNOWN_MEMBER:
-        found = lookup(rows, versions, dimension.key, at, "left")
-        return found.fillna(UNKNOWN_KEY, [dimension.fact_key])
-    return lookup(rows, versions, dimension.key, at)
+        return timelines.look_up(rows, versions, at, "left").fillna({dimension.fact_key: UNKNOWN_KEY})
+    return timelines.look_up(rows, versions, at)
 
 
 def as_facts(sales: DataFrame) -> DataFrame:
-    """Keyed order lines in the columns of the fact table."""
+    """Keyed order lines as fact rows, whose `load_date` is the later of line's and header's."""
     derived = {
         "order_year": F.coalesce(utc_year("order_date"), F.lit(UNKNOWN)),
         "line_amount": line_amount(),
+        "load_date": F.greatest("load_date", "header_on"),
     }
     return sales.withColumns(derived).selectExpr(*FACT_SCHEMA)
 
@@ -82,14 +100,13 @@ def build_facts(
     histories: Histories,
     unmatched: Unmatched = Unmatched.DROP,
 ) -> DataFrame:
-    """One fact per line that has a header; its `load_date` is the later of the two.
+    """One fact per line that has a header, whichever dates the two landed on.
 
     Customers are looked up once per order, before the headers are spread over the lines.
     """
     orders = with_version(latest_orders(staged_orders), histories[CUSTOMER], CUSTOMER, unmatched)
-    lines = with_headers(latest_lines(staged_lines), orders)
-    sales = with_version(lines, histories[PRODUCT], PRODUCT, unmatched)
-    return as_facts(sales.withColumn("load_date", F.greatest("load_date", "header_on")))
+    lines = order_lines(staged_lines, orders)
+    return as_facts(with_version(lines, histories[PRODUCT], PRODUCT, unmatched))
 
 
 def _with_version_as_loaded(
@@ -108,7 +125,8 @@ def _with_version_as_loaded(
     )
     previous_load = F.lag("valid_to").over(Window.partitionBy(key).orderBy("valid_to"))
     horizons = opened.withColumn("valid_from", previous_load)
-    seen = lookup(rows.withColumn("_day", day_number("load_date")), horizons, key, "_day", "left")
+    numbered = rows.withColumn("_day", day_number("load_date"))
+    seen = Timelines.measured(history, key).look_up(numbered, horizons, "_day", "left")
     seen = seen.selectExpr(*rows.columns, "least(order_date, _unseen_from - 1) as _seen_at")
     return with_version(seen, history, dimension, at="_seen_at").drop("_seen_at")
 
@@ -126,4 +144,5 @@ def replay_facts(
     orders = _with_version_as_loaded(orders, histories[CUSTOMER], CUSTOMER, since)
     lines = skew_join(staged_lines, orders, same_load)
     sales = _with_version_as_loaded(lines, histories[PRODUCT], PRODUCT, since)
-    return as_facts(keep_greatest(sales, LINES.key, ["load_date", "quantity", "unit_price"]))
+    last_loaded = keep_greatest(sales, LINES.key, ["load_date", "quantity", "unit_price"])
+    return as_facts(last_loaded.withColumn("header_on", F.col("load_date")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.times import day_number, midnight_ms
 from chronomart.model import OPEN_END, Dimension
 from chronomart.operators.rows import keep_greatest
-from chronomart.operators.timeline import neighbours
+from chronomart.operators.timeline import Timelines
 
 
 def dated(staged: DataFrame, dimension: Dimension) -> DataFrame:
@@ -44,19 +44,19 @@ def ending_at(next_start: Column) -> dict[str, Column]:
     return {"expiry_date": F.coalesce(next_start, F.lit(OPEN_END)), "is_active": next_start.isNull()}
 
 
-def with_validity(versions: DataFrame, key: str) -> DataFrame:
+def with_validity(versions: DataFrame, timelines: Timelines) -> DataFrame:
     """End each version where the member's next one starts; the last one stays active."""
-    linked = neighbours(versions, key, "effective_date", following={"_next": "effective_date"})
+    linked = timelines.neighbours(versions, "effective_date", following={"_next": "effective_date"})
     return linked.withColumns(ending_at(F.col("_next"))).drop("_next")
 
 
-def changes_only(versions: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+def changes_only(versions: DataFrame, timelines: Timelines, tracked: Sequence[str]) -> DataFrame:
     """Drop versions whose `tracked` columns all equal those of the version before.
 
     Adds the struct `previous` with that version's tracked columns; it is null on a first version.
     """
     state = F.struct(*tracked)
-    linked = neighbours(versions, key, "effective_date", previous={"previous": state})
+    linked = timelines.neighbours(versions, "effective_date", previous={"previous": state})
     return linked.where(~state.eqNullSafe(F.col("previous")))
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from chronomart.model import Dimension
 from chronomart.operators.history import dated, ending_at, with_validity
-from chronomart.operators.joins import skew_join
+from chronomart.operators.skew import skew_join
 from chronomart.operators.numbering import with_surrogate_keys
 from chronomart.operators.rows import keep_greatest, stack
+from chronomart.operators.timeline import Timelines
 
 
 def daily_states(staged: DataFrame, dimension: Dimension) -> DataFrame:
@@ -112,7 +113,7 @@ def splice(
         )
         .select(*identity, "surrogate_key", "_copy.*", "_stored")
     )
-    ended = with_validity(combined, dimension.key)
+    ended = with_validity(combined, Timelines(dimension.key))
     return ended.where(~whole.eqNullSafe(F.col("_stored"))).select(*dimension.schema)
 
 
@@ -120,7 +121,7 @@ def without_loads_after(history: DataFrame, dimension: Dimension, load_date: str
     """The remaining history of those members who got a version after `load_date`."""
     undone = F.col("load_date") > load_date
     remaining = _histories_of(history.where(~undone), history.where(undone), dimension.key)
-    return with_validity(remaining, dimension.key)
+    return with_validity(remaining, Timelines(dimension.key))
 
 
 def repair(damaged: DataFrame, dimension: Dimension, last_key: int) -> DataFrame:
@@ -138,4 +139,5 @@ def repair(damaged: DataFrame, dimension: Dimension, last_key: int) -> DataFrame
         .withColumn("rekeyed", F.struct(*identity) != F.col("_owner"))
         .withColumn("surrogate_key", F.expr("if(rekeyed, surrogate_key, old_key)"))
     )
-    return with_validity(keyed, dimension.key).select(*dimension.schema, "old_key", "rekeyed")
+    valid = with_validity(keyed, Timelines.measured(damaged, dimension.key))
+    return valid.select(*dimension.schema, "old_key", "rekeyed")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronomart.operators.joins import skew_join
+from chronomart.operators.skew import skew_join
 from chronomart.sources.scratch import materialize
 
 KEY_LANES = 16_384

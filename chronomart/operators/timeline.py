@@ -1,95 +1,170 @@
-"""Window functions along each key's timeline that never gather a whole key in one task.
+"""Window functions and lookups along each key's timeline, however long that is."""
 
-Rows are first windowed within one hour of one key. Only the rows at the edges of those hours
-then meet per key. Times must be distinct within a key, so both kinds of group are bounded by the
-clock and not by the data: the milliseconds of an hour, and two rows per hour of history.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.times import HOUR_MS
+from chronomart.operators.skew import afresh
+
+# A timeline of up to this many rows is windowed whole and searched row by row.
+SHORT_TIMELINE = 128
+# Bounds the broadcast list of long timelines (32 bytes each). Keys beyond it are searched row by
+# row too, with the same result.
+MAX_GRIDS = 50_000
 
 Values = Mapping[str, Column | str]
 
 
-def _by_hour(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("_hour", F.expr(f"floor({time} / {HOUR_MS})"))
+@dataclass(frozen=True)
+class Timelines:
+    """The rows of each value of `key`, in the order of an epoch-millisecond column.
+
+    Times must be distinct within a key. Unless all timelines are known to be `short`, no window
+    holds a whole key: rows are windowed within one hour of one key, and only the rows at the edges
+    of those hours then meet per key. The clock bounds both kinds of group, not the data.
+    """
+
+    key: str
+    short: bool = False
+
+    @classmethod
+    def measured(cls, rows: DataFrame, key: str) -> "Timelines":
+        """Timelines for `rows` or any subset. Reading one column here can save several shuffles."""
+        return cls(key, rows.groupBy(key).count().where(f"count > {SHORT_TIMELINE}").isEmpty())
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows partitioned by key if that is safe, so that later steps per key share one shuffle."""
+        return rows.repartition(self.key) if self.short else rows
+
+    def neighbours(
+        self,
+        rows: DataFrame,
+        time: str,
+        previous: Values | None = None,
+        following: Values | None = None,
+    ) -> DataFrame:
+        """Add values of the key's `previous` and `following` row; null where there is none."""
+        shifts = [(name, F.lag(value), "_first") for name, value in (previous or {}).items()]
+        shifts += [(name, F.lead(value), "_last") for name, value in (following or {}).items()]
+        if self.short:
+            timeline = Window.partitionBy(self.key).orderBy(time)
+            return rows.withColumns({name: shift.over(timeline) for name, shift, _ in shifts})
+
+        in_hour = Window.partitionBy(self.key, "_hour").orderBy(time)
+        local = _with_hour(rows, time).withColumns(
+            {
+                "_first": F.lag(time).over(in_hour).isNull(),
+                "_last": F.lead(time).over(in_hour).isNull(),
+                **{name: shift.over(in_hour) for name, shift, _ in shifts},
+            }
+        )
+        among_edges = Window.partitionBy(self.key, "_inner_hour").orderBy(time)
+        return (
+            local.withColumn("_inner_hour", F.expr("if(_first or _last, null, _hour)"))
+            .withColumns(
+                {
+                    name: F.when(F.col(edge), shift.over(among_edges)).otherwise(F.col(name))
+                    for name, shift, edge in shifts
+                }
+            )
+            .drop("_hour", "_inner_hour", "_first", "_last")
+        )
+
+    def running_before(
+        self, rows: DataFrame, time: str, sums: Values | None = None, maxima: Values | None = None
+    ) -> DataFrame:
+        """Add `sums` and `maxima` over the key's strictly earlier rows; null where there are none."""
+        totals = [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
+        totals += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
 
+        def earlier(*groups: str):
+            ordered = Window.partitionBy(self.key, *groups).orderBy(time)
+            return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-def neighbours(
-    rows: DataFrame,
-    key: str,
-    time: str,
-    previous: Values | None = None,
-    following: Values | None = None,
-) -> DataFrame:
-    """Add values of the key's `previous` and `following` row in time; null where there is none."""
-    shifts = [(name, F.lag(value), "_first") for name, value in (previous or {}).items()]
-    shifts += [(name, F.lead(value), "_last") for name, value in (following or {}).items()]
-
-    in_hour = Window.partitionBy(key, "_hour").orderBy(time)
-    local = _by_hour(rows, time).withColumns(
-        {
-            "_first": F.lag(time).over(in_hour).isNull(),
-            "_last": F.lead(time).over(in_hour).isNull(),
-            **{name: shift.over(in_hour) for name, shift, _ in shifts},
-        }
-    )
-    among_edges = Window.partitionBy(key, "_inner_hour").orderBy(time)
-    return (
-        local.withColumn("_inner_hour", F.expr("if(_first or _last, null, _hour)"))
-        .withColumns(
+        if self.short:
+            return rows.withColumns(
+                {name: total(value).over(earlier()) for name, value, total, _ in totals}
+            )
+
+        # An hour's first row carries that hour's total out, and the earlier hours' total back.
+        in_hour = Window.partitionBy(self.key, "_hour").orderBy(time)
+        whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        hour_totals = _with_hour(rows, time).withColumns(
+            {
+                "_inner_hour": F.when(F.row_number().over(in_hour) > 1, F.col("_hour")),
+                **{name: total(value).over(whole_hour) for name, value, total, _ in totals},
+            }
+        )
+        carried = hour_totals.withColumns(
             {
-                name: F.when(F.col(edge), shift.over(among_edges)).otherwise(F.col(name))
-                for name, shift, edge in shifts
+                name: F.when(F.isnull("_inner_hour"), total(name).over(earlier("_inner_hour")))
+                for name, _, total, _ in totals
             }
         )
-        .drop("_hour", "_inner_hour", "_first", "_last")
-    )
-
-
-def running_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    sums: Values | None = None,
-    maxima: Values | None = None,
-) -> DataFrame:
-    """Add `sums` (0 if empty) and `maxima` (null if empty) over the key's strictly earlier rows."""
-
-    def add(left: Column, right: Column) -> Column:
-        return F.zeroifnull(left) + F.zeroifnull(right)
-
-    totals = [(name, value, F.sum, add) for name, value in (sums or {}).items()]
-    totals += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
-
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy(time)
-    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier_in_hour = in_hour.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_hours = (
-        Window.partitionBy(*keys, "_inner_hour")
-        .orderBy(time)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    # An hour's first row carries that hour's total out, and the earlier hours' total back.
-    hour_totals = _by_hour(rows, time).withColumns(
-        {
-            "_inner_hour": F.when(F.row_number().over(in_hour) > 1, F.col("_hour")),
-            **{name: total(value).over(whole_hour) for name, value, total, _ in totals},
-        }
-    )
-    carried = hour_totals.withColumns(
-        {
-            name: F.when(F.isnull("_inner_hour"), total(name).over(earlier_hours))
-            for name, _, total, _ in totals
-        }
-    )
-    return carried.withColumns(
-        {
-            name: combine(F.max(name).over(whole_hour), total(value).over(earlier_in_hour))
-            for name, value, total, combine in totals
-        }
-    ).drop("_hour", "_inner_hour")
+        return carried.withColumns(
+            {
+                name: combine(F.max(name).over(whole_hour), total(value).over(earlier("_hour")))
+                for name, value, total, combine in totals
+            }
+        ).drop("_hour", "_inner_hour")
+
+    def look_up(self, events: DataFrame, spans: DataFrame, at: str, how: str = "inner") -> DataFrame:
+        """Add to each event the columns of its key's span with `valid_from <= at < valid_to`.
+
+        `spans` holds the key, `valid_from`, `valid_to` and the columns to add. A key's spans must
+        not overlap; a null bound is open. `how` is "inner" or "left". A key with many events is an
+        ordinary skewed join, which adaptive execution splits.
+        """
+        covers = (
+            f"{self.key} = _key and (valid_from is null or valid_from <= {at})"
+            f" and (valid_to is null or {at} < valid_to)"
+        )
+        if not self.short:
+            events, spans = self._in_cells(events, spans, at)
+            covers += " and _cell = _span_cell"
+        spans = spans.selectExpr(f"* except ({self.key})", f"{afresh(self.key)} as _key")
+        found = events.join(spans, F.expr(covers), how).withColumn(self.key, F.expr(afresh(self.key)))
+        return found.drop("_key", "_cell", "_span_cell", "valid_from", "valid_to")
+
+    def _in_cells(self, events: DataFrame, spans: DataFrame, at: str) -> tuple[DataFrame, DataFrame]:
+        """Cut each long timeline into as many equal cells as it has spans, and place both sides.
+
+        That about doubles those spans, but leaves each event a few to compare with instead of all,
+        and spreads the key over many tasks.
+        """
+        grids = F.broadcast(
+            spans.groupBy(self.key)
+            .agg(
+                F.expr("count(valid_from) as _cells"),
+                F.expr("min(valid_from) as _origin"),
+                F.expr("(max(valid_from) - min(valid_from) + 1) / count(*) as _width"),
+            )
+            .where(f"_cells > {SHORT_TIMELINE}")
+            .orderBy(F.desc("_cells"), self.key)
+            .limit(MAX_GRIDS)
+        )
+
+        def cell(time: str) -> str:
+            # Null arguments are skipped: no grid gives cell 0, and an open end gives the last cell.
+            return f"greatest(0, least(_cells - 1, floor(({time} - _origin) / _width)))"
+
+        def placed(rows: DataFrame, cells: str) -> DataFrame:
+            gridded = rows.join(grids, self.key, "left")
+            return gridded.selectExpr(*rows.columns, cells)
+
+        first, last = cell("coalesce(valid_from, _origin)"), cell("valid_to - 1")
+        return (
+            placed(events, f"{cell(at)} as _cell"),
+            placed(spans, f"explode(sequence({first}, {last})) as _span_cell"),
+        )
+
+
+def _with_hour(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("_hour", F.expr(f"floor({time} / {HOUR_MS})"))
+
+
+def _add(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)

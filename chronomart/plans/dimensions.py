@@ -17,6 +17,7 @@ from chronomart.operators.history import (
 )
 from chronomart.operators.numbering import with_surrogate_keys
 from chronomart.operators.rows import keep_greatest, stack
+from chronomart.operators.timeline import Timelines
 from chronomart.session import concurrently, literal_rows
 from chronomart.sources.warehouse import Warehouse
 
@@ -74,11 +75,12 @@ class DimensionLoader:
         The unknown member has no business key and is not active, so later jobs leave it alone.
         """
         key = self.dimension.key
-        versions = latest_copies(staged, self.dimension)
+        timelines = Timelines.measured(staged, key)
+        versions = latest_copies(timelines.gathered(staged), self.dimension)
         if drop_unchanged:
-            versions = changes_only(versions, key, self.dimension.attributes).drop("previous")
-        keyed = with_surrogate_keys(versions, [key, "effective_date"], self.last_key())
-        history = with_validity(keyed, key)
+            versions = changes_only(versions, timelines, self.dimension.attributes).drop("previous")
+        history = with_validity(versions, timelines)
+        history = with_surrogate_keys(history, [key, "effective_date"], self.last_key())
         if unknown_member:
             known = {"surrogate_key": "bigint", "expiry_date": "bigint", "is_active": "boolean"}
             member = literal_rows(self.warehouse.spark, [(UNKNOWN_KEY, OPEN_END, False)], known)
@@ -148,8 +150,5 @@ class CurrentStates:
 
     def upsert(self, staged: DataFrame) -> None:
         """Take in staged rows. An older state never overwrites a newer one, whenever it lands."""
-        key = [self.dimension.key]
-        offered = dated(staged, self.dimension)
-        stored = self.read().join(offered.select(key).distinct(), key, "left_semi")
-        latest = keep_greatest(stack([stored, offered]), key, ["effective_date", "load_date"])
-        self.table.upsert(latest, on=key)
+        states = stack([self.read(), dated(staged, self.dimension)])
+        self.table.replace(keep_greatest(states, [self.dimension.key], ["effective_date", "load_date"]))

@@ -2,24 +2,25 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.times import day_number
 from chronomart.model import CUSTOMER, DIMENSIONS, LINES, ORDERS, PRODUCT, Dimension
-from chronomart.operators.facts import as_facts, with_headers
+from chronomart.operators.facts import as_facts, order_lines
+from chronomart.operators.hindsight import look_up_as_known
 from chronomart.operators.history import dated, spans
-from chronomart.operators.joins import skew_join
-from chronomart.operators.lookup import lookup, lookup_as_known
 from chronomart.operators.rows import keep_greatest, stack
+from chronomart.operators.skew import skew_join
+from chronomart.operators.timeline import Timelines
 from chronomart.session import concurrently
 from chronomart.sources.dataset import Staging
 from chronomart.sources.scratch import materialize
 from chronomart.sources.warehouse import Warehouse
 
 
-def _came_late(dimension: Dimension) -> Column:
-    return F.col(f"{dimension.role}_arrival_day") > F.col("known_day")
+def _came_late(*dimensions: Dimension) -> str:
+    return " or ".join(f"{dimension.role}_arrival_day > known_day" for dimension in dimensions)
 
 
 def _old(dimension: Dimension) -> str:
@@ -36,8 +37,7 @@ class LateKeys:
     def __init__(self, staging: Staging, warehouse: Warehouse):
         self._staging = staging
         self._warehouse = warehouse
-        arrivals = (partial(self._with_arrivals, dimension) for dimension in DIMENSIONS)
-        self._versions = dict(zip(DIMENSIONS, concurrently(warehouse.spark, arrivals)))
+        self._versions = self._per_dimension(self._with_arrivals)
         self._sales = materialize(self._keyed_today())
         self._late = materialize(self._with_old_versions())
 
@@ -46,33 +46,36 @@ class LateKeys:
         return as_facts(self._late)
 
     def facts_as_first_keyed(self) -> DataFrame:
-        """The facts with the keys they got then; a line that found no version was dropped."""
+        """All facts with the keys they got then; a line that found no version was dropped."""
         then = self._late
         for dimension, versions in self._versions.items():
-            pointers = versions.select(
+            pointers = versions.selectExpr(
                 dimension.key,
-                F.col("effective_date").alias(_old(dimension)),
-                F.col("effective_date").alias(dimension.fact_effective),
-                F.col("surrogate_key").alias(dimension.fact_key),
+                f"effective_date as {_old(dimension)}",
+                f"effective_date as {dimension.fact_effective}",
+                f"surrogate_key as {dimension.fact_key}",
             )
             unkeyed = then.drop(dimension.fact_key, dimension.fact_effective)
             then = unkeyed.join(pointers, [dimension.key, _old(dimension)])
-        on_time = self._sales.where(~_came_late(CUSTOMER) & ~_came_late(PRODUCT))
+        on_time = self._sales.where(f"not ({_came_late(*DIMENSIONS)})")
         return stack([as_facts(on_time), as_facts(then)])
 
     def changes(self) -> DataFrame:
         """The lines whose versions differ: to 'insert' if dropped then, else to 'rekey'."""
-        dropped = F.isnull(_old(CUSTOMER)) | F.isnull(_old(PRODUCT))
-        return self._late.select(
+        return self._late.selectExpr(
             *LINES.key,
             "keyed_on",
             _old(CUSTOMER),
-            F.expr("customer_effective as new_customer_effective"),
+            "customer_effective as new_customer_effective",
             _old(PRODUCT),
-            F.expr("product_effective as new_product_effective"),
-            F.when(dropped, "insert").otherwise("rekey").alias("action"),
+            "product_effective as new_product_effective",
+            f"if({_old(CUSTOMER)} is null or {_old(PRODUCT)} is null, 'insert', 'rekey') as action",
         )
 
+    def _per_dimension(self, step) -> dict[Dimension, DataFrame]:
+        steps = (partial(step, dimension) for dimension in DIMENSIONS)
+        return dict(zip(DIMENSIONS, concurrently(self._warehouse.spark, steps)))
+
     def _with_arrivals(self, dimension: Dimension) -> DataFrame:
         identity = [dimension.key, "effective_date"]
         states = dated(self._staging.staged(dimension.feed), dimension)
@@ -81,41 +84,40 @@ class LateKeys:
         return materialize(history.join(arrivals, identity))
 
     def _with_version(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
+        history = self._versions[dimension]
         versions = spans(
-            self._versions[dimension],
+            history,
             dimension.key,
             F.col("surrogate_key").alias(dimension.fact_key),
             F.col("effective_date").alias(dimension.fact_effective),
             F.col("arrival_day").alias(f"{dimension.role}_arrival_day"),
         )
-        return lookup(rows, versions, dimension.key, "order_date")
+        return Timelines.measured(history, dimension.key).look_up(rows, versions, "order_date")
 
     def _keyed_today(self) -> DataFrame:
         staged, arrival = self._staging.staged, F.min("load_date")
         orders = keep_greatest(staged(ORDERS), ORDERS.key, ["load_date"], order_arrival=arrival)
-        lines = keep_greatest(staged(LINES), LINES.key, ["load_date"], line_arrival=arrival)
-        sales = self._with_version(with_headers(lines, self._with_version(orders, CUSTOMER)), PRODUCT)
+        lines = order_lines(staged(LINES), self._with_version(orders, CUSTOMER), line_arrival=arrival)
         return (
-            sales.withColumn("load_date", F.greatest("load_date", "header_on"))
+            self._with_version(lines, PRODUCT)
             .withColumn("keyed_on", F.greatest("order_arrival", "line_arrival"))
             .withColumn("known_day", day_number("keyed_on"))
-            .drop("header_on", "order_arrival", "line_arrival")
+            .drop("order_arrival", "line_arrival")
         )
 
-    def _with_old_versions(self) -> DataFrame:
+    def _known_then(self, dimension: Dimension) -> DataFrame:
         """Only sales whose present version came late can have had another, so only they are asked."""
-        late = self._sales.where(_came_late(CUSTOMER) | _came_late(PRODUCT))
-        late = asked = late.withColumn("at", F.col("order_date"))
-        for dimension, versions in self._versions.items():
-            question = [dimension.key, "at", "known_day"]
-            questions = asked.where(_came_late(dimension)).select(*question)
-            members = questions.select(dimension.key).distinct()
-            candidates = skew_join(versions, members, dimension.key, "left_semi")
-            answers = lookup_as_known(questions, candidates, dimension.key)
-            old = F.when(_came_late(dimension), F.col("effective_date"))
-            late = (
-                skew_join(late, answers, question, "left")
-                .withColumn(_old(dimension), old.otherwise(F.col(dimension.fact_effective)))
-                .drop("effective_date")
-            )
+        late = self._sales.where(_came_late(dimension))
+        questions = late.selectExpr(dimension.key, "order_date as at", "known_day")
+        members = late.select(dimension.key).distinct()
+        candidates = skew_join(self._versions[dimension], members, dimension.key, "left_semi")
+        answers = look_up_as_known(questions, candidates, dimension.key)
+        return materialize(answers.withColumnRenamed("at", "order_date"))
+
+    def _with_old_versions(self) -> DataFrame:
+        late = self._sales.where(_came_late(*DIMENSIONS))
+        for dimension, answers in self._per_dimension(self._known_then).items():
+            old = f"if({_came_late(dimension)}, effective_date, {dimension.fact_effective})"
+            answered = skew_join(late, answers, [dimension.key, "order_date", "known_day"], "left")
+            late = answered.withColumn(_old(dimension), F.expr(old)).drop("effective_date")
         return late

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.operators.joins import skew_join
+from chronomart.operators.skew import skew_join
 from chronomart.operators.rows import stack
 from chronomart.sources.warehouse import Warehouse
 

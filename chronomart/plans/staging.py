@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.model import LINES, ORDERS, Feed, ddl
-from chronomart.operators.rows import keep_greatest, stack
+from chronomart.operators.facts import latest_lines
+from chronomart.operators.rows import stack
 from chronomart.session import concurrently
 from chronomart.sources.scratch import store
 
@@ -54,11 +55,5 @@ def validate(staged: Mapping[Feed, DataFrame], folder: str) -> DataFrame:
 
 def compact_lines(staged_lines: DataFrame, path: str) -> DataFrame:
     """Write the order lines to `path` with one row per key: the last copy, and how many there were."""
-    compacted = keep_greatest(
-        staged_lines,
-        LINES.key,
-        ["load_date"],
-        first_load_date=F.min("load_date"),
-        copies=F.count("*"),
-    )
+    compacted = latest_lines(staged_lines, first_load_date=F.min("load_date"), copies=F.count("*"))
     return store(compacted.hint("rebalance", "load_date"), path, "load_date")

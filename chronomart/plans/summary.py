@@ -9,7 +9,7 @@ from chronomart.functions.money import AMOUNT, line_amount
 from chronomart.functions.times import utc_date
 from chronomart.model import LINES, ORDERS
 from chronomart.operators.facts import latest_lines, latest_orders, with_headers
-from chronomart.operators.joins import skew_join
+from chronomart.operators.skew import skew_join
 from chronomart.operators.rows import stack
 from chronomart.sources.dataset import Staging
 from chronomart.sources.published import PublishedTable

@@ -9,7 +9,7 @@ from chronomart.functions.times import DAY_MS, midnight_ms
 from chronomart.model import CUSTOMER, CUSTOMERS, ORDERS
 from chronomart.operators.components import component_roots
 from chronomart.operators.history import dated, state_before
-from chronomart.operators.joins import skew_join
+from chronomart.operators.skew import skew_join
 from chronomart.sources.dataset import Dataset
 from chronomart.sources.star import StagedStar
 

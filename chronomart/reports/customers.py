@@ -5,21 +5,18 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.money import cents, count_sum, line_amount, money_sum
 from chronomart.functions.text import UNKNOWN, label, town
-from chronomart.functions.times import DAY_MS, month_label, utc_date
+from chronomart.functions.times import DAY_MS, month_label, utc_month
 from chronomart.model import CUSTOMER
-from chronomart.operators.history import spans
-from chronomart.operators.lookup import lookup
 from chronomart.operators.numbering import with_rank
-from chronomart.operators.timeline import neighbours
 from chronomart.sources.scratch import materialize
 from chronomart.sources.star import open_star
 
 
 def customer_change_profile(spark: SparkSession, location: str) -> DataFrame:
     """Per customer: how many versions, which attributes changed how often, and how long they last."""
-    version = F.struct("effective_date", *CUSTOMER.attributes)
-    versions = open_star(spark, location).versions(CUSTOMER)
-    linked = neighbours(versions, "customer_id", "effective_date", previous={"previous": version})
+    star = open_star(spark, location)
+    version = {"previous": F.struct("effective_date", *CUSTOMER.attributes)}
+    linked = star.timelines(CUSTOMER).neighbours(star.history(CUSTOMER), "effective_date", version)
 
     def same(*attributes: str) -> Column:
         return F.expr(" and ".join(f"{name} <=> previous.{name}" for name in attributes))
@@ -44,11 +41,12 @@ def customer_change_profile(spark: SparkSession, location: str) -> DataFrame:
 
 def town_migration_flows(spark: SparkSession, location: str) -> DataFrame:
     """Moves between known towns; `net_moves` is less the moves in the opposite direction."""
-    versions = open_star(spark, location).versions(CUSTOMER)
-    towns = versions.select("customer_id", "effective_date", town("address").alias("to_town"))
+    star = open_star(spark, location)
+    towns = star.history(CUSTOMER).select("customer_id", "effective_date", town("to_town"))
     route = ["from_town", "to_town"]
     flows = (
-        neighbours(towns, "customer_id", "effective_date", previous={"from_town": "to_town"})
+        star.timelines(CUSTOMER)
+        .neighbours(towns, "effective_date", previous={"from_town": "to_town"})
         .where(f"from_town != to_town and '{UNKNOWN}' not in (from_town, to_town)")
         .groupBy(*route)
         .agg(F.count("*").alias("moves"), F.countDistinct("customer_id").alias("customer_count"))
@@ -60,15 +58,13 @@ def town_migration_flows(spark: SparkSession, location: str) -> DataFrame:
 def spend_by_town_then_and_now(spark: SparkSession, location: str) -> DataFrame:
     """Orders and their value per town, by the address at order time and by today's address."""
     star = open_star(spark, location)
-    towns = spans(star.history(CUSTOMER), "customer_id", town("address").alias("town_then"))
     customers = (
-        lookup(star.orders(), towns, "customer_id", "order_date")
+        star.with_version(star.orders(), CUSTOMER, town("town_then"))
         .groupBy("customer_id", "town_then")
         .agg(F.count("*").alias("orders"), money_sum(cents("total_amount")).alias("spend"))
     )
     sides = (
-        star.with_current(customers, CUSTOMER, "address")
-        .withColumn("town_now", town("address_now"))
+        star.with_current(customers, CUSTOMER, town("town_now"))
         .selectExpr("orders", "spend", "stack(2, town_then, false, town_now, true) as (town, is_now)")
     )
     now = F.col("is_now")
@@ -86,14 +82,13 @@ def cohort_retention_by_tier(spark: SparkSession, location: str) -> DataFrame:
     months = (
         star.orders()
         .where("customer_id is not null and order_date is not null")
-        .groupBy("customer_id", F.trunc(utc_date("order_date"), "month").alias("month"))
+        .groupBy("customer_id", utc_month("order_date").alias("month"))
         .agg(F.min("order_date").alias("first_order"))
         .withColumn("first_order", F.min("first_order").over(Window.partitionBy("customer_id")))
     )
-    tiers = spans(star.history(CUSTOMER), "customer_id", "membership_tier")
-    cohort = F.trunc(utc_date("first_order"), "month")
+    cohort = utc_month("first_order")
     buyers = (
-        lookup(months, tiers, "customer_id", "first_order", "left")
+        star.with_version(months, CUSTOMER, "membership_tier", at="first_order", how="left")
         .groupBy(
             month_label(cohort).alias("cohort_month"),
             label("membership_tier").alias("tier"),
@@ -110,17 +105,17 @@ def customer_lifetime_summary(spark: SparkSession, location: str) -> DataFrame:
     """Each buyer's purchases across all their versions, with today's tier and a rank by revenue."""
     star = open_star(spark, location)
     lifetimes = (
-        star.sales(CUSTOMER.fact_effective)
+        star.sales(customer=["effective_date"])
         .groupBy("customer_id")
         .agg(
             F.min("order_date").alias("first_order"),
             F.max("order_date").alias("last_order"),
             F.countDistinct("order_id").alias("order_count"),
             F.countDistinct("product_id").alias("product_count"),
-            F.countDistinct(CUSTOMER.fact_effective).alias("versions_used"),
+            F.countDistinct("effective_date").alias("versions_used"),
             money_sum(line_amount()).alias("revenue"),
         )
     )
-    columns = ["customer_id", "membership_tier_now as current_tier", *lifetimes.columns[1:]]
+    columns = ["customer_id", "membership_tier as current_tier", *lifetimes.columns[1:]]
     summary = materialize(star.with_current(lifetimes, CUSTOMER, "membership_tier").selectExpr(*columns))
     return with_rank(summary, "revenue", "revenue_rank")

@@ -8,25 +8,24 @@ from pyspark.sql import functions as F
 
 from chronomart.defaults import MONTH_STARTS
 from chronomart.functions.money import AMOUNT, cents, count_sum, line_amount, money_sum, units_and_revenue
-from chronomart.functions.text import label
-from chronomart.functions.times import midnight_ms, utc_month, utc_year
+from chronomart.functions.text import category
+from chronomart.functions.times import midnight_ms, month_label, utc_month, utc_year
 from chronomart.model import PRODUCT
 from chronomart.operators.history import as_of, changes_only, spans, with_validity
-from chronomart.operators.lookup import lookup
 from chronomart.operators.rows import top_per_group
-from chronomart.operators.timeline import neighbours
 from chronomart.sources.scratch import materialize
 from chronomart.sources.star import Star, open_star
 
 
 def _price_spells(star: Star, events: DataFrame, at: str, *totals: Column) -> DataFrame:
     """One interval per price that a product has had, with `totals` over the `events` within it."""
-    prices = star.versions(PRODUCT).select("product_id", "effective_date", cents("price").alias("price"))
-    starts = changes_only(prices, "product_id", ["price"]).selectExpr(
+    timelines = star.timelines(PRODUCT)
+    prices = star.history(PRODUCT).select("product_id", "effective_date", cents("price").alias("price"))
+    starts = changes_only(prices, timelines, ["price"]).selectExpr(
         "product_id", "price", "previous.price as previous_price", "effective_date"
     )
-    spells = materialize(with_validity(starts, "product_id"))
-    placed = lookup(events, spans(spells, "product_id", "effective_date"), "product_id", at)
+    spells = materialize(with_validity(starts, timelines))
+    placed = timelines.look_up(events, spans(spells, "product_id", "effective_date"), at)
     spell = ["product_id", "effective_date"]
     return spells.join(placed.groupBy(*spell).agg(*totals), spell, "left")
 
@@ -40,7 +39,7 @@ def catalog_as_of(spark: SparkSession, location: str, days: Sequence[str] = MONT
 def product_price_history(spark: SparkSession, location: str) -> DataFrame:
     """A history of the price alone, with the number of product versions that each price covers."""
     star = open_star(spark, location)
-    starts = star.versions(PRODUCT).selectExpr("product_id", "effective_date as started")
+    starts = star.history(PRODUCT).selectExpr("product_id", "effective_date as started")
     return _price_spells(star, starts, "started", F.count("*").alias("versions")).select(
         "product_id", "price", "previous_price", "effective_date", "expiry_date", "is_active", "versions"
     )
@@ -53,7 +52,7 @@ def price_change_impact(spark: SparkSession, location: str) -> DataFrame:
         {"units": F.zeroifnull("units"), "revenue": F.zeroifnull("revenue").cast(AMOUNT)}
     )
     spell_before = {"old": F.struct("effective_date", "units", "revenue")}
-    changes = neighbours(spells, "product_id", "effective_date", previous=spell_before)
+    changes = star.timelines(PRODUCT).neighbours(spells, "effective_date", previous=spell_before)
     return changes.where("old is not null").selectExpr(
         "product_id",
         "effective_date as changed_at",
@@ -95,15 +94,14 @@ def time_weighted_list_price(
 def category_restatement(spark: SparkSession, location: str) -> DataFrame:
     """Yearly sales by the category at order time against the category today."""
     star = open_star(spark, location)
-    cell = [utc_year("order_date").alias("order_year"), label("category").alias("category_then")]
     products = (
-        star.sales("category")
-        .groupBy(*cell, "product_id")
+        star.sales(product=[category("category_then")])
+        .groupBy(utc_year("order_date").alias("order_year"), "category_then", "product_id")
         .agg(F.count("*").alias("line_count"), *units_and_revenue())
     )
     return (
-        star.with_current(products, PRODUCT, "category")
-        .groupBy("order_year", "category_then", label("category_now").alias("category_now"))
+        star.with_current(products, PRODUCT, category("category_now"))
+        .groupBy("order_year", "category_then", "category_now")
         .agg(
             count_sum("line_count").alias("line_count"),
             F.count("*").alias("product_count"),
@@ -121,7 +119,7 @@ def revenue_at_current_prices(spark: SparkSession, location: str) -> DataFrame:
     star = open_star(spark, location)
     priced = F.expr("quantity is not null and unit_price is not null and price is not null")
     products = (
-        star.sales("price")
+        star.sales(product=["price"])
         .groupBy(utc_month("order_date").alias("order_month"), "product_id")
         .agg(
             F.count("*").alias("line_count"),
@@ -133,8 +131,8 @@ def revenue_at_current_prices(spark: SparkSession, location: str) -> DataFrame:
     )
     listed = F.isnotnull("price_now")
     return (
-        star.with_current(products, PRODUCT, "price")
-        .groupBy("order_month")
+        star.with_current(products, PRODUCT, F.col("price").alias("price_now"))
+        .groupBy(month_label("order_month").alias("order_month"))
         .agg(
             count_sum("line_count").alias("line_count"),
             count_sum(F.when(listed, F.col("priced_lines"))).alias("comparable_lines"),
@@ -148,10 +146,12 @@ def revenue_at_current_prices(spark: SparkSession, location: str) -> DataFrame:
 def top_products_by_category(spark: SparkSession, location: str, size: int = 10) -> DataFrame:
     """The best sellers of each month in the category they were in then, under today's names."""
     star = open_star(spark, location)
-    cell = [utc_month("order_date").alias("order_month"), label("category").alias("category")]
-    products = star.sales("category").groupBy(*cell, "product_id").agg(*units_and_revenue())
+    sales = star.sales(product=[category()]).withColumn("order_month", utc_month("order_date"))
     chart = ["order_month", "category"]
+    products = sales.groupBy(*chart, "product_id").agg(*units_and_revenue())
     best = top_per_group(products, chart, [F.desc("revenue"), "product_id"], size, "place")
-    return star.with_current(best, PRODUCT, "product_name").selectExpr(
-        *chart, "place", "product_id", "product_name_now as product_name", "units", "revenue"
+    return (
+        star.with_current(best, PRODUCT, "product_name")
+        .select(*chart, "place", "product_id", "product_name", "units", "revenue")
+        .withColumn("order_month", month_label("order_month"))
     )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.money import AMOUNT, count_sum, line_amount, money_sum, units_and_revenue
-from chronomart.functions.text import ALL, label
-from chronomart.functions.times import days_between, month_label, utc_date, utc_time, utc_year
+from chronomart.functions.text import ALL, category, tier
+from chronomart.functions.times import days_between, month_label, utc_date, utc_month, utc_time, utc_year
 from chronomart.model import CUSTOMER, LINES, PRODUCT
 from chronomart.operators.rows import top_per_group
 from chronomart.sources.scratch import materialize, new_folder, store
@@ -17,7 +17,8 @@ def fact_partition_preview(spark: SparkSession, location: str, size: int = 10) -
     sales = open_star(spark, location).sales()
     yearly = sales.withColumn("order_year", utc_year("order_date"))
     first = top_per_group(yearly, ["order_year"], LINES.key, size, "row_no")
-    return first.select("order_year", "row_no", *sales.columns)
+    figures = ["order_date", "quantity", "unit_price", "total_amount"]
+    return first.select("order_year", "row_no", *LINES.key, "customer_id", *figures)
 
 
 def dashboard_export(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -27,15 +28,16 @@ def dashboard_export(spark: SparkSession, location: str, target: str | None = No
     `target` held, and is returned as read back.
     """
     star = open_star(spark, location)
-    sales = star.sales("membership_tier", "address", "product_name", "category")
-    sales = star.with_current(star.with_current(sales, PRODUCT, "category"), CUSTOMER, "membership_tier")
+    sales = star.sales(customer=["membership_tier", "address"], product=["product_name", "category"])
+    sales = star.with_current(sales, PRODUCT, F.col("category").alias("category_now"))
+    sales = star.with_current(sales, CUSTOMER, F.col("membership_tier").alias("tier_now"))
     flat = sales.select(
         *LINES.key,
         "customer_id",
         utc_time("order_date").alias("order_time"),
         utc_year("order_date").alias("order_year"),
         F.col("membership_tier").alias("tier_then"),
-        F.col("membership_tier_now").alias("tier_now"),
+        "tier_now",
         F.col("address").alias("address_then"),
         F.col("product_name").alias("product_name_then"),
         F.col("category").alias("category_then"),
@@ -53,13 +55,13 @@ def sales_cube(spark: SparkSession, location: str, target: str | None = None) ->
     is only made distinct per category. Rolling up in that order fans the lines out twice, where a
     plain cube with two distinct counts would do so 24 times.
     """
-    sales = open_star(spark, location).sales("membership_tier", "category")
+    sales = open_star(spark, location).sales(customer=[tier()], product=[category()])
     lines = sales.select(
         "order_id",
         "customer_id",
         utc_year("order_date").alias("order_year"),
-        label("membership_tier").alias("tier"),
-        F.explode(F.array(label("category"), F.lit(ALL))).alias("category"),
+        "tier",
+        F.explode(F.array("category", F.lit(ALL))).alias("category"),
         "quantity",
         "unit_price",
     )
@@ -85,8 +87,8 @@ def sales_cube(spark: SparkSession, location: str, target: str | None = None) ->
 
 def rolling_category_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Revenue per category and calendar day, with its 7-day, 28-day and year-to-date totals."""
-    sales = open_star(spark, location).sales("category")
-    cells = [label("category").alias("category"), utc_date("order_date").alias("order_day")]
+    sales = open_star(spark, location).sales(product=[category()])
+    cells = ["category", utc_date("order_date").alias("order_day")]
     daily = materialize(sales.groupBy(*cells).agg(money_sum(line_amount()).alias("revenue")))
     first, last = daily.agg(F.min("order_day"), F.max("order_day")).first()
     calendar = daily.select("category").distinct().withColumn("order_day", days_between(first, last))
@@ -111,7 +113,7 @@ def price_volume_bridge(spark: SparkSession, location: str) -> DataFrame:
     price, and the price effect is the rest. All other products make up the assortment effect.
     """
     sales = open_star(spark, location).sales()
-    month = F.trunc(utc_date("order_date"), "month").alias("month")
+    month = utc_month("order_date").alias("month")
     monthly = sales.groupBy("product_id", month).agg(*units_and_revenue())
     # A month's figures count once as its own, and once as those before the next month.
     both = monthly.selectExpr(

@@ -1,63 +1,54 @@
 """Membership tiers: who held which when, and what they bought."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronomart.defaults import FIRST_LOAD, LATEST_LOAD
 from chronomart.functions.money import AMOUNT, cents, count_sum, line_amount, money_sum, units_and_revenue
-from chronomart.functions.text import label
-from chronomart.functions.times import DAY_MS, days_between, midnight_ms, shift_days, utc_date, utc_month
+from chronomart.functions.text import tier
+from chronomart.functions.times import DAY_MS, days_between, midnight_ms, month_label, shift_days, utc_date, utc_month
 from chronomart.model import CUSTOMER
 from chronomart.operators.history import changes_only, spans
-from chronomart.operators.joins import skew_join
-from chronomart.operators.lookup import lookup
 from chronomart.operators.rows import keep_greatest, stack
-from chronomart.operators.timeline import neighbours, running_before
 from chronomart.sources.scratch import materialize
 from chronomart.sources.star import Star, open_star
 
 
 def _tier_versions(star: Star) -> DataFrame:
-    tier = label("membership_tier").alias("tier")
-    return star.versions(CUSTOMER).select("customer_id", "effective_date", tier)
+    return star.history(CUSTOMER).select("customer_id", "effective_date", tier())
 
 
 def _tier_starts(star: Star) -> DataFrame:
     """The versions with which a customer entered a tier; `previous.tier` is the one they left."""
-    return changes_only(_tier_versions(star), "customer_id", ["tier"])
+    return changes_only(_tier_versions(star), star.timelines(CUSTOMER), ["tier"])
 
 
 def revenue_by_tier_then(spark: SparkSession, location: str) -> DataFrame:
     """Monthly sales by the tier that customers held when they ordered."""
-    sales = open_star(spark, location).sales("membership_tier")
-    cell = [utc_month("order_date").alias("order_month"), label("membership_tier").alias("tier")]
-    # An order has one customer, so orders counted per customer add up.
-    customers = sales.groupBy(*cell, "customer_id").agg(
-        F.count("*").alias("line_count"),
-        F.countDistinct("order_id").alias("order_count"),
-        *units_and_revenue(),
+    sales = open_star(spark, location).sales(customer=[tier()])
+    orders = sales.groupBy("order_id", "customer_id", "order_date", "tier").agg(
+        F.count("*").alias("line_count"), *units_and_revenue()
     )
-    return customers.groupBy("order_month", "tier").agg(
+    months = orders.groupBy(utc_month("order_date").alias("order_month"), "tier").agg(
         count_sum("line_count").alias("line_count"),
-        count_sum("order_count").alias("order_count"),
-        F.count("customer_id").alias("customer_count"),
+        F.count("*").alias("order_count"),
+        F.countDistinct("customer_id").alias("customer_count"),
         count_sum("units").alias("units"),
         money_sum("revenue").alias("revenue"),
     )
+    return months.withColumn("order_month", month_label("order_month"))
 
 
 def revenue_by_tier_now(spark: SparkSession, location: str) -> DataFrame:
     """Monthly sales restated by today's tier; `moved_revenue` was earned under another one."""
     star = open_star(spark, location)
-    cell = [utc_month("order_date").alias("order_month"), label("membership_tier").alias("tier_then")]
     customers = (
-        star.sales("membership_tier")
-        .groupBy(*cell, "customer_id")
+        star.sales(customer=[tier("tier_then")])
+        .groupBy(utc_month("order_date").alias("order_month"), "tier_then", "customer_id")
         .agg(F.count("*").alias("line_count"), money_sum(line_amount()).alias("revenue"))
     )
-    restated = star.with_current(customers, CUSTOMER, "membership_tier")
     return (
-        restated.withColumn("tier", label("membership_tier_now"))
+        star.with_current(customers, CUSTOMER, tier())
         .groupBy("order_month", "tier")
         .agg(
             count_sum("line_count").alias("line_count"),
@@ -65,17 +56,19 @@ def revenue_by_tier_now(spark: SparkSession, location: str) -> DataFrame:
             money_sum("revenue").alias("revenue"),
             money_sum(F.expr("if(tier != tier_then, revenue, null)")).alias("moved_revenue"),
         )
+        .withColumn("order_month", month_label("order_month"))
     )
 
 
 def tier_transition_matrix(spark: SparkSession, location: str) -> DataFrame:
     """Moves between tiers per month, with the mean days spent in the tier that was left."""
-    starts = _tier_starts(open_star(spark, location))
-    held = neighbours(starts, "customer_id", "effective_date", previous={"since": "effective_date"})
+    star = open_star(spark, location)
+    entered = {"since": "effective_date"}
+    held = star.timelines(CUSTOMER).neighbours(_tier_starts(star), "effective_date", previous=entered)
     return (
         held.where("since is not null")
         .groupBy(
-            utc_month("effective_date").alias("change_month"),
+            month_label(utc_month("effective_date")).alias("change_month"),
             F.col("previous.tier").alias("from_tier"),
             F.col("tier").alias("to_tier"),
         )
@@ -90,53 +83,46 @@ def tier_transition_matrix(spark: SparkSession, location: str) -> DataFrame:
 def tier_change_spend_impact(spark: SparkSession, location: str, days: int = 30) -> DataFrame:
     """For each tier change, the customer's orders and spend in the `days` before and after.
 
-    Windows of one customer overlap, so orders are not joined to changes. Running totals are read
-    off at the three borders of each change instead, and subtracted.
+    Windows of one customer overlap, so orders are not joined to changes. The three borders of all
+    their changes cut their timeline into stretches, each order is counted in one stretch, and a
+    window is the difference of the running totals at its borders.
     """
     star = open_star(spark, location)
-    moves = materialize(
-        _tier_starts(star)
-        .where("previous is not null")
-        .selectExpr(
-            "customer_id", "effective_date as changed_at", "previous.tier as from_tier", "tier as to_tier"
-        )
+    timelines, reach = star.timelines(CUSTOMER), days * DAY_MS
+    moves = _tier_starts(star).where("previous is not null").selectExpr(
+        "customer_id", "effective_date as changed_at", "previous.tier as from_tier", "tier as to_tier"
     )
-    borders = {"start": -days * DAY_MS, "change": 0, "end": days * DAY_MS}
-    readings = [
-        moves.selectExpr("customer_id", f"changed_at + {shift} as at", f"struct(*) as {border}_of")
-        for border, shift in borders.items()
-    ]
-    movers = moves.select("customer_id").distinct()
-    orders = skew_join(star.orders().where("order_date is not null"), movers, "customer_id", "left_semi")
-    purchases = orders.select(
-        "customer_id", F.col("order_date").alias("at"), "order_id", cents("total_amount").alias("amount")
+    # An instant is at most three borders: the start, the middle and the end of a window each.
+    borders = (
+        moves.selectExpr("*", "explode(array(-1, 0, 1)) as side")
+        .groupBy("customer_id", F.expr(f"changed_at + side * {reach}L").alias("valid_from"))
+        .agg(F.collect_list(F.struct("changed_at", "from_tier", "to_tier", "side")).alias("borders"))
     )
-    instants = (
-        stack([purchases, *readings])
-        .groupBy("customer_id", "at")
-        .agg(
-            F.count("order_id").alias("count"),
-            money_sum("amount").alias("amount"),
-            *(F.max(f"{border}_of").alias(f"{border}_of") for border in borders),
-        )
+    stretches = materialize(
+        timelines.neighbours(borders, "valid_from", following={"valid_to": "valid_from"})
+    ).withColumn("start", F.col("valid_from"))
+
+    stretch = ["customer_id", "start"]
+    bought = (
+        timelines.look_up(star.orders(), stretches.drop("borders"), "order_date")
+        .groupBy(*stretch)
+        .agg(F.count("*").alias("count"), F.sum(cents("total_amount")).alias("amount"))
     )
-    totals = running_before(instants, ["customer_id"], "at", {"orders": "count", "spend": "amount"})
-    read_off = totals.unpivot(
-        ["orders", "spend"], [F.col(f"{border}_of").alias(border) for border in borders], "border", "move"
+    totals = timelines.running_before(
+        stretches.join(bought, stretch, "left"), "start", sums={"orders": "count", "spend": "amount"}
     )
 
-    def between(figure: str, earlier: str, later: str):
-        return F.sum(F.expr(f"case border when '{later}' then {figure} when '{earlier}' then -{figure} end"))
+    def window(total: str, first_side: int) -> Column:
+        return F.expr(f"case side when {first_side + 1} then {total} when {first_side} then -{total} end")
 
     return (
-        read_off.where("move is not null")
-        .select("move.*", "border", "orders", "spend")
+        totals.selectExpr("customer_id", "orders", "spend", "inline(borders)")
         .groupBy(*moves.columns)
         .agg(
-            between("orders", "start", "change").alias("orders_before"),
-            between("orders", "change", "end").alias("orders_after"),
-            between("spend", "start", "change").cast(AMOUNT).alias("spend_before"),
-            between("spend", "change", "end").cast(AMOUNT).alias("spend_after"),
+            count_sum(window("orders", -1)).alias("orders_before"),
+            count_sum(window("orders", 0)).alias("orders_after"),
+            money_sum(window("spend", -1)).alias("spend_before"),
+            money_sum(window("spend", 0)).alias("spend_after"),
         )
     )
 
@@ -179,11 +165,11 @@ def tier_order_rates(
     star = open_star(spark, location)
     start, end = midnight_ms(first_day), midnight_ms(last_day) + DAY_MS
     held_ms = F.expr(f"least(expiry_date, {end}) - greatest(effective_date, {start})").alias("held_ms")
-    tiers = spans(star.history(CUSTOMER), "customer_id", label("membership_tier").alias("tier"), held_ms)
+    tiers = spans(star.history(CUSTOMER), "customer_id", tier(), held_ms)
     tiers = materialize(tiers.where("held_ms > 0"))
 
     orders = star.orders().where(f"order_date >= {start} and order_date < {end}")
-    placed = lookup(orders, tiers.drop("held_ms"), "customer_id", "order_date")
+    placed = star.timelines(CUSTOMER).look_up(orders, tiers.drop("held_ms"), "order_date")
     totals = (
         stack([tiers.select("tier", "held_ms"), placed.select("tier", "order_id", "total_amount")])
         .groupBy("tier")

@@ -137,6 +137,15 @@ def dimension_load_rollback(spark: SparkSession, data_dir: str, back_to: str = L
     return compared.selectExpr(*PRODUCT.schema, "is_active and not was_active as reopened")
 
 
+def dimension_partition_preview(
+    spark: SparkSession, data_dir: str, load_date: str = LATEST_LOAD, size: int = 10
+) -> DataFrame:
+    """Load the customer dimension; return the first `size` versions that one load date opened."""
+    loader = DimensionLoader(Warehouse.fresh(spark), CUSTOMER)
+    loader.merge_backlog(Dataset(spark, data_dir).staged(CUSTOMERS))
+    return loader.read().where(F.col("load_date") == load_date).orderBy(CUSTOMER.key).limit(size)
+
+
 def dimension_atomic_publish(
     spark: SparkSession, data_dir: str, load_date: str = LATEST_LOAD
 ) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.defaults import FIRST_LOAD, LATEST_LOAD, NEXT_LOAD
+from chronomart.audits.histories import fact_pointers
+from chronomart.defaults import FIRST_LOAD, LAST_CLOSE, LATEST_LOAD, NEXT_LOAD
 from chronomart.functions.money import units_and_revenue
 from chronomart.model import DIMENSIONS, PRODUCTS, SALE_SCHEMA, Dimension
 from chronomart.operators.facts import Unmatched
@@ -28,6 +29,12 @@ def _dimensions_before(dataset: Dataset, load_date: str) -> Warehouse:
     return warehouse
 
 
+def _caught_up(dataset: Dataset) -> Warehouse:
+    warehouse = Warehouse.fresh(dataset.spark)
+    loads.catch_up(dataset, warehouse)
+    return warehouse
+
+
 def _rebuilt_facts(spark: SparkSession, data_dir: str, unmatched: Unmatched) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     loads.rebuild(Dataset(spark, data_dir), warehouse, unmatched)
@@ -90,11 +97,24 @@ def daily_cycle_from_source(
 
 def warehouse_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed day into an empty warehouse; return the fact that daily loads would leave."""
-    warehouse = Warehouse.fresh(spark)
-    loads.catch_up(Dataset(spark, data_dir), warehouse)
+    return _caught_up(Dataset(spark, data_dir)).fact.read().select(*SALE_SCHEMA, "load_date")
+
+
+def warehouse_rollback(spark: SparkSession, data_dir: str, back_to: str = LAST_CLOSE) -> DataFrame:
+    """Load every day, then undo those after `back_to` in the whole star; return the fact."""
+    dataset = Dataset(spark, data_dir)
+    warehouse = _caught_up(dataset)
+    loads.roll_back(dataset, warehouse, back_to)
     return warehouse.fact.read().select(*SALE_SCHEMA, "load_date")
 
 
+def fact_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every day; return how many facts point at a version that is gone or has since ended."""
+    warehouse = _caught_up(Dataset(spark, data_dir))
+    facts, histories = warehouse.fact.read(), warehouse.histories()
+    return stack(fact_pointers(facts, history, dimension) for dimension, history in histories.items())
+
+
 def warehouse_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star schema from everything ever staged; return the fact."""
     return _rebuilt_facts(spark, data_dir, Unmatched.DROP).select(*SALE_SCHEMA, "line_amount")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chronomart.defaults import LATEST_LOAD
 from chronomart.functions.times import shift_days
 from chronomart.model import LINES, MONEY, ORDERS
+from chronomart.operators.totals import recomputed_totals
 from chronomart.plans import totals
 from chronomart.plans.pairing import LinePairing
 from chronomart.plans.summary import DailySales
@@ -26,7 +27,7 @@ def pending_line_pairing(spark: SparkSession, data_dir: str, load_date: str = LA
 def order_totals_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every operational order with the sum of its lines as its total; return them."""
     dataset = Dataset(spark, data_dir)
-    orders = totals.recomputed_totals(dataset.source(ORDERS), dataset.source(LINES))
+    orders = recomputed_totals(dataset.source(ORDERS), dataset.source(LINES))
     return store(orders, new_folder(spark, "orders"))
 
 

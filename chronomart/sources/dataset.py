@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.model import TRACKING_SCHEMA, Dimension, Feed, Schema, ddl
+from chronomart.sources.landing import LandingZone
 
 
 class Source(Protocol):
@@ -36,11 +37,16 @@ def landed_since(staging: Staging, feed: Feed, load_date: str) -> DataFrame:
 
 
 class Dataset:
-    """A `Source` and a `Staging` in `<folder>/source_<table>.parquet` and `staging_<table>.parquet`."""
+    """A `Source` and a `Staging` in `<folder>/source_<table>.parquet` and `staging_<table>.parquet`.
+
+    If the folder has a landing zone, as that of a warehouse does, staged rows are read from there.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        landing = LandingZone(spark, f"{folder}/landing")
+        self._landing = landing if landing.files.exists(landing.root) else None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -49,6 +55,8 @@ class Dataset:
         return self._read(f"source_{feed.name}", feed.source_schema)
 
     def staged(self, feed: Feed) -> DataFrame:
+        if self._landing:
+            return self._landing.read(feed, self.spark.read)
         return self._read(f"staging_{feed.name}", feed.staging_schema)
 
     def staged_as_found(self, feed: Feed) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from chronomart.functions.times import checked_date, epoch_ms
-from chronomart.model import MONEY, TIME, Feed
+from chronomart.model import MONEY, TIME, Feed, ddl
 from chronomart.sources.files import Files
 
 _DATE_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
@@ -28,8 +29,8 @@ class LandingZone:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
         self.files = Files(spark, root)
+        self.root = self.files.absolute(root)
 
     def table_folder(self, feed: Feed) -> str:
         return f"{self.root}/{feed.name}"
@@ -42,6 +43,17 @@ class LandingZone:
         folders = self.files.glob(f"{self.table_folder(feed)}/{_DATE_GLOB}")
         return [folder.rpartition("/")[2] for folder in folders]
 
+    def read(self, feed: Feed, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """A table's landed files in its staging schema, without a catalog.
+
+        A daily folder gives its name as `load_date`; a bulk delivery of several days brings the
+        column along in its files.
+        """
+        reader = reader.schema(ddl(feed.staging_schema)).option("recursiveFileLookup", True)
+        folder_name = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+        rows = reader.parquet(self.table_folder(feed))
+        return rows.withColumn("load_date", F.expr(f"coalesce(load_date, {folder_name})"))
+
     def land(self, feed: Feed, rows: DataFrame, load_date: str, append: bool = False) -> None:
         """Write a day's folder. Unless `append` is set, a retry replaces it and doubles nothing."""
         writer = rows.selectExpr(*feed.landed_schema).write.mode("append" if append else "overwrite")

@@ -7,28 +7,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.times import epoch_ms
-from chronomart.model import CUSTOMER, DIMENSIONS, LINES, ORDERS, PRODUCT, Dimension
-from chronomart.operators.facts import latest_lines, latest_orders, with_headers
+from chronomart.model import CUSTOMER, LINES, ORDERS, PRODUCT, Dimension
+from chronomart.operators.facts import latest_orders, order_lines
 from chronomart.operators.history import current_states, dated, latest_copies, spans, with_validity
-from chronomart.operators.joins import skew_join
-from chronomart.operators.lookup import lookup
-from chronomart.operators.rows import keep_greatest
+from chronomart.operators.skew import skew_join
+from chronomart.operators.timeline import Timelines
 from chronomart.sources.dataset import Dataset, Staging
 from chronomart.sources.warehouse import Warehouse
 
-_SALE = [*LINES.key, "customer_id", "order_date", "quantity", "unit_price", "total_amount"]
+Columns = Sequence[Column | str]
 
 
 class Star(ABC):
     """Versions, orders and sales. A sale is an order line with both its versions at order time."""
 
+    def __init__(self):
+        self._timelines: dict[Dimension, Timelines] = {}
+
     @abstractmethod
-    def versions(self, dimension: Dimension) -> DataFrame:
-        """One row per version: the key, the attributes, `effective_date` and `load_date`."""
+    def _changes(self, dimension: Dimension) -> DataFrame:
+        """The stored rows from which the versions are taken."""
 
     @abstractmethod
     def history(self, dimension: Dimension) -> DataFrame:
-        """The versions with `expiry_date` and `is_active`."""
+        """One row per version. Its end is only worked out if a caller goes on to use it."""
 
     @abstractmethod
     def current(self, dimension: Dimension) -> DataFrame:
@@ -39,23 +41,36 @@ class Star(ABC):
         """One header per order."""
 
     @abstractmethod
-    def sales(self, *attributes: str) -> DataFrame:
-        """The sales, with the named customer and product attributes as they were at order time.
-
-        `customer_effective` and `product_effective` name the starts of those versions.
-        """
+    def sales(self, customer: Columns = (), product: Columns = ()) -> DataFrame:
+        """The sales: the line's and header's columns, and the given ones of its two versions."""
+
+    def timelines(self, dimension: Dimension) -> Timelines:
+        if dimension not in self._timelines:
+            self._timelines[dimension] = Timelines.measured(self._changes(dimension), dimension.key)
+        return self._timelines[dimension]
+
+    def with_version(
+        self,
+        rows: DataFrame,
+        dimension: Dimension,
+        *columns: Column | str,
+        at: str = "order_date",
+        how: str = "inner",
+    ) -> DataFrame:
+        """Add `columns` of the version valid at the epoch milliseconds in `at`."""
+        versions = spans(self.history(dimension), dimension.key, *columns)
+        return self.timelines(dimension).look_up(rows, versions, at, how)
 
     def as_ordered(
         self, rows: DataFrame, dimension: Dimension, *columns: Column | str, how: str = "inner"
     ) -> DataFrame:
-        """Add to operational rows `columns` of the version valid at their `order_date` timestamp."""
-        versions = spans(self.history(dimension), dimension.key, *columns)
+        """`with_version` for operational rows, whose `order_date` is a timestamp."""
         timed = rows.withColumn("_ordered", epoch_ms("order_date"))
-        return lookup(timed, versions, dimension.key, "_ordered", how).drop("_ordered")
+        return self.with_version(timed, dimension, *columns, at="_ordered", how=how).drop("_ordered")
 
-    def with_current(self, rows: DataFrame, dimension: Dimension, attribute: str) -> DataFrame:
-        """Add today's value of an attribute as `<attribute>_now`. Best done after aggregating."""
-        now = self.current(dimension).selectExpr(dimension.key, f"{attribute} as {attribute}_now")
+    def with_current(self, rows: DataFrame, dimension: Dimension, *columns: Column | str) -> DataFrame:
+        """Add `columns` of the member's latest version. Best done after aggregating."""
+        now = self.current(dimension).select(dimension.key, *columns)
         return skew_join(rows, now, dimension.key, "left")
 
 
@@ -63,40 +78,36 @@ class StagedStar(Star):
     """The star that a full rebuild would store, computed on the fly from staged rows."""
 
     def __init__(self, staging: Staging):
+        super().__init__()
         self.staging = staging
 
-    def versions(self, dimension: Dimension) -> DataFrame:
-        return latest_copies(self.staging.staged(dimension.feed), dimension)
+    def _changes(self, dimension: Dimension) -> DataFrame:
+        return self.staging.staged(dimension.feed)
 
     def history(self, dimension: Dimension) -> DataFrame:
-        return with_validity(self.versions(dimension), dimension.key)
+        timelines = self.timelines(dimension)
+        versions = latest_copies(timelines.gathered(self._changes(dimension)), dimension)
+        return with_validity(versions, timelines)
 
     def current(self, dimension: Dimension) -> DataFrame:
-        return current_states(self.staging.staged(dimension.feed), dimension)
+        return current_states(self._changes(dimension), dimension)
 
     def orders(self) -> DataFrame:
         return latest_orders(self.staging.staged(ORDERS))
 
-    def lines(self) -> DataFrame:
-        """One row per order and product."""
-        return latest_lines(self.staging.staged(LINES))
-
-    def sales(self, *attributes: str) -> DataFrame:
-        orders = self._at_order_time(self.orders(), CUSTOMER, attributes)
-        lines = with_headers(self.lines(), orders)
-        return self._at_order_time(lines, PRODUCT, attributes).select(*_SALE, *attributes)
+    def sales(self, customer: Columns = (), product: Columns = ()) -> DataFrame:
+        orders = self._at_order_time(self.orders(), CUSTOMER, customer)
+        return self._at_order_time(order_lines(self.staging.staged(LINES), orders), PRODUCT, product)
 
     def with_first_start(self, rows: DataFrame, dimension: Dimension, how: str = "inner") -> DataFrame:
         """Add `<role>_since`, the start of the member's first version."""
-        states = dated(self.staging.staged(dimension.feed), dimension)
+        states = dated(self._changes(dimension), dimension)
         start = F.min("effective_date").alias(f"{dimension.role}_since")
         return skew_join(rows, states.groupBy(dimension.key).agg(start), dimension.key, how)
 
-    def _at_order_time(self, rows: DataFrame, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
-        offered = [*dimension.attributes, dimension.fact_effective]
-        if wanted := [name for name in attributes if name in offered]:
-            history = self.history(dimension).withColumn(dimension.fact_effective, F.col("effective_date"))
-            return lookup(rows, spans(history, dimension.key, *wanted), dimension.key, "order_date")
+    def _at_order_time(self, rows: DataFrame, dimension: Dimension, columns: Columns) -> DataFrame:
+        if columns:
+            return self.with_version(rows, dimension, *columns)
         # Histories have no gaps, so some version applies exactly if the first one has started.
         return self.with_first_start(rows, dimension).where(f"{dimension.role}_since <= order_date")
 
@@ -108,30 +119,30 @@ class StoredStar(Star):
     """
 
     def __init__(self, warehouse: Warehouse):
+        super().__init__()
         # Dimensions are published first, so reading the fact first leaves no key unresolved.
         self._fact = warehouse.fact.read()
         self._histories = warehouse.histories()
 
-    def versions(self, dimension: Dimension) -> DataFrame:
-        return self.history(dimension).select(*dimension.state_schema)
+    def _changes(self, dimension: Dimension) -> DataFrame:
+        return self._histories[dimension]
 
     def history(self, dimension: Dimension) -> DataFrame:
-        return self._histories[dimension].where(f"{dimension.key} is not null")
+        return self._changes(dimension).where(f"{dimension.key} is not null")
 
     def current(self, dimension: Dimension) -> DataFrame:
         return self.history(dimension).where("is_active")
 
     def orders(self) -> DataFrame:
-        return keep_greatest(self._fact.select(*ORDERS.staging_schema), ORDERS.key, ["load_date"])
+        return latest_orders(self._fact.select(*ORDERS.staging_schema))
 
-    def sales(self, *attributes: str) -> DataFrame:
+    def sales(self, customer: Columns = (), product: Columns = ()) -> DataFrame:
         sales = self._fact
-        for dimension in DIMENSIONS:
-            if wanted := [name for name in attributes if name in dimension.attributes]:
-                pointer = f"surrogate_key as {dimension.fact_key}"
-                versions = self._histories[dimension].selectExpr(pointer, *wanted)
-                sales = sales.join(versions, dimension.fact_key)
-        return sales.select(*_SALE, *attributes)
+        for dimension, columns in ((CUSTOMER, customer), (PRODUCT, product)):
+            if columns:
+                pointer = F.col("surrogate_key").alias(dimension.fact_key)
+                sales = sales.join(self._changes(dimension).select(pointer, *columns), dimension.fact_key)
+        return sales
 
 
 def open_star(spark: SparkSession, location: str) -> Star:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chronomart.model import DIMENSIONS, FACT_SCHEMA, TRACKING_SCHEMA, Dimension, Schema
+from chronomart.sources.files import Files
 from chronomart.sources.published import PublishedTable
 from chronomart.sources.scratch import new_folder
 
@@ -15,7 +16,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        self.root = Files(spark, root).absolute(root)
         self.fact = self.table(FACT, FACT_SCHEMA, "order_year")
         self.tracking = self.table(TRACKING, TRACKING_SCHEMA)
 

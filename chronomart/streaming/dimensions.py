@@ -71,14 +71,12 @@ class PriceAlertStream:
         offered = daily_states(batch.staged(PRODUCTS), PRODUCT).select(
             "product_id", "effective_date", cents("price").alias("price"), "load_date"
         )
-        mentioned = offered.select("product_id").distinct()
-        current = self._prices.read().join(mentioned, "product_id", "left_semi")
         in_time = Window.partitionBy("product_id").orderBy("effective_date")
         links = {
             "old_price": F.lag("price").over(in_time),
             "is_current": F.lead("effective_date").over(in_time).isNull(),
         }
-        steps = accepted_states(current, offered, "product_id").withColumns(links)
+        steps = accepted_states(self._prices.read(), offered, "product_id").withColumns(links)
         steps = materialize(steps, batch.scratch)
 
         old, new = F.col("old_price"), F.col("price")
@@ -91,4 +89,4 @@ class PriceAlertStream:
         # Alerts go first: once the prices have moved on, the batch would raise none.
         if not batch.is_in(self._alerts):
             self._alerts.append(alerts, **batch.receipt)
-        self._prices.upsert(steps.where("is_current"), ["product_id"])
+        self._prices.replace(steps.where("is_current"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chronomart.model import Feed, ddl
+from chronomart.model import Feed
 from chronomart.operators.rows import per_table
 from chronomart.sources.landing import LandingZone
 from chronomart.sources.published import PublishedTable
@@ -35,6 +35,10 @@ class Batch:
         """Whether an earlier attempt at this batch has published its receipt in `table`."""
         return table.state().notes.get("batch") == self.name
 
+    def stored(self) -> "Batch":
+        """The batch written out by table. As handed over, every use of it scans all of it."""
+        return Batch(store(self._rows, f"{self.scratch}/batch", "table_name"), self.name, self.scratch)
+
     def staged(self, feed: Feed) -> DataFrame:
         return self._rows.where(F.col("table_name") == feed.name).selectExpr(*feed.staging_schema)
 
@@ -49,20 +53,6 @@ class Consumer(Protocol):
     def read(self) -> DataFrame: ...
 
 
-def read_landed(landing: LandingZone, feed: Feed) -> DataFrame:
-    """A table's landed files as a stream in its staging schema.
-
-    A daily folder gives its name as `load_date`; a bulk delivery of several days brings the
-    column along in its files.
-    """
-    folder = landing.table_folder(feed)
-    landing.files.make_folder(folder)
-    reader = landing.spark.readStream.schema(ddl(feed.staging_schema))
-    rows = reader.option("recursiveFileLookup", True).parquet(folder)
-    folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return rows.withColumn("load_date", F.coalesce("load_date", folder_name))
-
-
 def follow(
     landing: LandingZone, consumer: Consumer, progress: str, every: str | None = None
 ) -> StreamingQuery:
@@ -76,14 +66,11 @@ def follow(
     def deliver(rows: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_folder(spark) as scratch:
-            # Spark hands a batch over as an opaque scan. Stored by table, it can be read many
-            # times with pruned columns, and its size is known when joins are planned.
-            path = f"{scratch}/batch"
-            store(rows, path, "table_name")
-            stored = spark.read.schema(rows.schema).parquet(path)
-            consumer.consume(Batch(stored, f"{stream_id}_{number}", scratch))
-
-    rows = per_table(lambda feed: read_landed(landing, feed), consumer.feeds)
+            consumer.consume(Batch(rows, f"{stream_id}_{number}", scratch))
+
+    for feed in consumer.feeds:
+        landing.files.make_folder(landing.table_folder(feed))
+    rows = per_table(lambda feed: landing.read(feed, spark.readStream), consumer.feeds)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(deliver).option("checkpointLocation", progress)
     return writer.trigger(**trigger).start()

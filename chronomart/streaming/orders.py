@@ -9,8 +9,8 @@ from chronomart.functions.times import shift_days, utc_date
 from chronomart.model import LINES, ORDERS, Feed
 from chronomart.operators.facts import latest_orders
 from chronomart.operators.history import spans
-from chronomart.operators.lookup import lookup
 from chronomart.operators.rows import per_table, stack
+from chronomart.operators.timeline import Timelines
 from chronomart.plans.summary import adjust_totals
 from chronomart.sources.scratch import materialize, store
 from chronomart.sources.warehouse import Warehouse
@@ -85,6 +85,7 @@ class OrderTotalsStream:
 
     def __init__(self, warehouse: Warehouse, customer_history: DataFrame):
         self._tiers = spans(customer_history, "customer_id", "membership_tier")
+        self._timelines = Timelines.measured(customer_history, "customer_id")
         self._counted = warehouse.table("counted_orders", {**ORDERS.staging_schema, **self.CELL})
         totals_schema = {**self.CELL, "order_count": "bigint", "spend": AMOUNT}
         self._totals = warehouse.table("daily_order_totals", totals_schema)
@@ -97,7 +98,7 @@ class OrderTotalsStream:
         mentioned = arrived.select("order_id").distinct()
         before = self._counted.read().join(mentioned, "order_id", "left_semi")
         headers = latest_orders(stack([before.select(*ORDERS.staging_schema), arrived]))
-        placed = lookup(headers, self._tiers, "customer_id", "order_date", "left")
+        placed = self._timelines.look_up(headers, self._tiers, "order_date", "left")
         cell = {"order_day": utc_date("order_date"), "tier": label("membership_tier")}
         after = materialize(placed.withColumns(cell), batch.scratch)
 

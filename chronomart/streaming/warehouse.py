@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chronomart.model import DIMENSIONS, FEEDS, LINES, ORDERS
 from chronomart.operators.facts import as_facts, latest_lines, latest_orders, with_headers, with_version
 from chronomart.operators.history import dated
-from chronomart.operators.joins import skew_join
+from chronomart.operators.skew import skew_join
 from chronomart.operators.rows import stack
 from chronomart.plans.loads import for_each_dimension
 from chronomart.session import concurrently
@@ -37,12 +37,11 @@ class WarehouseStream:
         return self._warehouse.fact.read()
 
     def consume(self, batch: Batch) -> None:
-        warehouse = self._warehouse
+        warehouse, batch = self._warehouse, batch.stored()
         concurrently(warehouse.spark, [partial(self._splice, batch), partial(self._keep_headers, batch)])
 
         lines = latest_lines(stack([self._concerned_lines(batch), batch.staged(LINES)]))
-        lines = materialize(with_headers(lines, self._headers.read(), "left"), batch.scratch)
-        sales = lines.withColumn("load_date", F.greatest("load_date", "header_on"))
+        sales = lines = materialize(with_headers(lines, self._headers.read(), "left"), batch.scratch)
         for dimension, history in warehouse.histories().items():
             sales = with_version(sales, history, dimension)
         steps = [
