@@ -1,16 +1,28 @@
 """What each exact run, audit and report returns, stated as plain DuckDB SQL.
 
 The statements are written for clarity and with no regard for scale. They document the results,
-and the tests hold the Spark code to them.
+and the tests hold the Spark code to them. Surrogate keys whose values are open are left out.
 """
 
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 
-def sql_definition(query: Callable) -> str:
-    """The statement in `sql/<name>.sql` beside `query`, over the shared terms of `definitions.sql`."""
+def _statement(query: Callable) -> Traversable:
     package = query.__module__.rpartition(".")[0]
-    statement = (files(package) / "sql" / f"{query.__name__}.sql").read_text()
-    shared = (files(__package__) / "definitions.sql").read_text()
-    return f"{shared}SELECT * FROM (\n{statement})"
+    return files(package) / "sql" / f"{query.__name__}.sql"
+
+
+def has_definition(query: Callable) -> bool:
+    return _statement(query).is_file()
+
+
+def sql_definition(query: Callable) -> str:
+    """The statement in `sql/<name>.sql` beside `query`, ready to run."""
+    return over_shared_terms(_statement(query).read_text())
+
+
+def over_shared_terms(statement: str) -> str:
+    """A statement preceded by the terms of `definitions.sql`, such as `sales`."""
+    return f"{(files(__package__) / 'definitions.sql').read_text()}SELECT * FROM (\n{statement})"
