@@ -96,7 +96,8 @@ def category_demand_forecast(
         (units_between(-BASELINE_DAYS, -1) / BASELINE_DAYS).alias("baseline_units"),
         F.array(*(units_between(day, day) for day in range(horizon))).alias("actuals"),
     )
-    forecasts = categories.where("first_sale < 0").selectExpr("*", "posexplode(actuals) as (day, actual_units)")
+    established = categories.where("first_sale < 0")
+    forecasts = established.selectExpr("*", "posexplode(actuals) as (day, actual_units)")
     return forecasts.select(
         "category",
         F.date_add(first_day, "day").alias("forecast_day"),

@@ -55,8 +55,9 @@ def tier_mix_projection(
     tiers = tiers_at(Dataset(spark, data_dir).staged(CUSTOMERS), month_starts)
     rates = materialize(_transition_rates(tiers))
     mix = rates.where("tier = next_tier").selectExpr("tier", "array(double(members)) as course")
+    # A tier's row to itself hands its course so far on, and all rows to it give the next value.
+    course = "array_append(max(course) filter (where tier = next_tier), sum(element_at(course, -1) * rate))"
     for _ in range(steps):
-        course = "array_append(max(course) filter (where tier = next_tier), sum(element_at(course, -1) * rate))"
         mix = mix.join(rates, "tier").groupBy("next_tier").agg(F.expr(course).alias("course"))
         mix = mix.withColumnRenamed("next_tier", "tier")
     projected = mix.selectExpr("tier", "posexplode(course) as (step, expected_members)")
@@ -80,7 +81,9 @@ def upgrade_effect(cases: DataFrame) -> DataFrame:
             F.expr(f"avg(prior_spend) {only} as {side}_prior"),
         ]
 
-    strata = cases.groupBy("from_tier", "stratum").agg(*moments("up", "upgraded"), *moments("stay", "not upgraded"))
+    strata = cases.groupBy("from_tier", "stratum").agg(
+        *moments("up", "upgraded"), *moments("stay", "not upgraded")
+    )
     # A side with a single customer borrows the other side's variance.
     variance = (
         "coalesce(up_variance, stay_variance, 0) * up_count"
@@ -143,7 +146,8 @@ def tier_upgrade_uplift(
         tiers_at(dataset.staged(CUSTOMERS), month_starts)
         .join(buying, "customer_id", "left")
         .selectExpr("*", f"explode(sequence(0, {len(starts) - 2})) as month")
-        .selectExpr("month", "tiers[month] as from_tier", "tiers[month + 1] as to_tier", "months[month] as buying")
+        .selectExpr("*", "tiers[month] as from_tier", "tiers[month + 1] as to_tier")
+        .withColumn("buying", F.expr("months[month]"))
         .select("month", "from_tier", "to_tier", "buying.*")
         .fillna(0)
     )

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.defaults import SCORING_CUTOFF
+from chronomart.estimates.membership import tiers_at
 from chronomart.functions.text import TIERS, tier_rank
 from chronomart.functions.times import DAY_MS, epoch_ms, midnight_ms, shift_months
 from chronomart.model import CUSTOMERS, ORDERS
-from chronomart.estimates.membership import tiers_at
 from chronomart.sources.dataset import Dataset
 from chronomart.sources.scratch import materialize
 
@@ -67,12 +67,14 @@ def _scored(snapshots: DataFrame, outcome: str, features: list[Column]) -> DataF
     score = F.lit((positives + 1) / (count + 2))
     if 0 < positives < count:
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
-        # A penalty worth about one example keeps small or separable samples finite.
-        regression = GeneralizedLinearRegression(family="binomial", regParam=1 / min(positives, count - positives))
-        model = regression.fit(vectors)
-        terms = (feature.cast("double") * weight for feature, weight in zip(features, model.coefficients))
-        score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-    return snapshots.where("months_back = 0").withColumn("score", F.round(score, 9))
+        # A penalty that fades as examples accumulate keeps small or separable samples finite.
+        penalty = 1 / min(positives, count - positives)
+        model = GeneralizedLinearRegression(family="binomial", regParam=penalty).fit(vectors)
+        # The last digits depend on the order in which tasks finish, so they are dropped.
+        intercept, *weights = (round(float(value), 6) for value in (model.intercept, *model.coefficients))
+        terms = (feature.cast("double") * weight for feature, weight in zip(features, weights))
+        score = 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
+    return snapshots.where("months_back = 0").withColumn("score", score)
 
 
 def _is_tier(tier: str) -> Column:

@@ -29,7 +29,9 @@ def _standardized(buyers: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(scaled), outputCol="features").transform(buyers.withColumns(scaled))
 
 
-def customer_value_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 1) -> DataFrame:
+def customer_value_segments(
+    spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 1
+) -> DataFrame:
     """Each buyer's k-means `segment`, beside the membership tier that the shop gave them."""
     dataset = Dataset(spark, data_dir)
     orders = dataset.source(ORDERS).dropna(subset=["customer_id", "order_date"])
@@ -49,4 +51,5 @@ def customer_value_segments(spark: SparkSession, data_dir: str, segments: int =
         points = _standardized(buyers)
         clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
         segmented = clustering.fit(points).transform(points)
-    return segmented.select("customer_id", "membership_tier", "recency_days", "order_count", "spend", "segment")
+    profile = ["membership_tier", "recency_days", "order_count", "spend"]
+    return segmented.select("customer_id", *profile, "segment")

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronomart.functions.times import HOUR_MS
+from chronomart.functions.times import DAY_MS
 from chronomart.operators.skew import afresh
 
 # A timeline of up to this many rows is windowed whole and searched row by row.
@@ -23,8 +23,9 @@ class Timelines:
     """The rows of each value of `key`, in the order of an epoch-millisecond column.
 
     Times must be distinct within a key. Unless all timelines are known to be `short`, no window
-    holds a whole key: rows are windowed within one hour of one key, and only the rows at the edges
-    of those hours then meet per key. The clock bounds both kinds of group, not the data.
+    holds a whole key: rows are windowed within one day of one key, and only the rows at the edges
+    of those days then meet per key. The clock bounds both kinds of group, not the data: 86,400 rows
+    where times are whole seconds, and two rows per day of history.
     """
 
     key: str
@@ -53,24 +54,24 @@ class Timelines:
             timeline = Window.partitionBy(self.key).orderBy(time)
             return rows.withColumns({name: shift.over(timeline) for name, shift, _ in shifts})
 
-        in_hour = Window.partitionBy(self.key, "_hour").orderBy(time)
-        local = _with_hour(rows, time).withColumns(
+        in_day = Window.partitionBy(self.key, "_slice").orderBy(time)
+        local = _sliced(rows, time).withColumns(
             {
-                "_first": F.lag(time).over(in_hour).isNull(),
-                "_last": F.lead(time).over(in_hour).isNull(),
-                **{name: shift.over(in_hour) for name, shift, _ in shifts},
+                "_first": F.lag(time).over(in_day).isNull(),
+                "_last": F.lead(time).over(in_day).isNull(),
+                **{name: shift.over(in_day) for name, shift, _ in shifts},
             }
         )
-        among_edges = Window.partitionBy(self.key, "_inner_hour").orderBy(time)
+        among_edges = Window.partitionBy(self.key, "_inner_slice").orderBy(time)
         return (
-            local.withColumn("_inner_hour", F.expr("if(_first or _last, null, _hour)"))
+            local.withColumn("_inner_slice", F.expr("if(_first or _last, null, _slice)"))
             .withColumns(
                 {
                     name: F.when(F.col(edge), shift.over(among_edges)).otherwise(F.col(name))
                     for name, shift, edge in shifts
                 }
             )
-            .drop("_hour", "_inner_hour", "_first", "_last")
+            .drop("_slice", "_inner_slice", "_first", "_last")
         )
 
     def running_before(
@@ -89,27 +90,27 @@ class Timelines:
                 {name: total(value).over(earlier()) for name, value, total, _ in totals}
             )
 
-        # An hour's first row carries that hour's total out, and the earlier hours' total back.
-        in_hour = Window.partitionBy(self.key, "_hour").orderBy(time)
-        whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        hour_totals = _with_hour(rows, time).withColumns(
+        # A day's first row carries that day's total out, and the earlier days' total back.
+        in_day = Window.partitionBy(self.key, "_slice").orderBy(time)
+        whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        day_totals = _sliced(rows, time).withColumns(
             {
-                "_inner_hour": F.when(F.row_number().over(in_hour) > 1, F.col("_hour")),
-                **{name: total(value).over(whole_hour) for name, value, total, _ in totals},
+                "_inner_slice": F.when(F.row_number().over(in_day) > 1, F.col("_slice")),
+                **{name: total(value).over(whole_day) for name, value, total, _ in totals},
             }
         )
-        carried = hour_totals.withColumns(
+        carried = day_totals.withColumns(
             {
-                name: F.when(F.isnull("_inner_hour"), total(name).over(earlier("_inner_hour")))
+                name: F.when(F.isnull("_inner_slice"), total(name).over(earlier("_inner_slice")))
                 for name, _, total, _ in totals
             }
         )
         return carried.withColumns(
             {
-                name: combine(F.max(name).over(whole_hour), total(value).over(earlier("_hour")))
+                name: combine(F.max(name).over(whole_day), total(value).over(earlier("_slice")))
                 for name, value, total, combine in totals
             }
-        ).drop("_hour", "_inner_hour")
+        ).drop("_slice", "_inner_slice")
 
     def look_up(self, events: DataFrame, spans: DataFrame, at: str, how: str = "inner") -> DataFrame:
         """Add to each event the columns of its key's span with `valid_from <= at < valid_to`.
@@ -162,8 +163,8 @@ class Timelines:
         )
 
 
-def _with_hour(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("_hour", F.expr(f"floor({time} / {HOUR_MS})"))
+def _sliced(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("_slice", F.expr(f"floor({time} / {DAY_MS})"))
 
 
 def _add(left: Column, right: Column) -> Column:

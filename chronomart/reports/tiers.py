@@ -4,9 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronomart.defaults import FIRST_LOAD, LATEST_LOAD
-from chronomart.functions.money import AMOUNT, cents, count_sum, line_amount, money_sum, units_and_revenue
+from chronomart.functions.money import cents, count_sum, line_amount, money_sum, units_and_revenue
 from chronomart.functions.text import tier
-from chronomart.functions.times import DAY_MS, days_between, midnight_ms, month_label, shift_days, utc_date, utc_month
+from chronomart.functions.times import (
+    DAY_MS,
+    days_between,
+    midnight_ms,
+    month_label,
+    shift_days,
+    utc_date,
+    utc_month,
+)
 from chronomart.model import CUSTOMER
 from chronomart.operators.history import changes_only, spans
 from chronomart.operators.rows import keep_greatest, stack

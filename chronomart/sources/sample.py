@@ -125,10 +125,11 @@ def after_trading(shop: Source, day: str, seed: int = 0) -> Tables:
     last_id = shop.source(ORDERS).agg(F.zeroifnull(F.max("order_id"))).first()[0]
     repeated = with_rows_before(shop.source(ORDERS).where(chosen[ORDERS]), ["order_id"])
     new_id = {"order_id": F.col("rows_before") + (last_id + 1)}
-    items = top_per_group(shop.source(LINES).join(repeated, "order_id"), ["order_id"], ["product_id"], 3, "line")
+    earlier_lines = shop.source(LINES).drop("unit_price").join(repeated, "order_id")
+    items = top_per_group(earlier_lines, ["order_id"], ["product_id"], 3, "line")
     placed = _priced(
         repeated.withColumns({**new_id, "order_date": dice[ORDERS].time(day, 0, 1)}),
-        items.where(F.col("line") <= dice[ORDERS].below(3, "lines") + 1).withColumns(new_id).drop("unit_price"),
+        items.where(F.col("line") <= dice[ORDERS].below(3, "lines") + 1).withColumns(new_id),
         products,
     )
     grown = {feed: stack([shop.source(feed), rows]) for feed, rows in placed.items()}

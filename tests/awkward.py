@@ -11,7 +11,7 @@ from decimal import Decimal
 
 from chronomart.functions.times import DAY_MS, midnight_ms
 
-LOAD_DATES = ["2025-03-01", "2025-03-02", "2025-03-09", "2025-04-23", "2025-04-30", "2025-05-01", "2025-05-31"]
+LOAD_DATES = [f"2025-{day}" for day in ("03-01", "03-02", "03-09", "04-23", "04-30", "05-01", "05-31")]
 NAMES = ["Ann", "ann", " Ann", "Zoë", "Zoë", "", None]
 ADDRESSES = ["1 Elm, Ayr", "2 Oak,  AYR ", 'Flat "A", 3\nAsh, Bude', "4 Yew, Élan", "no town", "5 Fir,", None]
 TIERS = ["Basic", " basic", "Premium", "PREMIUM ", "Platinum", "Gold", " ", None]

@@ -88,12 +88,13 @@ def test_dominant_keys_are_found_among_more_keys_than_the_summary_holds(spark, m
     random.Random(4).shuffle(buyers)
     shop = make_dataset(staging_orders=[(1, buyer, 1, 1.0, DAY_1) for buyer in [*buyers, None]])
     found, counts = rows(sketches.approx_dominant_keys(spark, shop.folder)), Counter(buyers)
-    assert [(kind, key, total) for kind, key, _, total in found] == [("customer", key, len(buyers)) for key in (1, 2)]
+    assert [(row[0], row[1], row[3]) for row in found] == [("customer", key, len(buyers)) for key in (1, 2)]
     assert all(abs(estimate - counts[key]) <= 0.0025 * total for _, key, estimate, total in found)
 
 
 @pytest.mark.parametrize(
-    "model, outcome", [(propensity.repeat_purchase_model, "bought"), (propensity.tier_upgrade_model, "upgraded")]
+    "model, outcome",
+    [(propensity.repeat_purchase_model, "bought"), (propensity.tier_upgrade_model, "upgraded")],
 )
 def test_scores_beat_recent_orders_without_seeing_the_future(spark, medium_dir, tmp_path, model, outcome):
     scored = table(model(spark, medium_dir), "customer_id")
@@ -111,7 +112,8 @@ def test_the_scored_populations_and_outcomes_are_exact(spark, awkward_dir):
     assert rows(propensity.repeat_purchase_model(spark, awkward_dir).drop("score")) == exact(
         awkward_dir,
         f"""SELECT customer_id, {recent}, bool_or(strftime(order_date, '%Y-%m') = '2025-05')
-        FROM source_orders WHERE customer_id IS NOT NULL GROUP BY 1 HAVING min(order_date) < DATE '2025-05-01'""",
+        FROM source_orders WHERE customer_id IS NOT NULL
+        GROUP BY 1 HAVING min(order_date) < DATE '2025-05-01'""",
     )
     assert rows(propensity.tier_upgrade_model(spark, awkward_dir).drop("score")) == exact(
         awkward_dir,
@@ -168,7 +170,8 @@ def test_forecast_actuals_and_baselines_are_exact(spark, awkward_dir):
         """SELECT coalesce(nullif(lower(trim(category)), ''), 'unknown'), day::DATE,
             coalesce(sum(quantity) FILTER (order_date::DATE = day), 0),
             coalesce(sum(quantity) FILTER (order_date::DATE BETWEEN '2025-04-20' AND '2025-05-17'), 0) / 28
-        FROM source_order_details JOIN source_orders USING (order_id) LEFT JOIN source_products USING (product_id),
+        FROM source_order_details JOIN source_orders USING (order_id)
+            LEFT JOIN source_products USING (product_id),
             generate_series(DATE '2025-05-18', DATE '2025-05-31', INTERVAL 1 DAY) days (day)
         GROUP BY 1, 2 HAVING min(order_date) < DATE '2025-05-18'""",
     )
@@ -185,7 +188,8 @@ def test_uplift_recovers_a_planted_effect_although_keen_buyers_are_upgraded_more
             customers.append(customer(key, march + 20 * DAY_MS, DAY_1, "Premium"))
         usual = 300.0 if keen else 20.0
         orders.append((2 * key, key, march - DAY_MS, usual, DAY_1))
-        orders.append((2 * key + 1, key, march + 40 * DAY_MS, usual + 25 * upgraded + draw.gauss(0, 5), DAY_1))
+        later = usual + 25 * upgraded + draw.gauss(0, 5)
+        orders.append((2 * key + 1, key, march + 40 * DAY_MS, later, DAY_1))
     shop = make_dataset(staging_customers=customers, staging_orders=orders)
 
     effect = table(membership.tier_upgrade_uplift(spark, shop.folder), "from_tier").loc["ALL"]
@@ -193,6 +197,8 @@ def test_uplift_recovers_a_planted_effect_although_keen_buyers_are_upgraded_more
     assert effect.standard_error < 1 and abs(effect.uplift - 25) < 3 * effect.standard_error
 
 
-@pytest.mark.parametrize("name", [name for name, query in named_queries().items() if not has_definition(query)])
+@pytest.mark.parametrize(
+    "name", [name for name, query in named_queries().items() if not has_definition(query)]
+)
 def test_empty_tables_give_no_estimates(spark, make_dataset, name):
     assert named_queries()[name](spark, make_dataset().folder).collect() == []

@@ -35,7 +35,8 @@ def large_tables(settings):
 
 @pytest.fixture
 def events(spark):
-    return spark.range(30_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) as id", "xxhash64(id) as at")
+    ids = spark.range(30_000, numPartitions=4)
+    return ids.selectExpr("if(id % 3 = 0, 0, id) as id", "xxhash64(id) as at")
 
 
 def test_a_hot_key_is_split_between_two_aggregations_by_that_key(large_tables, events):
@@ -46,7 +47,8 @@ def test_a_hot_key_is_split_between_two_aggregations_by_that_key(large_tables, e
 @pytest.mark.parametrize("short", [True, False])
 def test_a_lookup_splits_a_key_with_many_events(large_tables, events, short):
     spans = events.groupBy("id").agg(F.min("at").alias("valid_from"), F.max("at").alias("valid_to"))
-    assert "skew=true" in executed_plan(Timelines("id", short).look_up(events, spans, "at").groupBy("id").count())
+    found = Timelines("id", short).look_up(events, spans, "at")
+    assert "skew=true" in executed_plan(found.groupBy("id").count())
 
 
 def test_top_rows_are_chosen_before_the_shuffle(events):

@@ -49,12 +49,15 @@ def test_setting_up_twice_leaves_what_once_leaves(spark, bootstrapped, catalog,
         "orders": "2025-03-01 05:00:00",
         "order_details": "1",
     }
-    for table, column in {"staging_orders": "load_date", "dim_products": "load_date", "fact_sales": "order_year"}.items():
+    partitions = {"staging_orders": "load_date", "dim_products": "load_date", "fact_sales": "order_year"}
+    for table, column in partitions.items():
         columns = spark.catalog.listColumns(f"{catalog.database}.{table}")
         assert [found.name for found in columns if found.isPartition] == [column]
 
 
-def test_a_failed_extract_stops_the_day_and_is_finished_by_the_next_run(bootstrapped, next_day, catalog, warehouse):
+def test_a_failed_extract_stops_the_day_and_is_finished_by_the_next_run(
+    bootstrapped, next_day, catalog, warehouse
+):
     before = marks(warehouse)
     with outage(next_day, LINES) as degraded:
         loads.run_day(degraded, catalog, warehouse, DAY_2)
@@ -92,7 +95,7 @@ def test_a_registered_day_is_read_without_the_others(spark, make_dataset, catalo
     assert spark.read.parquet(catalog.landing.folder(ORDERS, DAY_1)).columns == list(ORDERS.landed_schema)
 
     # A file that is corrupt on purpose, made up for the test.
-    catalog.landing.files.write_text(f"{catalog.landing.folder(ORDERS, DAY_1)}/broken.parquet", "no rows here")
+    catalog.landing.files.write_text(f"{catalog.landing.folder(ORDERS, DAY_1)}/broken.parquet", "no rows")
     catalog.register(ORDERS)
     assert rows(landed_on(catalog, ORDERS, DAY_3), "order_id") == [(2,)]
 
@@ -119,10 +122,13 @@ class EmbeddedDatabase(Database):
             columns = (f"{name} {types.get(kind, kind)}" for name, kind in feed.source_schema.items())
             self.execute(f"CREATE TABLE {feed.name} ({', '.join(columns)})")
         for key in range(1, 10):
-            self.execute(f"INSERT INTO products VALUES ({key}, 'Lamp', NULL, 5.00, '2025-03-01 10:00:0{key}')")
+            values = f"{key}, 'Lamp', NULL, 5.00, '2025-03-01 10:00:0{key}'"
+            self.execute(f"INSERT INTO products VALUES ({values})")
 
 
-def test_what_is_written_during_a_live_extract_lands_the_next_day(spark, tmp_path, catalog, warehouse, monkeypatch):
+def test_what_is_written_during_a_live_extract_lands_the_next_day(
+    spark, tmp_path, catalog, warehouse, monkeypatch
+):
     database = EmbeddedDatabase(spark, tmp_path)
     assert database.source(PRODUCTS).rdd.getNumPartitions() == 3
     land = catalog.landing.land
@@ -140,7 +146,8 @@ def test_what_is_written_during_a_live_extract_lands_the_next_day(spark, tmp_pat
         extract.extract_live(database, catalog, warehouse, DAY_1)
     extract.extract_changes(database, catalog, warehouse, DAY_2)
 
-    assert rows(landed_on(catalog, PRODUCTS, DAY_1), "product_id", "price") == [(key, 5.0) for key in range(1, 10)]
+    first_load = landed_on(catalog, PRODUCTS, DAY_1)
+    assert rows(first_load, "product_id", "price") == [(key, 5.0) for key in range(1, 10)]
     assert rows(landed_on(catalog, PRODUCTS, DAY_2), "product_id", "last_updated") == [
         (1, 1740823209000),
         (9, 1740826800000),

@@ -12,10 +12,10 @@ from tests.support import frame, rows
 
 
 def test_cents_round_the_exact_float_half_away_from_zero(spark):
-    amounts = [0.0, 0.125, -0.125, 0.005, 19.99, -282.6, 131072.125, 99999999.99, *(n / 100 for n in range(999))]
+    amounts = [0.125, -0.125, 0.005, -282.6, 131072.125, 99999999.99, *(n / 100 for n in range(2000))]
     result = frame(spark, [(amount,) for amount in amounts + [None]], amount="float")
     for amount, rounded in rows(result, "amount", cents("amount")):
-        assert rounded == (amount if amount is None else Decimal(amount).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        assert rounded == (amount and Decimal(amount).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Pacific/Kiritimati"])

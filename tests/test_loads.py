@@ -13,7 +13,7 @@ from tests.support import DAY_1, DAY_2, DAY_3, assert_keys_resolve, customer, pr
 NEW_YEAR = 1735689600000
 FACT = ("order_id", "customer_effective", "product_effective", "quantity", "order_year", "load_date")
 AFTER_DAY_1 = [(1, 100, 100, 1, "1970", DAY_1), (2, 100, 100, 1, "1970", DAY_1)]
-AFTER_DAY_2 = [(1, 100, 100, 1, "1970", DAY_1), (2, 200, 300, 7, "2025", DAY_2), (3, 100, 100, 1, "1970", DAY_2)]
+AFTER_DAY_2 = [AFTER_DAY_1[0], (2, 200, 300, 7, "2025", DAY_2), (3, 100, 100, 1, "1970", DAY_2)]
 
 
 @pytest.fixture

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from chronomart.functions.times import HOUR_MS
+from chronomart.functions.times import DAY_MS
 from chronomart.operators import timeline
 from chronomart.operators.hindsight import look_up_as_known
 from chronomart.operators.numbering import with_dense_keys, with_rank, with_surrogate_keys
@@ -20,8 +20,8 @@ from tests.support import frame, rows
 def instants():
     """Per key: a long, bursty timeline with outliers, a short one, and a single instant."""
     draw = random.Random(1)
-    bursts = {draw.randint(-3, 9) * HOUR_MS + draw.randint(-40, 40) for _ in range(400)}
-    return {1: sorted(bursts | {-(10**12), 10**10}), 2: [0, 5, HOUR_MS, 9 * HOUR_MS], 3: [7]}
+    bursts = {draw.randint(-3, 9) * DAY_MS + draw.randint(-40, 40) for _ in range(400)}
+    return {1: sorted(bursts | {-(10**12), 10**10}), 2: [0, 5, DAY_MS, 9 * DAY_MS], 3: [7]}
 
 
 @pytest.fixture
@@ -72,11 +72,13 @@ def test_lookup_finds_the_one_covering_span(spark, monkeypatch, instants, short,
 
     def covering(key, at):
         for owner, start, end, index in spans:
-            if owner == key and at is not None and (start is None or start <= at) and (end is None or at < end):
+            if owner != key or at is None:
+                continue
+            if (start is None or start <= at) and (end is None or at < end):
                 return index
 
     found = Timelines("id", short).look_up(
-        frame(spark, [(number, *event) for number, event in enumerate(events)], no="int", id="bigint", at="bigint"),
+        frame(spark, [(no, *event) for no, event in enumerate(events)], no="int", id="bigint", at="bigint"),
         frame(spark, spans, id="bigint", valid_from="bigint", valid_to="bigint", span="int"),
         "at",
         "left",
@@ -119,7 +121,8 @@ def test_surrogate_keys_are_unique_and_ignore_partitioning(spark):
 def test_dense_keys_run_on_across_ranges_and_within_a_hot_key(spark, instants, many_partitions):
     points = [(key, time) for key, times in instants.items() for time in times]
     table = frame(spark, points[::-1], id="bigint", at="bigint").repartition(3)
-    assert rows(with_dense_keys(table, ["id", "at"], 10)) == [(*point, 11 + n) for n, point in enumerate(points)]
+    expected = [(*point, key) for key, point in enumerate(points, 11)]
+    assert rows(with_dense_keys(table, ["id", "at"], above=10)) == expected
 
 
 def test_ties_share_a_rank(spark, many_partitions):

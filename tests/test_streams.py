@@ -89,7 +89,8 @@ def test_an_alert_is_raised_once_against_the_price_from_before_the_stop(site, wa
     stream = PriceAlertStream(warehouse)
     site.land(PRODUCTS, product(1, 100, DAY_1, 10.0), product(2, 100, DAY_1, 10.0))
     site.run(stream)
-    site.land(PRODUCTS, product(1, 200, DAY_2, 12.0), product(2, 200, DAY_2, 11.99), product(1, 150, DAY_3, 1.0))
+    site.land(PRODUCTS, product(1, 200, DAY_2, 12.0), product(2, 200, DAY_2, 11.99))
+    site.land(PRODUCTS, product(1, 150, DAY_3, 1.0))
     site.crash_and_resume(stream, "watched_prices")
     assert rows(stream.read()) == [(1, 200, DAY_2, 10, 12, "up")]
 
