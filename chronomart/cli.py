@@ -19,8 +19,7 @@ from chronomart.sources.catalog import Catalog
 from chronomart.sources.database import Database
 from chronomart.sources.dataset import Dataset
 from chronomart.sources.warehouse import Warehouse
-from chronomart.streaming.landed import follow
-from chronomart.streaming.warehouse import WarehouseStream
+from chronomart.streaming.warehouse import start_warehouse_stream
 
 ARGUMENTS = {
     "--warehouse": {"required": True, "help": "folder of the warehouse and its landing zone"},
@@ -139,8 +138,8 @@ class Commands:
     @_takes(*WAREHOUSE, "--progress", "--every")
     def stream(self) -> None:
         """Keep the star schema current from the files that land."""
-        consumer = WarehouseStream(self.warehouse)
-        follow(self.catalog.landing, consumer, self.args.progress, self.args.every).awaitTermination()
+        locations = self.catalog.landing.root, self.warehouse.root, self.args.progress
+        start_warehouse_stream(self.spark, *locations, self.args.every).awaitTermination()
 
     @_takes(*WAREHOUSE)
     def serve(self) -> None:

@@ -57,9 +57,13 @@ class DimensionLoader:
         return merge.merge(active, staged, self.dimension, self.last_key(), on_change)
 
     def merge_day(self, staged: DataFrame, load_date: str, on_change: bool = False) -> None:
-        """Merge one load date. On an empty dimension this is the initial load."""
+        """Merge one load date. On an empty dimension this is the initial load.
+
+        The initial load is partitioned by load date. Later merges write versions that were opened on
+        every earlier date, and a folder for each would multiply their files by the number of days.
+        """
         batch = staged.where(F.col("load_date") == load_date)
-        initial = not self.table.state().files
+        initial = all(f"/load_date={load_date}/" in file for file in self.table.state().files)
         rows = self.merged(batch, on_change)
         self._load(batch, load_date, rows, partition=ACTIVE, by_load_date=initial)
 

@@ -61,7 +61,10 @@ class Dataset:
 
     def staged_as_found(self, feed: Feed) -> DataFrame:
         """A staging table with the columns and types that its files really have."""
-        return self.spark.read.option("mergeSchema", True).parquet(self.path(f"staging_{feed.name}"))
+        reader = self.spark.read.option("mergeSchema", True)
+        if self._landing:
+            return self._landing.read(feed, reader, declared=False)
+        return reader.parquet(self.path(f"staging_{feed.name}"))
 
     def tracking(self) -> DataFrame:
         return self._read("import_tracking", TRACKING_SCHEMA)

@@ -43,16 +43,20 @@ class LandingZone:
         folders = self.files.glob(f"{self.table_folder(feed)}/{_DATE_GLOB}")
         return [folder.rpartition("/")[2] for folder in folders]
 
-    def read(self, feed: Feed, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """A table's landed files in its staging schema, without a catalog.
+    def read(
+        self, feed: Feed, reader: DataFrameReader | DataStreamReader, declared: bool = True
+    ) -> DataFrame:
+        """A table's landed files without a catalog, in the `declared` staging schema or in their own.
 
         A daily folder gives its name as `load_date`; a bulk delivery of several days brings the
         column along in its files.
         """
-        reader = reader.schema(ddl(feed.staging_schema)).option("recursiveFileLookup", True)
-        folder_name = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-        rows = reader.parquet(self.table_folder(feed))
-        return rows.withColumn("load_date", F.expr(f"coalesce(load_date, {folder_name})"))
+        if declared:
+            reader = reader.schema(ddl(feed.staging_schema))
+        rows = reader.option("recursiveFileLookup", True).parquet(self.table_folder(feed))
+        folder_name = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
+        own_column = ["load_date"] if "load_date" in rows.columns else []
+        return rows.withColumn("load_date", F.coalesce(*own_column, folder_name))
 
     def land(self, feed: Feed, rows: DataFrame, load_date: str, append: bool = False) -> None:
         """Write a day's folder. Unless `append` is set, a retry replaces it and doubles nothing."""

@@ -2,8 +2,9 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chronomart.model import DIMENSIONS, FEEDS, LINES, ORDERS
 from chronomart.operators.facts import as_facts, latest_lines, latest_orders, with_headers, with_version
@@ -12,9 +13,10 @@ from chronomart.operators.rows import stack
 from chronomart.operators.skew import skew_join
 from chronomart.plans.loads import for_each_dimension
 from chronomart.session import concurrently
+from chronomart.sources.landing import LandingZone
 from chronomart.sources.scratch import materialize
 from chronomart.sources.warehouse import Warehouse
-from chronomart.streaming.landed import Batch
+from chronomart.streaming.landed import Batch, follow
 
 
 class WarehouseStream:
@@ -72,3 +74,10 @@ class WarehouseStream:
             lines = skew_join(lines, changes, dimension.key, "left")
             concerned |= F.col("order_date") >= F.col(since)
         return lines.where(concerned).select(*LINES.staging_schema)
+
+
+def start_warehouse_stream(
+    spark: SparkSession, landing: str, warehouse: str, progress: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep the warehouse at one location current from the landing zone at another."""
+    return follow(LandingZone(spark, landing), WarehouseStream(Warehouse(spark, warehouse)), progress, every)
