@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 
 from chronomart.directory import named_queries
 from chronomart.functions.times import checked_date
-from chronomart.model import FEEDS
 from chronomart.operators.facts import Unmatched
 from chronomart.plans import extract, loads
 from chronomart.session import build_session
@@ -70,11 +69,7 @@ class Commands:
 
     @cached_property
     def catalog(self) -> Catalog:
-        """The staging tables with all folders attached, as an in-memory catalog starts out empty."""
-        catalog = Catalog.beside(self.warehouse, self.args.database)
-        for feed in FEEDS:
-            catalog.register(feed)
-        return catalog
+        return Catalog.beside(self.warehouse, self.args.database)
 
     @cached_property
     def source(self) -> Database | Dataset:

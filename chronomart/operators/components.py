@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.operators.skew import skew_join
-from chronomart.sources.scratch import materialize
+from chronomart.sources.scratch import materialize, scratch_folder
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     Those least nodes themselves have no row.
     """
-    edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
-    return edges
+    with scratch_folder(edges.sparkSession) as passes:
+        edges = materialize(edges.distinct(), passes)
+        while not _are_stars(edges):
+            edges = materialize(_small_star(_large_star(edges)).distinct(), passes)
+        return materialize(edges)

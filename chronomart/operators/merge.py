@@ -92,36 +92,38 @@ def _histories_of(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def splice(
-    history: DataFrame, versions: DataFrame, dimension: Dimension, last_key: int
+    history: DataFrame, states: DataFrame, dimension: Dimension, timelines: Timelines, last_key: int
 ) -> DataFrame:
-    """The rows that are new or different once `versions` take their place in time.
+    """The rows that are new or different once the dated `states` take their place in time.
 
     A version splits the interval it falls into. If its instant is stored already, the later
     landed copy gives the attributes and the stored surrogate key stays.
     """
     identity = [dimension.key, "effective_date"]
-    copy = F.struct("load_date", *dimension.attributes)
     whole = F.struct(*dimension.schema)
-    stored = _histories_of(history, versions, dimension.key).withColumn("_stored", whole)
-    combined = (
-        stack([stored, with_surrogate_keys(versions, identity, last_key)])
+    stored = _histories_of(history, states, dimension.key).withColumn("_stored", whole)
+    versions = (
+        timelines.gathered(stack([stored, states]))
         .groupBy(*identity)
         .agg(
-            F.min("surrogate_key").alias("surrogate_key"),
-            F.max(copy).alias("_copy"),
+            F.max(F.struct("load_date", *dimension.attributes)).alias("_copy"),
             F.max("_stored").alias("_stored"),
         )
-        .select(*identity, "surrogate_key", "_copy.*", "_stored")
+        .select(*identity, "_copy.*", "_stored.surrogate_key", "_stored")
+    )
+    changed = with_validity(versions, timelines).where(~whole.eqNullSafe(F.col("_stored")))
+    return (
+        with_surrogate_keys(changed, identity, last_key)
+        .withColumn("surrogate_key", F.coalesce("_stored.surrogate_key", "surrogate_key"))
+        .select(*dimension.schema)
     )
-    ended = with_validity(combined, Timelines(dimension.key))
-    return ended.where(~whole.eqNullSafe(F.col("_stored"))).select(*dimension.schema)
 
 
 def without_loads_after(history: DataFrame, dimension: Dimension, load_date: str) -> DataFrame:
     """The remaining history of those members who got a version after `load_date`."""
     undone = F.col("load_date") > load_date
     remaining = _histories_of(history.where(~undone), history.where(undone), dimension.key)
-    return with_validity(remaining, Timelines(dimension.key))
+    return with_validity(remaining, Timelines.measured(history, dimension.key))
 
 
 def repair(damaged: DataFrame, dimension: Dimension, last_key: int) -> DataFrame:

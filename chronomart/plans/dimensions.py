@@ -93,15 +93,15 @@ class DimensionLoader:
 
     def splice(self, staged: DataFrame, run: str) -> None:
         """Give every staged version its place in time, however late it comes."""
-        versions = latest_copies(staged, self.dimension)
-        steps = [partial(self._set_aside, staged, run), partial(self._splice, versions)]
+        states = dated(staged, self.dimension)
+        steps = [partial(self._set_aside, staged, run), partial(self._splice, staged, states)]
         concurrently(self.warehouse.spark, steps)
 
     def splice_skipped(self, staged: DataFrame) -> None:
         """Insert the versions that daily merges passed over as stale or superseded."""
         identity = [self.dimension.key, "effective_date"]
         arrivals = first_copies(dated(staged, self.dimension), identity)
-        self._splice(arrivals.join(self.read(), identity, "left_anti"))
+        self._splice(staged, arrivals.join(self.read(), identity, "left_anti"))
 
     def roll_back(self, load_date: str) -> None:
         """Undo every load after `load_date`: its versions vanish and those it closed reopen."""
@@ -137,8 +137,10 @@ class DimensionLoader:
         _, draft = concurrently(self.warehouse.spark, steps)
         self.table.publish(draft)
 
-    def _splice(self, versions: DataFrame) -> None:
-        changed = merge.splice(self.read(), versions, self.dimension, self.last_key())
+    def _splice(self, staged: DataFrame, states: DataFrame) -> None:
+        history, key = self.read(), self.dimension.key
+        timelines = Timelines.measured(stack([history.select(key), staged.select(key)]), key)
+        changed = merge.splice(history, states, self.dimension, timelines, self.last_key())
         self.table.upsert(changed, on=["surrogate_key"])
 
 

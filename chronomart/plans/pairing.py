@@ -1,10 +1,14 @@
 """Pairing order lines with headers that land on another day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.model import LINES, ORDERS
 from chronomart.operators.rows import stack
-from chronomart.operators.skew import skew_join
+from chronomart.operators.skew import has_hot_key, skew_join
+from chronomart.sources.scratch import materialize, scratch_folder
 from chronomart.sources.warehouse import Warehouse
 
 PAIR_SCHEMA = {
@@ -24,15 +28,22 @@ def pair_arrivals(known: DataFrame, orders: DataFrame, lines: DataFrame) -> Data
     Only the first arrival of a header or line counts.
     """
 
-    def first_arrivals(staged: DataFrame, keys: list[str], side: str) -> DataFrame:
+    def arrivals(staged: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
         earlier = known.where(f"{side} is not null").select(*keys, side)
-        arrivals = stack([earlier, staged.selectExpr(*keys, f"load_date as {side}")])
-        return arrivals.groupBy(*keys).agg(F.min(F.to_date(side)).alias(side))
+        return stack([earlier, staged.selectExpr(*keys, f"load_date as {side}")])
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        *keys, side = rows.columns
+        return rows.groupBy(*keys).agg(F.min(F.to_date(side)).alias(side))
 
-    headers = first_arrivals(orders, ["order_id"], "header_on")
-    items = first_arrivals(lines, ["order_id", "product_id"], "line_on")
-    bare_headers = headers.join(items.select("order_id").distinct(), "order_id", "left_anti")
-    rows = stack([skew_join(items, headers, "order_id", "left"), bare_headers])
+    headers = earliest(arrivals(orders, ORDERS.key, "header_on"))
+    items = arrivals(lines, LINES.key, "line_on")
+    if has_hot_key(items, "order_id"):
+        # Spark cannot split a hot key in a full outer join, but it can in a left one.
+        bare_headers = headers.join(items.select("order_id").distinct(), "order_id", "left_anti")
+        rows = stack([skew_join(earliest(items), headers, "order_id", "left"), bare_headers])
+    else:
+        rows = earliest(items.repartition("order_id")).join(headers, "order_id", "full")
 
     line_delay = F.datediff("line_on", "header_on")
     status = (
@@ -64,7 +75,8 @@ class LinePairing:
 
     def pair(self, orders: DataFrame, lines: DataFrame) -> None:
         """Pair a staged batch with what is stored. Only the orders it mentions are looked at."""
-        mentioned = stack([orders.select("order_id"), lines.select("order_id")]).distinct()
-        known = skew_join(self.read(), mentioned, "order_id", "left_semi")
-        rows = pair_arrivals(known, orders, lines).withColumn("is_pending", F.isnull("paired_on"))
-        self.table.upsert(rows, ["order_id"], replacing=mentioned)
+        with scratch_folder(self.table.spark) as scratch:
+            mentioned = stack([orders.select("order_id"), lines.select("order_id")]).distinct()
+            known = materialize(skew_join(self.read(), mentioned, "order_id", "left_semi"), scratch)
+            rows = pair_arrivals(known, orders, lines)
+            self.table.upsert(rows.withColumn("is_pending", F.isnull("paired_on")), ["order_id"], mentioned)

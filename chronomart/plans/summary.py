@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from chronomart.functions.money import AMOUNT, line_amount
 from chronomart.functions.times import utc_date
 from chronomart.model import LINES, ORDERS
-from chronomart.operators.facts import latest_lines, latest_orders, with_headers
+from chronomart.operators.facts import latest_orders, order_lines
 from chronomart.operators.rows import stack
-from chronomart.operators.skew import skew_join
 from chronomart.sources.dataset import Staging
 from chronomart.sources.published import PublishedTable
-from chronomart.sources.scratch import materialize
+from chronomart.sources.scratch import materialize, scratch_folder
 from chronomart.sources.warehouse import Warehouse
 
 
@@ -51,9 +50,11 @@ def adjust_totals(
     return changed
 
 
-def _contributions(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    headers = latest_orders(orders).where("order_date is not null")
-    return with_headers(latest_lines(lines), headers).select(
+def _contributions(orders: DataFrame, lines: DataFrame, through: str) -> DataFrame:
+    """What each line adds to the summary, going by the staged rows up to `through`."""
+    landed = F.col("load_date") <= through
+    headers = latest_orders(orders.where(landed)).where("order_date is not null")
+    return order_lines(lines.where(landed), headers).select(
         utc_date("order_date").alias("order_day"),
         "product_id",
         F.lit(1).alias("lines"),
@@ -77,9 +78,9 @@ class DailySales:
 
     def build(self, staging: Staging, through: str) -> None:
         """Replace the summary by that of the rows landed up to and including `through`."""
-        landed = (staging.staged(feed).where(F.col("load_date") <= through) for feed in (ORDERS, LINES))
+        lines = _contributions(staging.staged(ORDERS), staging.staged(LINES), through)
         sums = (F.zeroifnull(F.sum(name)).alias(name) for name in self.SUMS)
-        self.table.replace(_contributions(*landed).groupBy(*self.CELL).agg(*sums), through=through)
+        self.table.replace(lines.groupBy(*self.CELL).agg(*sums), through=through)
 
     def refresh(self, staging: Staging) -> DataFrame:
         """Take in what has landed since, and return the cells that changed.
@@ -94,7 +95,8 @@ class DailySales:
         arrivals = stack(rows.where(is_new).select("order_id", "load_date") for rows in staged)
         newest = arrivals.agg(F.max("load_date")).first()[0] or through
 
-        mentioned = arrivals.select("order_id").distinct()
-        touched = [skew_join(rows, mentioned, "order_id", "left_semi") for rows in staged]
-        before = _contributions(*(rows.where(~is_new) for rows in touched))
-        return adjust_totals(self.table, self.CELL, _contributions(*touched), before, through=newest)
+        with scratch_folder(self.table.spark) as scratch:
+            mentioned = materialize(arrivals.select("order_id").distinct(), scratch)
+            touched = [materialize(rows.join(mentioned, "order_id", "left_semi"), scratch) for rows in staged]
+            after, before = (_contributions(*touched, day) for day in (newest, through))
+            return adjust_totals(self.table, self.CELL, after, before, through=newest)

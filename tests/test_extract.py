@@ -8,8 +8,8 @@ from chronomart.plans import extract, loads, staging
 from chronomart.runs.outage import outage
 from chronomart.sources.catalog import Catalog
 from chronomart.sources.database import Database
-from chronomart.sources.dataset import landed_on
-from tests.support import DAY_1, DAY_2, DAY_3, rows
+from chronomart.sources.dataset import Dataset, landed_on
+from tests.support import DAY_1, DAY_2, DAY_3, frame, rows
 
 
 def order(order_id, hour):
@@ -71,6 +71,10 @@ def test_a_failed_extract_stops_the_day_and_is_finished_by_the_next_run(
         extract.extract_changes(next_day, catalog, warehouse, DAY_1)
 
 
+def test_a_new_catalog_finds_what_has_landed(bootstrapped, warehouse):
+    assert Catalog.beside(warehouse, "after_restart").staged(ORDERS).count() == 1
+
+
 def test_a_table_without_settings_fails_before_anything_lands(next_day, catalog, warehouse):
     with pytest.raises(ValueError, match="no extract settings"):
         extract.extract_changes(next_day, catalog, warehouse, DAY_2, tables=["orders", "returns"])
@@ -109,6 +113,22 @@ def test_validation_refuses_other_types_before_writing(make_dataset, tmp_path):
     assert not any(tmp_path.iterdir())
 
 
+def test_landed_rows_are_accepted_or_quarantined_unchanged(spark, bootstrapped, warehouse, tmp_path):
+    landed = Dataset(spark, warehouse.root)
+    counts = staging.validate({feed: landed.staged_as_found(feed) for feed in FEEDS}, str(tmp_path))
+    assert rows(counts) == [("order_details", DAY_1, "bad_amount", 1), ("orders", DAY_1, "ok", 1)]
+    assert rows(spark.read.parquet(f"{tmp_path}/accepted/orders")) == rows(landed.staged(ORDERS))
+    rejected = spark.read.parquet(f"{tmp_path}/quarantine/order_details")
+    assert rows(rejected) == [(1, 1, 1, None, DAY_1, "bad_amount")]
+
+
+def test_a_second_compaction_replaces_the_first(spark, tmp_path):
+    copies = [(1, 1, 5, 1.0, DAY_1), (1, 1, None, 2.0, DAY_2)]
+    staging.compact_lines(frame(spark, copies[:1], **LINES.staging_schema), str(tmp_path))
+    compacted = staging.compact_lines(frame(spark, copies, **LINES.staging_schema), str(tmp_path))
+    assert rows(compacted) == [(*copies[1], DAY_1, 2)]
+
+
 class EmbeddedDatabase(Database):
     """A database inside the Spark process, with nine products."""
 
@@ -152,3 +172,4 @@ def test_what_is_written_during_a_live_extract_lands_the_next_day(
         (1, 1740823209000),
         (9, 1740826800000),
     ]
+    assert marks(warehouse)["products"] == "2025-03-01 10:59:59"
