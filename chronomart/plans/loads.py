@@ -15,7 +15,7 @@ from chronomart.operators.facts import Unmatched, build_facts, replay_facts
 from chronomart.operators.rows import stack
 from chronomart.plans.dimensions import DimensionLoader
 from chronomart.plans.extract import extract_changes
-from chronomart.session import concurrently
+from chronomart.session import concurrently, literal_rows
 from chronomart.sources.catalog import Catalog
 from chronomart.sources.dataset import Source, Staging, landed_on, landed_since
 from chronomart.sources.warehouse import Warehouse
@@ -115,7 +115,7 @@ def rebuild(
 def publish_day(warehouse: Warehouse, facts: DataFrame, load_date: str) -> None:
     """Put a load date's `facts` in place of its stored ones, in every year that either touches."""
     day = facts.where(F.col("load_date") == load_date)
-    stored = warehouse.spark.range(1).select(F.lit(load_date).alias("load_date"))
+    stored = literal_rows(warehouse.spark, [(load_date,)], {"load_date": "string"})
     warehouse.fact.upsert(day, ["load_date"], replacing=stored, by_load_date=True)
 
 

@@ -30,7 +30,7 @@ def _id_range(feed: Feed) -> list[Column]:
     return [F.min(feed.id_column).alias("min_id"), F.max(feed.id_column).alias("max_id")]
 
 
-def control_totals(catalog: Catalog, load_date: str) -> DataFrame:
+def _control_totals(catalog: Catalog, load_date: str) -> DataFrame:
     """Per table, figures of a day's landed files that can be checked against the source."""
 
     def totals(feed: Feed) -> DataFrame:
@@ -53,7 +53,7 @@ def initial_extract(spark: SparkSession, data_dir: str, load_date: str = FIRST_L
     extract.extract_full(Dataset(spark, data_dir), catalog.landing, load_date)
     for feed in FEEDS:
         catalog.register(feed)
-    return control_totals(catalog, load_date)
+    return _control_totals(catalog, load_date)
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str, load_date: str = FIRST_LOAD) -> DataFrame:

@@ -21,7 +21,8 @@ Columns = Sequence[Column | str]
 class Star(ABC):
     """Versions, orders and sales. A sale is an order line with both its versions at order time."""
 
-    def __init__(self):
+    def __init__(self, staging: Staging):
+        self.staging = staging
         self._timelines: dict[Dimension, Timelines] = {}
 
     @abstractmethod
@@ -36,14 +37,14 @@ class Star(ABC):
     def current(self, dimension: Dimension) -> DataFrame:
         """The latest version of each member."""
 
-    @abstractmethod
-    def orders(self) -> DataFrame:
-        """One header per order."""
-
     @abstractmethod
     def sales(self, customer: Columns = (), product: Columns = ()) -> DataFrame:
         """The sales: the line's and header's columns, and the given ones of its two versions."""
 
+    def orders(self) -> DataFrame:
+        """One header per staged order, whether or not any of its lines is a sale."""
+        return latest_orders(self.staging.staged(ORDERS))
+
     def timelines(self, dimension: Dimension) -> Timelines:
         if dimension not in self._timelines:
             self._timelines[dimension] = Timelines.measured(self._changes(dimension), dimension.key)
@@ -77,10 +78,6 @@ class Star(ABC):
 class StagedStar(Star):
     """The star that a full rebuild would store, computed on the fly from staged rows."""
 
-    def __init__(self, staging: Staging):
-        super().__init__()
-        self.staging = staging
-
     def _changes(self, dimension: Dimension) -> DataFrame:
         return self.staging.staged(dimension.feed)
 
@@ -92,9 +89,6 @@ class StagedStar(Star):
     def current(self, dimension: Dimension) -> DataFrame:
         return current_states(self._changes(dimension), dimension)
 
-    def orders(self) -> DataFrame:
-        return latest_orders(self.staging.staged(ORDERS))
-
     def sales(self, customer: Columns = (), product: Columns = ()) -> DataFrame:
         orders = self._at_order_time(self.orders(), CUSTOMER, customer)
         return self._at_order_time(order_lines(self.staging.staged(LINES), orders), PRODUCT, product)
@@ -113,13 +107,10 @@ class StagedStar(Star):
 
 
 class StoredStar(Star):
-    """The star of a loaded warehouse, where facts reach their versions by surrogate key.
-
-    It knows only the orders that have a fact.
-    """
+    """The star of a loaded warehouse, where facts reach their versions by surrogate key."""
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__()
+        super().__init__(Dataset(warehouse.spark, warehouse.root))
         # Dimensions are published first, so reading the fact first leaves no key unresolved.
         self._fact = warehouse.fact.read()
         self._histories = warehouse.histories()
@@ -133,9 +124,6 @@ class StoredStar(Star):
     def current(self, dimension: Dimension) -> DataFrame:
         return self.history(dimension).where("is_active")
 
-    def orders(self) -> DataFrame:
-        return latest_orders(self._fact.select(*ORDERS.staging_schema))
-
     def sales(self, customer: Columns = (), product: Columns = ()) -> DataFrame:
         sales = self._fact
         for dimension, columns in ((CUSTOMER, customer), (PRODUCT, product)):

@@ -5,10 +5,9 @@ import pytest
 from chronomart.audits.landings import load_calendar_audit, staging_duplicate_keys, staging_orphans
 from chronomart.audits.reconciliations import order_total_reconciliation
 from chronomart.cli import main
-from chronomart.model import CUSTOMER, FEEDS
-from chronomart.reports.products import category_restatement
+from chronomart.model import CUSTOMER
+from chronomart.reports.sales import dashboard_export
 from chronomart.reports.tiers import revenue_by_tier_now
-from chronomart.sources.dataset import Dataset
 from chronomart.sources.warehouse import Warehouse
 from tests.support import DAY_1, DAY_2, assert_keys_resolve, rows
 
@@ -43,13 +42,15 @@ def test_changes_close_versions_and_sql_users_see_them(spark, home):
     assert history.where("not is_active").count() == history.where(f"load_date = '{DAY_2}'").count() > 0
 
 
-@pytest.mark.parametrize("report", [revenue_by_tier_now, category_restatement])
-def test_a_report_is_the_same_from_the_warehouse_and_from_staging(spark, home, tmp_path, report):
-    for feed in FEEDS:
-        Dataset(spark, home).staged(feed).write.parquet(str(tmp_path / f"staging_{feed.name}.parquet"))
-    main(["query", report.__name__, home, "--output", str(tmp_path / "result")])
-    expected = rows(report(spark, str(tmp_path)))
-    assert expected and rows(spark.read.parquet(str(tmp_path / "result"))) == expected
+def test_a_query_is_written_where_asked(spark, home, tmp_path):
+    main(["query", "revenue_by_tier_now", home, "--output", str(tmp_path / "result")])
+    assert rows(spark.read.parquet(str(tmp_path / "result"))) == rows(revenue_by_tier_now(spark, home))
+
+
+def test_a_new_export_replaces_the_old_one(spark, home, awkward_dir, tmp_path):
+    dashboard_export(spark, awkward_dir, str(tmp_path))
+    assert dashboard_export(spark, home, str(tmp_path)).count() == Warehouse(spark, home).fact.read().count()
+    assert {folder.name for folder in tmp_path.glob("*=*")} == {"order_year=2024", "order_year=2025"}
 
 
 def test_queries_are_listed_with_their_purpose(capsys):

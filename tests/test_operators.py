@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronomart.functions.times import DAY_MS
-from chronomart.operators import timeline
+from chronomart.model import LINES, ORDERS
+from chronomart.operators import facts, timeline
 from chronomart.operators.hindsight import look_up_as_known
 from chronomart.operators.numbering import with_dense_keys, with_rank, with_surrogate_keys
 from chronomart.operators.rows import keep_greatest
 from chronomart.operators.skew import has_hot_key
 from chronomart.operators.timeline import SHORT_TIMELINE, Timelines
+from chronomart.plans import pairing
 from chronomart.reports.accounts import link_accounts
+from chronomart.sources.dataset import Dataset
 from tests.support import frame, rows
 
 
@@ -111,6 +114,19 @@ def test_hot_keys_and_long_timelines_are_noticed(spark):
     assert not Timelines.measured(skewed, "id").short and has_hot_key(skewed, "id")
 
 
+def test_lines_pair_alike_whether_or_not_an_order_is_hot(spark, monkeypatch, awkward_dir):
+    orders, lines = map(Dataset(spark, awkward_dir).staged, (ORDERS, LINES))
+    nothing_known = frame(spark, [], **pairing.PAIR_SCHEMA)
+
+    def paired(hot):
+        for module in (facts, pairing):
+            monkeypatch.setattr(module, "has_hot_key", lambda *_: hot)
+        with_headers = facts.order_lines(lines, facts.latest_orders(orders), "left")
+        return rows(with_headers), rows(pairing.pair_arrivals(nothing_known, orders, lines))
+
+    assert paired(hot=True) == paired(hot=False)
+
+
 def test_surrogate_keys_are_unique_and_ignore_partitioning(spark):
     ids = spark.range(50_000)
     keys = rows(with_surrogate_keys(ids, ["id"], above=77))
