@@ -49,7 +49,8 @@ def customer_value_segments(
         segmented = buyers.withColumn("segment", F.lit(0))
     else:
         points = _standardized(buyers)
-        clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
-        segmented = clustering.fit(points).transform(points)
+        # The block solver fails on fewer distinct points than segments.
+        kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="segment")
+        segmented = kmeans.fit(points).transform(points)
     profile = ["membership_tier", "recency_days", "order_count", "spend"]
     return segmented.select("customer_id", *profile, "segment")

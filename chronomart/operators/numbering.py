@@ -23,40 +23,27 @@ def with_surrogate_keys(rows: DataFrame, identity: Sequence[str], above: int) ->
     return rows.withColumn("surrogate_key", turn * KEY_LANES + lane + (above + 1))
 
 
-def with_rows_before(
-    rows: DataFrame, order: Sequence[Column | str], weight: str | None = None
-) -> DataFrame:
-    """Add `rows_before`: how many rows precede each one in the total order `order`.
-
-    With `weight`, each row stands for that many. Rows are cut into sampled ranges and written
-    once, which pins every row to its range even if an executor is lost later. Each range is then
-    counted on its own and shifted by the ranges before it; there is one offset per partition.
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+    """Add the column `name`, which counts from `start` without gaps in the total order `order`.
+
+    Rows are cut into sampled ranges, counted within each, and written once, which pins every row's
+    place even if an executor is lost later. Each range is then shifted by the sizes of those before
+    it; there is one such shift per shuffle partition.
     """
-    size = F.col(weight) if weight else F.lit(1)
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-
-    sizes = dict(ranged.groupBy("_range").agg(F.sum(size)).collect())
-    offsets = [0]
-    for index in range(max(sizes, default=0)):
-        offsets.append(offsets[-1] + sizes.get(index, 0))
-
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})[_range]")
-    return ranged.withColumn("rows_before", offset + F.sum(size).over(so_far) - size).drop("_range")
-
-
-def with_dense_keys(rows: DataFrame, order: Sequence[str], above: int) -> DataFrame:
-    """Add a `surrogate_key` that counts on from `above` in the total order `order`, gap-free."""
-    numbered = with_rows_before(rows, order)
-    return numbered.select(*rows.columns, (F.col("rows_before") + (above + 1)).alias("surrogate_key"))
-
-
-def with_rank(rows: DataFrame, measure: str, name: str) -> DataFrame:
-    """Add 1 plus the number of rows with a greater, non-null `measure`. Reads `rows` twice."""
-    ties = rows.groupBy(F.col(measure).alias("_measure")).agg(F.count("*").alias("_tied"))
-    ranks = with_rows_before(ties, [F.desc("_measure")], weight="_tied")
-    return skew_join(
-        rows.withColumn("_measure", F.col(measure)),
-        ranks.selectExpr("_measure", f"rows_before + 1 as {name}"),
-        "_measure",
-    ).drop("_measure")
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    counted = materialize(
+        ranged.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    shifts = {}
+    for index, first, size in sorted(counted.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()):
+        shifts[index] = start - first
+        start += size
+    by_range = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
+    return counted.selectExpr(*rows.columns, f"_serial + array({by_range})[_range] as {name}")
+
+
+def with_rank(rows: DataFrame, key: str, measure: str, name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a greater `measure`, which is never null; `key` is unique."""
+    places = numbered(rows, [F.desc(measure), key], name)
+    shared = places.groupBy(measure).agg(F.min(name).alias(name))
+    return skew_join(places.drop(name), shared, measure).select(*places.columns)

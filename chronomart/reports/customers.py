@@ -8,7 +8,6 @@ from chronomart.functions.text import UNKNOWN, label, town
 from chronomart.functions.times import DAY_MS, month_label, utc_month
 from chronomart.model import CUSTOMER
 from chronomart.operators.numbering import with_rank
-from chronomart.sources.scratch import materialize
 from chronomart.sources.star import open_star
 
 
@@ -116,6 +115,6 @@ def customer_lifetime_summary(spark: SparkSession, location: str) -> DataFrame:
             money_sum(line_amount()).alias("revenue"),
         )
     )
-    columns = ["customer_id", "membership_tier as current_tier", *lifetimes.columns[1:]]
-    summary = materialize(star.with_current(lifetimes, CUSTOMER, "membership_tier").selectExpr(*columns))
-    return with_rank(summary, "revenue", "revenue_rank")
+    ranked = with_rank(lifetimes, "customer_id", "revenue", "revenue_rank")
+    summary = star.with_current(ranked, CUSTOMER, F.col("membership_tier").alias("current_tier"))
+    return summary.select("customer_id", "current_tier", *ranked.columns[1:])

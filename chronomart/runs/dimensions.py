@@ -7,7 +7,7 @@ from chronomart.defaults import FIRST_LOAD, LAST_CLOSE, LATEST_LOAD
 from chronomart.model import CUSTOMER, CUSTOMERS, PRODUCT, PRODUCTS, Dimension
 from chronomart.operators import merge
 from chronomart.operators.history import dated, first_copies
-from chronomart.operators.numbering import with_dense_keys
+from chronomart.operators.numbering import numbered
 from chronomart.operators.rows import stack
 from chronomart.plans.dimensions import ACTIVE, CurrentStates, DimensionLoader, greatest_key
 from chronomart.sources.dataset import Dataset, landed_before, landed_on, landed_since
@@ -84,7 +84,7 @@ def surrogate_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     identity, stored = [CUSTOMER.key, "effective_date"], dataset.legacy(CUSTOMER)
     staged = dated(dataset.staged(CUSTOMERS), CUSTOMER).select(*identity).distinct()
     new = staged.join(stored.select(*identity).distinct(), identity, "left_anti")
-    return with_dense_keys(new, identity, greatest_key(stored))
+    return numbered(new, identity, "surrogate_key", start=greatest_key(stored) + 1)
 
 
 def late_change_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.times import DAY_MS, midnight_ms
 from chronomart.model import CUSTOMERS, LINES, MONEY, ORDERS, PRODUCTS, TIME, Feed
-from chronomart.operators.numbering import with_rows_before
+from chronomart.operators.numbering import numbered
 from chronomart.operators.rows import stack, top_per_group
 from chronomart.operators.totals import recomputed_totals
 from chronomart.sources.dataset import Source
@@ -123,8 +123,8 @@ def after_trading(shop: Source, day: str, seed: int = 0) -> Tables:
     products = updated(PRODUCTS, price=dice[PRODUCTS].price())
 
     last_id = shop.source(ORDERS).agg(F.zeroifnull(F.max("order_id"))).first()[0]
-    repeated = with_rows_before(shop.source(ORDERS).where(chosen[ORDERS]), ["order_id"])
-    new_id = {"order_id": F.col("rows_before") + (last_id + 1)}
+    repeated = numbered(shop.source(ORDERS).where(chosen[ORDERS]), ["order_id"], "new_id", last_id + 1)
+    new_id = {"order_id": F.col("new_id")}
     earlier_lines = shop.source(LINES).drop("unit_price").join(repeated, "order_id")
     items = top_per_group(earlier_lines, ["order_id"], ["product_id"], 3, "line")
     placed = _priced(

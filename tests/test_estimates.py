@@ -152,6 +152,11 @@ def test_segments_are_tighter_than_spend_quintiles(spark, folder):
     assert scatter(buyers.segment) <= 0.85 * scatter(points.index * 5 // len(points))
 
 
+def test_fewer_buyers_than_segments_get_one_each(spark, make_dataset):
+    shop = make_dataset(source_orders=[(key, key, datetime(2025, 1, key), None) for key in (1, 2)])
+    assert rows(segments.customer_value_segments(spark, shop.folder), "segment") == [(0,), (1,)]
+
+
 def test_the_forecast_beats_a_flat_mean_without_seeing_the_future(spark, medium_dir, tmp_path):
     days = table(demand.category_demand_forecast(spark, medium_dir), "category", "forecast_day")
     errors = days[["forecast_units", "baseline_units"]].sub(days.actual_units, axis=0).abs().sum()

@@ -9,7 +9,7 @@ from chronomart.functions.times import DAY_MS
 from chronomart.model import LINES, ORDERS
 from chronomart.operators import facts, timeline
 from chronomart.operators.hindsight import look_up_as_known
-from chronomart.operators.numbering import with_dense_keys, with_rank, with_surrogate_keys
+from chronomart.operators.numbering import numbered, with_rank, with_surrogate_keys
 from chronomart.operators.rows import keep_greatest
 from chronomart.operators.skew import has_hot_key
 from chronomart.operators.timeline import SHORT_TIMELINE, Timelines
@@ -138,13 +138,14 @@ def test_dense_keys_run_on_across_ranges_and_within_a_hot_key(spark, instants, m
     points = [(key, time) for key, times in instants.items() for time in times]
     table = frame(spark, points[::-1], id="bigint", at="bigint").repartition(3)
     expected = [(*point, key) for key, point in enumerate(points, 11)]
-    assert rows(with_dense_keys(table, ["id", "at"], above=10)) == expected
+    assert rows(numbered(table, ["id", "at"], "number", start=11)) == expected
 
 
 def test_ties_share_a_rank(spark, many_partitions):
     scores = [0] * 40 + [n % 30 - 5 for n in range(80)]
-    ranked = with_rank(frame(spark, [(score,) for score in scores], score="int"), "score", "rank")
-    assert rows(ranked) == sorted((score, 1 + sum(other > score for other in scores)) for score in scores)
+    ranked = with_rank(frame(spark, list(enumerate(scores)), id="int", score="int"), "id", "score", "rank")
+    ranks = [1 + sum(other > score for other in scores) for score in scores]
+    assert rows(ranked, "id", "rank") == list(enumerate(ranks))
 
 
 def test_accounts_link_through_long_chains_and_shared_placeholders(spark):
