@@ -17,6 +17,8 @@ BUYER_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 2_000
 # A frequent-items summary of this many counters is off by less than 0.1% of the rows.
 TRACKED_KEYS = 5_000
+# Every scan task makes such a summary. They merge in two steps, so no task receives them all.
+SUMMARIES_PER_MERGE = 1_000
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -76,10 +78,19 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     most_keys = int(1 / least_share) * 2
 
     def dominant(rows: DataFrame, kind: str, key: str) -> DataFrame:
-        summary = rows.where(f"{key} is not null").selectExpr(
-            f"approx_top_k({key}, {most_keys}, {TRACKED_KEYS}) as top", "count(*) as total_rows"
+        summaries = (
+            rows.where(f"{key} is not null")
+            .groupBy(F.floor(F.spark_partition_id() / SUMMARIES_PER_MERGE))
+            .agg(
+                F.expr(f"approx_top_k_accumulate({key}, {TRACKED_KEYS}) as summary"),
+                F.count("*").alias("rows"),
+            )
         )
-        keys = summary.selectExpr(f"'{kind}' as kind", "inline(top) as (id, estimated_rows)", "total_rows")
+        merged = f"approx_top_k_combine(summary, {TRACKED_KEYS})"
+        summary = summaries.groupBy(F.lit(kind).alias("kind")).agg(
+            F.expr(f"approx_top_k_estimate({merged}, {most_keys}) as top"), F.sum("rows").alias("total_rows")
+        )
+        keys = summary.selectExpr("kind", "inline(top) as (id, estimated_rows)", "total_rows")
         return keys.where(F.col("estimated_rows") >= F.col("total_rows") * least_share)
 
     return stack(

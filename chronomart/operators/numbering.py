@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from chronomart.operators.skew import skew_join
 from chronomart.sources.scratch import materialize
 
-KEY_LANES = 16_384
+# Many more lanes than any cluster has tasks, so that each stays small.
+KEY_LANES = 2**18
 
 
 def with_surrogate_keys(rows: DataFrame, identity: Sequence[str], above: int) -> DataFrame:

@@ -63,7 +63,11 @@ def load_day(
         staging, warehouse, lambda loader, staged: loader.merge_day(staged, load_date, on_change)
     )
     orders, lines = (landed_on(staging, feed, load_date) for feed in (ORDERS, LINES))
-    facts = build_facts(orders, lines, warehouse.histories())
+    # Versions that ended before the day's oldest order are skipped by their files' statistics.
+    oldest = orders.agg(F.min("order_date")).first()[0]
+    in_reach = F.col("is_active") | (F.col("expiry_date") > F.lit(oldest))
+    histories = {dimension: rows.where(in_reach) for dimension, rows in warehouse.histories().items()}
+    facts = build_facts(orders, lines, histories)
     warehouse.fact.upsert(facts, LINES.key, by_load_date=True, loaded=sorted({*loaded, load_date}))
 
 

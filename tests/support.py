@@ -61,6 +61,11 @@ def rows(result, *columns):
     return sorted(map(tuple, result.select(*columns or "*").collect()), key=_order)
 
 
+def executed_plan(result) -> str:
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def run_sql(folder: str, statement: str):
     connection = duckdb.connect()
     for name in SCHEMAS:

@@ -15,7 +15,7 @@ from chronomart.definitions import has_definition, over_shared_terms
 from chronomart.directory import named_queries
 from chronomart.estimates import demand, membership, propensity, segments, sketches
 from chronomart.functions.times import DAY_MS, midnight_ms
-from tests.support import DAY_1, customer, rows, run_sql
+from tests.support import DAY_1, customer, frame, rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -83,11 +83,16 @@ def test_quantiles_are_values_near_their_position(spark, folder):
             assert min(abs(position - share * count) for position in positions) <= 0.005 * count + 1
 
 
-def test_dominant_keys_are_found_among_more_keys_than_the_summary_holds(spark, make_dataset):
+def test_dominant_keys_are_found_among_more_keys_than_a_summary_holds(spark, settings, tmp_path, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(sketches, "SUMMARIES_PER_MERGE", 2)
     buyers = [1] * 20_000 + [2] * 620 + [3] * 290 + list(range(10, 40_000))
     random.Random(4).shuffle(buyers)
-    shop = make_dataset(staging_orders=[(1, buyer, 1, 1.0, DAY_1) for buyer in [*buyers, None]])
-    found, counts = rows(sketches.approx_dominant_keys(spark, shop.folder)), Counter(buyers)
+    orders = frame(spark, [(buyer,) for buyer in [*buyers, None]], customer_id="bigint")
+    orders.repartition(4).write.parquet(f"{tmp_path}/staging_orders.parquet")
+    frame(spark, [], product_id="bigint").write.parquet(f"{tmp_path}/staging_order_details.parquet")
+
+    found, counts = rows(sketches.approx_dominant_keys(spark, str(tmp_path))), Counter(buyers)
     assert [(row[0], row[1], row[3]) for row in found] == [("customer", key, len(buyers)) for key in (1, 2)]
     assert all(abs(estimate - counts[key]) <= 0.0025 * total for _, key, estimate, total in found)
 

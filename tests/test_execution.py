@@ -12,11 +12,7 @@ from chronomart.plans.dimensions import DimensionLoader
 from chronomart.reports.tiers import revenue_by_tier_then
 from chronomart.sources.dataset import Dataset
 from chronomart.sources.marks import above_mark
-
-
-def executed_plan(result) -> str:
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+from tests.support import executed_plan
 
 
 @pytest.fixture

@@ -9,7 +9,8 @@ from chronomart.runs.outage import outage
 from chronomart.sources.catalog import Catalog
 from chronomart.sources.database import Database
 from chronomart.sources.dataset import Dataset, landed_on
-from tests.support import DAY_1, DAY_2, DAY_3, frame, rows
+from chronomart.sources.marks import above_mark
+from tests.support import DAY_1, DAY_2, DAY_3, executed_plan, frame, rows
 
 
 def order(order_id, hour):
@@ -151,6 +152,8 @@ def test_what_is_written_during_a_live_extract_lands_the_next_day(
 ):
     database = EmbeddedDatabase(spark, tmp_path)
     assert database.source(PRODUCTS).rdd.getNumPartitions() == 3
+    changes = database.source(PRODUCTS).where(above_mark(PRODUCTS, 0))
+    assert "*GreaterThan(LAST_UPDATED" in executed_plan(changes)
     land = catalog.landing.land
 
     def land_while_trading(feed, landing_rows, load_date):
