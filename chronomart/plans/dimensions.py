@@ -155,6 +155,12 @@ class CurrentStates:
         return self.table.read()
 
     def upsert(self, staged: DataFrame) -> None:
-        """Take in staged rows. An older state never overwrites a newer one, whenever it lands."""
-        states = stack([self.read(), dated(staged, self.dimension)])
-        self.table.replace(keep_greatest(states, [self.dimension.key], ["effective_date", "load_date"]))
+        """Take in staged rows. An older state never overwrites a newer one, whenever it lands.
+
+        Changed members are spread over all files, so the others are copied over without a search.
+        """
+        key, stored, offered = [self.dimension.key], self.read(), dated(staged, self.dimension)
+        mentioned = offered.select(key).distinct()
+        rivals = stack([stored.join(mentioned, key, "left_semi"), offered])
+        winners = keep_greatest(rivals, key, ["effective_date", "load_date"])
+        self.table.replace(stack([stored.join(mentioned, key, "left_anti"), winners]))

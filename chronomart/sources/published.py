@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chronomart.model import Schema, ddl
 from chronomart.operators.rows import stack
+from chronomart.operators.skew import skew_join
 from chronomart.session import literal_rows
 from chronomart.sources.files import Files
 
@@ -114,7 +115,7 @@ class PublishedTable:
         keys = (self._scan(added) if replacing is None else replacing).select(*on)
         retired = self._files_holding(keys, state.files)
         if retired:
-            added += self._write(self._scan(retired).join(keys, list(on), "left_anti"))
+            added += self._write(skew_join(self._scan(retired), keys, on, "left_anti"))
         self.publish(state.followed_by(added, retired, notes))
 
     def compact(self) -> None:
@@ -162,5 +163,5 @@ class PublishedTable:
             return []
         # The range reaches the Parquet statistics, so files of older ids are skipped unread.
         stored = self._scan(files, "_metadata.file_path").where(leading.between(least, greatest))
-        holders = stored.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+        holders = skew_join(stored, keys, keys.columns, "left_semi").select("file_path").distinct()
         return [_relative(unquote(row.file_path)) for row in holders.collect()]

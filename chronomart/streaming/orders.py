@@ -48,8 +48,9 @@ class PairingStream:
 
     def consume(self, batch: Batch) -> None:
         arrived = per_table(batch.staged, self.feeds).withColumn("is_new", F.lit(True))
+        related = skew_join(self._held.read(), arrived.select("order_id").distinct(), "order_id", "left_semi")
         distinct = (
-            stack([self._held.read().withColumn("is_new", F.lit(False)), arrived])
+            stack([related.withColumn("is_new", F.lit(False)), arrived])
             .groupBy(*self._held.schema)
             .agg(F.every("is_new").alias("is_new"))
         )
@@ -65,12 +66,17 @@ class PairingStream:
             joined = side(LINES, "line").join(side(ORDERS, "header"), "order_id")
             close = F.abs(F.datediff("line_on", "header_on")) <= self.max_days
             self._pairs.append(joined.where(close).where("new_line or new_header"), **batch.receipt)
-
-        newest = dict(rows.groupBy("table_name").agg(F.max(F.to_date("load_date"))).collect())
-        if len(newest) == len(self.feeds):
-            horizon = shift_days(min(newest.values()).isoformat(), -self.max_days)
-            rows = rows.where(F.col("load_date") >= horizon)
-        self._held.replace(rows)
+        self._hold(rows.where("is_new"))
+
+    def _hold(self, new_rows: DataFrame) -> None:
+        """Add to the held rows, and let go of those that the slower table has left behind."""
+        reached = self._held.state().notes.get("reached", {})
+        for table, day in new_rows.groupBy("table_name").agg(F.max(F.to_date("load_date"))).collect():
+            reached[table] = max(reached.get(table, ""), day.isoformat())
+        rows = stack([self._held.read(), new_rows])
+        if len(reached) == len(self.feeds):
+            rows = rows.where(F.col("load_date") >= shift_days(min(reached.values()), -self.max_days))
+        self._held.replace(rows, reached=reached)
 
 
 class OrderTotalsStream:

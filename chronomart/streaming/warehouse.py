@@ -14,6 +14,7 @@ from chronomart.operators.skew import skew_join
 from chronomart.plans.loads import for_each_dimension
 from chronomart.session import concurrently
 from chronomart.sources.landing import LandingZone
+from chronomart.sources.published import PublishedTable
 from chronomart.sources.scratch import materialize
 from chronomart.sources.warehouse import Warehouse
 from chronomart.streaming.landed import Batch, follow
@@ -32,7 +33,7 @@ class WarehouseStream:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._headers = warehouse.table("latest_orders", ORDERS.staging_schema)
-        line_schema = {**LINES.staging_schema, "customer_id": "bigint", "order_date": "bigint"}
+        line_schema = {**LINES.staging_schema, **ORDERS.landed_schema, "header_on": "string"}
         self._lines = warehouse.table("latest_order_lines", line_schema)
 
     def read(self) -> DataFrame:
@@ -40,40 +41,51 @@ class WarehouseStream:
 
     def consume(self, batch: Batch) -> None:
         warehouse, batch = self._warehouse, batch.stored()
-        concurrently(warehouse.spark, [partial(self._splice, batch), partial(self._keep_headers, batch)])
-
-        lines = latest_lines(stack([self._concerned_lines(batch), batch.staged(LINES)]))
-        sales = lines = materialize(with_headers(lines, self._headers.read(), "left"), batch.scratch)
-        for dimension, history in warehouse.histories().items():
-            sales = with_version(sales, history, dimension)
+        steps = [partial(self._splice, batch), partial(self._concerned_lines, batch)]
+        _, lines = concurrently(warehouse.spark, steps)
         steps = [
-            partial(warehouse.fact.upsert, as_facts(sales), LINES.key, replacing=lines),
-            partial(self._lines.upsert, lines, LINES.key),
+            partial(self._restate, lines),
+            partial(self._lines.upsert, lines.where("is_refreshed"), LINES.key),
         ]
         concurrently(warehouse.spark, steps)
 
     def _splice(self, batch: Batch) -> None:
         for_each_dimension(batch, self._warehouse, lambda loader, rows: loader.splice(rows, batch.name))
 
-    def _keep_headers(self, batch: Batch) -> None:
-        arrived = batch.staged(ORDERS)
-        mentioned = arrived.select("order_id").distinct()
-        stored = self._headers.read().join(mentioned, "order_id", "left_semi")
-        self._headers.upsert(latest_orders(stack([stored, arrived])), ORDERS.key)
+    def _restate(self, lines: DataFrame) -> None:
+        sales = lines
+        for dimension, history in self._warehouse.histories().items():
+            sales = with_version(sales, history, dimension)
+        self._warehouse.fact.upsert(as_facts(sales), LINES.key, replacing=lines)
 
     def _concerned_lines(self, batch: Batch) -> DataFrame:
-        """Stored lines of an order in the batch, or ordered after a version in the batch began."""
+        """The lines whose fact the batch may add, change or withdraw, with their headers."""
         orders = stack(batch.staged(feed).select("order_id") for feed in (ORDERS, LINES))
-        mentioned = orders.distinct().withColumn("_mentioned", F.lit(True))
-        lines = skew_join(self._lines.read(), mentioned, "order_id", "left")
-        concerned = F.col("_mentioned")
+        mentioned = materialize(orders.distinct(), batch.scratch)
+        refreshed = self._refreshed(batch, mentioned).withColumn("is_refreshed", F.lit(True))
+        overtaken = self._overtaken(batch).join(mentioned, "order_id", "left_anti")
+        return materialize(stack([refreshed, overtaken]), batch.scratch)
+
+    def _refreshed(self, batch: Batch, mentioned: DataFrame) -> DataFrame:
+        """Store the batch's headers, and return the `mentioned` orders' lines as they are now."""
+
+        def stored(table: PublishedTable) -> DataFrame:
+            return skew_join(table.read(), mentioned, "order_id", "left_semi")
+
+        self._headers.upsert(latest_orders(stack([stored(self._headers), batch.staged(ORDERS)])), ORDERS.key)
+        copies = stack([stored(self._lines).select(*LINES.staging_schema), batch.staged(LINES)])
+        return with_headers(latest_lines(copies), stored(self._headers), "left")
+
+    def _overtaken(self, batch: Batch) -> DataFrame:
+        """The stored lines that were ordered after one of the batch's versions began."""
+        lines, conditions = self._lines.read(), []
         for dimension in DIMENSIONS:
-            since = f"_{dimension.role}_changed"
+            since = f"{dimension.role}_changed"
             versions = dated(batch.staged(dimension.feed), dimension)
             changes = versions.groupBy(dimension.key).agg(F.min("effective_date").alias(since))
             lines = skew_join(lines, changes, dimension.key, "left")
-            concerned |= F.col("order_date") >= F.col(since)
-        return lines.where(concerned).select(*LINES.staging_schema)
+            conditions.append(f"order_date >= {since}")
+        return lines.where(" or ".join(conditions)).select(*self._lines.schema)
 
 
 def start_warehouse_stream(
