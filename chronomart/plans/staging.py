@@ -56,4 +56,5 @@ def validate(staged: Mapping[Feed, DataFrame], folder: str) -> DataFrame:
 def compact_lines(staged_lines: DataFrame, path: str) -> DataFrame:
     """Write the order lines to `path` with one row per key: the last copy, and how many there were."""
     compacted = latest_lines(staged_lines, first_load_date=F.min("load_date"), copies=F.count("*"))
-    return store(compacted.hint("rebalance", "load_date"), path, "load_date")
+    # Ranges spread a full load over many tasks, yet leave a small day in one or two files.
+    return store(compacted.repartitionByRange("load_date", *LINES.key), path, "load_date")

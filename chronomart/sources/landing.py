@@ -11,6 +11,8 @@ from chronomart.model import MONEY, TIME, Feed, ddl
 from chronomart.sources.files import Files
 
 _DATE_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+# A date read by many tasks is written by this many at least; Spark adds more by size.
+WRITERS_PER_DATE = 8
 
 
 def as_landed(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -67,7 +69,9 @@ class LandingZone:
         """Lay out staged rows of many load dates in one pass. Dates that have a folder keep it."""
         incoming = f"{self.root}/_incoming_{uuid4().hex}"
         missing = staged.where(~F.col("load_date").isin(self.dates(feed)))
-        missing.hint("rebalance", "load_date").write.partitionBy("load_date").parquet(incoming)
+        shared = missing.withColumn("_writer", F.pmod(F.spark_partition_id(), F.lit(WRITERS_PER_DATE)))
+        balanced = shared.hint("rebalance", "load_date", "_writer").drop("_writer")
+        balanced.write.partitionBy("load_date").parquet(incoming)
         for folder in self.files.glob(f"{incoming}/load_date=*"):
             self.files.move(folder, self.folder(feed, folder.rpartition("=")[2]))
         self.files.remove(incoming)

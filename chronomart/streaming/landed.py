@@ -15,14 +15,14 @@ from chronomart.sources.scratch import scratch_folder, store
 
 
 class Batch:
-    """The newly landed rows of one trigger, as a `Staging`.
+    """The newly landed `rows` of one trigger, told apart by `table_name`. It is a `Staging`.
 
     After a crash the same batch is delivered again, with the same `name`. Intermediate results
     can go below `scratch`, which is removed after the batch.
     """
 
     def __init__(self, rows: DataFrame, name: str, scratch: str):
-        self._rows = rows
+        self.rows = rows
         self.name = name
         self.scratch = scratch
 
@@ -37,10 +37,10 @@ class Batch:
 
     def stored(self) -> "Batch":
         """The batch written out by table. As handed over, every use of it scans all of it."""
-        return Batch(store(self._rows, f"{self.scratch}/batch", "table_name"), self.name, self.scratch)
+        return Batch(store(self.rows, f"{self.scratch}/batch", "table_name"), self.name, self.scratch)
 
     def staged(self, feed: Feed) -> DataFrame:
-        return self._rows.where(F.col("table_name") == feed.name).selectExpr(*feed.staging_schema)
+        return self.rows.where(F.col("table_name") == feed.name).selectExpr(*feed.staging_schema)
 
 
 class Consumer(Protocol):

@@ -9,7 +9,8 @@ from chronomart.functions.times import shift_days, utc_date
 from chronomart.model import LINES, ORDERS, Feed
 from chronomart.operators.facts import latest_orders
 from chronomart.operators.history import spans
-from chronomart.operators.rows import per_table, stack
+from chronomart.operators.rows import stack
+from chronomart.operators.skew import skew_join
 from chronomart.operators.timeline import Timelines
 from chronomart.plans.summary import adjust_totals
 from chronomart.sources.scratch import materialize, store
@@ -47,7 +48,7 @@ class PairingStream:
         return self._pairs.read()
 
     def consume(self, batch: Batch) -> None:
-        arrived = per_table(batch.staged, self.feeds).withColumn("is_new", F.lit(True))
+        arrived = batch.rows.withColumn("is_new", F.lit(True))
         related = skew_join(self._held.read(), arrived.select("order_id").distinct(), "order_id", "left_semi")
         distinct = (
             stack([related.withColumn("is_new", F.lit(False)), arrived])
