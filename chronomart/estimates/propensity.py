@@ -46,6 +46,7 @@ def _snapshots(dataset: Dataset, cutoff: str, training_months: int) -> DataFrame
     orders = dataset.source(ORDERS).select("customer_id", epoch_ms("order_date").alias("at")).dropna()
     buying = orders.groupBy("customer_id").agg(*map(activity, months))
     membership = tiers_at(dataset.staged(CUSTOMERS), list(days.values()))
+    # Tiers run backwards in time, from the end of the cutoff's month.
     rows = ", ".join(f"{back}, orders_{back}, tiers[{back + 1}], tiers[{back}]" for back in months)
     return (
         buying.join(membership, "customer_id", "full")
@@ -56,7 +57,10 @@ def _snapshots(dataset: Dataset, cutoff: str, training_months: int) -> DataFrame
 
 
 def _scored(snapshots: DataFrame, outcome: str, features: list[Column]) -> DataFrame:
-    """The cutoff's rows with a `score` from a logistic regression on the earlier rows."""
+    """The cutoff's rows with a `score` from a logistic regression on the earlier rows.
+
+    Unless those show both outcomes, everyone gets their smoothed rate.
+    """
     snapshots = materialize(snapshots)
     names = [f"feature_{index}" for index in range(len(features))]
     examples = snapshots.where("months_back > 0").select(

@@ -3,4 +3,5 @@
 Each function takes `(spark, data_dir)`, sets up a new warehouse below `spark.checkpoint.dir`,
 brings it to the state that the job starts from, runs the job, and returns what it then reads from
 storage. They serve to try a job on real data, and to rehearse failures, away from production.
+A run that lands rows also declares its staging tables, in a new database of the session's catalog.
 """

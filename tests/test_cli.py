@@ -1,11 +1,13 @@
 """The quick start of the README, from an invented shop to reports on the stored warehouse."""
 
+import shutil
+
 import pytest
 
 from chronomart.audits.landings import load_calendar_audit, staging_duplicate_keys, staging_orphans
 from chronomart.audits.reconciliations import order_total_reconciliation
 from chronomart.cli import main
-from chronomart.model import CUSTOMER
+from chronomart.model import CUSTOMER, PRODUCT
 from chronomart.reports.sales import dashboard_export
 from chronomart.reports.tiers import revenue_by_tier_now
 from chronomart.sources.warehouse import Warehouse
@@ -42,6 +44,22 @@ def test_changes_close_versions_and_sql_users_see_them(spark, home):
     assert history.where("not is_active").count() == history.where(f"load_date = '{DAY_2}'").count() > 0
 
 
+def test_upkeep_commands_end_at_the_same_facts(spark, home, tmp_path):
+    warehouse = Warehouse(spark, str(shutil.copytree(home, tmp_path / "copy")))
+
+    def facts_after(*commands):
+        for command in commands:
+            main([*command.split(), "--warehouse", warehouse.root, "--database", "upkeep"])
+        return rows(warehouse.fact.read().drop(CUSTOMER.fact_key, PRODUCT.fact_key))
+
+    loaded = facts_after()
+    assert set(facts_after(f"roll-back --date {DAY_1}")) < set(loaded)
+    assert facts_after("catch-up", "repair", "compact") == loaded
+    assert set(facts_after("rebuild --unmatched unknown")) > set(loaded)
+    assert facts_after(f"stream --progress {tmp_path}/progress") == loaded
+    assert_keys_resolve(warehouse)
+
+
 def test_a_query_is_written_where_asked(spark, home, tmp_path):
     main(["query", "revenue_by_tier_now", home, "--output", str(tmp_path / "result")])
     assert rows(spark.read.parquet(str(tmp_path / "result"))) == rows(revenue_by_tier_now(spark, home))
