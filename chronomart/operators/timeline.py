@@ -11,6 +11,8 @@ from chronomart.operators.skew import afresh
 
 # A timeline of up to this many rows is windowed whole and searched row by row.
 SHORT_TIMELINE = 128
+# In a longer one, the years with more rows than this are cut into cells for lookups.
+BUSY_YEAR = 32
 # Bounds the broadcast list of long timelines (32 bytes each). Keys beyond it are searched row by
 # row too, with the same result.
 MAX_GRIDS = 50_000
@@ -124,26 +126,35 @@ class Timelines:
             f" and (valid_to is null or {at} < valid_to)"
         )
         if not self.short:
-            events, spans = self._in_cells(events, spans, at)
+            events, spans = self.in_cells(events, spans, at)
             covers += " and _cell = _span_cell"
         spans = spans.selectExpr(f"* except ({self.key})", f"{afresh(self.key)} as _key")
         found = events.join(spans, F.expr(covers), how).withColumn(self.key, F.expr(afresh(self.key)))
         return found.drop("_key", "_cell", "_span_cell", "valid_from", "valid_to")
 
-    def _in_cells(self, events: DataFrame, spans: DataFrame, at: str) -> tuple[DataFrame, DataFrame]:
+    def in_cells(self, events: DataFrame, spans: DataFrame, at: str) -> tuple[DataFrame, DataFrame]:
         """Cut each long timeline into as many equal cells as it has spans, and place both sides.
 
         That about doubles those spans, but leaves each event a few to compare with instead of all,
-        and spreads the key over many tasks.
+        and spreads the key over many tasks. Only its busy years are cut, so a stray date such as 1970
+        or 9999 does not stretch the cells; what lies outside falls into the first or the last one.
         """
+        busy_years = (
+            spans.groupBy(self.key, F.expr(f"floor(valid_from / {365 * DAY_MS})"))
+            .agg(
+                F.count("valid_from").alias("_spans"),
+                F.min("valid_from").alias("_earliest"),
+                F.max("valid_from").alias("_latest"),
+            )
+            .where(f"_spans > {BUSY_YEAR}")
+        )
         grids = F.broadcast(
-            spans.groupBy(self.key)
+            busy_years.groupBy(self.key)
             .agg(
-                F.expr("count(valid_from) as _cells"),
-                F.expr("min(valid_from) as _origin"),
-                F.expr("(max(valid_from) - min(valid_from) + 1) / count(*) as _width"),
+                F.expr("sum(_spans) as _cells"),
+                F.expr("min(_earliest) as _origin"),
+                F.expr("(max(_latest) - min(_earliest) + 1) / sum(_spans) as _width"),
             )
-            .where(f"_cells > {SHORT_TIMELINE}")
             .orderBy(F.desc("_cells"), self.key)
             .limit(MAX_GRIDS)
         )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronomart.functions.times import DAY_MS
-from chronomart.model import LINES, ORDERS
+from chronomart.model import LINES, OPEN_END, ORDERS
 from chronomart.operators import facts, timeline
 from chronomart.operators.hindsight import look_up_as_known
 from chronomart.operators.numbering import numbered, with_rank, with_surrogate_keys
@@ -89,6 +89,15 @@ def test_lookup_finds_the_one_covering_span(spark, monkeypatch, instants, short,
     assert rows(found, "no", "span") == [(number, covering(*event)) for number, event in enumerate(events)]
 
 
+def test_stray_dates_do_not_crowd_the_cells_of_a_long_timeline(spark):
+    starts = [0, *(20_000 * DAY_MS + minute * 60_000 for minute in range(5_000)), OPEN_END - 1]
+    bounds = [(1, start, end) for start, end in zip(starts, [*starts[1:], None])]
+    spans = frame(spark, bounds, id="bigint", valid_from="bigint", valid_to="bigint")
+    _, placed = Timelines("id").in_cells(spans, spans, "valid_from")
+    crowding = [count for (count,) in rows(placed.groupBy("_span_cell").count(), "count")]
+    assert max(crowding) <= 4 and sum(crowding) <= 2 * len(starts)
+
+
 def test_lookup_as_known_sees_only_what_had_arrived(spark, instants):
     draw = random.Random(2)
     versions = [(key, time, draw.randint(100, 132)) for key, times in instants.items() for time in times]
