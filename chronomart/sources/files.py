@@ -17,6 +17,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in all files below `path`."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, sorted."""
         matches = self._system.globStatus(self._path(pattern)) or []
@@ -45,9 +49,12 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
