@@ -32,13 +32,13 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("is_child = 1 and ends > 1").isEmpty()
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, within: str | None = None) -> DataFrame:
     """For edges `(node, parent)` with `node > parent`: each node with its component's least node.
 
-    Those least nodes themselves have no row.
+    Those least nodes themselves have no row. The result is stored below `within`, if that is given.
     """
     with scratch_folder(edges.sparkSession) as passes:
         edges = materialize(edges.distinct(), passes)
         while not _are_stars(edges):
             edges = materialize(_small_star(_large_star(edges)).distinct(), passes)
-        return materialize(edges)
+        return materialize(edges, within)
