@@ -24,7 +24,9 @@ def with_surrogate_keys(rows: DataFrame, identity: Sequence[str], above: int) ->
     return rows.withColumn("surrogate_key", turn * KEY_LANES + lane + (above + 1))
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+def numbered(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, within: str | None = None
+) -> DataFrame:
     """Add the column `name`, which counts from `start` without gaps in the total order `order`.
 
     Rows are cut into sampled ranges, counted within each, and written once, which pins every row's
@@ -32,9 +34,8 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, start: i
     it; there is one such shift per shuffle partition.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    counted = materialize(
-        ranged.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    counted = materialize(ranged.withColumns(places), within)
     shifts = {}
     for index, first, size in sorted(counted.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()):
         shifts[index] = start - first
