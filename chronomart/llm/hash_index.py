@@ -183,7 +183,7 @@ class HashIndex:
 
     def _make_room(self, entries: DataFrame, directory: Directory, scratch: str) -> list[int]:
         """Split until the entries fit, and list their buckets. Copies take the room of one text."""
-        sizes = Staged(entries.groupBy("hash").agg(F.max("size").alias("size")), scratch).rows
+        sizes = Staged(entries.groupBy("hash").agg(F.sum_distinct("size").alias("size")), scratch).rows
         while True:
             loads = self._routed(sizes, directory).groupBy("bucket").agg(F.sum("size"), F.count("*")).collect()
             is_settled = True
