@@ -56,12 +56,11 @@ def _curve_keys(ids: np.ndarray, offsets: np.ndarray, directions: np.ndarray) ->
 
 
 def _plain_forms(words: pa.Array) -> pa.ListArray:
-    """Words in lower case where they are ASCII, and with a closing comma or full stop set apart."""
-    lowered = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
-    stems = pc.ascii_rtrim(lowered, ".,")
-    is_closed = pc.and_(pc.utf8_is_alpha(stems), pc.equal(stems, pc.utf8_slice_codeunits(lowered, 0, -1)))
-    apart = pc.binary_join_element_wise(stems, pc.utf8_slice_codeunits(lowered, -1), " ")
-    return pc.split_pattern(pc.if_else(is_closed, apart, lowered), " ")
+    """Words of ASCII letters in lower case, and a comma or full stop after letters set apart."""
+    stems = pc.ascii_rtrim(words, ".,")
+    is_closed = pc.and_(pc.utf8_is_alpha(stems), pc.equal(stems, pc.utf8_slice_codeunits(words, 0, -1)))
+    apart = pc.if_else(is_closed, pc.binary_join_element_wise(stems, pc.utf8_slice_codeunits(words, -1), " "), words)
+    return pc.split_pattern(pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(apart), apart), " ")
 
 
 @lru_cache(maxsize=1)
