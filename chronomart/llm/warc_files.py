@@ -41,7 +41,8 @@ def sha1_digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
-def _open(uri: str) -> tuple[FileSystem, str]:
+def _open(path: str) -> tuple[FileSystem, str]:
+    uri = quote(path, safe=":/@")
     return FileSystem.from_uri("s3" + uri.removeprefix("s3a") if uri.startswith("s3a:") else uri)
 
 
@@ -81,7 +82,7 @@ def write_records(records: DataFrame, folder: str, level: int = 1) -> int:
     if files.glob(f"{folder}/{{_SUCCESS,*.warc,*.warc.gz}}"):
         raise FileExistsError(f"{folder} already holds archives")
     files.make_folder(folder)
-    write = partial(_write_archive, quote(files.absolute(folder), safe=":/@"), level)
+    write = partial(_write_archive, files.absolute(folder), level)
     counts = map_batches(records.select(*FIELDS, "http_header", "payload"), write, "records long")
     total = counts.selectExpr("zeroifnull(sum(records))").collect()[0][0]
     files.write_text(f"{folder}/_SUCCESS", "")
