@@ -12,9 +12,11 @@ from chronomart.sources.dataset import Dataset
 from chronomart.sources.scratch import materialize
 from chronomart.sources.star import StagedStar
 
-# Days from which the weekly pattern and the growth, a category's level, and the baseline are taken.
-PATTERN_DAYS = 112
-LEVEL_DAYS = 56
+# A day's weight halves over this many days: for the weekly pattern and growth, and for a category's level.
+PATTERN_HALF_LIFE = 56
+LEVEL_HALF_LIFE = 21
+# Growth is shrunk towards none as strongly as four weeks of flat sales would do it.
+GROWTH_PENALTY = 28**3 / 12
 BASELINE_DAYS = 28
 
 
@@ -49,17 +51,23 @@ def price_elasticity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _demand_pattern(units: np.ndarray, horizon: int) -> np.ndarray:
-    """A weekday effect times steady growth, fitted to daily `units` and continued for `horizon` days.
+def _demand_pattern(days: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, float]:
+    """The effect of each weekday and the daily growth, in logarithms, fitted to the `units` of past `days`."""
+    root_weights = 0.5 ** (-days / PATTERN_HALF_LIFE / 2)
+    logs = np.log1p(np.maximum(units, 0))
+    logs -= np.average(logs, weights=root_weights**2)
+    design = np.column_stack([np.eye(7)[days % 7], days]) * root_weights[:, None]
+    no_growth = np.eye(8)[-1] * GROWTH_PENALTY**0.5
+    *weekdays, growth = np.linalg.lstsq(np.vstack([design, no_growth]), np.append(logs * root_weights, 0))[0]
+    return np.array(weekdays), growth
 
-    Days before the first sale are left out of the fit, and under four weeks give no growth.
-    """
-    days = np.arange(len(units) + horizon)
-    first = int(np.argmax(units > 0))
-    design = np.column_stack([np.eye(7)[days % 7], (days - len(units)) * (len(units) - first >= 28)])
-    logs = np.log1p(np.maximum(units[first:], 0))
-    weights = np.linalg.lstsq(design[first : len(units)], logs - logs.mean())[0]
-    return np.exp(design @ weights)
+
+def _shares_of_level(shop: dict[int, int], horizon: int) -> np.ndarray:
+    """Each coming day's units over the recency-weighted sum of all days since the shop's first sale."""
+    past, coming = np.arange(min(shop, default=-1), 0), np.arange(horizon)
+    weekdays, growth = _demand_pattern(past, np.array([shop.get(day, 0) for day in past]))
+    level = np.logaddexp.reduce(weekdays[past % 7] + past * (growth + np.log(2) / LEVEL_HALF_LIFE))
+    return np.exp(weekdays[coming % 7] + coming * growth - level)
 
 
 def category_demand_forecast(
@@ -68,7 +76,8 @@ def category_demand_forecast(
     """Daily units per category for `horizon` days from `start`, beside the actual and a flat mean.
 
     All categories share one weekly pattern and growth rate, which a single category's sales are too
-    noisy to show. Each scales that pattern to its own recent level.
+    noisy to show. Each scales that pattern to its own level. Both fits use every earlier day, with
+    weights that fade with age.
     """
     dataset = Dataset(spark, data_dir)
     first_day = F.to_date(F.lit(start))
@@ -85,14 +94,13 @@ def category_demand_forecast(
     def units_between(first: int, last: int):
         return count_sum(F.when(F.col("day").between(first, last), F.col("units")))
 
-    recent = daily.where(F.col("day").between(-PATTERN_DAYS, -1))
-    shop = dict(recent.groupBy("day").agg(F.sum("units")).collect())
-    pattern = _demand_pattern(np.array([shop.get(day, 0) for day in range(-PATTERN_DAYS, 0)]), horizon)
-    shares = pattern[PATTERN_DAYS:] / pattern[PATTERN_DAYS - LEVEL_DAYS : PATTERN_DAYS].sum()
+    is_past = F.col("day") < 0
+    shares = _shares_of_level(dict(daily.where(is_past).groupBy("day").agg(F.sum("units")).collect()), horizon)
+    level = F.sum(F.when(is_past, F.col("units") * F.pow(2.0, F.col("day") / LEVEL_HALF_LIFE)))
 
     categories = daily.groupBy("category").agg(
         F.min("day").alias("first_sale"),
-        F.greatest(F.lit(0), units_between(-LEVEL_DAYS, -1)).alias("level"),
+        F.greatest(F.lit(0.0), F.round(level, 6)).alias("level"),
         (units_between(-BASELINE_DAYS, -1) / BASELINE_DAYS).alias("baseline_units"),
         F.array(*(units_between(day, day) for day in range(horizon))).alias("actuals"),
     )

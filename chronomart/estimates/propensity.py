@@ -88,7 +88,11 @@ def _is_tier(tier: str) -> Column:
 def repeat_purchase_model(
     spark: SparkSession, data_dir: str, cutoff: str = SCORING_CUTOFF, training_months: int = 2
 ) -> DataFrame:
-    """Each earlier buyer's probability of ordering in the cutoff's month, and whether they did."""
+    """Each earlier buyer's probability of ordering in the cutoff's month, and whether they did.
+
+    The model learns from all buyers at the starts of the `training_months` months before the cutoff,
+    which bounds its labelled rows. Their features count every earlier order.
+    """
     snapshots = _snapshots(Dataset(spark, data_dir), cutoff, training_months)
     buyers = snapshots.where("all_orders > 0").withColumn("bought", F.col("next_orders") > 0)
     features = [
@@ -101,7 +105,11 @@ def repeat_purchase_model(
 def tier_upgrade_model(
     spark: SparkSession, data_dir: str, cutoff: str = SCORING_CUTOFF, training_months: int = 2
 ) -> DataFrame:
-    """Each lower-tier member's probability of a higher tier a month on, and whether they got it."""
+    """Each lower-tier member's probability of a higher tier a month on, and whether they got it.
+
+    The model learns from all members at the starts of the `training_months` months before the cutoff,
+    which bounds its labelled rows. Their features count every earlier order.
+    """
     snapshots = _snapshots(Dataset(spark, data_dir), cutoff, training_months)
     upgraded = tier_rank("next_tier") > tier_rank("tier")
     members = snapshots.where(F.col("tier").isin(*TIERS[:-1])).withColumn("upgraded", upgraded)
