@@ -60,6 +60,20 @@ def changes_only(versions: DataFrame, timelines: Timelines, tracked: Sequence[st
     return linked.where(~state.eqNullSafe(F.col("previous")))
 
 
+def full_history(
+    staged: DataFrame, dimension: Dimension, timelines: Timelines, drop_unchanged: bool = False
+) -> DataFrame:
+    """Every staged version with its validity. Short histories take one shuffle for all steps."""
+
+    def build(rows: DataFrame, alike: Timelines) -> DataFrame:
+        versions = latest_copies(alike.gathered(rows), dimension)
+        if drop_unchanged:
+            versions = changes_only(versions, alike, dimension.attributes).drop("previous")
+        return with_validity(versions, alike)
+
+    return timelines.by_length(staged, build)
+
+
 def spans(history: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     """A history in the form that `lookup` searches, offering `columns`."""
     return history.select(

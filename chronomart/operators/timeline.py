@@ -1,21 +1,19 @@
 """Window functions and lookups along each key's timeline, however long that is."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.times import DAY_MS
-from chronomart.operators.skew import afresh
+from chronomart.operators.skew import afresh, skew_join
+from chronomart.sources.scratch import materialize
 
 # A timeline of up to this many rows is windowed whole and searched row by row.
 SHORT_TIMELINE = 128
-# In a longer one, the years with more rows than this are cut into cells for lookups.
-BUSY_YEAR = 32
-# Bounds the broadcast list of long timelines (32 bytes each). Keys beyond it are searched row by
-# row too, with the same result.
-MAX_GRIDS = 50_000
+# A longer one is cut into this many cells for lookups, and those again until all are short.
+CELLS_PER_CUT = 32
 
 Values = Mapping[str, Column | str]
 
@@ -24,19 +22,34 @@ Values = Mapping[str, Column | str]
 class Timelines:
     """The rows of each value of `key`, in the order of an epoch-millisecond column.
 
-    Times must be distinct within a key. Unless all timelines are known to be `short`, no window
-    holds a whole key: rows are windowed within one day of one key, and only the rows at the edges
-    of those days then meet per key. The clock bounds both kinds of group, not the data: 86,400 rows
-    where times are whole seconds, and two rows per day of history.
+    Times must be distinct within a key. A `short` timeline is one window. No window holds the whole
+    of any other: its rows are windowed within one day, and only the rows at the edges of those days
+    then meet. The clock bounds both kinds of group, not the data: 86,400 rows where times are whole
+    seconds, and two rows per day of history. If `long_keys` is given, all other keys are short.
     """
 
     key: str
     short: bool = False
+    long_keys: DataFrame | None = None
+    scratch: str | None = None
 
     @classmethod
-    def measured(cls, rows: DataFrame, key: str) -> "Timelines":
-        """Timelines for `rows` or any subset. Reading one column here can save several shuffles."""
-        return cls(key, rows.groupBy(key).count().where(f"count > {SHORT_TIMELINE}").isEmpty())
+    def measured(cls, rows: DataFrame, key: str, scratch: str | None = None) -> "Timelines":
+        """Timelines for `rows` or any subset. Reading one column here can save several shuffles.
+
+        The long keys are stored, below `scratch` if given, so Spark joins them by their true size.
+        """
+        long_keys = rows.groupBy(key).count().where(f"count > {SHORT_TIMELINE}").select(key)
+        if long_keys.isEmpty():
+            return cls(key, short=True)
+        return cls(key, long_keys=materialize(long_keys, scratch), scratch=scratch)
+
+    def by_length(self, rows: DataFrame, work: Callable[[DataFrame, "Timelines"], DataFrame]) -> DataFrame:
+        """Do `work` on the short and the long timelines apart, so that only the long ones pay for their plan."""
+        if self.long_keys is None:
+            return work(rows, self)
+        short, long = (skew_join(rows, self.long_keys, self.key, how) for how in ("left_anti", "left_semi"))
+        return work(short, Timelines(self.key, short=True)).unionByName(work(long, Timelines(self.key)))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Rows partitioned by key if that is safe, so that later steps per key share one shuffle."""
@@ -50,6 +63,8 @@ class Timelines:
         following: Values | None = None,
     ) -> DataFrame:
         """Add values of the key's `previous` and `following` row; null where there is none."""
+        if self.long_keys is not None:
+            return self.by_length(rows, lambda part, alike: alike.neighbours(part, time, previous, following))
         shifts = [(name, F.lag(value), "_first") for name, value in (previous or {}).items()]
         shifts += [(name, F.lead(value), "_last") for name, value in (following or {}).items()]
         if self.short:
@@ -80,6 +95,8 @@ class Timelines:
         self, rows: DataFrame, time: str, sums: Values | None = None, maxima: Values | None = None
     ) -> DataFrame:
         """Add `sums` and `maxima` over the key's strictly earlier rows; null where there are none."""
+        if self.long_keys is not None:
+            return self.by_length(rows, lambda part, alike: alike.running_before(part, time, sums, maxima))
         totals = [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
         totals += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
 
@@ -133,45 +150,29 @@ class Timelines:
         return found.drop("_key", "_cell", "_span_cell", "valid_from", "valid_to")
 
     def in_cells(self, events: DataFrame, spans: DataFrame, at: str) -> tuple[DataFrame, DataFrame]:
-        """Cut each long timeline into as many equal cells as it has spans, and place both sides.
+        """Cut each long timeline into cells of equally many spans, and place both sides.
 
-        That about doubles those spans, but leaves each event a few to compare with instead of all,
-        and spreads the key over many tasks. Only its busy years are cut, so a stray date such as 1970
-        or 9999 does not stretch the cells; what lies outside falls into the first or the last one.
+        That leaves each event a few spans to compare with, and spreads the key over many tasks. The
+        cuts are quantiles of the starts, so bursts and stray dates crowd no cell and no span crosses
+        one. They come from an aggregate, which gathers no key in one task. Short keys stay in cell 0.
         """
-        busy_years = (
-            spans.groupBy(self.key, F.expr(f"floor(valid_from / {365 * DAY_MS})"))
-            .agg(
-                F.count("valid_from").alias("_spans"),
-                F.min("valid_from").alias("_earliest"),
-                F.max("valid_from").alias("_latest"),
-            )
-            .where(f"_spans > {BUSY_YEAR}")
-        )
-        grids = F.broadcast(
-            busy_years.groupBy(self.key)
-            .agg(
-                F.expr("sum(_spans) as _cells"),
-                F.expr("min(_earliest) as _origin"),
-                F.expr("(max(_latest) - min(_earliest) + 1) / sum(_spans) as _width"),
-            )
-            .orderBy(F.desc("_cells"), self.key)
-            .limit(MAX_GRIDS)
-        )
-
-        def cell(time: str) -> str:
-            # Null arguments are skipped: no grid gives cell 0, and an open end gives the last cell.
-            return f"greatest(0, least(_cells - 1, floor(({time} - _origin) / _width)))"
-
-        def placed(rows: DataFrame, cells: str) -> DataFrame:
-            gridded = rows.join(grids, self.key, "left")
-            return gridded.selectExpr(*rows.columns, cells)
-
-        first, last = cell("coalesce(valid_from, _origin)"), cell("valid_to - 1")
-        return (
-            placed(events, f"{cell(at)} as _cell"),
-            placed(spans, f"explode(sequence({first}, {last})) as _span_cell"),
-        )
+        cell = [self.key, "_cell"]
+        shares = [step / CELLS_PER_CUT for step in range(1, CELLS_PER_CUT)]
+
+        def placed(rows: DataFrame, cuts: DataFrame, time: str, how: str = "left") -> DataFrame:
+            passed = " + ".join(f"int(_cuts[{index}] <= {time})" for index in range(len(shares)))
+            inner = F.expr(f"_cell * {CELLS_PER_CUT} + zeroifnull({passed})")
+            return skew_join(rows, cuts, cell, how).withColumn("_cell", inner).select(*rows.columns)
+
+        events, spans = (rows.withColumn("_cell", F.expr("0L")) for rows in (events, spans))
+        crowded = spans if self.long_keys is None else skew_join(spans, self.long_keys, self.key, "left_semi")
+        while True:
+            starts = [F.count("*").alias("_size"), F.percentile_approx("valid_from", shares, 1000).alias("_cuts")]
+            cuts = materialize(crowded.groupBy(*cell).agg(*starts).where(f"_size > {CELLS_PER_CUT}"), self.scratch)
+            events, spans = placed(events, cuts, at), placed(spans, cuts, "valid_from")
+            if cuts.where(f"_size > {SHORT_TIMELINE * CELLS_PER_CUT // 2}").isEmpty():
+                return events, spans.withColumnRenamed("_cell", "_span_cell")
+            crowded = placed(crowded, cuts, "valid_from", "inner")
 
 
 def _sliced(rows: DataFrame, time: str) -> DataFrame:

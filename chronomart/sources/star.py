@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.times import epoch_ms
 from chronomart.model import CUSTOMER, LINES, ORDERS, PRODUCT, Dimension
 from chronomart.operators.facts import latest_orders, order_lines
-from chronomart.operators.history import current_states, dated, latest_copies, spans, with_validity
+from chronomart.operators.history import current_states, dated, full_history, spans
 from chronomart.operators.skew import skew_join
 from chronomart.operators.timeline import Timelines
 from chronomart.sources.dataset import Dataset, Staging
@@ -82,9 +82,7 @@ class StagedStar(Star):
         return self.staging.staged(dimension.feed)
 
     def history(self, dimension: Dimension) -> DataFrame:
-        timelines = self.timelines(dimension)
-        versions = latest_copies(timelines.gathered(self._changes(dimension)), dimension)
-        return with_validity(versions, timelines)
+        return full_history(self._changes(dimension), dimension, self.timelines(dimension))
 
     def current(self, dimension: Dimension) -> DataFrame:
         return current_states(self._changes(dimension), dimension)
@@ -111,7 +109,7 @@ class StoredStar(Star):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(Dataset(warehouse.spark, warehouse.root))
-        # Dimensions are published first, so reading the fact first leaves no key unresolved.
+        # Versions are published no later than the facts that point at them, so the fact is read first.
         self._fact = warehouse.fact.read()
         self._histories = warehouse.histories()
 

@@ -27,6 +27,16 @@ def instants():
     return {1: sorted(bursts | {-(10**12), 10**10}), 2: [0, 5, DAY_MS, 9 * DAY_MS], 3: [7]}
 
 
+@pytest.fixture(params=["all short", "all long", "measured", "cut repeatedly"])
+def timelines(request, spark, instants, monkeypatch):
+    if request.param == "cut repeatedly":
+        monkeypatch.setattr(timeline, "SHORT_TIMELINE", 8)
+        monkeypatch.setattr(timeline, "CELLS_PER_CUT", 6)
+    if request.param.startswith("all"):
+        return Timelines("id", short=request.param == "all short")
+    return Timelines.measured(frame(spark, [(key,) for key in instants for _ in instants[key]], id="bigint"), "id")
+
+
 @pytest.fixture
 def many_partitions(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -41,8 +51,7 @@ def test_the_greatest_copy_is_kept_whole_with_nulls_lowest(spark):
     ]
 
 
-@pytest.mark.parametrize("short", [True, False])
-def test_neighbours_and_running_totals(spark, instants, short):
+def test_neighbours_and_running_totals(spark, instants, timelines):
     def value(time):
         return time % 7 or None
 
@@ -55,15 +64,13 @@ def test_neighbours_and_running_totals(spark, instants, short):
             expected.append((key, time, before, after, sum(earlier) or None, max(earlier, default=None)))
 
     points = [(key, time, value(time)) for key, times in instants.items() for time in times]
-    timelines, table = Timelines("id", short), frame(spark, points, id="bigint", at="bigint", value="int")
+    table = frame(spark, points, id="bigint", at="bigint", value="int")
     linked = timelines.neighbours(table, "at", previous={"before": "value"}, following={"after": "at"})
     totals = timelines.running_before(linked, "at", sums={"total": "value"}, maxima={"peak": "value"})
     assert rows(totals.drop("value")) == expected
 
 
-@pytest.mark.parametrize("short, grids", [(True, 1), (False, 1), (False, 0)])
-def test_lookup_finds_the_one_covering_span(spark, monkeypatch, instants, short, grids):
-    monkeypatch.setattr(timeline, "MAX_GRIDS", grids)
+def test_lookup_finds_the_one_covering_span(spark, instants, timelines):
     spans = [
         (key, start, end, index)
         for key, times in instants.items()
@@ -80,7 +87,7 @@ def test_lookup_finds_the_one_covering_span(spark, monkeypatch, instants, short,
             if (start is None or start <= at) and (end is None or at < end):
                 return index
 
-    found = Timelines("id", short).look_up(
+    found = timelines.look_up(
         frame(spark, [(no, *event) for no, event in enumerate(events)], no="int", id="bigint", at="bigint"),
         frame(spark, spans, id="bigint", valid_from="bigint", valid_to="bigint", span="int"),
         "at",
@@ -89,13 +96,15 @@ def test_lookup_finds_the_one_covering_span(spark, monkeypatch, instants, short,
     assert rows(found, "no", "span") == [(number, covering(*event)) for number, event in enumerate(events)]
 
 
-def test_stray_dates_do_not_crowd_the_cells_of_a_long_timeline(spark):
-    starts = [0, *(20_000 * DAY_MS + minute * 60_000 for minute in range(5_000)), OPEN_END - 1]
+def test_neither_a_burst_nor_stray_dates_crowd_the_cells_of_a_long_timeline(spark):
+    within_an_hour = (20_000 * DAY_MS + second * 1_000 for second in range(3_600))
+    starts = [0, *(day * DAY_MS for day in range(19_960, 20_000)), *within_an_hour, OPEN_END - 1]
     bounds = [(1, start, end) for start, end in zip(starts, [*starts[1:], None])]
-    spans = frame(spark, bounds, id="bigint", valid_from="bigint", valid_to="bigint")
-    _, placed = Timelines("id").in_cells(spans, spans, "valid_from")
-    crowding = [count for (count,) in rows(placed.groupBy("_span_cell").count(), "count")]
-    assert max(crowding) <= 4 and sum(crowding) <= 2 * len(starts)
+    spans = frame(spark, [*bounds, (2, 0, 5), (2, 5, None)], id="bigint", valid_from="bigint", valid_to="bigint")
+    _, placed = Timelines.measured(spans, "id").in_cells(spans, spans, "valid_from")
+    crowding = [count for (count,) in rows(placed.where("id = 1").groupBy("_span_cell").count(), "count")]
+    assert max(crowding) <= 8 and sum(crowding) == len(starts)
+    assert rows(placed.where("id = 2"), "_span_cell") == [(0,), (0,)]
 
 
 def test_lookup_as_known_sees_only_what_had_arrived(spark, instants):
