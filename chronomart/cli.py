@@ -9,9 +9,11 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from chronomart.directory import named_queries
-from chronomart.functions.times import checked_date
+from chronomart.functions.times import checked_date, shift_days
+from chronomart.model import CUSTOMER
 from chronomart.operators.facts import Unmatched
-from chronomart.plans import extract, loads
+from chronomart.plans import extract, loads, repairs
+from chronomart.plans.dimensions import DimensionLoader
 from chronomart.session import build_session
 from chronomart.sources import sample
 from chronomart.sources.catalog import Catalog
@@ -27,17 +29,21 @@ ARGUMENTS = {
     "--connections": {"type": int, "default": 4, "help": "parallel JDBC reads per table"},
     "--jdbc-options": {"type": Path, "help": "JSON file of JDBC options such as user and password"},
     "--date": {"required": True, "type": checked_date, "help": "yyyy-MM-dd"},
-    "--on-change": {"action": "store_true", "help": "open no version if no attribute differs"},
+    "--on-change": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "open no version if no attribute differs; later jobs keep to it",
+    },
     "--unmatched": {
         "choices": [rule.value for rule in Unmatched],
-        "default": Unmatched.DROP.value,
-        "help": "lines without a version: drop them, or use the unknown member or first version",
+        "help": "drop lines without a version, or use the unknown member or first version; later jobs keep to it",
     },
     "--every": {"help": "trigger interval such as '10 minutes'; without it, stop when caught up"},
     "--progress": {"required": True, "help": "folder in which the stream records its progress"},
     "--scale": {"type": float, "default": 1.0, "help": "1 is 1,000 customers and 5,000 orders"},
     "--after": {"help": "folder of the shop on the day before; trade one day from there"},
     "--output": {"help": "new folder for the result as Parquet; without it, show the first rows"},
+    "--year": {"help": "order year, for the queries that read one"},
+    "statement": {"help": "SQL over staging_<table>, dim_<table>, fact_sales and import_tracking"},
     "name": {"help": "a name that the list command shows"},
     "folder": {"help": "dataset or warehouse folder"},
 }
@@ -81,7 +87,7 @@ class Commands:
     @_takes(*EXTRACT)
     def init(self) -> None:
         """Extract all tables in full, create the warehouse's tables and do the initial load."""
-        if self.warehouse.tracking.state().number == 0:
+        if not self.warehouse.tracking.state().folders:
             if isinstance(self.source, Database):
                 extract.extract_live(self.source, self.catalog, self.warehouse, self.args.date)
             else:
@@ -115,15 +121,16 @@ class Commands:
         """Load all days landed since the last loaded one."""
         print("loaded:", ", ".join(loads.catch_up(self.catalog, self.warehouse)) or "nothing")
 
-    @_takes(*WAREHOUSE, "--unmatched")
+    @_takes(*WAREHOUSE, "--unmatched", "--on-change")
     def rebuild(self) -> None:
         """Rebuild the star schema from everything ever landed."""
-        loads.rebuild(self.catalog, self.warehouse, Unmatched(self.args.unmatched))
+        unmatched = self.args.unmatched and Unmatched(self.args.unmatched)
+        loads.rebuild(self.catalog, self.warehouse, unmatched, self.args.on_change)
 
     @_takes(*WAREHOUSE)
     def repair(self) -> None:
         """Splice in the changes that came late, and re-key or add the facts they concern."""
-        loads.repair_late_changes(self.catalog, self.warehouse)
+        repairs.repair_late_changes(self.catalog, self.warehouse)
 
     @_takes(*WAREHOUSE, "--date")
     def roll_back(self) -> None:
@@ -136,26 +143,38 @@ class Commands:
         locations = self.catalog.landing.root, self.warehouse.root, self.args.progress
         start_warehouse_stream(self.spark, *locations, self.args.every).awaitTermination()
 
-    @_takes(*WAREHOUSE)
-    def serve(self) -> None:
-        """Copy the published star schema into plain catalog tables for SQL users."""
-        self.catalog.declare_serving(self.warehouse)
-        self.catalog.serve(self.warehouse)
+    @_takes(*EXTRACT)
+    def sync(self) -> None:
+        """After a day's load, end the deleted customers and record changes that kept their time."""
+        loader = DimensionLoader(self.warehouse, CUSTOMER)
+        loader.sync(self.source.source(CUSTOMER.feed), shift_days(self.args.date, 1))
+
+    @_takes(*WAREHOUSE, "folder")
+    def import_history(self) -> None:
+        """Add the earlier customer versions of a folder's legacy dimension, and their sales."""
+        legacy = Dataset(self.spark, self.args.folder).legacy(CUSTOMER)
+        repairs.import_customer_history(self.catalog, self.warehouse, legacy)
+
+    @_takes(*WAREHOUSE, "statement")
+    def sql(self) -> None:
+        """Run a SQL statement on the warehouse's tables and show its first rows."""
+        self.spark.catalog.setCurrentDatabase(self.catalog.database)
+        self.spark.sql(self.args.statement).show(truncate=False)
 
     @_takes(*WAREHOUSE)
     def compact(self) -> None:
-        """Rewrite the tables into well-sized files, and print the files that are no longer used."""
+        """Rewrite the tables into well-sized files, and print the folders that are no longer used."""
         for table in self.warehouse.tables().values():
             table.compact()
-            print(*table.unused_files(), sep="\n")
+            print(*table.unused_folders(), sep="\n")
 
-    @_takes("name", "folder", "--output")
+    @_takes("name", "folder", "--output", "--year")
     def query(self) -> None:
         """Run a report, audit, estimate or trial run by name."""
         query = named_queries().get(self.args.name)
         if query is None:
             raise SystemExit(f"unknown name {self.args.name!r}; see the list command")
-        result = query(self.spark, self.args.folder)
+        result = query(self.spark, self.args.folder, **({"year": self.args.year} if self.args.year else {}))
         if self.args.output:
             result.write.parquet(self.args.output)
         else:

@@ -5,7 +5,8 @@ FIRST_LOAD = "2025-03-01"
 LATEST_LOAD = "2025-05-31"
 NEXT_LOAD = "2025-06-01"
 
-# The last closed month, and the month starts that frame the reporting period.
+# The last closed year and month, and the month starts that frame the reporting period.
+CLOSED_YEAR = "2024"
 LAST_CLOSE = "2025-04-30"
 MONTH_STARTS = ("2025-03-01", "2025-04-01", "2025-05-01", "2025-06-01")
 

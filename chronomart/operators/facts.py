@@ -63,6 +63,7 @@ def with_version(
     history: DataFrame,
     dimension: Dimension,
     unmatched: Unmatched = Unmatched.DROP,
+    scratch: str | None = None,
     at: str = "order_date",
 ) -> DataFrame:
     """Add the surrogate key and start of the version valid `at`, be it closed or active."""
@@ -78,7 +79,7 @@ def with_version(
         )
         before_first = first.select(dimension.key, F.expr("effective_date as valid_to"), *pointer)
         versions = stack([versions, before_first])
-    timelines = Timelines.measured(history, dimension.key)
+    timelines = Timelines.measured(history, dimension.key, scratch)
     if unmatched is Unmatched.UNKNOWN_MEMBER:
         return timelines.look_up(rows, versions, at, "left").fillna({dimension.fact_key: UNKNOWN_KEY})
     return timelines.look_up(rows, versions, at)
@@ -89,7 +90,7 @@ def as_facts(sales: DataFrame) -> DataFrame:
     derived = {
         "order_year": F.coalesce(utc_year("order_date"), F.lit(UNKNOWN)),
         "line_amount": line_amount(),
-        "load_date": F.greatest("load_date", "header_on"),
+        "load_date": F.greatest("load_date", "header_on" if "header_on" in sales.columns else "load_date"),
     }
     return sales.withColumns(derived).selectExpr(*FACT_SCHEMA)
 
@@ -99,18 +100,27 @@ def build_facts(
     staged_lines: DataFrame,
     histories: Histories,
     unmatched: Unmatched = Unmatched.DROP,
+    scratch: str | None = None,
 ) -> DataFrame:
     """One fact per line that has a header, whichever dates the two landed on.
 
     Customers are looked up once per order, before the headers are spread over the lines.
     """
-    orders = with_version(latest_orders(staged_orders), histories[CUSTOMER], CUSTOMER, unmatched)
+    orders = with_version(latest_orders(staged_orders), histories[CUSTOMER], CUSTOMER, unmatched, scratch)
     lines = order_lines(staged_lines, orders)
-    return as_facts(with_version(lines, histories[PRODUCT], PRODUCT, unmatched))
+    return as_facts(with_version(lines, histories[PRODUCT], PRODUCT, unmatched, scratch))
+
+
+def keyed_again(sales: DataFrame, histories: Histories, unmatched: Unmatched, scratch: str) -> DataFrame:
+    """Facts, or lines with their headers, as facts that point at the versions of `histories`."""
+    for dimension, history in histories.items():
+        unkeyed = sales.drop(dimension.fact_key, dimension.fact_effective)
+        sales = with_version(unkeyed, history, dimension, unmatched, scratch)
+    return as_facts(sales)
 
 
 def _with_version_as_loaded(
-    rows: DataFrame, history: DataFrame, dimension: Dimension, since: str
+    rows: DataFrame, history: DataFrame, dimension: Dimension, since: str, unmatched: Unmatched, scratch: str
 ) -> DataFrame:
     """`with_version`, blind to the versions that were opened after each row's own load date.
 
@@ -126,13 +136,21 @@ def _with_version_as_loaded(
     previous_load = F.lag("valid_to").over(Window.partitionBy(key).orderBy("valid_to"))
     horizons = opened.withColumn("valid_from", previous_load)
     numbered = rows.withColumn("_day", day_number("load_date"))
-    seen = Timelines.measured(history, key).look_up(numbered, horizons, "_day", "left")
-    seen = seen.selectExpr(*rows.columns, "least(order_date, _unseen_from - 1) as _seen_at")
-    return with_version(seen, history, dimension, at="_seen_at").drop("_seen_at")
+    seen = Timelines.measured(history, key, scratch).look_up(numbered, horizons, "_day", "left")
+    seen = seen.withColumn("_seen_at", F.expr("if(order_date >= _unseen_from, _unseen_from - 1, order_date)"))
+    found = with_version(seen, history, dimension, unmatched, scratch, at="_seen_at")
+    # A first version stands in for earlier times only once it has been loaded.
+    is_seen = f"nvl({dimension.fact_effective} < _unseen_from, true)"
+    return found.where(is_seen).drop("_day", "_unseen_from", "_seen_at")
 
 
 def replay_facts(
-    staged_orders: DataFrame, staged_lines: DataFrame, histories: Histories, since: str
+    staged_orders: DataFrame,
+    staged_lines: DataFrame,
+    histories: Histories,
+    since: str,
+    unmatched: Unmatched,
+    scratch: str,
 ) -> DataFrame:
     """The facts that one load per date, from `since` on, would leave, in a single pass.
 
@@ -140,9 +158,8 @@ def replay_facts(
     the dates on which a line loads, the last one wins.
     """
     same_load = ["order_id", "load_date"]
-    orders = keep_greatest(staged_orders, same_load).where("order_date is not null")
-    orders = _with_version_as_loaded(orders, histories[CUSTOMER], CUSTOMER, since)
+    orders = keep_greatest(staged_orders, same_load)
+    orders = _with_version_as_loaded(orders, histories[CUSTOMER], CUSTOMER, since, unmatched, scratch)
     lines = skew_join(staged_lines, orders, same_load)
-    sales = _with_version_as_loaded(lines, histories[PRODUCT], PRODUCT, since)
-    last_loaded = keep_greatest(sales, LINES.key, ["load_date", "quantity", "unit_price"])
-    return as_facts(last_loaded.withColumn("header_on", F.col("load_date")))
+    sales = _with_version_as_loaded(lines, histories[PRODUCT], PRODUCT, since, unmatched, scratch)
+    return as_facts(keep_greatest(sales, LINES.key, ["load_date", "quantity", "unit_price"]))

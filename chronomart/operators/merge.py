@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronomart.functions.times import midnight_ms
 from chronomart.model import Dimension
 from chronomart.operators.history import dated, ending_at, with_validity
 from chronomart.operators.numbering import with_surrogate_keys
@@ -25,7 +26,7 @@ def accepted_states(current: DataFrame, offered: DataFrame, key: str) -> DataFra
     states = stack([current, offered.withColumn("_offered_on", F.col("load_date"))])
     before = (
         Window.partitionBy(key)
-        .orderBy(F.asc_nulls_first("_offered_on"))
+        .orderBy(F.asc_nulls_first("_offered_on"), "effective_date")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
@@ -35,28 +36,47 @@ def accepted_states(current: DataFrame, offered: DataFrame, key: str) -> DataFra
     )
 
 
+def deletions(history: DataFrame, dimension: Dimension) -> DataFrame:
+    """The instants at which a version ended without a successor, as states marked `_is_deletion`.
+
+    They take part in a transition like versions, so that it reopens no deleted member.
+    """
+    ends = history.where("not is_active").selectExpr(dimension.key, "expiry_date as effective_date")
+    return ends.join(history, ends.columns, "left_anti").withColumn("_is_deletion", F.lit(True))
+
+
+def _without_deletions(states: DataFrame) -> DataFrame:
+    return states.where("_is_deletion is null") if "_is_deletion" in states.columns else states
+
+
+def _ended(versions: DataFrame, timelines: Timelines, deleted: DataFrame | None) -> DataFrame:
+    if deleted is not None:
+        versions = stack([versions, deleted.join(versions, [timelines.key, "effective_date"], "left_anti")])
+    return _without_deletions(with_validity(versions, timelines))
+
+
 def merge(
-    active: DataFrame,
+    current: DataFrame,
     staged: DataFrame,
     dimension: Dimension,
     last_key: int,
     on_change: bool = False,
 ) -> DataFrame:
-    """What becomes of the `active` versions after the staged loads: kept, closed and opened rows.
+    """The versions that the staged loads close and open, given the active ones and any `deletions`.
 
     A newer time opens a version even if no attribute differs, unless `on_change` is set; that
-    rule takes one load date at a time. Closed history plays no part and is not read.
+    rule takes one load date at a time. Closed history plays no part.
     """
     key = dimension.key
     offered = with_surrogate_keys(daily_states(staged, dimension), [key, "load_date"], last_key)
-    versions = accepted_states(active, offered, key)
+    versions = accepted_states(current, offered, key)
     in_time = Window.partitionBy(key).orderBy("effective_date")
     if on_change:
         state = F.struct(*dimension.attributes)
         same = state.eqNullSafe(F.lag(state).over(in_time))
         versions = versions.withColumn("_same", same).where("not _same")
-    ended = versions.withColumns(ending_at(F.lead("effective_date").over(in_time)))
-    return ended.select(*dimension.schema)
+    ended = _without_deletions(versions.withColumns(ending_at(F.lead("effective_date").over(in_time))))
+    return ended.where(f"not is_active or surrogate_key > {last_key}").select(*dimension.schema)
 
 
 def classify(current: DataFrame, staged: DataFrame, dimension: Dimension) -> DataFrame:
@@ -87,12 +107,13 @@ def touched_on(history: DataFrame, dimension: Dimension, load_date: str) -> Data
     )
 
 
-def _histories_of(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    return skew_join(history, rows.select(key).distinct(), key, "left_semi")
-
-
 def splice(
-    history: DataFrame, states: DataFrame, dimension: Dimension, timelines: Timelines, last_key: int
+    history: DataFrame,
+    states: DataFrame,
+    dimension: Dimension,
+    timelines: Timelines,
+    last_key: int,
+    deleted: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that are new or different once the dated `states` take their place in time.
 
@@ -101,7 +122,7 @@ def splice(
     """
     identity = [dimension.key, "effective_date"]
     whole = F.struct(*dimension.schema)
-    stored = _histories_of(history, states, dimension.key).withColumn("_stored", whole)
+    stored = history.withColumn("_stored", whole)
     versions = (
         timelines.gathered(stack([stored, states]))
         .groupBy(*identity)
@@ -111,7 +132,7 @@ def splice(
         )
         .select(*identity, "_copy.*", "_stored.surrogate_key", "_stored")
     )
-    changed = with_validity(versions, timelines).where(~whole.eqNullSafe(F.col("_stored")))
+    changed = _ended(versions, timelines, deleted).where(~whole.eqNullSafe(F.col("_stored")))
     return (
         with_surrogate_keys(changed, identity, last_key)
         .withColumn("surrogate_key", F.coalesce("_stored.surrogate_key", "surrogate_key"))
@@ -119,11 +140,51 @@ def splice(
     )
 
 
-def without_loads_after(history: DataFrame, dimension: Dimension, load_date: str) -> DataFrame:
-    """The remaining history of those members who got a version after `load_date`."""
-    undone = F.col("load_date") > load_date
-    remaining = _histories_of(history.where(~undone), history.where(undone), dimension.key)
-    return with_validity(remaining, Timelines.measured(history, dimension.key))
+def without_loads_after(
+    history: DataFrame, load_date: str, timelines: Timelines, deleted: DataFrame | None = None
+) -> DataFrame:
+    """The versions that get another end once those opened after `load_date` are gone."""
+    remaining = history.where(F.col("load_date") <= load_date).withColumn("_old_end", F.col("expiry_date"))
+    return _ended(remaining, timelines, deleted).where("expiry_date != _old_end").select(*history.columns)
+
+
+def sync(history: DataFrame, snapshot: DataFrame, dimension: Dimension, load_date: str, last_key: int) -> DataFrame:
+    """The versions that a `snapshot` of all members, in landed form, closes and opens.
+
+    A changed member's version starts at its own time if that lies after all its starts. Otherwise,
+    and for a deletion, the change is dated 00:00 UTC of `load_date`, or as soon after as can be.
+    """
+    key, time = dimension.key, dimension.feed.check_column
+    latest = keep_greatest(history.where(f"{key} is not null"), [key], ["effective_date"])
+    found = snapshot.select(key, F.col(time).alias("_time"), F.struct(*dimension.attributes).alias("_found"))
+    compared = (
+        latest.join(found, key, "full")
+        .withColumn("_free_from", F.expr("if(is_active, effective_date + 1, expiry_date)"))
+        .withColumn(
+            "_at",
+            F.when(F.expr("_time >= nvl(_free_from, _time)"), F.col("_time")).otherwise(
+                F.greatest("_free_from", F.lit(midnight_ms(load_date)))
+            ),
+        )
+    )
+    changed = compared.where(~F.when(F.col("is_active"), F.struct(*dimension.attributes)).eqNullSafe(F.col("_found")))
+    closed = changed.where("is_active").withColumns(ending_at(F.col("_at")))
+    opened = changed.where("_found is not null").selectExpr(key, "_found.*", "_at as effective_date")
+    opened = opened.withColumns({**ending_at(F.lit(None).cast("bigint")), "load_date": F.lit(load_date)})
+    return stack([closed, with_surrogate_keys(opened, [key], last_key)]).select(*dimension.schema)
+
+
+def earlier_versions(
+    history: DataFrame, legacy: DataFrame, dimension: Dimension, timelines: Timelines, last_key: int
+) -> DataFrame:
+    """The `legacy` versions that start before a member's stored ones, with new keys and sound ends."""
+    key, identity = dimension.key, [dimension.key, "effective_date"]
+    firsts = history.groupBy(key).agg(F.min("effective_date").alias("_first_stored"))
+    versions = skew_join(keep_greatest(legacy.where("effective_date is not null"), identity), firsts, key, "left")
+    earlier = versions.where("_first_stored is null or effective_date < _first_stored")
+    linked = timelines.neighbours(earlier, "effective_date", following={"_next": "effective_date"})
+    ended = linked.withColumns(ending_at(F.coalesce("_next", "_first_stored")))
+    return with_surrogate_keys(ended, identity, last_key).select(*dimension.schema)
 
 
 def repair(damaged: DataFrame, dimension: Dimension, last_key: int) -> DataFrame:

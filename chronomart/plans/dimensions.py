@@ -1,28 +1,26 @@
 """Jobs that change a stored dimension. Each publishes its result in one step or not at all."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.functions.times import checked_date
 from chronomart.model import OPEN_END, UNKNOWN_KEY, Dimension
 from chronomart.operators import merge
-from chronomart.operators.history import (
-    changes_only,
-    dated,
-    first_copies,
-    latest_copies,
-    undated,
-    with_validity,
-)
+from chronomart.operators.history import changes_only, dated, first_copies, full_history, undated
 from chronomart.operators.numbering import with_surrogate_keys
 from chronomart.operators.rows import keep_greatest, stack
+from chronomart.operators.skew import skew_join
 from chronomart.operators.timeline import Timelines
 from chronomart.session import concurrently, literal_rows
+from chronomart.sources.landing import as_landed
+from chronomart.sources.published import Layout, State, with_keys
+from chronomart.sources.scratch import materialize, scratch_folder
 from chronomart.sources.warehouse import Warehouse
 
-# The partition that a merge replaces. The versions it closes are added to the other one.
-ACTIVE = "is_active=true"
+_UNKNOWN_MEMBER = {"surrogate_key": UNKNOWN_KEY, "expiry_date": OPEN_END, "is_active": False, "load_date": "0001-01-01"}
 
 
 def greatest_key(history: DataFrame) -> int:
@@ -41,78 +39,108 @@ class DimensionLoader:
         self.warehouse = warehouse
         self.dimension = dimension
         self.table = warehouse.dimension(dimension)
+        self._identity = [dimension.key, "effective_date"]
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def last_key(self) -> int:
-        """New surrogate keys lie above this one, so a key that a fact holds is never reused."""
+        """New surrogate keys lie above this one, so a key that a fact holds is never reused.
+
+        Merges note it with their state. The stored keys are read only after another kind of change.
+        """
         state = self.table.state()
-        stored = greatest_key(self.read()) if state.files else 0
-        return max(stored, state.notes.get("retired_key", 0))
+        noted = state.notes.get("last_key", 0)
+        is_current = not state.folders or state.notes.get("last_key_as_of") == state.number
+        return noted if is_current else max(noted, greatest_key(self.read()))
 
-    def merged(self, staged: DataFrame, on_change: bool = False) -> DataFrame:
-        """The rows that take the place of the active versions once `staged` is merged."""
-        active = self.read().where("is_active")
-        return merge.merge(active, staged, self.dimension, self.last_key(), on_change)
+    def merged(self, staged: DataFrame, scratch: str, on_change: bool = False) -> DataFrame:
+        """The versions that merging `staged` closes and opens. Other members take no part."""
+        history = self._histories_of(staged, scratch)
+        current = stack([history.where("is_active"), *self._deletions(history)])
+        return merge.merge(current, staged, self.dimension, self.last_key(), on_change)
 
-    def merge_day(self, staged: DataFrame, load_date: str, on_change: bool = False) -> None:
-        """Merge one load date. On an empty dimension this is the initial load.
+    def draft_merge(self, staged: DataFrame, on_change: bool = False) -> State:
+        """Write the state after a merge without publishing it."""
+        return self._draft(lambda scratch: self.merged(staged, scratch, on_change))
 
-        The initial load is partitioned by load date. Later merges write versions that were opened on
-        every earlier date, and a folder for each would multiply their files by the number of days.
-        """
+    def merge_day(self, staged: DataFrame, load_date: str, on_change: bool = False) -> None:
+        """Merge one load date. On an empty dimension this is the initial load."""
         batch = staged.where(F.col("load_date") == load_date)
-        initial = all(f"/load_date={load_date}/" in file for file in self.table.state().files)
-        rows = self.merged(batch, on_change)
-        self._load(batch, load_date, rows, partition=ACTIVE, by_load_date=initial)
+        self._load(batch, load_date, partial(self.draft_merge, batch, on_change))
 
     def merge_backlog(self, staged: DataFrame, run: str = "backlog") -> None:
         """Merge any number of load dates in one pass, as if each were merged in turn."""
-        self._load(staged, run, self.merged(staged), partition=ACTIVE)
+        self._load(staged, run, partial(self.draft_merge, staged))
 
-    def rebuild(
-        self, staged: DataFrame, drop_unchanged: bool = False, unknown_member: bool = False
-    ) -> None:
-        """Replace the dimension by the history of all staged rows, late ones in their place.
+    def rebuild(self, staged: DataFrame, drop_unchanged: bool = False, unknown_member: bool = False) -> None:
+        """Replace the dimension by the history of all staged rows. Stored versions keep their keys.
 
         The unknown member has no business key and is not active, so later jobs leave it alone.
         """
-        key = self.dimension.key
-        timelines = Timelines.measured(staged, key)
-        versions = latest_copies(timelines.gathered(staged), self.dimension)
-        if drop_unchanged:
-            versions = changes_only(versions, timelines, self.dimension.attributes).drop("previous")
-        history = with_validity(versions, timelines)
-        history = with_surrogate_keys(history, [key, "effective_date"], self.last_key())
-        if unknown_member:
-            known = {"surrogate_key": "bigint", "expiry_date": "bigint", "is_active": "boolean"}
-            member = literal_rows(self.warehouse.spark, [(UNKNOWN_KEY, OPEN_END, False)], known)
-            history = stack([history, member])
-        self._load(staged, "rebuild", history)
+        last_key = self.last_key()
+        with scratch_folder(self.warehouse.spark) as scratch:
+            timelines = Timelines.measured(staged, self.dimension.key, scratch)
+            history = full_history(staged, self.dimension, timelines, drop_unchanged)
+            history = with_surrogate_keys(history, self._identity, last_key)
+            if self.table.state().folders:
+                stored = self.read().selectExpr(*self._identity, "surrogate_key as stored_key")
+                history = history.join(stored, self._identity, "left")
+                history = history.withColumn("surrogate_key", F.coalesce("stored_key", "surrogate_key"))
+            if unknown_member:
+                values = [_UNKNOWN_MEMBER.get(name) for name in self.dimension.schema]
+                history = stack([history, literal_rows(self.warehouse.spark, [values], self.dimension.schema)])
+            self._load(staged, "rebuild", partial(self.table.draft, history, last_key=last_key, has_deletions=False))
 
     def splice(self, staged: DataFrame, run: str) -> None:
         """Give every staged version its place in time, however late it comes."""
-        states = dated(staged, self.dimension)
-        steps = [partial(self._set_aside, staged, run), partial(self._splice, staged, states)]
-        concurrently(self.warehouse.spark, steps)
+        self._load(staged, run, partial(self._draft, partial(self._spliced, dated(staged, self.dimension))))
+
+    def splice_skipped(self, staged: DataFrame, on_change: bool = False) -> None:
+        """Insert the versions that daily merges passed over; `on_change`, only those that change something."""
+
+        def changes(scratch: str) -> DataFrame:
+            arrivals = first_copies(dated(staged, self.dimension), self._identity)
+            skipped = materialize(arrivals.join(self.read(), self._identity, "left_anti"), scratch)
+            if on_change:
+                states = stack([self._histories_of(skipped, scratch), skipped])
+                timelines = Timelines.measured(states, self.dimension.key, scratch)
+                real = changes_only(states, timelines, self.dimension.attributes).where("surrogate_key is null")
+                skipped = materialize(real.select(*self.dimension.state_schema), scratch)
+            return self._spliced(skipped, scratch)
+
+        self.table.publish(self._draft(changes))
+
+    def sync(self, snapshot: DataFrame, load_date: str) -> None:
+        """Bring the history in line with all operational rows, as read before `load_date` began.
+
+        This records what extracts by time cannot see: deleted members, whose last version ends
+        without a successor, and changes that did not move the time.
+        """
+        landed = as_landed(snapshot, self.dimension.feed)
+        changed = merge.sync(self.read(), landed, self.dimension, checked_date(load_date), self.last_key())
+        self.table.publish(self._draft(lambda scratch: changed, has_deletions=True))
+
+    def import_earlier(self, legacy: DataFrame) -> None:
+        """Put another loader's versions before each member's first one. Stored versions do not change."""
+        self.warehouse.quarantine(legacy.where("effective_date is null"), self.dimension.name, "import")
+
+        def imported(scratch: str) -> DataFrame:
+            timelines = Timelines.measured(legacy, self.dimension.key, scratch)
+            return merge.earlier_versions(self.read(), legacy, self.dimension, timelines, self.last_key())
 
-    def splice_skipped(self, staged: DataFrame) -> None:
-        """Insert the versions that daily merges passed over as stale or superseded."""
-        identity = [self.dimension.key, "effective_date"]
-        arrivals = first_copies(dated(staged, self.dimension), identity)
-        self._splice(staged, arrivals.join(self.read(), identity, "left_anti"))
+        self.table.publish(self._draft(imported))
 
     def roll_back(self, load_date: str) -> None:
         """Undo every load after `load_date`: its versions vanish and those it closed reopen."""
-        history = self.read()
-        key = self.dimension.key
-        self.table.upsert(
-            merge.without_loads_after(history, self.dimension, load_date),
-            on=[key],
-            replacing=history.where(F.col("load_date") > load_date).select(key).distinct(),
-            retired_key=self.last_key(),
-        )
+        undone = self.read().where(F.col("load_date") > load_date)
+
+        def reopened(scratch: str) -> DataFrame:
+            history = self._histories_of(undone, scratch)
+            timelines = Timelines.measured(history, self.dimension.key, scratch)
+            return merge.without_loads_after(history, load_date, timelines, *self._deletions(history))
+
+        self.table.publish(self._draft(reopened, undone))
 
     def adopt(self, damaged: DataFrame) -> DataFrame:
         """Replace the dimension by a repair of another loader's damaged one.
@@ -126,22 +154,40 @@ class DimensionLoader:
         last_key = max(greatest_key(damaged), self.last_key())
         record.replace(merge.repair(damaged, self.dimension, last_key))
         self.warehouse.quarantine(damaged.where("effective_date is null"), name, "repair")
-        self.table.replace(record.read())
+        self.table.replace(record.read(), last_key=last_key)
         return record.read()
 
-    def _set_aside(self, staged: DataFrame, run: str) -> None:
-        self.warehouse.quarantine(undated(staged, self.dimension), self.dimension.feed.name, run)
+    def _histories_of(self, rows: DataFrame, scratch: str) -> DataFrame:
+        """The stored versions of the members in `rows`. Writing those out tells Spark how few they are."""
+        if not self.table.state().folders:
+            return self.read()
+        members = materialize(rows.select(self.dimension.key).distinct(), scratch)
+        return skew_join(self.read(), members, self.dimension.key, "left_semi")
 
-    def _load(self, staged: DataFrame, run: str, rows: DataFrame, **placement) -> None:
-        steps = [partial(self._set_aside, staged, run), partial(self.table.draft, rows, **placement)]
-        _, draft = concurrently(self.warehouse.spark, steps)
-        self.table.publish(draft)
+    def _deletions(self, history: DataFrame) -> list[DataFrame]:
+        """Where members were deleted; only a sync can have done that."""
+        return [merge.deletions(history, self.dimension)] if self.table.state().notes.get("has_deletions") else []
 
-    def _splice(self, staged: DataFrame, states: DataFrame) -> None:
-        history, key = self.read(), self.dimension.key
-        timelines = Timelines.measured(stack([history.select(key), staged.select(key)]), key)
-        changed = merge.splice(history, states, self.dimension, timelines, self.last_key())
-        self.table.upsert(changed, on=["surrogate_key"])
+    def _spliced(self, states: DataFrame, scratch: str) -> DataFrame:
+        history, key = self._histories_of(states, scratch), self.dimension.key
+        timelines = Timelines.measured(stack([history.select(key), states.select(key)]), key, scratch)
+        return merge.splice(history, states, self.dimension, timelines, self.last_key(), *self._deletions(history))
+
+    def _draft(self, changes: Callable[[str], DataFrame], removed: DataFrame | None = None, **notes) -> State:
+        """Write the state with the versions that `changes` gives for a scratch folder, less those `removed`."""
+        state = self.table.state()
+        with scratch_folder(self.warehouse.spark) as scratch:
+            if not state.folders:
+                return self.table.draft(changes(scratch), **notes)
+            rows = materialize(changes(scratch), scratch)
+            keys = (rows if removed is None else stack([rows, removed])).select(*self._identity)
+            notes |= {"last_key": max(self.last_key(), greatest_key(rows)), "last_key_as_of": state.number + 1}
+            return self.table.draft_upsert(rows, keys, **notes)
+
+    def _load(self, staged: DataFrame, run: str, draft: Callable[[], State]) -> None:
+        set_aside = partial(self.warehouse.quarantine, undated(staged, self.dimension), self.dimension.feed.name, run)
+        _, state = concurrently(self.warehouse.spark, [set_aside, draft])
+        self.table.publish(state)
 
 
 class CurrentStates:
@@ -149,18 +195,16 @@ class CurrentStates:
 
     def __init__(self, warehouse: Warehouse, dimension: Dimension):
         self.dimension = dimension
-        self.table = warehouse.table(f"current_{dimension.feed.name}", dimension.state_schema)
+        layout = Layout.by_id_range(dimension.key)
+        self.table = warehouse.table(f"current_{dimension.feed.name}", dimension.state_schema, layout)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def upsert(self, staged: DataFrame) -> None:
-        """Take in staged rows. An older state never overwrites a newer one, whenever it lands.
-
-        Changed members are spread over all files, so the others are copied over without a search.
-        """
-        key, stored, offered = [self.dimension.key], self.read(), dated(staged, self.dimension)
-        mentioned = offered.select(key).distinct()
-        rivals = stack([stored.join(mentioned, key, "left_semi"), offered])
-        winners = keep_greatest(rivals, key, ["effective_date", "load_date"])
-        self.table.replace(stack([stored.join(mentioned, key, "left_anti"), winners]))
+        """Take in staged rows. An older state never overwrites a newer one, whenever it lands."""
+        key, order = [self.dimension.key], ["effective_date", "load_date"]
+        with scratch_folder(self.table.spark) as scratch:
+            offered = materialize(keep_greatest(dated(staged, self.dimension), key, order), scratch)
+            rivals = stack([with_keys(self.read(), offered.select(key)), offered])
+            self.table.upsert(keep_greatest(rivals, key, order), key)

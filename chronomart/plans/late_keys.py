@@ -31,14 +31,15 @@ class LateKeys:
     """Compares each sale's versions today with those known on the day it was first keyed.
 
     That day, `keyed_on`, is the first on which both the line and its header had landed. The
-    warehouse's dimensions must hold every staged version.
+    warehouse's dimensions must hold every staged version. Only `changes` outlives `scratch`.
     """
 
-    def __init__(self, staging: Staging, warehouse: Warehouse):
+    def __init__(self, staging: Staging, warehouse: Warehouse, scratch: str):
+        self._scratch = scratch
         self._staging = staging
         self._warehouse = warehouse
         self._versions = self._per_dimension(self._with_arrivals)
-        self._sales = materialize(self._keyed_today())
+        self._sales = materialize(self._keyed_today(), scratch)
         self._late = materialize(self._with_old_versions())
 
     def corrected_facts(self) -> DataFrame:
@@ -81,7 +82,7 @@ class LateKeys:
         states = dated(self._staging.staged(dimension.feed), dimension)
         arrivals = states.groupBy(*identity).agg(F.min(day_number("load_date")).alias("arrival_day"))
         history = self._warehouse.dimension(dimension).read().drop(*dimension.attributes)
-        return materialize(history.join(arrivals, identity))
+        return materialize(history.join(arrivals, identity), self._scratch)
 
     def _with_version(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
         history = self._versions[dimension]
@@ -92,7 +93,7 @@ class LateKeys:
             F.col("effective_date").alias(dimension.fact_effective),
             F.col("arrival_day").alias(f"{dimension.role}_arrival_day"),
         )
-        return Timelines.measured(history, dimension.key).look_up(rows, versions, "order_date")
+        return Timelines.measured(history, dimension.key, self._scratch).look_up(rows, versions, "order_date")
 
     def _keyed_today(self) -> DataFrame:
         staged, arrival = self._staging.staged, F.min("load_date")
@@ -112,7 +113,7 @@ class LateKeys:
         members = late.select(dimension.key).distinct()
         candidates = skew_join(self._versions[dimension], members, dimension.key, "left_semi")
         answers = look_up_as_known(questions, candidates, dimension.key)
-        return materialize(answers.withColumnRenamed("at", "order_date"))
+        return materialize(answers.withColumnRenamed("at", "order_date"), self._scratch)
 
     def _with_old_versions(self) -> DataFrame:
         late = self._sales.where(_came_late(*DIMENSIONS))

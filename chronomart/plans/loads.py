@@ -1,40 +1,61 @@
-"""Jobs that load the whole star schema: dimensions first, then the facts that point at them.
+"""Jobs that load the whole star schema. Each is finished by running it again if it stops.
 
-Every step is idempotent, so a load that stopped anywhere is finished by running it again.
+Daily loads only add versions, so they publish the dimensions first and then the facts that point at
+them. Jobs that move or remove versions publish all three tables at once.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.times import checked_date
+from chronomart.functions.times import checked_date, shift_days
 from chronomart.model import DIMENSIONS, FEEDS, LINES, ORDERS, Dimension
-from chronomart.operators.facts import Unmatched, build_facts, replay_facts
+from chronomart.operators.facts import Unmatched, build_facts, keyed_again, replay_facts
 from chronomart.operators.rows import stack
 from chronomart.plans.dimensions import DimensionLoader
 from chronomart.plans.extract import extract_changes
 from chronomart.session import concurrently, literal_rows
 from chronomart.sources.catalog import Catalog
 from chronomart.sources.dataset import Source, Staging, landed_on, landed_since
+from chronomart.sources.published import with_keys
+from chronomart.sources.scratch import materialize, scratch_folder
 from chronomart.sources.warehouse import Warehouse
 
 
-def for_each_dimension(
-    staging: Staging, warehouse: Warehouse, job: Callable[[DimensionLoader, DataFrame], None]
-) -> None:
-    """Run `job` on both dimensions side by side, giving it the loader and the staged rows."""
+@dataclass(frozen=True)
+class Rules:
+    """How a warehouse is loaded. They are stored with it, and every job follows them.
+
+    `unmatched` is the fate of a line without a version. With `on_change`, a state that changes no
+    attribute opens no version.
+    """
+
+    unmatched: Unmatched = Unmatched.DROP
+    on_change: bool = False
 
-    def run(dimension: Dimension) -> None:
-        job(DimensionLoader(warehouse, dimension), staging.staged(dimension.feed))
+    @classmethod
+    def of(cls, warehouse: Warehouse, **changes) -> "Rules":
+        """The warehouse's rules, after storing those `changes` that are not None."""
+        notes = warehouse.fact.state().notes
+        stored = cls(Unmatched(notes.get("unmatched", cls.unmatched)), notes.get("on_change", cls.on_change))
+        rules = replace(stored, **{name: value for name, value in changes.items() if value is not None})
+        if rules != stored:
+            warehouse.fact.note(unmatched=rules.unmatched.value, on_change=rules.on_change)
+        return rules
 
-    concurrently(warehouse.spark, (partial(run, dimension) for dimension in DIMENSIONS))
 
+def for_each_dimension(
+    staging: Staging, warehouse: Warehouse, job: Callable[[DimensionLoader, DataFrame], object]
+) -> list:
+    """Run `job` on both dimensions side by side, giving it the loader and the staged rows."""
+
+    def run(dimension: Dimension) -> object:
+        return job(DimensionLoader(warehouse, dimension), staging.staged(dimension.feed))
 
-def by_load(facts: DataFrame) -> DataFrame:
-    """Keep each load date's facts in the same files, so later corrections rewrite few of them."""
-    return facts.hint("rebalance", "order_year", "load_date")
+    return concurrently(warehouse.spark, (partial(run, dimension) for dimension in DIMENSIONS))
 
 
 def loaded_dates(warehouse: Warehouse) -> list[str]:
@@ -42,113 +63,135 @@ def loaded_dates(warehouse: Warehouse) -> list[str]:
     return warehouse.fact.state().notes.get("loaded", [])
 
 
-def landed_dates(staging: Staging, since: str = "") -> list[str]:
-    """The dates from `since` on which any table landed rows; the calendar bounds their number."""
-    dates = stack(landed_since(staging, feed, since).select("load_date") for feed in FEEDS)
-    return sorted(row.load_date for row in dates.distinct().collect())
+def landed_dates(staging: Staging, among: Column | str = "true") -> list[str]:
+    """The dates on which any table landed rows; the calendar bounds their number."""
+    dates = stack(staging.staged(feed).select("load_date") for feed in FEEDS)
+    return sorted(row.load_date for row in dates.where(among).distinct().collect())
 
 
-def load_day(
-    staging: Staging, warehouse: Warehouse, load_date: str, on_change: bool = False
-) -> None:
-    """Merge a day's customer and product changes, then add its sales.
+def begin_at(warehouse: Warehouse, load_date: str) -> None:
+    """Declare that the sales landed before `load_date` are left out on purpose."""
+    warehouse.fact.note(first_date=checked_date(load_date))
 
-    On an empty warehouse this is the initial load. A line that was loaded before is replaced.
-    Days load in order; to go back to an earlier one, roll back first.
-    """
+
+def is_outstanding(warehouse: Warehouse) -> Column:
+    """True for the staged rows of dates that the warehouse should hold and does not."""
+    notes, load_date = warehouse.fact.state().notes, F.col("load_date")
+    return (load_date >= notes.get("first_date", "")) & ~load_date.isin(notes.get("loaded", []))
+
+
+def _check_turn(staging: Staging, warehouse: Warehouse, load_date: str) -> None:
     loaded = loaded_dates(warehouse)
     if checked_date(load_date) < max(loaded, default=""):
         raise ValueError(f"{load_date} lies before {max(loaded)}, which is loaded already")
-    for_each_dimension(
-        staging, warehouse, lambda loader, staged: loader.merge_day(staged, load_date, on_change)
-    )
+    due = shift_days(max(loaded), 1) if loaded else warehouse.fact.state().notes.get("first_date", "")
+    in_between = (F.col("load_date") >= due) & (F.col("load_date") < load_date)
+    if due < load_date and (skipped := landed_dates(staging, in_between)):
+        raise ValueError(f"{load_date} would skip {len(skipped)} landed dates from {skipped[0]} on; catch up instead")
+
+
+def load_day(staging: Staging, warehouse: Warehouse, load_date: str, on_change: bool | None = None) -> None:
+    """Merge a day's customer and product changes, then add its sales.
+
+    On an empty warehouse this is the initial load. A line that was loaded before is replaced.
+    Landed days load in order and none is skipped; to go back to an earlier one, roll back first.
+    """
+    _check_turn(staging, warehouse, load_date)
+    rules = Rules.of(warehouse, on_change=on_change)
+    for_each_dimension(staging, warehouse, lambda loader, rows: loader.merge_day(rows, load_date, rules.on_change))
     orders, lines = (landed_on(staging, feed, load_date) for feed in (ORDERS, LINES))
-    # Versions that ended before the day's oldest order are skipped by their files' statistics.
-    oldest = orders.agg(F.min("order_date")).first()[0]
-    in_reach = F.col("is_active") | (F.col("expiry_date") > F.lit(oldest))
-    histories = {dimension: rows.where(in_reach) for dimension, rows in warehouse.histories().items()}
-    facts = build_facts(orders, lines, histories)
-    warehouse.fact.upsert(facts, LINES.key, by_load_date=True, loaded=sorted({*loaded, load_date}))
+    histories = warehouse.histories()
+    if rules.unmatched is not Unmatched.FIRST_VERSION:
+        # Versions that ended before the day's oldest order are skipped by their files' statistics.
+        oldest = orders.agg(F.min("order_date")).first()[0]
+        in_reach = F.col("is_active") | (F.col("expiry_date") > F.lit(oldest))
+        histories = {dimension: rows.where(in_reach) for dimension, rows in histories.items()}
+    with scratch_folder(warehouse.spark) as scratch:
+        facts = build_facts(orders, lines, histories, rules.unmatched, scratch)
+        warehouse.fact.upsert(facts, LINES.key, loaded=sorted({*loaded_dates(warehouse), load_date}))
 
 
 def catch_up(staging: Staging, warehouse: Warehouse) -> list[str]:
-    """Load all dates landed after the last loaded one, and return them.
+    """Load all landed dates that are not loaded yet, and return them.
 
     The result is that of one daily load per date, but the work is one pass over the backlog,
     however many days it spans. Days without a load, or without some table, need no special care.
+    A date that has landed behind the last loaded one is an error.
     """
-    loaded = loaded_dates(warehouse)
-    pending = [day for day in landed_dates(staging, max(loaded, default="")) if day not in loaded]
+    loaded, rules = loaded_dates(warehouse), Rules.of(warehouse)
+    pending = landed_dates(staging, is_outstanding(warehouse))
+    if behind := [day for day in pending if day < max(loaded, default="")]:
+        raise ValueError(f"{', '.join(behind)} landed behind {max(loaded)}; repair the warehouse or roll it back")
     if not pending:
         return []
     since = pending[0]
-    in_backlog = F.col("load_date") >= since
-    for_each_dimension(
-        staging, warehouse, lambda loader, staged: loader.merge_backlog(staged.where(in_backlog), since)
-    )
+
+    def merge_backlog(loader: DimensionLoader, staged: DataFrame) -> None:
+        if not rules.on_change:
+            return loader.merge_backlog(staged.where(F.col("load_date") >= since), since)
+        # What counts as a change on one date depends on what the dates before it opened.
+        for day in pending:
+            loader.merge_day(staged, day, on_change=True)
+
+    for_each_dimension(staging, warehouse, merge_backlog)
     orders, lines = (landed_since(staging, feed, since) for feed in (ORDERS, LINES))
-    facts = replay_facts(orders, lines, warehouse.histories(), since)
-    warehouse.fact.upsert(by_load(facts), LINES.key, loaded=loaded + pending)
+    with scratch_folder(warehouse.spark) as scratch:
+        facts = replay_facts(orders, lines, warehouse.histories(), since, rules.unmatched, scratch)
+        warehouse.fact.upsert(facts, LINES.key, loaded=loaded + pending)
     return pending
 
 
 def rebuild(
-    staging: Staging,
-    warehouse: Warehouse,
-    unmatched: Unmatched = Unmatched.DROP,
-    by_load_date: bool = False,
+    staging: Staging, warehouse: Warehouse, unmatched: Unmatched | None = None, on_change: bool | None = None
 ) -> None:
-    """Replace both histories and the fact by what all staged rows say, late ones included.
-
-    With `by_load_date` the fact gets a folder per load date, as daily loads would have given it.
-    """
-    unknown_member = unmatched is Unmatched.UNKNOWN_MEMBER
+    """Replace both histories and the fact by what all staged rows say, late ones included."""
+    with warehouse.all_at_once() as star, scratch_folder(warehouse.spark) as scratch:
+        rules = Rules.of(star, unmatched=unmatched, on_change=on_change)
 
-    def rebuild_dimension(loader: DimensionLoader, staged: DataFrame) -> None:
-        loader.rebuild(staged, unknown_member=unknown_member)
+        def rebuild_dimension(loader: DimensionLoader, staged: DataFrame) -> None:
+            loader.rebuild(staged, rules.on_change, unknown_member=rules.unmatched is Unmatched.UNKNOWN_MEMBER)
 
-    steps = [
-        partial(landed_dates, staging),
-        partial(for_each_dimension, staging, warehouse, rebuild_dimension),
-    ]
-    dates, _ = concurrently(warehouse.spark, steps)
-    facts = build_facts(staging.staged(ORDERS), staging.staged(LINES), warehouse.histories(), unmatched)
-    warehouse.fact.replace(by_load(facts), by_load_date=by_load_date, loaded=dates)
+        steps = [partial(landed_dates, staging), partial(for_each_dimension, staging, star, rebuild_dimension)]
+        dates, _ = concurrently(warehouse.spark, steps)
+        facts = build_facts(staging.staged(ORDERS), staging.staged(LINES), star.histories(), rules.unmatched, scratch)
+        star.fact.replace(facts, loaded=dates, first_date="", repaired=max(dates, default=""))
 
 
 def publish_day(warehouse: Warehouse, facts: DataFrame, load_date: str) -> None:
     """Put a load date's `facts` in place of its stored ones, in every year that either touches."""
     day = facts.where(F.col("load_date") == load_date)
     stored = literal_rows(warehouse.spark, [(load_date,)], {"load_date": "string"})
-    warehouse.fact.upsert(day, ["load_date"], replacing=stored, by_load_date=True)
-
-
-def restate_facts(warehouse: Warehouse, facts: DataFrame) -> None:
-    """Store those of `facts` that are missing or point at other versions. The rest stays."""
-    pointers = [*LINES.key, *(dimension.fact_key for dimension in DIMENSIONS)]
-    warehouse.fact.upsert(facts.join(warehouse.fact.read(), pointers, "left_anti"), LINES.key)
-
-
-def repair_late_changes(staging: Staging, warehouse: Warehouse) -> None:
-    """Splice in the versions that daily loads skipped, then re-key and add the facts they concern."""
-    for_each_dimension(staging, warehouse, DimensionLoader.splice_skipped)
-    facts = build_facts(staging.staged(ORDERS), staging.staged(LINES), warehouse.histories())
-    restate_facts(warehouse, facts)
+    warehouse.fact.upsert(day, ["load_date"], replacing=stored)
 
 
 def roll_back(staging: Staging, warehouse: Warehouse, load_date: str) -> None:
     """Undo the daily loads after `load_date`, so that they can be loaded again.
 
-    A line that those loads replaced returns to its earlier state. Facts go first, so none ever
-    points at a version that is gone.
+    A line that those loads replaced returns to its earlier state. An older fact that a repair or
+    rebuild tied to one of their versions is keyed again, or withdrawn if no version is left for it.
     """
-    kept = F.col("load_date") <= checked_date(load_date)
-    undone = warehouse.fact.read().where(~kept).select(*LINES.key)
-    lines = staging.staged(LINES).where(kept).join(undone, list(LINES.key), "left_semi")
-    earlier = replay_facts(staging.staged(ORDERS).where(kept), lines, warehouse.histories(), "")
-    loaded = [day for day in loaded_dates(warehouse) if day <= load_date]
-    warehouse.fact.upsert(earlier, LINES.key, replacing=undone, loaded=loaded)
-    for_each_dimension(staging, warehouse, lambda loader, _: loader.roll_back(load_date))
+    kept, unmatched = F.col("load_date") <= checked_date(load_date), Rules.of(warehouse).unmatched
+    with warehouse.all_at_once() as star, scratch_folder(warehouse.spark) as scratch:
+        facts, notes = star.fact.read(), star.fact.state().notes
+        undone = materialize(facts.where(~kept).select(*LINES.key), scratch)
+        stranded = stack(
+            facts.where(kept).join(history.where(~kept).selectExpr(f"surrogate_key as {key}"), key, "left_semi")
+            for key, history in ((each.fact_key, rows) for each, rows in star.histories().items())
+        )
+        stranded = materialize(stranded.distinct(), scratch)
+        for_each_dimension(staging, star, lambda loader, _: loader.roll_back(load_date))
+
+        loaded, histories = [day for day in loaded_dates(star) if day <= load_date], star.histories()
+        orders = with_keys(landed_on(staging, ORDERS, *loaded), undone.select("order_id"))
+        lines = with_keys(landed_on(staging, LINES, *loaded), undone)
+        earlier = replay_facts(orders, lines, histories, "", unmatched, scratch)
+        star.fact.upsert(
+            stack([earlier, keyed_again(stranded, histories, unmatched, scratch)]),
+            LINES.key,
+            replacing=stack([undone, stranded]),
+            loaded=loaded,
+            repaired=min(load_date, notes.get("repaired", "")),
+        )
 
 
 def run_day(source: Source, catalog: Catalog, warehouse: Warehouse, load_date: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chronomart.model import LINES, ORDERS
 from chronomart.operators.rows import stack
 from chronomart.operators.skew import has_hot_key, skew_join
+from chronomart.sources.published import Layout, with_keys
 from chronomart.sources.scratch import materialize, scratch_folder
 from chronomart.sources.warehouse import Warehouse
 
@@ -64,7 +65,8 @@ class LinePairing:
 
     def __init__(self, warehouse: Warehouse):
         schema = {**PAIR_SCHEMA, "is_pending": "boolean"}
-        self.table = warehouse.table("line_pairing", schema, "is_pending")
+        layout = Layout({"is_pending": "is_pending", **Layout.by_id_range("order_id").levels})
+        self.table = warehouse.table("line_pairing", schema, layout)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("is_pending")
@@ -76,7 +78,7 @@ class LinePairing:
     def pair(self, orders: DataFrame, lines: DataFrame) -> None:
         """Pair a staged batch with what is stored. Only the orders it mentions are looked at."""
         with scratch_folder(self.table.spark) as scratch:
-            mentioned = stack([orders.select("order_id"), lines.select("order_id")]).distinct()
-            known = materialize(skew_join(self.read(), mentioned, "order_id", "left_semi"), scratch)
+            mentioned = materialize(stack([orders.select("order_id"), lines.select("order_id")]).distinct(), scratch)
+            known = materialize(with_keys(self.read(), mentioned), scratch)
             rows = pair_arrivals(known, orders, lines)
             self.table.upsert(rows.withColumn("is_pending", F.isnull("paired_on")), ["order_id"], mentioned)

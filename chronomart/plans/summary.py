@@ -11,7 +11,7 @@ from chronomart.model import LINES, ORDERS
 from chronomart.operators.facts import latest_orders, order_lines
 from chronomart.operators.rows import stack
 from chronomart.sources.dataset import Staging
-from chronomart.sources.published import PublishedTable
+from chronomart.sources.published import Layout, PublishedTable
 from chronomart.sources.scratch import materialize, scratch_folder
 from chronomart.sources.warehouse import Warehouse
 
@@ -71,7 +71,7 @@ class DailySales:
 
     def __init__(self, warehouse: Warehouse):
         schema = {"order_day": "date", "product_id": "bigint", **self.SUMS}
-        self.table = warehouse.table("daily_sales", schema)
+        self.table = warehouse.table("daily_sales", schema, Layout({"order_month": "trunc(order_day, 'month')"}))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from chronomart.functions.money import AMOUNT
 from chronomart.model import ORDERS
 from chronomart.operators.totals import recomputed_totals
-from chronomart.sources.published import PublishedTable
+from chronomart.sources.published import Layout, PublishedTable
 from chronomart.sources.scratch import materialize
 from chronomart.sources.warehouse import Warehouse
 
 
 def orders_table(warehouse: Warehouse) -> PublishedTable:
     """The stored copy of the operational orders; its totals are wide enough for any sum."""
-    return warehouse.table("orders", {**ORDERS.source_schema, "total_amount": AMOUNT})
+    return warehouse.table("orders", {**ORDERS.source_schema, "total_amount": AMOUNT}, Layout.by_id_range("order_id"))
 
 
 def fill_new_totals(stored: PublishedTable, lines: DataFrame, last_order_id: int) -> DataFrame:

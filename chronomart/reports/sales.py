@@ -12,10 +12,16 @@ from chronomart.sources.scratch import materialize, new_folder, store
 from chronomart.sources.star import open_star
 
 
-def fact_partition_preview(spark: SparkSession, location: str, size: int = 10) -> DataFrame:
-    """The first `size` sales of each order year, to spot-check a load."""
-    sales = open_star(spark, location).sales()
-    yearly = sales.withColumn("order_year", utc_year("order_date"))
+def fact_partition_preview(spark: SparkSession, location: str, size: int = 10, year: str | None = None) -> DataFrame:
+    """The first `size` sales of each order year, to spot-check a load.
+
+    With `year`, those of that year; a stored warehouse then reads no other year's files.
+    """
+    yearly = open_star(spark, location).sales()
+    if "order_year" not in yearly.columns:
+        yearly = yearly.withColumn("order_year", utc_year("order_date"))
+    if year is not None:
+        yearly = yearly.where(F.col("order_year") == str(year))
     first = top_per_group(yearly, ["order_year"], LINES.key, size, "row_no")
     figures = ["order_date", "quantity", "unit_price", "total_amount"]
     return first.select("order_year", "row_no", *LINES.key, "customer_id", *figures)

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.defaults import FIRST_LOAD, LAST_CLOSE, LATEST_LOAD
+from chronomart.defaults import FIRST_LOAD, LAST_CLOSE, LATEST_LOAD, NEXT_LOAD
+from chronomart.functions.times import shift_days
 from chronomart.model import CUSTOMER, CUSTOMERS, PRODUCT, PRODUCTS, Dimension
 from chronomart.operators import merge
 from chronomart.operators.history import dated, first_copies
 from chronomart.operators.numbering import numbered
 from chronomart.operators.rows import stack
-from chronomart.plans.dimensions import ACTIVE, CurrentStates, DimensionLoader, greatest_key
+from chronomart.operators.skew import skew_join
+from chronomart.plans.dimensions import CurrentStates, DimensionLoader, greatest_key
 from chronomart.sources.dataset import Dataset, landed_before, landed_on, landed_since
 from chronomart.sources.warehouse import Warehouse
 
@@ -111,6 +113,26 @@ def late_change_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_dim_snapshot_sync(spark: SparkSession, data_dir: str, taken_on: str = NEXT_LOAD) -> DataFrame:
+    """Align the staged customer history with the source at the end of a day; say what befell each version.
+
+    Extracts by time miss deleted customers and changes that left `last_updated` alone; this finds both.
+    """
+    dataset, loader = Dataset(spark, data_dir), DimensionLoader(Warehouse.fresh(spark), CUSTOMER)
+    loader.rebuild(dataset.staged(CUSTOMERS))
+    before = loader.read().selectExpr("surrogate_key", "is_active as was_active")
+    loader.sync(dataset.source(CUSTOMERS), shift_days(taken_on, 1))
+    living = loader.read().where("is_active").selectExpr("customer_id", "true as lives_on")
+    action = (
+        F.when(F.isnull("was_active"), "opened")
+        .when(F.col("was_active") == F.col("is_active"), "kept")
+        .when(F.col("lives_on"), "closed")
+        .otherwise("deleted")
+    )
+    compared = skew_join(loader.read().join(before, "surrogate_key", "left"), living, "customer_id", "left")
+    return compared.select(*CUSTOMER.schema, action.alias("action")).drop("load_date")
+
+
 def legacy_dim_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the damaged legacy customer dimension into a valid one; return it with its old keys."""
     loader = DimensionLoader(Warehouse.fresh(spark), CUSTOMER)
@@ -164,7 +186,7 @@ def dimension_atomic_publish(
         )
 
     before = seen("before")
-    loader.table.draft(loader.merged(landed_on(dataset, PRODUCTS, load_date)), ACTIVE)
+    loader.draft_merge(landed_on(dataset, PRODUCTS, load_date))
     interrupted = seen("interrupted")
     loader.merge_day(dataset.staged(PRODUCTS), load_date)
     return stack([before, interrupted, seen("after")])

@@ -16,13 +16,13 @@ from chronomart.sources.catalog import Catalog
 from chronomart.sources.dataset import Dataset, landed_on
 from chronomart.sources.marks import format_mark, read_marks
 from chronomart.sources.scratch import new_folder
-from chronomart.sources.warehouse import Warehouse
+from chronomart.sources.warehouse import TRACKING, Warehouse
 
 
 def tracked_warehouse(dataset: Dataset) -> Warehouse:
-    """A new warehouse that starts from the dataset's marks."""
+    """A new warehouse that continues from the dataset's marks and staged rows."""
     warehouse = Warehouse.fresh(dataset.spark)
-    warehouse.tracking.replace(dataset.tracking())
+    extract.take_over(warehouse, dataset.tracking(), dataset)
     return warehouse
 
 
@@ -67,7 +67,8 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str, load_date: str = FIR
     concurrently(spark, (partial(land, feed) for feed in FEEDS))
     extract.bootstrap(catalog, warehouse, load_date)
     counts = per_table(lambda feed: catalog.staged(feed).agg(F.count("*").alias("staged_rows")))
-    return warehouse.tracking.read().join(counts, "table_name").select(*TRACKING_SCHEMA, "staged_rows")
+    marks = spark.table(f"{catalog.database}.{TRACKING}")
+    return marks.join(counts, "table_name").select(*TRACKING_SCHEMA, "staged_rows")
 
 
 def incremental_extract(spark: SparkSession, data_dir: str, load_date: str = NEXT_LOAD) -> DataFrame:
@@ -76,7 +77,7 @@ def incremental_extract(spark: SparkSession, data_dir: str, load_date: str = NEX
     warehouse = tracked_warehouse(dataset)
     catalog = Catalog.beside(warehouse)
     old_marks = read_marks(warehouse.tracking.read())
-    extract.extract_changes(dataset, catalog, warehouse, load_date, recount_over=dataset)
+    extract.extract_changes(dataset, catalog, warehouse, load_date)
 
     def landed(feed: Feed) -> DataFrame:
         return landed_on(catalog, feed, load_date).agg(

@@ -1,23 +1,28 @@
 """Runs of the jobs that load the whole star schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.audits.histories import fact_pointers
-from chronomart.defaults import FIRST_LOAD, LAST_CLOSE, LATEST_LOAD, NEXT_LOAD
+from chronomart.defaults import CLOSED_YEAR, FIRST_LOAD, LAST_CLOSE, LATEST_LOAD, NEXT_LOAD
 from chronomart.functions.money import units_and_revenue
-from chronomart.model import DIMENSIONS, PRODUCTS, SALE_SCHEMA, Dimension
+from chronomart.functions.times import shift_days
+from chronomart.model import CUSTOMER, DIMENSIONS, FEEDS, LINES, PRODUCT, PRODUCTS, SALE_SCHEMA, Dimension, Feed
 from chronomart.operators.facts import Unmatched
 from chronomart.operators.merge import touched_on
 from chronomart.operators.rows import stack
-from chronomart.plans import loads
+from chronomart.plans import extract, loads, repairs
 from chronomart.plans.dimensions import DimensionLoader
 from chronomart.plans.late_keys import LateKeys
 from chronomart.runs.extracts import tracked_warehouse
 from chronomart.runs.outage import outage
+from chronomart.session import concurrently, literal_rows
 from chronomart.sources.catalog import Catalog
 from chronomart.sources.dataset import Dataset
-from chronomart.sources.warehouse import FACT, Warehouse
+from chronomart.sources.scratch import scratch_folder
+from chronomart.sources.warehouse import FACT, TRACKING, Warehouse
 
 
 def _dimensions_before(dataset: Dataset, load_date: str) -> Warehouse:
@@ -26,6 +31,7 @@ def _dimensions_before(dataset: Dataset, load_date: str) -> Warehouse:
     loads.for_each_dimension(
         dataset, warehouse, lambda loader, staged: loader.merge_backlog(staged.where(earlier))
     )
+    loads.begin_at(warehouse, load_date)
     return warehouse
 
 
@@ -138,7 +144,7 @@ def fact_partition_publish(
 ) -> DataFrame:
     """Publish all facts by year and load date, then one day again; return each partition's totals."""
     warehouse = Warehouse.fresh(spark)
-    loads.rebuild(Dataset(spark, data_dir), warehouse, by_load_date=True)
+    loads.rebuild(Dataset(spark, data_dir), warehouse)
     loads.publish_day(warehouse, warehouse.fact.read(), load_date)
     partitions = warehouse.fact.read().groupBy("order_year", "load_date")
     return partitions.agg(
@@ -152,7 +158,105 @@ def fact_rekey_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate the facts that were keyed before a late version arrived; return what changed."""
     dataset, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
     loads.for_each_dimension(dataset, warehouse, DimensionLoader.rebuild)
-    keys = LateKeys(dataset, warehouse)
-    warehouse.fact.replace(keys.facts_as_first_keyed())
-    loads.restate_facts(warehouse, keys.corrected_facts())
+    with scratch_folder(spark) as scratch:
+        keys = LateKeys(dataset, warehouse, scratch)
+        warehouse.fact.replace(keys.facts_as_first_keyed())
+        warehouse.fact.upsert(keys.corrected_facts(), LINES.key)
     return keys.changes()
+
+
+def warehouse_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every day, then repair what came late; return each fact with what the repair did to it."""
+    dataset = Dataset(spark, data_dir)
+    warehouse = _caught_up(dataset)
+    values = [name for name in SALE_SCHEMA if name not in LINES.key]
+    before = warehouse.fact.read().select(*LINES.key, F.struct(*values).alias("old"))
+    repairs.repair_late_changes(dataset, warehouse)
+    after = warehouse.fact.read().select(*LINES.key, F.struct(*values).alias("new"))
+    action = (
+        F.when(F.isnull("old"), "inserted")
+        .when(F.isnull("new"), "removed")
+        .when(F.col("old") == F.col("new"), "unchanged")
+        .otherwise("restated")
+    )
+    shown = [F.coalesce("new", "old")[name].alias(name) for name in values]
+    old_keys = [F.col("old")[each.fact_key].alias(f"old_{each.role}_key") for each in DIMENSIONS]
+    after_keys = values.index(PRODUCT.fact_key) + 1
+    return before.join(after, list(LINES.key), "full").select(
+        *LINES.key, action.alias("action"), *shown[:after_keys], *old_keys, *shown[after_keys:]
+    )
+
+
+def legacy_history_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the retired loader's earlier customer versions and their sales; return each version's sales."""
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
+    loads.rebuild(dataset, warehouse)
+    last_staged_key = DimensionLoader(warehouse, CUSTOMER).last_key()
+    repairs.import_customer_history(dataset, warehouse, dataset.legacy(CUSTOMER))
+    sales = warehouse.fact.read().groupBy(F.col(CUSTOMER.fact_key).alias("surrogate_key")).count()
+    return warehouse.dimension(CUSTOMER).read().join(sales, "surrogate_key", "left").selectExpr(
+        *(name for name in CUSTOMER.schema if name != "load_date"),
+        f"if(surrogate_key > {last_staged_key}, 'legacy', 'staging') as origin",
+        "zeroifnull(count) as sale_count",
+    )
+
+
+def fact_year_read(spark: SparkSession, location: str, year: str = CLOSED_YEAR, size: int = 10) -> DataFrame:
+    """One order year of the stored fact, with its first `size` lines marked. No other year is opened.
+
+    For a dataset folder, a warehouse is built first.
+    """
+    warehouse = Warehouse(spark, location)
+    if not warehouse.fact.state().number:
+        warehouse = Warehouse.fresh(spark)
+        loads.rebuild(Dataset(spark, location), warehouse)
+    sales = warehouse.fact.read(lambda partition: partition["order_year"] == str(year)).select(*SALE_SCHEMA)
+    preview = sales.select(*LINES.key, F.lit(True).alias("in_preview")).orderBy(*LINES.key).limit(size)
+    return sales.join(F.broadcast(preview), list(LINES.key), "left").fillna({"in_preview": False})
+
+
+class _ClosedShop(Dataset):
+    """Operational tables without rows."""
+
+    def source(self, feed: Feed) -> DataFrame:
+        return literal_rows(self.spark, [], feed.source_schema)
+
+
+def _seen_by_sql(catalog: Catalog, stage: str) -> list[Row]:
+    """What a SQL user finds now: the rows of seven tables, and the marks of the staged ones."""
+    database = catalog.database
+    marks = {
+        f"staging_{feed.name}": f"(SELECT max(last_value) FROM {database}.{TRACKING} WHERE table_name = '{feed.name}')"
+        for feed in FEEDS
+    }
+    counts = (
+        f"SELECT '{stage}', '{name}', row_count, {marks.get(name, 'null')}"
+        f" FROM (SELECT count(*) AS row_count FROM {database}.{name})"
+        for name in (*marks, *(dimension.name for dimension in DIMENSIONS), FACT)
+    )
+    return catalog.spark.sql(" UNION ALL ".join(counts)).collect()
+
+
+def warehouse_sql_tables(spark: SparkSession, data_dir: str, first_load: str = FIRST_LOAD) -> DataFrame:
+    """What SQL finds by table name after the first load, after all loads, and after an idle day.
+
+    The marks are cleared before the idle day, whose ordinary cycle brings them back.
+    """
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
+    catalog = Catalog.beside(warehouse)
+    last_load = max([first_load, *loads.landed_dates(dataset)])
+
+    def land(feed: Feed, through: str) -> None:
+        catalog.landing.land_history(feed, dataset.staged(feed).where(F.col("load_date") <= through))
+        catalog.register(feed)
+
+    seen = []
+    for stage, through, mark in (("initial", first_load, extract.bootstrap), ("daily", last_load, extract.advance_marks)):
+        concurrently(spark, (partial(land, feed, through) for feed in FEEDS))
+        mark(catalog, warehouse, through)
+        loads.catch_up(catalog, warehouse)
+        seen += _seen_by_sql(catalog, stage)
+    warehouse.tracking.replace(warehouse.tracking.read().withColumn("last_value", F.lit(None)))
+    loads.run_day(_ClosedShop(spark, data_dir), catalog, warehouse, shift_days(last_load, 1))
+    schema = {"stage": "string", "table_name": "string", "row_count": "bigint", "last_value": "string"}
+    return literal_rows(spark, seen + _seen_by_sql(catalog, "idle"), schema)

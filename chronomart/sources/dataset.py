@@ -23,7 +23,7 @@ class Staging(Protocol):
 
 def landed_on(staging: Staging, feed: Feed, *load_dates: str) -> DataFrame:
     """A table's staged rows of the given load dates."""
-    return staging.staged(feed).where(F.col("load_date").isin(*load_dates))
+    return staging.staged(feed).where(F.col("load_date").isin(list(load_dates)))
 
 
 def landed_before(staging: Staging, feed: Feed, load_date: str) -> DataFrame:
@@ -56,15 +56,14 @@ class Dataset:
 
     def staged(self, feed: Feed) -> DataFrame:
         if self._landing:
-            return self._landing.read(feed, self.spark.read)
+            return self._landing.read(feed)
         return self._read(f"staging_{feed.name}", feed.staging_schema)
 
     def staged_as_found(self, feed: Feed) -> DataFrame:
         """A staging table with the columns and types that its files really have."""
-        reader = self.spark.read.option("mergeSchema", True)
         if self._landing:
-            return self._landing.read(feed, reader, declared=False)
-        return reader.parquet(self.path(f"staging_{feed.name}"))
+            return self._landing.read(feed, declared=False)
+        return self.spark.read.parquet(self.path(f"staging_{feed.name}"), mergeSchema=True)
 
     def tracking(self) -> DataFrame:
         return self._read("import_tracking", TRACKING_SCHEMA)

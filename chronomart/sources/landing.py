@@ -2,15 +2,16 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from chronomart.functions.times import checked_date, epoch_ms
 from chronomart.model import MONEY, TIME, Feed, ddl
+from chronomart.operators.rows import stack
 from chronomart.sources.files import Files
 
 _DATE_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+_FOLDER_NAME = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
 # A date read by many tasks is written by this many at least; Spark adds more by size.
 WRITERS_PER_DATE = 8
 
@@ -45,20 +46,25 @@ class LandingZone:
         folders = self.files.glob(f"{self.table_folder(feed)}/{_DATE_GLOB}")
         return [folder.rpartition("/")[2] for folder in folders]
 
-    def read(
-        self, feed: Feed, reader: DataFrameReader | DataStreamReader, declared: bool = True
-    ) -> DataFrame:
+    def read(self, feed: Feed, declared: bool = True) -> DataFrame:
         """A table's landed files without a catalog, in the `declared` staging schema or in their own.
 
-        A daily folder gives its name as `load_date`; a bulk delivery of several days brings the
-        column along in its files.
+        In a daily folder `load_date` depends on the path alone, so a filter on it opens no other
+        day's files. A bulk delivery of several days brings the column along in its files.
         """
+        reader = self.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
         if declared:
             reader = reader.schema(ddl(feed.staging_schema))
-        rows = reader.option("recursiveFileLookup", True).parquet(self.table_folder(feed))
-        folder_name = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
-        own_column = ["load_date"] if "load_date" in rows.columns else []
-        return rows.withColumn("load_date", F.coalesce(*own_column, folder_name))
+        daily = [self.folder(feed, day) for day in self.dates(feed)]
+        bulk = sorted(set(self.files.glob(f"{self.table_folder(feed)}/[!_.]*")).difference(daily))
+        parts = [reader.parquet(*daily).withColumn("load_date", F.expr(_FOLDER_NAME))] if daily else []
+        return stack([*parts, reader.parquet(*bulk)] if bulk or not daily else parts)
+
+    def read_stream(self, feed: Feed) -> DataFrame:
+        """The rows of `read` as they land."""
+        reader = self.spark.readStream.schema(ddl(feed.staging_schema)).option("recursiveFileLookup", True)
+        rows = reader.parquet(self.table_folder(feed))
+        return rows.withColumn("load_date", F.expr(f"nvl(load_date, {_FOLDER_NAME})"))
 
     def land(self, feed: Feed, rows: DataFrame, load_date: str, append: bool = False) -> None:
         """Write a day's folder. Unless `append` is set, a retry replaces it and doubles nothing."""

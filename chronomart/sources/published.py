@@ -1,15 +1,15 @@
 """Parquet tables that change from one whole state to the next.
 
-Spark writes new files next to the old ones, under `data/write=<id>/`. They become part of the
-table when a numbered list of files is renamed into `states/`. Readers take the highest number,
-so they never see half a change, and what a crashed job wrote stays invisible. No file is ever
-altered or removed, so a job can read the state that it is about to replace.
+Spark writes new partition folders next to the old ones, under `data/write=<id>/`. They become part
+of the table when a numbered list of folders is renamed into `states/`. Readers take the highest
+number, so they never see half a change, and what a crashed job wrote stays invisible. No folder is
+ever altered or removed, so a job can read the state that it is about to replace. Only Spark lists
+the files in a folder.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import groupby
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -21,43 +21,76 @@ from chronomart.operators.rows import stack
 from chronomart.operators.skew import skew_join
 from chronomart.session import literal_rows
 from chronomart.sources.files import Files
+from chronomart.sources.scratch import materialize, scratch_folder
+
+Partition = dict[str, str | None]
+
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How every write lays a table out: a folder level per entry of `levels`, by name and SQL.
+
+    A table of `whole` partitions keeps each in one folder, as a catalog needs. Otherwise new rows get
+    folders of their own. Files are sorted by `order`, so that filters on it skip pages.
+    """
+
+    levels: Mapping[str, str] = field(default_factory=dict)
+    order: Sequence[str] = ()
+    whole: bool = False
+
+    @classmethod
+    def by(cls, *columns: str, **options) -> "Layout":
+        return cls({name: name for name in columns}, **options)
+
+    @classmethod
+    def by_id_range(cls, column: str) -> "Layout":
+        """A million neighbouring ids share a folder. However sparse the ids, a write makes 1024 at most."""
+        return cls({"id_range": f"pmod(shiftright({column}, 20), 1024)"}, [column])
 
 
 @dataclass(frozen=True)
 class State:
-    """A table's files at one moment, and the `notes` that jobs publish along with them."""
+    """A table's folders at one moment, and the `notes` that jobs publish along with them."""
 
     number: int = 0
-    files: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
     def followed_by(self, added: list[str], retired: Iterable[str], notes: dict) -> "State":
-        kept = sorted(set(self.files) - set(retired))
+        kept = sorted(set(self.folders) - set(retired))
         return State(self.number + 1, kept + added, {**self.notes, **notes})
 
 
+def partition_of(folder: str) -> Partition:
+    """The value of each level in the name of a state's folder."""
+    levels = (level.split("=", 1) for level in folder.split("/")[1:])
+    return {name: None if value == _NULL_FOLDER else unquote(value) for name, value in levels}
+
+
 def _relative(path: str) -> str:
     return path[path.rindex("/write=") + 1 :]
 
 
-def _depth(file: str) -> int:
-    return file.count("/")
+def with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `stored` rows that match a row of `keys`, which should be stored too so that its size is known.
 
+    The range of the leading key reaches the Parquet statistics, so other ids are skipped unread.
+    """
+    leading = F.col(keys.columns[0])
+    least, greatest = keys.agg(F.min(leading), F.max(leading)).first()
+    return skew_join(stored.where(leading.between(F.lit(least), F.lit(greatest))), keys, keys.columns, "left_semi")
 
-class PublishedTable:
-    """A table with atomic changes and one writer at a time.
 
-    Files lie in one folder per value of `partition_by`. A write `by_load_date` adds a folder per
-    load date below that; in other writes `load_date` is an ordinary column.
-    """
+class PublishedTable:
+    """A table with atomic changes and one writer at a time."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, layout: Layout = Layout()):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.partition_by = list(partition_by)
+        self.layout = layout
         self._files = Files(spark, path)
 
     def state(self) -> State:
@@ -65,17 +98,36 @@ class PublishedTable:
         published = self._files.glob(f"{self.path}/states/*.json")
         return State(**json.loads(self._files.read_text(published[-1]))) if published else State()
 
-    def read(self) -> DataFrame:
-        """The rows published now. Later changes do not affect the returned DataFrame."""
-        return self._scan(self.state().files)
+    def earlier_state(self, number: int) -> State:
+        """The state with this number, or the empty one if it was never published."""
+        path = f"{self.path}/states/{number:012d}.json"
+        return State(**json.loads(self._files.read_text(path))) if self._files.exists(path) else State()
+
+    def read(self, wanted: Callable[[Partition], bool] = lambda partition: True) -> DataFrame:
+        """The rows now published in the `wanted` partitions. Later changes do not affect the result."""
+        return self._scan([folder for folder in self.state().folders if wanted(partition_of(folder))])
 
-    def draft(
-        self, rows: DataFrame, partition: str | None = None, by_load_date: bool = False, **notes
-    ) -> State:
-        """Write the state in which `rows` replace the table, or one 'column=value' of it."""
+    def draft(self, rows: DataFrame, **notes) -> State:
+        """Write the state in which `rows` replace the table."""
         state = self.state()
-        retired = [file for file in state.files if not partition or f"/{partition}/" in file]
-        return state.followed_by(self._write(rows, by_load_date), retired, notes)
+        return state.followed_by(self._write(self._gathered(rows)), state.folders, notes)
+
+    def draft_upsert(self, rows: DataFrame, keys: DataFrame, **notes) -> State:
+        """Write the state in which `rows` replace the rows with `keys`. Both are read several times.
+
+        Only folders that lose a row are rewritten, and whole partitions that gain one. Their other
+        rows are copied over without a shuffle if `keys` is small enough to broadcast.
+        """
+        state = self.state()
+        stored = self._scan(state.folders, "regexp_replace(_metadata.file_path, '/[^/]*$', '') as _folder")
+        holders = with_keys(stored, keys).select("_folder").distinct()
+        retired = {_relative(unquote(row[0])) for row in holders.collect()}
+        if self.layout.whole:
+            values = (f"string({sql}) as {name}" for name, sql in self.layout.levels.items())
+            gaining = [row.asDict() for row in rows.selectExpr(*values).distinct().collect()]
+            retired.update(folder for folder in state.folders if partition_of(folder) in gaining)
+        others = skew_join(self._scan(sorted(retired)), keys, keys.columns, "left_anti")
+        return state.followed_by(self._write(stack([self._gathered(rows), self._placed(others)])), retired, notes)
 
     def publish(self, state: State) -> None:
         """Show a drafted state to readers. Fails if another was published since its draft began."""
@@ -83,85 +135,63 @@ class PublishedTable:
         self._files.write_text(pending, json.dumps(asdict(state)))
         self._files.move(pending, f"{self.path}/states/{state.number:012d}.json")
 
-    def create(self) -> None:
-        """Publish an empty first state unless the table exists."""
-        if not self.state().number:
-            self.publish(State(number=1))
+    def note(self, **notes) -> None:
+        """Publish `notes` with the rows as they are."""
+        self.publish(self.state().followed_by([], [], notes))
 
-    def replace(
-        self, rows: DataFrame, partition: str | None = None, by_load_date: bool = False, **notes
-    ) -> None:
+    def replace(self, rows: DataFrame, **notes) -> None:
         """Draft and publish in one go."""
-        self.publish(self.draft(rows, partition, by_load_date, **notes))
+        self.publish(self.draft(rows, **notes))
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add `rows` to the table."""
-        self.publish(self.state().followed_by(self._write(rows), [], notes))
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        on: Sequence[str],
-        replacing: DataFrame | None = None,
-        by_load_date: bool = False,
-        **notes,
-    ) -> None:
-        """Add `rows` in place of the stored rows with their keys, or with the keys `replacing`.
-
-        Only files that hold such a row are rewritten; all others stay where they are.
-        """
-        state = self.state()
-        added = self._write(rows, by_load_date)
-        keys = (self._scan(added) if replacing is None else replacing).select(*on)
-        retired = self._files_holding(keys, state.files)
-        if retired:
-            added += self._write(skew_join(self._scan(retired), keys, on, "left_anti"))
-        self.publish(state.followed_by(added, retired, notes))
+        """Add `rows` in new folders, which a table of whole partitions does not allow."""
+        if self.layout.whole:
+            raise ValueError(f"{self.path} keeps each partition in one folder; use upsert")
+        self.publish(self.state().followed_by(self._write(self._gathered(rows)), [], notes))
+
+    def upsert(self, rows: DataFrame, on: Sequence[str], replacing: DataFrame | None = None, **notes) -> None:
+        """Add `rows` in place of the stored rows with their keys, or with the keys `replacing`."""
+        if not self.state().folders:
+            return self.replace(rows, **notes)
+        with scratch_folder(self.spark) as scratch:
+            rows = materialize(rows.select(*self.schema), scratch)
+            keys = (rows if replacing is None else replacing).select(*on)
+            self.publish(self.draft_upsert(rows, keys, **notes))
 
     def compact(self) -> None:
-        """Rewrite the table into well-sized files, keeping each load date's rows together."""
-        together = [*self.partition_by, *({"load_date"} & set(self.schema))]
-        self.replace(self.read().hint("rebalance", *together))
-
-    def unused_files(self) -> list[str]:
-        """Data files outside the latest state. They can go once no reader or writer is running."""
-        used = set(self.state().files)
-        levels = len(self.partition_by) + 1
-        return [
-            path
-            for depth in (levels, levels + 1)
-            for path in self._files.glob(f"{self.path}/data/{'*/' * depth}*.parquet")
-            if _relative(path) not in used
-        ]
-
-    def _write(self, rows: DataFrame, by_load_date: bool = False) -> list[str]:
-        folder = f"{self.path}/data/write=w{uuid4().hex}"
-        levels = [*self.partition_by, "load_date"] if by_load_date else self.partition_by
-        typed = rows.selectExpr(
-            *(f"cast({name} as {kind}) as {name}" for name, kind in self.schema.items())
-        )
-        typed.write.partitionBy(*levels).parquet(folder)
-        written = self._files.glob(f"{folder}/{'*/' * len(levels)}*.parquet")
-        return [_relative(path) for path in written]
-
-    def _scan(self, files: Sequence[str], *extra: str) -> DataFrame:
-        if not files:
+        """Rewrite the table into well-sized files."""
+        self.replace(self.read())
+
+    def unused_folders(self) -> list[str]:
+        """Folders outside the latest state. They can go once no reader or writer is running."""
+        used = set(self.state().folders)
+        return [path for path in self._folders_of("*") if _relative(path) not in used]
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        typed = rows.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in self.schema.items()))
+        derived = (f"{sql} as {name}" for name, sql in self.layout.levels.items() if name not in self.schema)
+        return typed.selectExpr("*", *derived)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Few tasks write to each folder; adaptive execution gives a large one more."""
+        placed = self._placed(rows)
+        return placed.hint("rebalance", *self.layout.levels) if self.layout.levels else placed
+
+    def _write(self, placed: DataFrame) -> list[str]:
+        write = f"write=w{uuid4().hex}"
+        if self.layout.order:
+            placed = placed.sortWithinPartitions(*self.layout.levels, *self.layout.order)
+        placed.write.partitionBy(*self.layout.levels).parquet(f"{self.path}/data/{write}")
+        return [_relative(path) for path in self._folders_of(write)]
+
+    def _folders_of(self, write: str) -> list[str]:
+        return self._files.glob(f"{self.path}/data/{write}{'/*=*' * len(self.layout.levels)}")
+
+    def _scan(self, folders: Sequence[str], *extra: str) -> DataFrame:
+        if not folders and not extra:
             return literal_rows(self.spark, [], self.schema)
         base = f"{self.path}/data"
-        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", base)
-        return stack(
-            reader.parquet(*(f"{base}/{file}" for file in alike)).selectExpr(*self.schema, *extra)
-            for _, alike in groupby(sorted(files, key=_depth), key=_depth)
-        )
-
-    def _files_holding(self, keys: DataFrame, files: Sequence[str]) -> list[str]:
-        if not files:
-            return []
-        leading = F.col(keys.columns[0])
-        least, greatest = keys.agg(F.min(leading), F.max(leading)).first()
-        if least is None:
-            return []
-        # The range reaches the Parquet statistics, so files of older ids are skipped unread.
-        stored = self._scan(files, "_metadata.file_path").where(leading.between(least, greatest))
-        holders = skew_join(stored, keys, keys.columns, "left_semi").select("file_path").distinct()
-        return [_relative(unquote(row.file_path)) for row in holders.collect()]
+        reader = self.spark.read.schema(ddl(self.schema))
+        if folders:
+            reader = reader.option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*self.schema, *extra)

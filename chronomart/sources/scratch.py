@@ -45,4 +45,4 @@ def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Compute `rows` once for several readers. Cuts the lineage and tells Spark the true size."""
-    return store(rows, f"{within}/{uuid4().hex}" if within else new_folder(rows.sparkSession, "step"))
+    return store(rows, f"{within}/step_{uuid4().hex}" if within else new_folder(rows.sparkSession, "step"))

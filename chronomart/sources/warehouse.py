@@ -1,44 +1,129 @@
 """The folder that holds the star schema, the extract marks and the quarantine."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import copy
+from dataclasses import asdict, replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chronomart.model import DIMENSIONS, FACT_SCHEMA, TRACKING_SCHEMA, Dimension, Schema
 from chronomart.sources.files import Files
-from chronomart.sources.published import PublishedTable
+from chronomart.sources.published import Layout, PublishedTable, State
 from chronomart.sources.scratch import new_folder
+from chronomart.sources.sql_tables import show_state
 
 FACT = "fact_sales"
 TRACKING = "import_tracking"
 
 
+class _NamedTable(PublishedTable):
+    """A table that SQL users can be given by name. Every change then reaches the catalog as well.
+
+    Its next state can also be published inside the notes of `leader`, in one step with that table's own.
+    """
+
+    def __init__(self, warehouse: "Warehouse", name: str, schema: Schema, layout: Layout, leader=None):
+        super().__init__(warehouse.spark, f"{warehouse.root}/{name}", schema, replace(layout, whole=True))
+        self._name = name
+        self._leader = leader
+
+    def state(self) -> State:
+        own = super().state()
+        along = self._leader and self._leader.state().notes.get("along", {}).get(self._name)
+        return State(**along) if along and along["number"] > own.number else own
+
+    def publish(self, state: State) -> None:
+        super().publish(state)
+        # The path is part of the note, so that a copy of the warehouse leaves the original's tables alone.
+        database = state.notes.get("database", {}).get(self.path)
+        if database and self.spark.catalog.databaseExists(database):
+            show_state(self, state, f"{database}.{self._name}")
+
+    def show_in(self, database: str) -> None:
+        state = self.state()
+        if state.notes.get("database") == {self.path: database}:
+            show_state(self, state, f"{database}.{self._name}")
+        else:
+            self.note(database={self.path: database})
+
+
+class _HeldTable(PublishedTable):
+    """A table whose changes only its holder sees. Together they make the table's next state."""
+
+    def __init__(self, table: PublishedTable):
+        super().__init__(table.spark, table.path, table.schema, table.layout)
+        self._state = table.state()
+        self.next_number = self._state.number + 1
+
+    def state(self) -> State:
+        return self._state
+
+    def publish(self, state: State) -> None:
+        self._state = replace(state, number=self.next_number)
+
+
 class Warehouse:
     """The published tables below `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Files(spark, root).absolute(root)
-        self.fact = self.table(FACT, FACT_SCHEMA, "order_year")
-        self.tracking = self.table(TRACKING, TRACKING_SCHEMA)
+        fact = _NamedTable(self, FACT, FACT_SCHEMA, Layout.by("order_year", "load_date"))
+        self._tables = {
+            each.name: _NamedTable(self, each.name, each.schema, Layout.by("load_date", order=["is_active"]), fact)
+            for each in DIMENSIONS
+        }
+        self._tables |= {FACT: fact, TRACKING: _NamedTable(self, TRACKING, TRACKING_SCHEMA, Layout())}
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in a new folder below `spark.checkpoint.dir`."""
         return cls(spark, new_folder(spark, "warehouse"))
 
-    def table(self, name: str, schema: Schema, *partition_by: str) -> PublishedTable:
-        return PublishedTable(self.spark, f"{self.root}/{name}", schema, partition_by)
+    @property
+    def fact(self) -> PublishedTable:
+        return self._tables[FACT]
+
+    @property
+    def tracking(self) -> PublishedTable:
+        return self._tables[TRACKING]
 
     def dimension(self, dimension: Dimension) -> PublishedTable:
-        """Active and closed versions lie apart, so a merge neither reads nor rewrites the past."""
-        return self.table(dimension.name, dimension.schema, "is_active")
+        return self._tables[dimension.name]
 
     def histories(self) -> dict[Dimension, DataFrame]:
         return {dimension: self.dimension(dimension).read() for dimension in DIMENSIONS}
 
     def tables(self) -> dict[str, PublishedTable]:
         """The dimensions, the fact and the tracking table by name."""
-        dimensions = {dimension.name: self.dimension(dimension) for dimension in DIMENSIONS}
-        return {**dimensions, FACT: self.fact, TRACKING: self.tracking}
+        return dict(self._tables)
+
+    def table(self, name: str, schema: Schema, layout: Layout = Layout()) -> PublishedTable:
+        """A further table, which some job keeps for itself."""
+        return PublishedTable(self.spark, f"{self.root}/{name}", schema, layout)
+
+    def show_in(self, database: str) -> None:
+        """Create the `tables` where they are missing, and keep them current in this catalog database."""
+        for table in self._tables.values():
+            table.show_in(database)
+
+    @contextmanager
+    def all_at_once(self) -> Iterator["Warehouse"]:
+        """A view of the warehouse whose changes to the star are published in one step, or not at all.
+
+        That step is the fact's new state, which carries those of the dimensions along.
+        """
+        held = {name: _HeldTable(table) for name, table in self._tables.items() if name != TRACKING}
+        view = copy(self)
+        view._tables = self._tables | held
+        yield view
+        states = {name: replace(table.state(), number=table.next_number) for name, table in held.items()}
+        fact = states.pop(FACT)
+        along = {name: asdict(state) for name, state in states.items()}
+        self.fact.publish(replace(fact, notes=fact.notes | {"along": along}))
+        for name, state in states.items():
+            self._tables[name].publish(state)
 
     def quarantine(self, rows: DataFrame, table: str, run: str) -> None:
         """Keep the rows that a run set aside. The same run, repeated, replaces its own rows."""

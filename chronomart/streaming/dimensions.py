@@ -9,6 +9,7 @@ from chronomart.functions.money import cents
 from chronomart.model import PRODUCT, PRODUCTS, Dimension
 from chronomart.operators.merge import accepted_states, daily_states
 from chronomart.plans.dimensions import CurrentStates, DimensionLoader
+from chronomart.sources.published import Layout, with_keys
 from chronomart.sources.scratch import materialize
 from chronomart.sources.warehouse import Warehouse
 from chronomart.streaming.landed import Batch
@@ -61,7 +62,7 @@ class PriceAlertStream:
 
     def __init__(self, warehouse: Warehouse, threshold: Decimal = Decimal("0.2")):
         self.threshold = threshold
-        self._prices = warehouse.table("watched_prices", self.PRICE_SCHEMA)
+        self._prices = warehouse.table("watched_prices", self.PRICE_SCHEMA, Layout.by_id_range("product_id"))
         self._alerts = warehouse.table("price_alerts", self.ALERT_SCHEMA)
 
     def read(self) -> DataFrame:
@@ -71,12 +72,14 @@ class PriceAlertStream:
         offered = daily_states(batch.staged(PRODUCTS), PRODUCT).select(
             "product_id", "effective_date", cents("price").alias("price"), "load_date"
         )
+        offered = materialize(offered, batch.scratch)
+        watched = with_keys(self._prices.read(), offered.select("product_id"))
         in_time = Window.partitionBy("product_id").orderBy("effective_date")
         links = {
             "old_price": F.lag("price").over(in_time),
             "is_current": F.lead("effective_date").over(in_time).isNull(),
         }
-        steps = accepted_states(self._prices.read(), offered, "product_id").withColumns(links)
+        steps = accepted_states(watched, offered, "product_id").withColumns(links)
         steps = materialize(steps, batch.scratch)
 
         old, new = F.col("old_price"), F.col("price")
@@ -89,4 +92,4 @@ class PriceAlertStream:
         # Alerts go first: once the prices have moved on, the batch would raise none.
         if not batch.is_in(self._alerts):
             self._alerts.append(alerts, **batch.receipt)
-        self._prices.replace(steps.where("is_current"))
+        self._prices.publish(self._prices.draft_upsert(steps.where("is_current"), offered.select("product_id")))

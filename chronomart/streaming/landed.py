@@ -70,7 +70,7 @@ def follow(
 
     for feed in consumer.feeds:
         landing.files.make_folder(landing.table_folder(feed))
-    rows = per_table(lambda feed: landing.read(feed, spark.readStream), consumer.feeds)
+    rows = per_table(landing.read_stream, consumer.feeds)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(deliver).option("checkpointLocation", progress)
     return writer.trigger(**trigger).start()

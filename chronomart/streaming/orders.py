@@ -1,11 +1,13 @@
 """Streams of order headers and lines."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.money import AMOUNT, cents
 from chronomart.functions.text import label
-from chronomart.functions.times import shift_days, utc_date
+from chronomart.functions.times import day_number, shift_days, utc_date
 from chronomart.model import LINES, ORDERS, Feed
 from chronomart.operators.facts import latest_orders
 from chronomart.operators.history import spans
@@ -13,6 +15,7 @@ from chronomart.operators.rows import stack
 from chronomart.operators.skew import skew_join
 from chronomart.operators.timeline import Timelines
 from chronomart.plans.summary import adjust_totals
+from chronomart.sources.published import Layout, with_keys
 from chronomart.sources.scratch import materialize, store
 from chronomart.sources.warehouse import Warehouse
 from chronomart.streaming.landed import Batch
@@ -64,7 +67,12 @@ class PairingStream:
 
         # Pairs go first: once its rows are held, the batch would bring nothing new.
         if not batch.is_in(self._pairs):
-            joined = side(LINES, "line").join(side(ORDERS, "header"), "order_id")
+            # A header's reach spans two periods at most, so copies from other times never meet.
+            period = 2 * self.max_days + 1
+            first, last = (F.floor((day_number("header_on") + days) / period) for days in (-self.max_days, self.max_days))
+            headers = side(ORDERS, "header").withColumn("period", F.explode(F.sequence(first, last)))
+            lines = side(LINES, "line").withColumn("period", F.floor(day_number("line_on") / period))
+            joined = lines.join(headers, ["order_id", "period"])
             close = F.abs(F.datediff("line_on", "header_on")) <= self.max_days
             self._pairs.append(joined.where(close).where("new_line or new_header"), **batch.receipt)
         self._hold(rows.where("is_new"))
@@ -93,7 +101,8 @@ class OrderTotalsStream:
     def __init__(self, warehouse: Warehouse, customer_history: DataFrame):
         self._tiers = spans(customer_history, "customer_id", "membership_tier")
         self._timelines = Timelines.measured(customer_history, "customer_id")
-        self._counted = warehouse.table("counted_orders", {**ORDERS.staging_schema, **self.CELL})
+        counted_schema = {**ORDERS.staging_schema, **self.CELL}
+        self._counted = warehouse.table("counted_orders", counted_schema, Layout.by_id_range("order_id"))
         totals_schema = {**self.CELL, "order_count": "bigint", "spend": AMOUNT}
         self._totals = warehouse.table("daily_order_totals", totals_schema)
 
@@ -102,10 +111,10 @@ class OrderTotalsStream:
 
     def consume(self, batch: Batch) -> None:
         arrived = batch.staged(ORDERS)
-        mentioned = arrived.select("order_id").distinct()
-        before = self._counted.read().join(mentioned, "order_id", "left_semi")
+        mentioned = materialize(arrived.select("order_id").distinct(), batch.scratch)
+        before = with_keys(self._counted.read(), mentioned)
         headers = latest_orders(stack([before.select(*ORDERS.staging_schema), arrived]))
-        placed = self._timelines.look_up(headers, self._tiers, "order_date", "left")
+        placed = replace(self._timelines, scratch=batch.scratch).look_up(headers, self._tiers, "order_date", "left")
         cell = {"order_day": utc_date("order_date"), "tier": label("membership_tier")}
         after = materialize(placed.withColumns(cell), batch.scratch)
 
@@ -118,4 +127,4 @@ class OrderTotalsStream:
             adjust_totals(
                 self._totals, list(cell), shares(after), shares(before), batch.scratch, **batch.receipt
             )
-        self._counted.upsert(after, ORDERS.key)
+        self._counted.publish(self._counted.draft_upsert(after, mentioned))

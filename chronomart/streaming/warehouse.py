@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chronomart.functions.times import DAY_MS
 from chronomart.model import DIMENSIONS, FEEDS, LINES, ORDERS
-from chronomart.operators.facts import as_facts, latest_lines, latest_orders, with_headers, with_version
+from chronomart.operators.facts import Unmatched, keyed_again, latest_lines, latest_orders, with_headers
 from chronomart.operators.history import dated
 from chronomart.operators.rows import stack
 from chronomart.operators.skew import skew_join
-from chronomart.plans.loads import for_each_dimension
+from chronomart.plans.dimensions import DimensionLoader
+from chronomart.plans.loads import Rules, for_each_dimension
 from chronomart.session import concurrently
 from chronomart.sources.landing import LandingZone
-from chronomart.sources.published import PublishedTable
+from chronomart.sources.published import Layout, with_keys
 from chronomart.sources.scratch import materialize
 from chronomart.sources.warehouse import Warehouse
 from chronomart.streaming.landed import Batch, follow
 
+_MONTH_MS = 30 * DAY_MS
+
 
 class WarehouseStream:
     """Keeps both dimensions and the fact equal to a rebuild from all that has landed.
@@ -31,10 +35,13 @@ class WarehouseStream:
     feeds = FEEDS
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-        self._headers = warehouse.table("latest_orders", ORDERS.staging_schema)
+        self._warehouse, self._rules = warehouse, Rules.of(warehouse)
+        if self._rules.on_change:
+            raise ValueError("the stream opens a version for every state, but this warehouse does so only on change")
+        self._headers = warehouse.table("latest_orders", ORDERS.staging_schema, Layout.by_id_range("order_id"))
         line_schema = {**LINES.staging_schema, **ORDERS.landed_schema, "header_on": "string"}
-        self._lines = warehouse.table("latest_order_lines", line_schema)
+        by_month = Layout({"order_month": f"floor(order_date / {_MONTH_MS})"}, ["order_id"])
+        self._lines = warehouse.table("latest_order_lines", line_schema, by_month)
 
     def read(self) -> DataFrame:
         return self._warehouse.fact.read()
@@ -43,48 +50,58 @@ class WarehouseStream:
         warehouse, batch = self._warehouse, batch.stored()
         steps = [partial(self._splice, batch), partial(self._concerned_lines, batch)]
         _, lines = concurrently(warehouse.spark, steps)
+        refreshed = lines.where("is_refreshed")
         steps = [
-            partial(self._restate, lines),
-            partial(self._lines.upsert, lines.where("is_refreshed"), LINES.key),
+            partial(self._restate, lines, batch.scratch),
+            partial(self._lines.draft_upsert, refreshed, refreshed.select(*LINES.key)),
         ]
-        concurrently(warehouse.spark, steps)
+        self._lines.publish(concurrently(warehouse.spark, steps)[1])
 
     def _splice(self, batch: Batch) -> None:
-        for_each_dimension(batch, self._warehouse, lambda loader, rows: loader.splice(rows, batch.name))
+        def splice(loader: DimensionLoader, rows: DataFrame) -> None:
+            if not rows.isEmpty():
+                loader.splice(rows, batch.name)
+
+        for_each_dimension(batch, self._warehouse, splice)
 
-    def _restate(self, lines: DataFrame) -> None:
-        sales = lines
-        for dimension, history in self._warehouse.histories().items():
-            sales = with_version(sales, history, dimension)
-        self._warehouse.fact.upsert(as_facts(sales), LINES.key, replacing=lines)
+    def _restate(self, lines: DataFrame, scratch: str) -> None:
+        paired = lines.where("header_on is not null")
+        facts = keyed_again(paired, self._warehouse.histories(), self._rules.unmatched, scratch)
+        self._warehouse.fact.upsert(facts, LINES.key, replacing=lines)
 
     def _concerned_lines(self, batch: Batch) -> DataFrame:
         """The lines whose fact the batch may add, change or withdraw, with their headers."""
         orders = stack(batch.staged(feed).select("order_id") for feed in (ORDERS, LINES))
         mentioned = materialize(orders.distinct(), batch.scratch)
-        refreshed = self._refreshed(batch, mentioned).withColumn("is_refreshed", F.lit(True))
-        overtaken = self._overtaken(batch).join(mentioned, "order_id", "left_anti")
-        return materialize(stack([refreshed, overtaken]), batch.scratch)
+        lines = self._refreshed(batch, mentioned).withColumn("is_refreshed", F.lit(True))
+        earliest = batch.rows.agg(F.min("last_updated")).first()[0]
+        if earliest is not None:
+            lines = stack([lines, self._overtaken(batch, earliest).join(mentioned, "order_id", "left_anti")])
+        return materialize(lines, batch.scratch)
 
     def _refreshed(self, batch: Batch, mentioned: DataFrame) -> DataFrame:
         """Store the batch's headers, and return the `mentioned` orders' lines as they are now."""
+        headers = latest_orders(stack([with_keys(self._headers.read(), mentioned), batch.staged(ORDERS)]))
+        headers = materialize(headers, batch.scratch)
+        self._headers.publish(self._headers.draft_upsert(headers, mentioned))
+        copies = stack([with_keys(self._lines.read(), mentioned).select(*LINES.staging_schema), batch.staged(LINES)])
+        return with_headers(latest_lines(copies), headers, "left")
 
-        def stored(table: PublishedTable) -> DataFrame:
-            return skew_join(table.read(), mentioned, "order_id", "left_semi")
+    def _overtaken(self, batch: Batch, earliest: int) -> DataFrame:
+        """The stored lines that one of the batch's versions, which begin at `earliest`, may now cover."""
+        reaches_back = self._rules.unmatched is Unmatched.FIRST_VERSION
 
-        self._headers.upsert(latest_orders(stack([stored(self._headers), batch.staged(ORDERS)])), ORDERS.key)
-        copies = stack([stored(self._lines).select(*LINES.staging_schema), batch.staged(LINES)])
-        return with_headers(latest_lines(copies), stored(self._headers), "left")
+        def is_in_reach(partition: dict) -> bool:
+            month = partition["order_month"]
+            return month is not None and (reaches_back or int(month) >= earliest // _MONTH_MS)
 
-    def _overtaken(self, batch: Batch) -> DataFrame:
-        """The stored lines that were ordered after one of the batch's versions began."""
-        lines, conditions = self._lines.read(), []
+        lines, conditions = self._lines.read(is_in_reach), []
         for dimension in DIMENSIONS:
             since = f"{dimension.role}_changed"
             versions = dated(batch.staged(dimension.feed), dimension)
             changes = versions.groupBy(dimension.key).agg(F.min("effective_date").alias(since))
             lines = skew_join(lines, changes, dimension.key, "left")
-            conditions.append(f"order_date >= {since}")
+            conditions.append(f"{since} is not null" if reaches_back else f"order_date >= {since}")
         return lines.where(" or ".join(conditions)).select(*self._lines.schema)
 
 

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -66,6 +67,26 @@ def executed_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def files_read(result) -> int:
+    """How many files the scans of a DataFrame are left with after pruning."""
+    scans = result._jdf.queryExecution().sparkPlan().collectLeaves()
+    return sum(scans.apply(index).selectedPartitions().totalNumberOfFiles() for index in range(scans.size()))
+
+
+@contextmanager
+def rows_moved(spark):
+    """Counts the rows that the block's tasks `read` from files and `shuffled`."""
+    context, moved = spark.sparkContext._jsc.sc(), {"read": 0, "shuffled": 0}
+    first = context.dagScheduler().nextJobId()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    for stage in {stage for job in jobs if job for stage in job.stageIds}:
+        figures = context.statusStore().lastStageAttempt(stage)
+        moved["read"] += figures.inputRecords()
+        moved["shuffled"] += figures.shuffleWriteRecords()
+
+
 def run_sql(folder: str, statement: str):
     connection = duckdb.connect()
     for name in SCHEMAS:

@@ -38,7 +38,8 @@ def test_the_sample_shop_keeps_its_keys_and_totals(spark, home):
 def test_changes_close_versions_and_sql_users_see_them(spark, home):
     warehouse = Warehouse(spark, home)
     assert_keys_resolve(warehouse)
-    main(["serve", "--warehouse", home])
+    assert spark.sql("SELECT * FROM sales.fact_sales WHERE order_year = '2025' LIMIT 10").count() == 10
+    assert rows(spark.table("sales.import_tracking"), "last_load_date") == [(DAY_2,)] * 4
     history = warehouse.dimension(CUSTOMER).read()
     assert rows(spark.table("sales.dim_customers"), *history.columns) == rows(history)
     assert history.where("not is_active").count() == history.where(f"load_date = '{DAY_2}'").count() > 0
@@ -55,8 +56,10 @@ def test_upkeep_commands_end_at_the_same_facts(spark, home, tmp_path):
     loaded = facts_after()
     assert set(facts_after(f"roll-back --date {DAY_1}")) < set(loaded)
     assert facts_after("catch-up", "repair", "compact") == loaded
-    assert set(facts_after("rebuild --unmatched unknown")) > set(loaded)
-    assert facts_after(f"stream --progress {tmp_path}/progress") == loaded
+    rebuilt = facts_after("rebuild --unmatched unknown")
+    assert set(rebuilt) > set(loaded) and facts_after(f"stream --progress {tmp_path}/progress") == rebuilt
+    assert facts_after("rebuild --unmatched drop") == loaded
+    assert spark.table("upkeep.fact_sales").count() == spark.table("sales.fact_sales").count() == len(loaded)
     assert_keys_resolve(warehouse)
 
 

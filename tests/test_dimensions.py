@@ -1,9 +1,14 @@
+from datetime import datetime
+
 import pytest
 
 from chronomart.audits.histories import integrity
+from chronomart.functions.times import midnight_ms
 from chronomart.model import CUSTOMER, CUSTOMERS, OPEN_END, UNKNOWN_KEY
+from chronomart.plans import dimensions
 from chronomart.plans.dimensions import CurrentStates, DimensionLoader
 from chronomart.sources.dataset import Dataset
+from chronomart.sources.published import partition_of
 from tests.support import DAY_1, DAY_2, DAY_3, customer, frame, rows
 
 VERSION = ("customer_id", "effective_date", "expiry_date", "is_active", "membership_tier")
@@ -45,7 +50,7 @@ def keys(loader):
 
 
 def test_a_merge_closes_and_opens_versions_once(loader, staged, warehouse):
-    assert all(f"/load_date={DAY_1}/" in file for file in loader.table.state().files)
+    assert [partition_of(folder) for folder in loader.table.state().folders] == [{"load_date": DAY_1}]
     first_keys = keys(loader)
     loader.merge_day(staged, DAY_2)
     merged_keys = keys(loader)
@@ -57,11 +62,39 @@ def test_a_merge_closes_and_opens_versions_once(loader, staged, warehouse):
     assert rows(warehouse.quarantined("customers"), "customer_id") == [(6,)]
 
 
-def test_a_merge_leaves_the_files_of_closed_versions_alone(spark, loader, staged):
+def test_a_merge_leaves_other_load_dates_alone_and_notes_its_last_key(spark, loader, staged, monkeypatch):
     loader.merge_day(staged, DAY_2)
-    closed = {file for file in loader.table.state().files if "is_active=false" in file}
+    first_day = {folder for folder in loader.table.state().folders if folder.endswith(DAY_1)}
     loader.merge_day(frame(spark, [customer(1, 300, DAY_3)], **CUSTOMERS.staging_schema), DAY_3)
-    assert closed and closed < set(loader.table.state().files)
+    assert first_day and first_day < set(loader.table.state().folders)
+    monkeypatch.delattr(dimensions, "greatest_key")
+    assert loader.last_key() == max(keys(loader).values())
+
+
+def test_a_snapshot_ends_deleted_members_once_and_only_a_newer_state_revives_them(spark, loader, staged):
+    midnight = midnight_ms(DAY_2)
+    members = [customer(1, None, None, "silent"), customer(4, None, None), customer(7, datetime(1970, 1, 1), None)]
+    snapshot = frame(spark, [member[:-1] for member in members], **CUSTOMERS.source_schema)
+    loader.sync(snapshot, DAY_2)
+    synced = rows(loader.read())
+    loader.sync(snapshot, DAY_2)
+    assert rows(loader.read()) == synced
+
+    later = frame(spark, [customer(2, 200, DAY_3), customer(3, midnight + 5, DAY_3)], **CUSTOMERS.staging_schema)
+    loader.merge_day(later, DAY_3)
+    loader.splice_skipped(later)
+    assert rows(loader.read(), *VERSION) == [
+        (1, 100, midnight, False, "Basic"),
+        (1, midnight, OPEN_END, True, "silent"),
+        (2, 100, 200, False, "Basic"),
+        (2, 200, midnight, False, "Basic"),
+        (3, 100, midnight, False, "Basic"),
+        (3, midnight + 5, OPEN_END, True, "Basic"),
+        (4, 100, OPEN_END, True, "Basic"),
+        (7, 0, OPEN_END, True, "Basic"),
+    ]
+    loader.roll_back(DAY_2)
+    assert rows(loader.read()) == synced
 
 
 def test_a_merge_on_change_skips_updates_that_change_nothing(loader, staged):

@@ -1,5 +1,8 @@
 """Properties of the physical plans on which the jobs' scaling rests."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,11 +11,17 @@ from chronomart.operators.facts import latest_orders, order_lines
 from chronomart.operators.rows import top_per_group
 from chronomart.operators.skew import skew_join
 from chronomart.operators.timeline import Timelines
+from chronomart.plans import loads
 from chronomart.plans.dimensions import DimensionLoader
+from chronomart.reports.sales import fact_partition_preview
 from chronomart.reports.tiers import revenue_by_tier_then
-from chronomart.sources.dataset import Dataset
+from chronomart.runs.loads import fact_rekey_late_changes, fact_year_read, warehouse_late_repair
+from chronomart.runs.streams import stream_current_catalog
+from chronomart.sources.dataset import Dataset, landed_on
+from chronomart.sources.landing import LandingZone
 from chronomart.sources.marks import above_mark
-from tests.support import executed_plan
+from chronomart.sources.scratch import new_folder
+from tests.support import DAY_1, DAY_2, customer, executed_plan, files_read, frame, rows_moved
 
 
 @pytest.fixture
@@ -63,11 +72,46 @@ def test_a_mark_reaches_the_scan(spark, small_dir):
     assert "GreaterThan(order_id,77)" in executed_plan(new_lines)
 
 
-def test_a_merge_reads_only_the_active_partition(spark, small_dir, warehouse):
-    staged = Dataset(spark, small_dir).staged(CUSTOMER.feed)
+def test_a_one_row_merge_shuffles_no_other_member(spark, data_root, warehouse):
+    staged = Dataset(spark, f"{data_root}/sf0.01").staged(CUSTOMER.feed)
     loader = DimensionLoader(warehouse, CUSTOMER)
-    loader.merge_backlog(staged)
-    assert "PartitionFilters: [isnotnull(is_active" in executed_plan(loader.merged(staged))
+    loader.merge_day(staged, DAY_1)
+    members = loader.read().count()
+    change = customer(loader.read().first().customer_id, 2 * 10**12, DAY_2)
+    with rows_moved(spark) as moved:
+        loader.merge_day(frame(spark, [change], **CUSTOMER.feed.staging_schema), DAY_2)
+    assert members > 1_000 and moved["shuffled"] < 20 and loader.read().count() == members + 1
+
+
+def test_one_long_history_adds_no_shuffle_for_the_others(spark):
+    def shuffled(long_rows):
+        times = spark.range(20_000).selectExpr(f"if(id < {long_rows}, -1, id div 4) as key", "id as at")
+        timelines = Timelines.measured(times, "key")
+        with rows_moved(spark) as moved:
+            timelines.neighbours(times, "at", following={"next": "at"}).collect()
+        return moved["shuffled"]
+
+    assert shuffled(0) == 20_000 and shuffled(500) <= 20_500
+
+
+def test_one_day_of_a_landing_zone_and_one_year_of_the_fact_are_read_alone(spark, small_dir, warehouse):
+    dataset, landing = Dataset(spark, small_dir), LandingZone(spark, f"{warehouse.root}/landing")
+    landing.land_history(LINES, dataset.staged(LINES))
+    assert len(landing.dates(LINES)) > 50 and files_read(landed_on(Dataset(spark, warehouse.root), LINES, DAY_1)) == 1
+
+    loads.rebuild(dataset, warehouse)
+    of_2024 = [file for file in warehouse.fact.read().inputFiles() if "order_year=2024" in file]
+    assert files_read(fact_partition_preview(spark, warehouse.root, year="2024")) == len(of_2024) > 0
+    assert sorted(fact_year_read(spark, warehouse.root, "2024").inputFiles()) == sorted(of_2024)
+
+
+@pytest.mark.parametrize("run", [fact_rekey_late_changes, warehouse_late_repair, stream_current_catalog])
+def test_a_run_leaves_only_its_warehouse_and_what_its_result_reads(spark, awkward_dir, run):
+    shared = Path(urlparse(new_folder(spark, "any")).path).parent
+    before = set(shared.iterdir())
+    read = "".join(run(spark, awkward_dir).inputFiles())
+    left = [folder.name for folder in set(shared.iterdir()) - before]
+    assert [name for name in left if not name.startswith("warehouse_") and name not in read] == []
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])

@@ -50,10 +50,11 @@ def test_setting_up_twice_leaves_what_once_leaves(spark, bootstrapped, catalog,
         "orders": "2025-03-01 05:00:00",
         "order_details": "1",
     }
-    partitions = {"staging_orders": "load_date", "dim_products": "load_date", "fact_sales": "order_year"}
-    for table, column in partitions.items():
+    by_date = ["load_date"]
+    partitions = {"staging_orders": by_date, "dim_products": by_date, "fact_sales": ["order_year", *by_date]}
+    for table, expected in partitions.items():
         columns = spark.catalog.listColumns(f"{catalog.database}.{table}")
-        assert [found.name for found in columns if found.isPartition] == [column]
+        assert [found.name for found in columns if found.isPartition] == expected
 
 
 def test_a_failed_extract_stops_the_day_and_is_finished_by_the_next_run(
@@ -72,6 +73,14 @@ def test_a_failed_extract_stops_the_day_and_is_finished_by_the_next_run(
         extract.extract_changes(next_day, catalog, warehouse, DAY_1)
 
 
+def test_a_cleared_mark_comes_back_from_all_staged_rows(spark, make_dataset, bootstrapped, catalog, warehouse):
+    before = marks(warehouse)
+    for day in (DAY_2, DAY_3):
+        warehouse.tracking.replace(warehouse.tracking.read().selectExpr("* except (last_value)", "null as last_value"))
+        extract.extract_changes(make_dataset(), catalog, warehouse, day)
+        assert dict(rows(spark.table(f"{catalog.database}.import_tracking"), "table_name", "last_value")) == before
+
+
 def test_a_new_catalog_finds_what_has_landed(bootstrapped, warehouse):
     assert Catalog.beside(warehouse, "after_restart").staged(ORDERS).count() == 1
 

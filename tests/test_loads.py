@@ -4,11 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronomart.model import CUSTOMER, LINES, ORDERS, PRODUCT, PRODUCTS
-from chronomart.plans import loads, totals
+from chronomart.operators.facts import Unmatched
+from chronomart.plans import loads, repairs, totals
 from chronomart.plans.pairing import LinePairing
 from chronomart.plans.summary import DailySales
+from chronomart.reports.tiers import revenue_by_tier_then
 from chronomart.runs.outage import outage
-from tests.support import DAY_1, DAY_2, DAY_3, assert_keys_resolve, customer, product, rows
+from chronomart.sources.catalog import Catalog
+from chronomart.sources.published import PublishedTable, partition_of
+from tests.support import DAY_1, DAY_2, DAY_3, assert_keys_resolve, customer, frame, product, rows
 
 NEW_YEAR = 1735689600000
 FACT = ("order_id", "customer_effective", "product_effective", "quantity", "order_year", "load_date")
@@ -77,7 +81,7 @@ def test_catching_up_continues_after_the_loaded_dates_and_can_be_rolled_back(sho
 def test_a_repair_rekeys_only_the_facts_that_late_changes_concern(shop, warehouse):
     loads.catch_up(shop, warehouse)
     unconcerned = rows(warehouse.fact.read().where("order_id = 2"))
-    loads.repair_late_changes(shop, warehouse)
+    repairs.repair_late_changes(shop, warehouse)
     assert rows(warehouse.fact.read(), "order_id", "customer_effective") == [(1, 200), (2, 200), (3, 140)]
     assert rows(warehouse.fact.read().where("order_id = 2")) == unconcerned
     assert_keys_resolve(warehouse)
@@ -85,14 +89,128 @@ def test_a_repair_rekeys_only_the_facts_that_late_changes_concern(shop, warehous
 
 def test_a_rebuild_replaces_everything_and_a_day_can_be_published_again(shop, warehouse):
     loads.load_day(shop, warehouse, DAY_1)
-    loads.rebuild(shop, warehouse, by_load_date=True)
+    loads.rebuild(shop, warehouse)
     assert rows(warehouse.fact.read(), "order_id", "customer_effective") == [(1, 200), (2, 200), (3, 140)]
     assert_keys_resolve(warehouse)
 
-    other_day = {file for file in warehouse.fact.state().files if f"load_date={DAY_1}" in file}
+    other_day = {folder for folder in warehouse.fact.state().folders if folder.endswith(DAY_1)}
     loads.publish_day(warehouse, warehouse.fact.read().where("order_year = '2025'"), DAY_2)
     assert rows(warehouse.fact.read(), "order_id") == [(1,), (2,)]
-    assert other_day and other_day < set(warehouse.fact.state().files)
+    assert other_day and other_day < set(warehouse.fact.state().folders)
+
+
+@pytest.mark.parametrize("job", [repairs.repair_late_changes, loads.rebuild])
+def test_a_rollback_rekeys_older_facts_that_point_at_undone_versions(shop, warehouse, job):
+    loads.catch_up(shop, warehouse)
+    job(shop, warehouse)
+    settled = rows(warehouse.fact.read(), *FACT)
+    loads.roll_back(shop, warehouse, DAY_1)
+    assert rows(warehouse.fact.read(), *FACT) == AFTER_DAY_1
+    assert_keys_resolve(warehouse)
+
+    loads.catch_up(shop, warehouse)
+    repairs.repair_late_changes(shop, warehouse)
+    folders = [table.state().folders for table in warehouse.tables().values()]
+    repairs.repair_late_changes(shop, warehouse)
+    assert rows(warehouse.fact.read(), *FACT) == settled
+    assert [table.state().folders for table in warehouse.tables().values()] == list(map(sorted, folders))
+
+
+@pytest.mark.parametrize("job", [repairs.repair_late_changes, loads.rebuild])
+def test_a_job_that_stops_shows_the_whole_old_star_or_the_whole_new_one(spark, shop, warehouse, monkeypatch, job):
+    def stop_at(name, publish=PublishedTable.publish):
+        def failing(table, state):
+            if table.path.endswith(name):
+                raise OSError("rehearsed crash")
+            publish(table, state)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="rehearsed"):
+            patch.setattr(PublishedTable, "publish", failing)
+            job(shop, warehouse)
+        assert_keys_resolve(warehouse)
+        return rows(warehouse.dimension(CUSTOMER).read(), "effective_date", "surrogate_key")
+
+    loads.catch_up(shop, warehouse)
+    report = rows(revenue_by_tier_then(spark, warehouse.root))
+    old_keys = stop_at("fact_sales")
+    assert len(old_keys) == 2 and rows(revenue_by_tier_then(spark, warehouse.root)) == report
+    assert set(stop_at("dim_customers")) > set(old_keys)
+    assert rows(warehouse.fact.read(), "order_id", "customer_effective") == [(1, 200), (2, 200), (3, 140)]
+
+
+def test_no_landed_date_is_skipped_in_silence(make_dataset, shop, warehouse):
+    with pytest.raises(ValueError, match=f"skip 2 landed dates from {DAY_1}"):
+        loads.load_day(shop, warehouse, DAY_3)
+    loads.load_day(shop, warehouse, DAY_1)
+    with pytest.raises(ValueError, match=f"from {DAY_2}"):
+        loads.load_day(shop, warehouse, DAY_3)
+
+    loads.load_day(make_dataset(), warehouse, DAY_3)
+    with pytest.raises(ValueError, match=f"{DAY_2} landed behind {DAY_3}"):
+        loads.catch_up(shop, warehouse)
+    repairs.repair_late_changes(shop, warehouse)
+    assert loads.catch_up(shop, warehouse) == []
+    assert rows(warehouse.fact.read(), "order_id", "customer_effective") == [(1, 200), (2, 200), (3, 140)]
+
+
+@pytest.mark.parametrize(
+    "rule, expected",
+    [
+        (Unmatched.UNKNOWN_MEMBER, [(1, None, 100), (2, 10, None), (3, 100, 100)]),
+        (Unmatched.FIRST_VERSION, [(2, 10, 70), (3, 100, 100)]),
+    ],
+)
+def test_every_job_keeps_to_the_stored_rules(make_dataset, warehouse, rule, expected):
+    """Order 1 is a guest's and order 2 predates all versions. The customer's second state changes nothing."""
+    shop = make_dataset(
+        staging_customers=[customer(1, 100, DAY_1), customer(1, 200, DAY_2), customer(1, 10, DAY_3, "late")],
+        staging_products=[product(1, 100, DAY_1), product(1, 70, DAY_3, 5.0)],
+        staging_orders=[(1, None, 150, 1.0, DAY_1), (2, 1, 50, 1.0, DAY_2), (3, 1, 250, 1.0, DAY_2)],
+        staging_order_details=[(1, 1, 1, 1.0, DAY_1), (2, 1, 1, 1.0, DAY_2), (3, 1, 1, 1.0, DAY_2)],
+    )
+    loads.rebuild(make_dataset(), warehouse, rule)
+    loads.load_day(shop, warehouse, DAY_1, on_change=True)
+    loads.catch_up(shop, warehouse)
+    assert warehouse.fact.read().count() == len(expected)
+    repairs.repair_late_changes(shop, warehouse)
+    assert rows(warehouse.fact.read(), *FACT[:3]) == expected
+    assert rows(warehouse.dimension(CUSTOMER).read().dropna(), "effective_date") == [(10,), (100,)]
+
+
+def test_sql_tables_follow_every_job_and_untouched_partitions_stay(spark, shop, warehouse):
+    def assert_current():
+        for name, table in warehouse.tables().items():
+            assert rows(spark.table(f"{database}.{name}"), *table.schema) == rows(table.read())
+        return set(spark.table(f"{database}.fact_sales").where("order_year = '2025'").select(F.input_file_name()).collect())
+
+    loads.load_day(shop, warehouse, DAY_1)
+    database = Catalog.beside(warehouse).database
+    loads.catch_up(shop, warehouse)
+    this_year = assert_current()
+    repairs.repair_late_changes(shop, warehouse)
+    assert assert_current() == this_year
+    partitions = sorted(tuple(partition_of(folder).values()) for folder in warehouse.fact.state().folders)
+    assert partitions == [("1970", DAY_1), ("1970", DAY_2), ("2025", DAY_2)]
+    loads.roll_back(shop, warehouse, DAY_1)
+    assert assert_current() == set()
+
+
+def test_a_legacy_history_is_imported_once_and_recovers_the_earlier_sales(spark, make_dataset, warehouse):
+    shop = make_dataset(
+        staging_customers=[customer(1, 100, DAY_1)],
+        staging_products=[product(1, 0, DAY_1)],
+        staging_orders=[(order, 1, order, 1.0, DAY_1) for order in (5, 50, 150)],
+        staging_order_details=[(order, 1, 1, 1.0, DAY_1) for order in (5, 50, 150)],
+    )
+    versions = [(7, *customer(1, start, None)[:-1], 999, True, "2024-01-01") for start in (None, 20, 100, 120)]
+    loads.rebuild(shop, warehouse)
+    stored = rows(warehouse.fact.read())
+    for _ in range(2):
+        repairs.import_customer_history(shop, warehouse, frame(spark, versions, **CUSTOMER.schema))
+        assert rows(warehouse.fact.read(), *FACT[:2]) == [(50, 20), (150, 100)]
+        assert set(stored) <= set(stored := rows(warehouse.fact.read()))
+    assert_keys_resolve(warehouse)
+    assert warehouse.quarantined("dim_customers").count() == 1
 
 
 def test_a_summary_refresh_moves_corrected_orders_and_counts_no_day_twice(shop, warehouse):

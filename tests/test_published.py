@@ -1,7 +1,7 @@
 import pytest
 
 from chronomart.sources.files import Files
-from chronomart.sources.published import PublishedTable
+from chronomart.sources.published import Layout, PublishedTable
 from chronomart.sources.scratch import materialize, scratch_folder
 from tests.support import frame, rows
 
@@ -10,7 +10,7 @@ SCHEMA = {"id": "bigint", "year": "string", "load_date": "string"}
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = PublishedTable(spark, str(tmp_path / "a table"), SCHEMA, ["year"])
+    table = PublishedTable(spark, str(tmp_path / "a table"), SCHEMA, Layout.by("year"))
     table.replace(frame(spark, [(1, "2024", "a"), (2, "2025", "a"), (3, "2025", "a")], **SCHEMA).coalesce(1))
     return table
 
@@ -34,16 +34,16 @@ def test_the_second_of_two_writers_fails(spark, table):
 
 
 def test_an_upsert_moves_rows_and_rewrites_only_the_files_that_held_them(spark, table):
-    old_2024, old_2025 = table.state().files
-    table.upsert(frame(spark, [(2, "2023", "b"), (4, "2024", "b")], **SCHEMA), ["id"], by_load_date=True)
+    old_2024, old_2025 = table.state().folders
+    table.upsert(frame(spark, [(2, "2023", "b"), (4, "2024", "b")], **SCHEMA), ["id"])
 
     expected = [(1, "2024", "a"), (2, "2023", "b"), (3, "2025", "a"), (4, "2024", "b")]
     assert rows(table.read()) == expected
-    assert old_2024 in table.state().files
-    assert [path.endswith(old_2025) for path in table.unused_files()] == [True]
+    assert old_2024 in table.state().folders
+    assert [path.endswith(old_2025) for path in table.unused_folders()] == [True]
 
     table.compact()
-    assert rows(table.read()) == expected and len(table.state().files) == 3
+    assert rows(table.read()) == expected and len(table.state().folders) == 3
 
 
 def test_an_upsert_can_empty_a_partition(spark, table):

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chronomart.functions.times import DAY_MS
 from chronomart.model import CUSTOMER, CUSTOMERS, LINES, OPEN_END, ORDERS, PRODUCTS
 from chronomart.sources.landing import LandingZone
 from chronomart.sources.published import PublishedTable
@@ -10,7 +11,7 @@ from chronomart.streaming.dimensions import HistoryStream, PriceAlertStream
 from chronomart.streaming.landed import follow
 from chronomart.streaming.orders import OrderTotalsStream, PairingStream
 from chronomart.streaming.warehouse import WarehouseStream
-from tests.support import DAY_1, DAY_2, DAY_3, assert_keys_resolve, customer, frame, product, rows
+from tests.support import DAY_1, DAY_2, DAY_3, assert_keys_resolve, customer, frame, product, rows, rows_moved
 
 
 class Site:
@@ -85,6 +86,22 @@ def test_lines_wait_and_facts_are_restated_or_withdrawn(site, warehouse):
     assert_keys_resolve(warehouse)
 
 
+def test_a_batch_of_new_orders_and_changes_reads_no_old_lines(site, warehouse):
+    stream, today = WarehouseStream(warehouse), 400 * DAY_MS
+    site.land(CUSTOMERS, customer(1, 0, DAY_1))
+    site.land(PRODUCTS, product(1, 0, DAY_1))
+    site.land(ORDERS, *((order, 1, order % 90 * DAY_MS, 1.0, DAY_1) for order in range(3_000)))
+    site.land(LINES, *((order, 1, 1, 1.0, DAY_1) for order in range(3_000)))
+    site.run(stream)
+
+    site.land(PRODUCTS, product(1, today, DAY_2))
+    site.land(ORDERS, (5_000, 1, today, 1.0, DAY_2))
+    site.land(LINES, (5_000, 1, 1, 1.0, DAY_2))
+    with rows_moved(warehouse.spark) as moved:
+        site.run(stream)
+    assert moved["read"] < 200 and stream.read().count() == 3_001
+
+
 def test_an_alert_is_raised_once_against_the_price_from_before_the_stop(site, warehouse):
     stream = PriceAlertStream(warehouse)
     site.land(PRODUCTS, product(1, 100, DAY_1, 10.0), product(2, 100, DAY_1, 10.0))
