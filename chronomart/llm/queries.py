@@ -38,9 +38,10 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """The classifier that the labels of `docs` give, without those that are held out."""
-    return fit_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_is_held_out()))
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier that the labelled documents give, without those that are held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
 def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -59,7 +60,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and whether its label was held out of training."""
     docs = read_table(spark, data_dir, "documents")
-    scored = toxicity_model(docs, data_dir).score(docs.select("doc_id", "text"))
+    scored = toxicity_model(spark, data_dir).score(docs.select("doc_id", "text"))
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
