@@ -4,10 +4,13 @@ A line is normalised to its lower-case words and gets a SimHash of their set. Th
 into blocks; by the pigeonhole principle, two that differ in fewer bits than there are blocks agree
 in a block (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). Lines that agree in
 a block are verified by edit distance, and each connected group keeps its first occurrence.
+
+The words' votes are heavy-tailed, as in Li et al., "Sign Cauchy Projections and Chi-Square Kernel"
+(2013). A small edit then flips about half as many bits as with votes of plus or minus one.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.llm.banding import MAX_BANDS, as_buckets, similar_groups
+from chronomart.llm.banding import BAND_BITS, MAX_BANDS, as_buckets, similar_groups
 from chronomart.llm.tables import Staged, spare_name
 from chronomart.llm.tasks import Batches, map_batches, spans, text_slices
 from chronomart.llm.words import ALPHANUMERIC, Words, constants, distinct_per_row, fold_case, mix, rows_of
@@ -23,7 +26,16 @@ from chronomart.operators.skew import skew_join
 from chronomart.sources.scratch import scratch_folder
 
 _SIGNS_TO_SPACES = bytes(code if ALPHANUMERIC[code] else ord(" ") for code in range(256))
-_LOWEST_BIT_OF_EACH_BYTE = 0x0101010101010101
+_VOTE_ROWS = 2**20
+_LOUDEST_VOTE = 511
+
+
+@lru_cache(maxsize=2)
+def _vote_table(bits: int, seed: int) -> np.ndarray:
+    """Rows of random signs with Pareto magnitudes. They are overlapping windows, and so fit a cache."""
+    draws = constants(_VOTE_ROWS + bits, seed)
+    magnitudes = np.ceil((((draws >> 11) + 1) / 2**53) ** (-1 / 0.7)).clip(max=_LOUDEST_VOTE)
+    return np.lib.stride_tricks.sliding_window_view(np.where(draws & 1, magnitudes, -magnitudes).astype(np.int16), bits)
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -75,31 +87,37 @@ class FuzzyLines:
     """
 
     threshold: float = 0.85
-    blocks: int = 8
+    blocks: int = 12
     block_bits: int = 28
     seed: int = 0
 
     def __post_init__(self):
-        if not (0 < self.blocks <= MAX_BANDS and 0 < self.block_bits <= 32 and 0 < self.threshold <= 1):
-            raise ValueError(f"at most {MAX_BANDS} blocks of at most 32 bits, and a threshold in (0, 1]")
+        if not (0 < self.blocks <= MAX_BANDS and 0 < self.block_bits <= BAND_BITS and 0 < self.threshold <= 1):
+            raise ValueError(f"at most {MAX_BANDS} blocks of at most {BAND_BITS} bits, and a threshold in (0, 1]")
 
     @property
     def max_distance(self) -> int:
         """A quarter of the bits; unrelated lines differ in about half."""
         return max(self.blocks - 1, self.blocks * self.block_bits // 4)
 
+    def votes(self, features: np.ndarray) -> np.ndarray:
+        """What each hashed feature adds to the tally of each bit."""
+        return _vote_table(self.blocks * self.block_bits, self.seed)[(features % _VOTE_ROWS).view(np.int64)]
+
     def fingerprints(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The blocks of each row's SimHash: for every bit, the majority over its hashed features."""
-        # Eight bits are counted at once in the bytes of a number, in runs too short to overflow a byte.
-        runs = np.union1d(offsets[:-1], np.arange(0, len(features), 255))
-        first_runs, sizes = np.searchsorted(runs, offsets[:-1]), np.diff(offsets)
-        blocks = []
-        for salt in constants((self.blocks + 1) // 2, self.seed):
-            bits = mix(features + salt)
-            counts = [np.add.reduceat(bits >> shift & _LOWEST_BIT_OF_EACH_BYTE, runs) for shift in range(8)]
-            votes = np.add.reduceat(np.column_stack(counts).view(np.uint8), first_runs, dtype=np.int32)
-            blocks.append(np.packbits(2 * votes > sizes[:, None], axis=1).view("<u4"))
-        return np.hstack(blocks)[:, : self.blocks].astype(np.uint64) & (2**self.block_bits - 1)
+        """The blocks of each row's SimHash: for every bit, the sign of its features' summed votes."""
+        # Rows are cut into runs whose sums fit 16 bits. All runs then advance together, longest first.
+        runs = np.union1d(offsets[:-1], np.arange(0, len(features), 2**15 // (_LOUDEST_VOTE + 1)))
+        sizes = np.diff(runs, append=len(features))
+        order = np.argsort(-sizes)
+        starts, tallies = runs[order], np.zeros((len(runs), self.blocks * self.block_bits), np.int16)
+        for place in range(sizes.max()):
+            unfinished = np.count_nonzero(sizes > place)
+            tallies[:unfinished] += self.votes(features[starts[:unfinished] + place])
+        totals = np.add.reduceat(tallies[np.argsort(order)], np.searchsorted(runs, offsets[:-1]), dtype=np.int32)
+        bits = np.zeros((len(totals), self.blocks, 64), bool)
+        bits[:, :, : self.block_bits] = totals.reshape(len(totals), self.blocks, -1) > 0
+        return np.packbits(bits, bitorder="little").view("<u8").reshape(-1, self.blocks)
 
     def prepare(self, text: str) -> str:
         """The words of a line that `fold_case` has passed, with one space between them."""
@@ -123,9 +141,9 @@ def _sketch_lines(similarity: FuzzyLines, batches: Batches) -> Batches:
             worded = np.flatnonzero(np.diff(words.offsets)) + span.start
             if not len(worded):
                 continue
-            hashes, offsets = words.hashes(), np.unique(words.offsets)
+            hashes, offsets = mix(words.hashes()), np.unique(words.offsets)
             places = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
-            digests = np.add.reduceat(mix(mix(hashes) + places.view(np.uint64)), offsets[:-1])
+            digests = np.add.reduceat(mix(hashes + places.view(np.uint64)), offsets[:-1])
             yield pa.record_batch(
                 {
                     "doc_id": docs["doc_id"].take(owners[worded]),

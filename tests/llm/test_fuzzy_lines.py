@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from chronomart.llm import banding, tables
 from chronomart.llm.fuzzy_lines import FuzzyLines, dedup_lines, edit_distance, repeated_lines
-from chronomart.llm.words import ALPHANUMERIC, Words, distinct_per_row
+from chronomart.llm.words import ALPHANUMERIC, Words, constants, distinct_per_row, mix
 from tests.llm.support import components, documents, prose, with_words_changed
 from tests.support import rows
 
@@ -25,7 +25,7 @@ def table_distance(left, right):
 
 def blocks_of(similarity, lines):
     words = Words(pa.array(lines), ALPHANUMERIC)
-    return similarity.fingerprints(*distinct_per_row(words.hashes(), words.offsets))
+    return similarity.fingerprints(*distinct_per_row(mix(words.hashes()), words.offsets))
 
 
 @given(LETTERS, LETTERS, LETTERS)
@@ -36,10 +36,18 @@ def test_edit_similarity_agrees_with_the_full_table(shared, left, right):
     assert FuzzyLines(0.75).matches(left, right) == (4 * distance <= max(len(left), len(right)))
 
 
-def test_each_bit_is_the_majority_of_the_words():
-    words = sorted(set(prose(0, 900).split()))
-    bits = blocks_of(FuzzyLines(), [*words, " ".join(words)])[:, :, None] >> np.arange(28, dtype=np.uint64) & 1
-    assert np.array_equal(bits[-1], 2 * bits[:-1].sum(axis=0) > len(words))
+def test_each_bit_is_the_sign_of_the_summed_votes():
+    similarity, features = FuzzyLines(), constants(900)
+    blocks = similarity.fingerprints(features, np.array([0, 1, 900]))
+    bits = (blocks[:, :, None] >> np.arange(similarity.block_bits, dtype=np.uint64) & 1).reshape(2, -1)
+    assert np.array_equal(bits, [similarity.votes(part).sum(axis=0) > 0 for part in (features[:1], features[1:])])
+
+
+def test_most_lines_with_one_changed_word_become_candidates():
+    for words, least_share in ((20, 0.8), (50, 0.98)):
+        lines = [prose(seed, words) for seed in range(1_000)]
+        own, edited = (blocks_of(FuzzyLines(), [with_words_changed(line, at) for line in lines]) for at in ([], [3]))
+        assert (own == edited).any(axis=1).mean() > least_share
 
 
 def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch):
