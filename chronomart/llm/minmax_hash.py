@@ -31,12 +31,12 @@ class MinMaxHash:
     """Jaccard similarity of at least `threshold` between sets of `shingle_words` consecutive words.
 
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer words is one
-    shingle. The default bands miss a pair at 0.8 with probability 0.0001, and one at 0.85 with 1e-6.
+    shingle. The default bands miss about one in a million pairs at 0.8, and fewer above.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    bands: int = 32
+    bands: int = 48
     permutations_per_band: int = 3
     seed: int = 0
 
