@@ -104,8 +104,8 @@ class Automaton:
         arcs = []
         for state in states:
             _smooth(state)
-            total = state.counts.total()
-            arcs.append({s: (numbers.get(state.targets.get(s), 0), math.log2(total / n)) for s, n in state.counts.items()})
+            costs = {symbol: math.log2(state.counts.total() / count) for symbol, count in state.counts.items()}
+            arcs.append({symbol: (numbers.get(state.targets.get(symbol), 0), bits) for symbol, bits in costs.items()})
         return cls(arcs)
 
     def cost(self, candidate: bytes, limit: float = math.inf) -> float:

@@ -201,9 +201,10 @@ class GridJoin:
         """
         is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
         embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
-        vectors = embeddings.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(embedding).alias("embedding"))
+        vectors = embeddings.groupBy(F.expr("bigint(vec_id) as vec_id")).agg(F.max(embedding).alias("embedding"))
+        vectors = vectors.selectExpr("vec_id", f"if({_IS_USABLE}, embedding, null) as embedding")
         with scratch_folder(embeddings.sparkSession) as scratch:
-            vectors = Staged(vectors.selectExpr("vec_id", f"if({_IS_USABLE}, embedding, null) as embedding"), scratch).rows
+            vectors = Staged(vectors, scratch).rows
             identical = vectors.dropna().groupBy("embedding")
             distinct = Staged(identical.agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")), scratch).rows
             copied = distinct.where("weight > 1")

@@ -147,7 +147,7 @@ class HashIndex:
         empty table gives an empty result. An insert that fails leaves the index as it was.
         """
         texts = docs.selectExpr("bigint(doc_id) as doc_id", "binary(string(text)) as text")
-        received = map_batches(texts, partial(_receive, self.hash_bits), from_arrow_schema(_ARRIVAL))
+        received = map_batches(texts, partial(_receive, self.hash_bits), _ARRIVAL)
         directory, write = Directory(self.writes), uuid4().hex
         with scratch_folder(self.spark) as scratch:
             received = Staged(received, scratch).rows
@@ -201,7 +201,7 @@ class HashIndex:
         owned = routed.repartitionById(max(len(touched), 1), "owner").sortWithinPartitions(
             "hash", F.col("ticket").isNotNull(), F.asc_nulls_last("keep_id")
         )
-        stored = map_batches(owned, _own, from_arrow_schema(_STORED))
+        stored = map_batches(owned, _own, _STORED)
         stored.write.parquet(path, partitionBy="bucket", compression="zstd")
         return self.spark.read.schema(stored.schema).parquet(path)
 

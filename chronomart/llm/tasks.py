@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from chronomart.sources.files import Files
 from chronomart.sources.scratch import new_folder
@@ -73,9 +74,9 @@ def as_batches(rows: Iterable[dict], schema: pa.Schema, large_column: str) -> Ba
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable], schema: str | pa.Schema) -> DataFrame:
     _ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(function, schema if isinstance(schema, str) else from_arrow_schema(schema))
 
 
 def map_values(

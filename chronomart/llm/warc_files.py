@@ -31,9 +31,8 @@ FIELDS = {
     "content_type": "Content-Type",
     "capture_id": "Capture-ID",
 }
-_RECORD = pa.schema(
-    {**dict.fromkeys(FIELDS, pa.string()), "payload_bytes": pa.int64(), "http_header": pa.binary(), "payload": pa.binary()}
-)
+_CONTENT = {"payload_bytes": pa.int64(), "http_header": pa.binary(), "payload": pa.binary()}
+_RECORD = pa.schema(dict.fromkeys(FIELDS, pa.string()) | _CONTENT)
 _ESCAPED_CONTROLS = {code: f"%{code:02X}" for code in (*range(32), 127)}
 
 
@@ -133,5 +132,4 @@ def read_records(spark: SparkSession, folder: str, with_payloads: bool = True) -
         return as_batches(records, _RECORD, "payload")
 
     listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    named = ", ".join(f"{column} string" for column in FIELDS)
-    return map_batches(listing.select("path"), parse, f"{named}, payload_bytes long, http_header binary, payload binary")
+    return map_batches(listing.select("path"), parse, _RECORD)

@@ -1,8 +1,6 @@
 import hashlib
 from collections import Counter
 
-import pytest
-
 from chronomart.llm.hash_index import Directory, HashIndex, exact_duplicates
 from tests.llm.support import documents, prose
 from tests.support import rows

@@ -16,7 +16,7 @@ LONG = "<br>" * 1_000_000
 
 
 def captures(spark, pages, date=MONDAY):
-    table = frame(spark, [(*page, "mine") for page in pages], page_id="bigint", url="string", html="string", date="string")
+    table = frame(spark, pages, page_id="bigint", url="string", html="string").selectExpr("*", "1 as date")
     return revisits.captures_of_pages(table.repartition(2), date)
 
 

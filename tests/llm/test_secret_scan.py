@@ -85,6 +85,6 @@ def test_odd_rows_are_scanned_and_redacted(spark, scanner):
 
 
 def test_nothing_is_learned_from_too_few_or_null_credentials(spark):
-    credentials = frame(spark, [(None, "a" * 20), ("own", None), *[("own", "b" * 20)] * 99], kind="string", value="string")
-    scanner = fit_scanner(documents(spark, []), credentials)
+    credentials = [(None, "a" * 20), ("own", None), *[("own", "b" * 20)] * 99]
+    scanner = fit_scanner(documents(spark, []), frame(spark, credentials, kind="string", value="string"))
     assert scanner.formats == [] and scanner.scan(documents(spark, [])).collect() == []
