@@ -90,7 +90,8 @@ class DimensionLoader:
             if unknown_member:
                 values = [_UNKNOWN_MEMBER.get(name) for name in self.dimension.schema]
                 history = stack([history, literal_rows(self.warehouse.spark, [values], self.dimension.schema)])
-            self._load(staged, "rebuild", partial(self.table.draft, history, last_key=last_key, has_deletions=False))
+            notes = {"last_key": last_key, "last_key_as_of": None, "has_deletions": False}
+            self._load(staged, "rebuild", partial(self.table.draft, history, **notes))
 
     def splice(self, staged: DataFrame, run: str) -> None:
         """Give every staged version its place in time, however late it comes."""
@@ -154,7 +155,7 @@ class DimensionLoader:
         last_key = max(greatest_key(damaged), self.last_key())
         record.replace(merge.repair(damaged, self.dimension, last_key))
         self.warehouse.quarantine(damaged.where("effective_date is null"), name, "repair")
-        self.table.replace(record.read(), last_key=last_key)
+        self.table.replace(record.read(), last_key=last_key, last_key_as_of=None)
         return record.read()
 
     def _histories_of(self, rows: DataFrame, scratch: str) -> DataFrame:

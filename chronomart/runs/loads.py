@@ -251,7 +251,8 @@ def warehouse_sql_tables(spark: SparkSession, data_dir: str, first_load: str = F
         catalog.register(feed)
 
     seen = []
-    for stage, through, mark in (("initial", first_load, extract.bootstrap), ("daily", last_load, extract.advance_marks)):
+    stages = [("initial", first_load, extract.bootstrap), ("daily", last_load, extract.advance_marks)]
+    for stage, through, mark in stages:
         concurrently(spark, (partial(land, feed, through) for feed in FEEDS))
         mark(catalog, warehouse, through)
         loads.catch_up(catalog, warehouse)

@@ -19,8 +19,8 @@ def quoted(text: str) -> str:
 def declare(spark: SparkSession, name: str, schema: Schema, partition_by: Iterable[str], folder: str) -> None:
     """Create an external Parquet table unless it exists. Dropping its partitions removes no files."""
     columns = ", ".join(partition_by)
-    partitioned = f"PARTITIONED BY ({columns})" if columns else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet {partitioned} LOCATION {quoted(folder)}")
+    layout = f"PARTITIONED BY ({columns})" if columns else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet {layout} LOCATION {quoted(folder)}")
 
 
 def _clause(folder: str) -> str:

@@ -68,8 +68,8 @@ class PairingStream:
         # Pairs go first: once its rows are held, the batch would bring nothing new.
         if not batch.is_in(self._pairs):
             # A header's reach spans two periods at most, so copies from other times never meet.
-            period = 2 * self.max_days + 1
-            first, last = (F.floor((day_number("header_on") + days) / period) for days in (-self.max_days, self.max_days))
+            period, landed = 2 * self.max_days + 1, day_number("header_on")
+            first, last = (F.floor((landed + days) / period) for days in (-self.max_days, self.max_days))
             headers = side(ORDERS, "header").withColumn("period", F.explode(F.sequence(first, last)))
             lines = side(LINES, "line").withColumn("period", F.floor(day_number("line_on") / period))
             joined = lines.join(headers, ["order_id", "period"])

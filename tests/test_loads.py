@@ -181,7 +181,7 @@ def test_sql_tables_follow_every_job_and_untouched_partitions_stay(spark, shop,
     def assert_current():
         for name, table in warehouse.tables().items():
             assert rows(spark.table(f"{database}.{name}"), *table.schema) == rows(table.read())
-        return set(spark.table(f"{database}.fact_sales").where("order_year = '2025'").select(F.input_file_name()).collect())
+        return set(rows(spark.table(f"{database}.fact_sales").where("order_year = '2025'"), F.input_file_name()))
 
     loads.load_day(shop, warehouse, DAY_1)
     database = Catalog.beside(warehouse).database
