@@ -168,12 +168,12 @@ class SecretScanner:
 
     def spans(self, texts: pa.Array) -> pa.ListArray:
         by_row = [[] for _ in range(len(texts))]
-        covered = defaultdict(set)
+        covered = [np.zeros(size, bool) for size in pc.binary_length(texts).to_pylist()]
         for row, kind, match in _rule_matches(texts):
             by_row[row].append((kind, *match.span(1), None))
-            covered[row].update(range(*match.span(1)))
+            covered[row][slice(*match.span(1))] = True
         for row, kind, start, end, odds in self._format_matches(texts):
-            if not covered[row].issuperset(range(start, end)):
+            if not covered[row][start:end].all():
                 by_row[row].append((f"like_{kind}", start, end, odds))
         return pa.array([sorted(found, key=lambda span: span[1]) for found in by_row], SPANS)
 
