@@ -70,15 +70,17 @@ def _load(definition: str) -> tuple[Callable[[pa.Array], pa.ListArray], int]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]):
-        for first in range(0, len(texts), 256):
-            for encoding in tokenizer.encode_batch_fast(texts[first : first + 256], add_special_tokens=False):
-                yield encoding.ids
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode_word(word: str, split=tokenizer.model.tokenize) -> list[int]:
+        """Plain letters need neither normalising nor splitting, which would cost more than the merges."""
+        return [token.id for token in split(word)] if word.isascii() and word.isalpha() else encode(word)
 
     def whole(texts: pa.Array) -> pa.ListArray:
-        return pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))
+        return pa.array(map(encode, texts.to_pylist()), pa.list_(pa.int32()))
 
-    def by_word(texts: pa.Array, known=WordEncoder(encode)) -> pa.ListArray:
+    def by_word(texts: pa.Array, known=WordEncoder(encode_word)) -> pa.ListArray:
         return expand_words(pc.ascii_split_whitespace(texts), lambda words: expand_words(_plain_forms(words), known))
 
     probe = pa.array([_PROBE])

@@ -72,7 +72,7 @@ class Transducer:
         self._is_cut[:, 0x80:0xC0] = False
         for pair in {pair for text in self._scores for pair in pairwise(text.encode())}:
             self._is_cut[pair] = False
-        self._known = WordEncoder(lambda stretches: map(self._shortest_path, stretches))
+        self._known = WordEncoder(self._shortest_path)
 
     def normalise(self, texts: pa.Array) -> pa.Array:
         """The texts as decoding will give them back."""

@@ -103,7 +103,7 @@ class WordEncoder:
     words were met early.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int = 690_000):
+    def __init__(self, encode: Callable[[str], Sequence[int]], capacity: int = 690_000):
         self._encode = encode
         self._capacity = capacity
         self._known: dict[str, bytes] = {}
@@ -115,8 +115,8 @@ class WordEncoder:
         missing = [place for place, ids in enumerate(packed) if ids is None]
         if len(self._known) + len(missing) > self._capacity:
             self._known = dict(islice(self._known.items(), self._capacity // 2))
-        for place, ids in zip(missing, self._encode([keys[place] for place in missing]), strict=True):
-            packed[place] = self._known[keys[place]] = array("i", ids).tobytes()
+        for place in missing:
+            packed[place] = self._known[keys[place]] = array("i", self._encode(keys[place])).tobytes()
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         return pa.ListArray.from_arrays(offsets_of(sizes), np.frombuffer(b"".join(packed), np.int32))
 
