@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
 from chronomart.llm.tables import with_fields
 from chronomart.llm.tasks import map_texts, map_values
@@ -33,20 +33,61 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN_PENALTY = 10
 
 
+class Normaliser:
+    """Rewrites texts to what decoding will give back: the model's character map, then its rules for spaces.
+
+    The map comes as a deterministic transducer over bytes, stored as a double-array trie. A unit holds
+    its arc's label, the offset of its successors and whether it is final; a final one leads to its output.
+    """
+
+    def __init__(self, spec: NormalizerSpec):
+        size = int.from_bytes(spec.precompiled_charsmap[:4], "little")
+        units = np.frombuffer(spec.precompiled_charsmap[4 : 4 + size], "<u4")
+        self._units, self._outputs = units.tolist(), spec.precompiled_charsmap[4 + size :]
+        self._offsets = (units >> 10 << ((units & 512) >> 6)).tolist()
+        self._trims = spec.remove_extra_whitespaces
+        self._mapped = lru_cache(maxsize=2**18)(self._rewrite)
+
+    def _rewrite(self, word: str) -> str:
+        """Follow the longest rule from each position, and copy what no rule matches."""
+        source, target, start = word.encode(), bytearray(), 0
+        while start < len(source):
+            state, end, output = self._offsets[0], start + 1, source[start : start + 1]
+            for place in range(start, len(source)):
+                unit = self._units[state := state ^ source[place]]
+                if unit & 0x800000FF != source[place]:
+                    break
+                state ^= self._offsets[state]
+                if unit & 256:
+                    first = self._units[state] & 0x7FFFFFFF
+                    end, output = place + 1, self._outputs[first : self._outputs.index(0, first)]
+            target += output
+            start = end
+        return target.decode()
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        if self._units:
+            texts = pa.array([" ".join(map(self._mapped, text.split(" "))) for text in texts.to_pylist()])
+        if self._trims:
+            texts = pc.ascii_ltrim(pc.replace_substring_regex(texts, "  +", " "), " ")
+            texts = pc.utf8_rtrim(texts, " " + SPACE_MARK)
+        return pc.replace_substring(texts, SPACE_MARK, " ")
+
+
 class Transducer:
     """A compiled unigram or BPE model with byte fallback. Inside it, spaces stand for the space mark."""
 
     def __init__(self, serialised: bytes):
         model = ModelProto.FromString(serialised)
-        trainer, self._normaliser = model.trainer_spec, model.normalizer_spec
+        trainer, self.normalise = model.trainer_spec, Normaliser(model.normalizer_spec)
+        self._adds_prefix = model.normalizer_spec.add_dummy_prefix
         if (
             trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE)
-            or not (trainer.byte_fallback and self._normaliser.escape_whitespaces)
+            or not (trainer.byte_fallback and model.normalizer_spec.escape_whitespaces)
             or trainer.treat_whitespace_as_suffix
-            or self._normaliser.precompiled_charsmap
             or any(piece.type in (Piece.USER_DEFINED, Piece.UNUSED) for piece in model.pieces)
         ):
-            raise ValueError("needs a unigram or BPE model with byte fallback, no character map and no user pieces")
+            raise ValueError("needs a unigram or BPE model with byte fallback and no user-defined pieces")
         self._is_bpe = trainer.model_type == TrainerSpec.BPE
         self._scores, self._byte_ids, surfaces = {}, {}, []
         # A state of the lexicon is the prefix read so far. Final ones hold their output and weight.
@@ -74,12 +115,6 @@ class Transducer:
             self._is_cut[pair] = False
         self._known = WordEncoder(self._shortest_path)
 
-    def normalise(self, texts: pa.Array) -> pa.Array:
-        """The texts as decoding will give them back."""
-        if self._normaliser.remove_extra_whitespaces:
-            texts = pc.utf8_rtrim(pc.ascii_ltrim(pc.replace_substring_regex(texts, "  +", " "), " "), " " + SPACE_MARK)
-        return pc.replace_substring(texts, SPACE_MARK, " ")
-
     def _stay_apart(self, before: str, piece: str) -> bool:
         """Whether merging the best pair again and again, leftmost first, ends in these two pieces."""
         parts, score = [*before, *piece], self._scores.get
@@ -130,7 +165,7 @@ class Transducer:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Shortest paths add up between cuts, so each distinct stretch between two is searched once."""
         texts = self.normalise(texts)
-        if self._normaliser.add_dummy_prefix:
+        if self._adds_prefix:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
         text_starts = offsets_of(pc.binary_length(texts).to_numpy())
         data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
@@ -145,7 +180,7 @@ class Transducer:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         spelled = pa.ListArray.from_arrays(offsets, self._surfaces.take(ids.flatten()).fill_null(b""))
-        prefix = " " if self._normaliser.add_dummy_prefix else ""
+        prefix = " " if self._adds_prefix else ""
         texts = pc.binary_join(spelled, b"").to_pylist()
         return pa.array([text.decode(errors="replace").removeprefix(prefix) for text in texts], pa.string())
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from chronomart.llm.piece_transducer import SPACE_MARK, Transducer, decode_pieces, encode_pieces
@@ -13,18 +13,23 @@ from tests.llm.support import TRICKY_TEXTS, documents, prose, vocabulary
 from tests.support import rows
 
 MODEL = "piece_bpe_32k.model"
-TEXTS = st.one_of(st.text(max_size=40), st.text(f"aeinrst  .=-\n{SPACE_MARK}", max_size=80))
+TEXTS = st.one_of(st.text(max_size=40), st.text(f"aeinrstAﬁ½\u0301  .=-\n{SPACE_MARK}", max_size=80))
 
 
 def stored_model():
     return ModelProto.FromString(Path(vocabulary(MODEL)).read_bytes())
 
 
-@pytest.fixture(scope="module", params=["as stored", "trimming", "no prefix", "unigram"])
+@pytest.fixture(scope="module", params=["as stored", "trimming", "character map", "no prefix", "unigram"])
 def both(request):
     model = stored_model()
     model.normalizer_spec.remove_extra_whitespaces = request.param == "trimming"
     model.normalizer_spec.add_dummy_prefix = request.param != "no prefix"
+    if request.param == "character map":
+        normaliser = SentencePieceNormalizer(rule_name="nmt_nfkc_cf")
+        model.normalizer_spec.ParseFromString(normaliser.serialized_normalizer_spec())
+        for rule in ("add_dummy_prefix", "remove_extra_whitespaces", "escape_whitespaces"):
+            setattr(model.normalizer_spec, rule, True)
     if request.param == "unigram":
         # The scores are made up for the test.
         model.trainer_spec.model_type, draw = TrainerSpec.UNIGRAM, random.Random(0)
