@@ -125,8 +125,12 @@ class FuzzyLines:
 
     def matches(self, left: str, right: str) -> bool:
         allowed = int((1 - self.threshold) * max(len(left), len(right)) + 1e-9)
-        return abs(len(left) - len(right)) <= allowed and (
-            _greedy_edits(left, right) <= allowed or edit_distance(left, right) <= allowed
+        if abs(len(left) - len(right)) > allowed:
+            return False
+        # Cutting equally much off both ends never adds distance, so unrelated lines fail on their first third.
+        cuts = (min(len(left), len(right)) * 2 // 3, 0)
+        return _greedy_edits(left, right) <= allowed or all(
+            edit_distance(left[: len(left) - cut], right[: len(right) - cut]) <= allowed for cut in cuts
         )
 
 

@@ -99,8 +99,8 @@ def distinct_per_row(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
 class WordEncoder:
     """Token ids for texts whose words are encoded independently, so that each is encoded once.
 
-    It remembers up to `capacity` words. When that is full the newer half goes, because frequent
-    words were met early.
+    It remembers up to `capacity` short words. When that is full the newer half goes, because
+    frequent words were met early.
     """
 
     def __init__(self, encode: Callable[[str], Sequence[int]], capacity: int = 690_000):
@@ -116,7 +116,9 @@ class WordEncoder:
         if len(self._known) + len(missing) > self._capacity:
             self._known = dict(islice(self._known.items(), self._capacity // 2))
         for place in missing:
-            packed[place] = self._known[keys[place]] = array("i", self._encode(keys[place])).tobytes()
+            packed[place] = array("i", self._encode(keys[place])).tobytes()
+            if len(keys[place]) <= _LONG_WORD:
+                self._known[keys[place]] = packed[place]
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         return pa.ListArray.from_arrays(offsets_of(sizes), np.frombuffer(b"".join(packed), np.int32))
 
