@@ -6,7 +6,7 @@ sequences. Only the very last sequence can need padding.
 """
 
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chronomart.llm.tables import Staged
-from chronomart.llm.tasks import Batches, map_batches, spans, text_slices
+from chronomart.llm.tasks import Batches, map_batches, once_per_worker, spans, text_slices
 from chronomart.llm.words import WordEncoder, constants, expand_words, offsets_of, rows_of
 from chronomart.sources.scratch import scratch_folder
 
@@ -63,9 +63,8 @@ def _plain_forms(words: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(apart), apart), " ")
 
 
-@lru_cache(maxsize=1)
 def _load(definition: str) -> tuple[Callable[[pa.Array], pa.ListArray], int]:
-    """A worker's encoder, which outlives the task, and the size of the vocabulary."""
+    """An encoder of texts, and the size of the vocabulary."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -93,7 +92,7 @@ def _as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _tokenise(definition: str, end_id: int, batches: Batches) -> Batches:
-    encode, size = _load(definition)
+    encode, size = once_per_worker(_load, definition)
     size = max(size, end_id + 1)
     directions = constants(size).view(np.int8).reshape(size, 8).T[:DIMENSIONS].astype(np.int64)
     for docs, texts in text_slices(batches):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
 from chronomart.llm.tables import with_fields
-from chronomart.llm.tasks import map_texts, map_values
+from chronomart.llm.tasks import map_texts, map_values, once_per_worker
 from chronomart.llm.words import WordEncoder, expand_words, offsets_of
 
 Piece = ModelProto.SentencePiece
@@ -185,15 +185,9 @@ class Transducer:
         return pa.array([text.decode(errors="replace").removeprefix(prefix) for text in texts], pa.string())
 
 
-@lru_cache(maxsize=1)
-def _compiled(serialised: bytes) -> Transducer:
-    """A worker's transducer, which outlives the task."""
-    return Transducer(serialised)
-
-
 def _checked_model(model_file: str) -> bytes:
     serialised = Path(model_file).read_bytes()
-    _compiled(serialised)
+    Transducer(serialised)
     return serialised
 
 
@@ -208,7 +202,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     model = _checked_model(model_file)
 
     def encode(texts: pa.Array) -> pa.StructArray:
-        transducer = _compiled(model)
+        transducer = once_per_worker(Transducer, model)
         ids = transducer.encode(texts)
         return pa.StructArray.from_arrays([ids, pc.equal(transducer.decode(ids), texts)], ["ids", "lossless"])
 
@@ -222,4 +216,8 @@ def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     character. An id outside the vocabulary is an error. Other columns and repeated rows pass through.
     """
     model = _checked_model(model_file)
-    return rows.withColumn("text", map_values(rows, F.col("ids"), lambda ids: _compiled(model).decode(ids), "string"))
+
+    def decode(ids: pa.ListArray) -> pa.Array:
+        return once_per_worker(Transducer, model).decode(ids)
+
+    return rows.withColumn("text", map_values(rows, F.col("ids"), decode, "string"))

@@ -1,16 +1,19 @@
 """Running NumPy and Arrow code in Spark tasks, a bounded amount of data at a time."""
 
+import gc
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,9 +25,40 @@ from chronomart.sources.scratch import new_folder
 SLICE_SIZE = 2**21
 
 Batches = Iterator[pa.RecordBatch]
+Built = TypeVar("Built")
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# What a worker keeps from one task to the next: by stage, and there by builder and argument.
+_kept: dict[int, dict] = {}
+
+
+def _kept_by_this_stage() -> dict:
+    """Workers outlive their stage, so what another stage kept is dropped here."""
+    stage = TaskContext.get().stageId()
+    if stage not in _kept and _kept and _kept.popitem()[1]:
+        gc.collect()
+    return _kept.setdefault(stage, {})
+
+
+def once_per_worker(build: Callable[[Hashable], Built], argument: Hashable) -> Built:
+    """`build(argument)`, shared by the tasks that a worker runs for one stage."""
+    kept = _kept_by_this_stage()
+    if (build, argument) not in kept:
+        kept[build, argument] = build(argument)
+    return kept[build, argument]
 
 
 @lru_cache(maxsize=1)
+def _prepare(spark: SparkSession) -> None:
+    """Ship the package, and make Arrow batches small unless the session has chosen their size.
+
+    Batches lie outside the executor's heap, in several copies whose buffers are never given back.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_SIZE)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors where it is not installed."""
     root = Path(__file__).parents[1]
@@ -75,8 +109,13 @@ def as_batches(rows: Iterable[dict], schema: pa.Schema, large_column: str) -> Ba
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable], schema: str | pa.Schema) -> DataFrame:
-    _ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema if isinstance(schema, str) else from_arrow_schema(schema))
+    def in_task(batches: Batches) -> Batches:
+        _kept_by_this_stage()
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(in_task, schema if isinstance(schema, str) else from_arrow_schema(schema))
 
 
 def map_values(
@@ -87,7 +126,7 @@ def map_values(
     def in_slices(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(values[span]) for span in spans(values, size)])
 
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     # Marked as nondeterministic so that a later filter does not evaluate it a second time.
     return F.arrow_udf(in_slices, kind).asNondeterministic()(column)
 
