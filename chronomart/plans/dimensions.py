@@ -40,6 +40,7 @@ class DimensionLoader:
         self.dimension = dimension
         self.table = warehouse.dimension(dimension)
         self._identity = [dimension.key, "effective_date"]
+        self._measured: tuple[list[str], int] = [], 0
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -52,7 +53,9 @@ class DimensionLoader:
         state = self.table.state()
         noted = state.notes.get("last_key", 0)
         is_current = not state.folders or state.notes.get("last_key_as_of") == state.number
-        return noted if is_current else max(noted, greatest_key(self.read()))
+        if not is_current and self._measured[0] != state.folders:
+            self._measured = state.folders, greatest_key(self.read())
+        return noted if is_current else max(noted, self._measured[1])
 
     def merged(self, staged: DataFrame, scratch: str, on_change: bool = False) -> DataFrame:
         """The versions that merging `staged` closes and opens. Other members take no part."""

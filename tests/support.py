@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
+import json
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -75,16 +77,25 @@ def files_read(result) -> int:
 
 @contextmanager
 def rows_moved(spark):
-    """Counts the rows that the block's tasks `read` from files and `shuffled`."""
+    """Counts the rows that the block's tasks `read` from files and `shuffled`, from an event log."""
     context, moved = spark.sparkContext._jsc.sc(), {"read": 0, "shuffled": 0}
-    first = context.dagScheduler().nextJobId()
-    yield moved
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
-    for stage in {stage for job in jobs if job for stage in job.stageIds}:
-        figures = context.statusStore().lastStageAttempt(stage)
-        moved["read"] += figures.inputRecords()
-        moved["shuffled"] += figures.shuffleWriteRecords()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        location, no_attempt = spark._jvm.java.net.URI(Path(folder).as_uri()), spark._jvm.scala.Option.empty()
+        log = spark._jvm.org.apache.spark.scheduler.EventLoggingListener("log", no_attempt, location, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield moved
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "log").read_text().splitlines())
+        for task in (event["Task Metrics"] for event in events if "Task Metrics" in event):
+            moved["read"] += task["Input Metrics"]["Records Read"]
+            moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
 def run_sql(folder: str, statement: str):

@@ -99,7 +99,7 @@ def test_a_batch_of_new_orders_and_changes_reads_no_old_lines(site, warehouse):
     site.land(LINES, (5_000, 1, 1, 1.0, DAY_2))
     with rows_moved(warehouse.spark) as moved:
         site.run(stream)
-    assert moved["read"] < 200 and stream.read().count() == 3_001
+    assert 0 < moved["read"] < 200 and stream.read().count() == 3_001
 
 
 def test_an_alert_is_raised_once_against_the_price_from_before_the_stop(site, warehouse):
