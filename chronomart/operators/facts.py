@@ -1,7 +1,8 @@
 """From staged headers and lines to fact rows that point at dimension versions."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from chronomart.operators.history import spans
 from chronomart.operators.rows import keep_greatest, stack
 from chronomart.operators.skew import has_hot_key, skew_join
 from chronomart.operators.timeline import Timelines
+from chronomart.session import concurrently
 
 Histories = Mapping[Dimension, DataFrame]
 
@@ -58,15 +60,10 @@ def order_lines(
     return lines.join(_as_headers(orders), "order_id", how)
 
 
-def with_version(
-    rows: DataFrame,
-    history: DataFrame,
-    dimension: Dimension,
-    unmatched: Unmatched = Unmatched.DROP,
-    scratch: str | None = None,
-    at: str = "order_date",
-) -> DataFrame:
-    """Add the surrogate key and start of the version valid `at`, be it closed or active."""
+def version_lookup(
+    history: DataFrame, dimension: Dimension, unmatched: Unmatched, scratch: str | None, at: str = "order_date"
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds the surrogate key and start of the version valid `at`, be it closed or active."""
     pointer = [
         F.col("surrogate_key").alias(dimension.fact_key),
         F.col("effective_date").alias(dimension.fact_effective),
@@ -81,8 +78,8 @@ def with_version(
         versions = stack([versions, before_first])
     timelines = Timelines.measured(history, dimension.key, scratch)
     if unmatched is Unmatched.UNKNOWN_MEMBER:
-        return timelines.look_up(rows, versions, at, "left").fillna({dimension.fact_key: UNKNOWN_KEY})
-    return timelines.look_up(rows, versions, at)
+        return lambda rows: timelines.look_up(rows, versions, at, "left").fillna({dimension.fact_key: UNKNOWN_KEY})
+    return lambda rows: timelines.look_up(rows, versions, at)
 
 
 def as_facts(sales: DataFrame) -> DataFrame:
@@ -106,23 +103,28 @@ def build_facts(
 
     Customers are looked up once per order, before the headers are spread over the lines.
     """
-    orders = with_version(latest_orders(staged_orders), histories[CUSTOMER], CUSTOMER, unmatched, scratch)
-    lines = order_lines(staged_lines, orders)
-    return as_facts(with_version(lines, histories[PRODUCT], PRODUCT, unmatched, scratch))
+
+    def with_customers() -> DataFrame:
+        look_up = version_lookup(histories[CUSTOMER], CUSTOMER, unmatched, scratch)
+        return order_lines(staged_lines, look_up(latest_orders(staged_orders)))
+
+    steps = [with_customers, partial(version_lookup, histories[PRODUCT], PRODUCT, unmatched, scratch)]
+    lines, with_products = concurrently(staged_lines.sparkSession, steps)
+    return as_facts(with_products(lines))
 
 
 def keyed_again(sales: DataFrame, histories: Histories, unmatched: Unmatched, scratch: str) -> DataFrame:
     """Facts, or lines with their headers, as facts that point at the versions of `histories`."""
     for dimension, history in histories.items():
         unkeyed = sales.drop(dimension.fact_key, dimension.fact_effective)
-        sales = with_version(unkeyed, history, dimension, unmatched, scratch)
+        sales = version_lookup(history, dimension, unmatched, scratch)(unkeyed)
     return as_facts(sales)
 
 
 def _with_version_as_loaded(
     rows: DataFrame, history: DataFrame, dimension: Dimension, since: str, unmatched: Unmatched, scratch: str
 ) -> DataFrame:
-    """`with_version`, blind to the versions that were opened after each row's own load date.
+    """A `version_lookup` that is blind to the versions that were opened after each row's own load date.
 
     Daily loads only ever add versions at the end of a history. So the first version opened after
     a day marks how far that day could see, and later order times are looked up just before it.
@@ -138,7 +140,7 @@ def _with_version_as_loaded(
     numbered = rows.withColumn("_day", day_number("load_date"))
     seen = Timelines.measured(history, key, scratch).look_up(numbered, horizons, "_day", "left")
     seen = seen.withColumn("_seen_at", F.expr("if(order_date >= _unseen_from, _unseen_from - 1, order_date)"))
-    found = with_version(seen, history, dimension, unmatched, scratch, at="_seen_at")
+    found = version_lookup(history, dimension, unmatched, scratch, at="_seen_at")(seen)
     # A first version stands in for earlier times only once it has been loaded.
     is_seen = f"nvl({dimension.fact_effective} < _unseen_from, true)"
     return found.where(is_seen).drop("_day", "_unseen_from", "_seen_at")

@@ -1,6 +1,7 @@
 """Jobs that change a stored dimension. Each publishes its result in one step or not at all."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -63,14 +64,14 @@ class DimensionLoader:
         current = stack([history.where("is_active"), *self._deletions(history)])
         return merge.merge(current, staged, self.dimension, self.last_key(), on_change)
 
-    def draft_merge(self, staged: DataFrame, on_change: bool = False) -> State:
+    def draft_merge(self, staged: DataFrame, on_change: bool = False, gather: bool = True) -> State:
         """Write the state after a merge without publishing it."""
-        return self._draft(lambda scratch: self.merged(staged, scratch, on_change))
+        return self._draft(lambda scratch: self.merged(staged, scratch, on_change), gather=gather)
 
     def merge_day(self, staged: DataFrame, load_date: str, on_change: bool = False) -> None:
         """Merge one load date. On an empty dimension this is the initial load."""
         batch = staged.where(F.col("load_date") == load_date)
-        self._load(batch, load_date, partial(self.draft_merge, batch, on_change))
+        self._load(batch, load_date, partial(self.draft_merge, batch, on_change, gather=False))
 
     def merge_backlog(self, staged: DataFrame, run: str = "backlog") -> None:
         """Merge any number of load dates in one pass, as if each were merged in turn."""
@@ -98,7 +99,9 @@ class DimensionLoader:
 
     def splice(self, staged: DataFrame, run: str) -> None:
         """Give every staged version its place in time, however late it comes."""
-        self._load(staged, run, partial(self._draft, partial(self._spliced, dated(staged, self.dimension))))
+        changes = partial(self._spliced, dated(staged, self.dimension))
+        # A later copy of a stored version moves it to another load date.
+        self._load(staged, run, partial(self._draft, changes, lambda rows: rows.drop("load_date")))
 
     def splice_skipped(self, staged: DataFrame, on_change: bool = False) -> None:
         """Insert the versions that daily merges passed over; `on_change`, only those that change something."""
@@ -144,7 +147,7 @@ class DimensionLoader:
             timelines = Timelines.measured(history, self.dimension.key, scratch)
             return merge.without_loads_after(history, load_date, timelines, *self._deletions(history))
 
-        self.table.publish(self._draft(reopened, undone))
+        self.table.publish(self._draft(reopened, undone.unionByName))
 
     def adopt(self, damaged: DataFrame) -> DataFrame:
         """Replace the dimension by a repair of another loader's damaged one.
@@ -177,16 +180,27 @@ class DimensionLoader:
         timelines = Timelines.measured(stack([history.select(key), states.select(key)]), key, scratch)
         return merge.splice(history, states, self.dimension, timelines, self.last_key(), *self._deletions(history))
 
-    def _draft(self, changes: Callable[[str], DataFrame], removed: DataFrame | None = None, **notes) -> State:
-        """Write the state with the versions that `changes` gives for a scratch folder, less those `removed`."""
-        state = self.table.state()
+    def _draft(
+        self,
+        changes: Callable[[str], DataFrame],
+        replaced: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        gather: bool = True,
+        **notes,
+    ) -> State:
+        """Write the state with the versions that `changes` gives for a scratch folder.
+
+        `replaced` turns those into the stored versions that go, with their `load_date` if it is known.
+        """
+        state, last_key = self.table.state(), self.last_key()
         with scratch_folder(self.warehouse.spark) as scratch:
             if not state.folders:
-                return self.table.draft(changes(scratch), **notes)
+                return self.table.draft(changes(scratch), gather, **notes)
             rows = materialize(changes(scratch), scratch)
-            keys = (rows if removed is None else stack([rows, removed])).select(*self._identity)
-            notes |= {"last_key": max(self.last_key(), greatest_key(rows)), "last_key_as_of": state.number + 1}
-            return self.table.draft_upsert(rows, keys, **notes)
+            going = replaced(rows)
+            keys = going.select(*self._identity, *{"load_date"}.intersection(going.columns))
+            steps = [partial(self.table.draft_upsert, rows, keys, **notes), partial(greatest_key, rows)]
+            draft, greatest = concurrently(self.warehouse.spark, steps)
+        return replace(draft, notes=draft.notes | {"last_key": max(last_key, greatest), "last_key_as_of": draft.number})
 
     def _load(self, staged: DataFrame, run: str, draft: Callable[[], State]) -> None:
         set_aside = partial(self.warehouse.quarantine, undated(staged, self.dimension), self.dimension.feed.name, run)

@@ -108,7 +108,7 @@ def load_day(staging: Staging, warehouse: Warehouse, load_date: str, on_change:
         histories = {dimension: rows.where(in_reach) for dimension, rows in histories.items()}
     with scratch_folder(warehouse.spark) as scratch:
         facts = build_facts(orders, lines, histories, rules.unmatched, scratch)
-        warehouse.fact.upsert(facts, LINES.key, loaded=sorted({*loaded_dates(warehouse), load_date}))
+        warehouse.fact.upsert(facts, LINES.key, gather=False, loaded=sorted({*loaded_dates(warehouse), load_date}))
 
 
 def catch_up(staging: Staging, warehouse: Warehouse) -> list[str]:

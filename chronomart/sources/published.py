@@ -10,6 +10,7 @@ the files in a folder.
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -92,6 +93,8 @@ class PublishedTable:
         self.schema = schema
         self.layout = layout
         self._files = Files(spark, path)
+        # Folders never change, so Spark need not list the same ones twice.
+        self._listed = lru_cache(maxsize=1)(self._scan)
 
     def state(self) -> State:
         """The latest published state; number 0 if there is none."""
@@ -105,28 +108,31 @@ class PublishedTable:
 
     def read(self, wanted: Callable[[Partition], bool] = lambda partition: True) -> DataFrame:
         """The rows now published in the `wanted` partitions. Later changes do not affect the result."""
-        return self._scan([folder for folder in self.state().folders if wanted(partition_of(folder))])
+        return self._listed(tuple(sorted(folder for folder in self.state().folders if wanted(partition_of(folder)))))
 
-    def draft(self, rows: DataFrame, **notes) -> State:
-        """Write the state in which `rows` replace the table."""
-        state = self.state()
-        return state.followed_by(self._write(self._gathered(rows)), state.folders, notes)
+    def draft(self, rows: DataFrame, gather: bool = True, **notes) -> State:
+        """Write the state in which `rows` replace the table.
+
+        Rows that fall in only a few folders need not `gather` by folder first, which saves a shuffle.
+        """
+        state, placed = self.state(), self._gathered(rows) if gather else self._placed(rows)
+        return state.followed_by(self._write(placed), state.folders, notes)
 
     def draft_upsert(self, rows: DataFrame, keys: DataFrame, **notes) -> State:
         """Write the state in which `rows` replace the rows with `keys`. Both are read several times.
 
         Only folders that lose a row are rewritten, and whole partitions that gain one. Their other
-        rows are copied over without a shuffle if `keys` is small enough to broadcast.
+        rows are copied over without a shuffle if `keys` is small enough to broadcast. Keys that name
+        their whole partitions save the search for them.
         """
         state = self.state()
-        stored = self._scan(state.folders, "regexp_replace(_metadata.file_path, '/[^/]*$', '') as _folder")
-        holders = with_keys(stored, keys).select("_folder").distinct()
-        retired = {_relative(unquote(row[0])) for row in holders.collect()}
-        if self.layout.whole:
-            values = (f"string({sql}) as {name}" for name, sql in self.layout.levels.items())
-            gaining = [row.asDict() for row in rows.selectExpr(*values).distinct().collect()]
-            retired.update(folder for folder in state.folders if partition_of(folder) in gaining)
-        others = skew_join(self._scan(sorted(retired)), keys, keys.columns, "left_anti")
+        if not self.layout.whole:
+            retired = self._folders_holding(keys, state)
+        elif set(self.layout.levels) <= set(keys.columns):
+            retired = self._folders_for(stack([rows, keys]), state)
+        else:
+            retired = self._folders_holding(keys, state) | self._folders_for(rows, state)
+        others = skew_join(self._listed(tuple(sorted(retired))), keys, keys.columns, "left_anti")
         return state.followed_by(self._write(stack([self._gathered(rows), self._placed(others)])), retired, notes)
 
     def publish(self, state: State) -> None:
@@ -139,9 +145,9 @@ class PublishedTable:
         """Publish `notes` with the rows as they are."""
         self.publish(self.state().followed_by([], [], notes))
 
-    def replace(self, rows: DataFrame, **notes) -> None:
+    def replace(self, rows: DataFrame, gather: bool = True, **notes) -> None:
         """Draft and publish in one go."""
-        self.publish(self.draft(rows, **notes))
+        self.publish(self.draft(rows, gather, **notes))
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add `rows` in new folders, which a table of whole partitions does not allow."""
@@ -149,10 +155,12 @@ class PublishedTable:
             raise ValueError(f"{self.path} keeps each partition in one folder; use upsert")
         self.publish(self.state().followed_by(self._write(self._gathered(rows)), [], notes))
 
-    def upsert(self, rows: DataFrame, on: Sequence[str], replacing: DataFrame | None = None, **notes) -> None:
+    def upsert(
+        self, rows: DataFrame, on: Sequence[str], replacing: DataFrame | None = None, gather: bool = True, **notes
+    ) -> None:
         """Add `rows` in place of the stored rows with their keys, or with the keys `replacing`."""
         if not self.state().folders:
-            return self.replace(rows, **notes)
+            return self.replace(rows, gather, **notes)
         with scratch_folder(self.spark) as scratch:
             rows = materialize(rows.select(*self.schema), scratch)
             keys = (rows if replacing is None else replacing).select(*on)
@@ -167,6 +175,15 @@ class PublishedTable:
         used = set(self.state().folders)
         return [path for path in self._folders_of("*") if _relative(path) not in used]
 
+    def _folders_holding(self, keys: DataFrame, state: State) -> set[str]:
+        stored = self._scan(state.folders, "_metadata.file_path")
+        holders = with_keys(stored, keys).select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct()
+        return {_relative(unquote(folder)) for (folder,) in holders.collect()}
+
+    def _folders_for(self, rows: DataFrame, state: State) -> set[str]:
+        partitions = set(rows.selectExpr(*map("string({})".format, self.layout.levels.values())).distinct().collect())
+        return {folder for folder in state.folders if tuple(partition_of(folder).values()) in partitions}
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         typed = rows.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in self.schema.items()))
         derived = (f"{sql} as {name}" for name, sql in self.layout.levels.items() if name not in self.schema)

@@ -70,10 +70,10 @@ class Warehouse:
         self.spark = spark
         self.root = Files(spark, root).absolute(root)
         fact = _NamedTable(self, FACT, FACT_SCHEMA, Layout.by("order_year", "load_date"))
-        self._tables = {
-            each.name: _NamedTable(self, each.name, each.schema, Layout.by("load_date", order=["is_active"]), fact)
-            for each in DIMENSIONS
-        }
+        self._tables: dict[str, PublishedTable] = {}
+        for dimension in DIMENSIONS:
+            layout = Layout.by("load_date", order=["is_active", dimension.key])
+            self._tables[dimension.name] = _NamedTable(self, dimension.name, dimension.schema, layout, fact)
         self._tables |= {FACT: fact, TRACKING: _NamedTable(self, TRACKING, TRACKING_SCHEMA, Layout())}
 
     @classmethod
