@@ -14,6 +14,7 @@ those that verifying every candidate pair would give, but are found in four chea
 
 from collections.abc import Callable
 from functools import lru_cache, partial
+from itertools import islice
 from typing import Any, Protocol
 
 import numpy as np
@@ -24,12 +25,15 @@ from pyspark.sql import functions as F
 from chronomart.llm.grouping import LINKS, roots
 from chronomart.llm.tables import Staged
 from chronomart.llm.tasks import Batches, map_batches, map_groups, spans
+from chronomart.llm.words import mix
 from chronomart.operators.skew import skew_join
 
 # A band's value fills the low bits of its bucket, and the band's number those above.
 BAND_BITS = 56
 MAX_BANDS = 2 ** (63 - BAND_BITS)
 TILE_SIDE = 256
+_ITEMS_PER_SHARE = 25_000
+_ENTRY = np.dtype([("bucket", "i8"), ("leader", "i8"), ("is_shared", "?")])
 
 
 class Similarity(Protocol):
@@ -61,16 +65,21 @@ def similar_groups(
     `texts_of` turns a table of distinct `id` into one of `id` and `text`. The result reads `scratch`.
     """
     sizes = items.groupBy("digest", "buckets").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    distinct = Staged(sizes, scratch).rows
-    signatures = distinct.select("id", "buckets")
+    distinct = Staged(sizes, scratch)
+    followers = Staged(_bucket_followers(distinct, scratch), scratch).rows
+
+    def as_lookup(ids: DataFrame) -> DataFrame:
+        return Staged(ids.toDF("id").distinct(), scratch).for_lookup()
 
     def fetch(ids: DataFrame) -> DataFrame:
-        return Staged(texts_of(ids.toDF("id").distinct()).distinct(), scratch).rows
+        return Staged(texts_of(as_lookup(ids)).distinct(), scratch).rows
 
-    followers = Staged(_bucket_followers(signatures), scratch).rows
+    either = F.explode(F.array("id", "leader"))
+    sharing = distinct.rows.join(as_lookup(followers.select(either)), "id")
+    signatures = Staged(sharing.select("id", "buckets"), scratch).rows
     pairs = Staged(_close_to_leader(followers, signatures, similarity), scratch).rows
-    texts = fetch(pairs.select(F.explode(F.array("id", "leader"))))
-    groups = roots(_copy_links(items, distinct).union(_leader_links(pairs, texts, similarity)), scratch)
+    texts = fetch(pairs.select(either))
+    groups = roots(_copy_links(items, distinct.rows).union(_leader_links(pairs, texts, similarity)), scratch)
 
     tiles = _open_tiles(followers, groups, signatures)
     screened = map_groups(tiles, _TILE, partial(_in_doubt, similarity), tiles.schema.toDDL())
@@ -89,12 +98,43 @@ def _copy_links(items: DataFrame, distinct: DataFrame) -> DataFrame:
     return copies.where("node != parent").select("node", "parent")
 
 
-def _bucket_followers(signatures: DataFrame) -> DataFrame:
+def _one_per_bucket(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries merged by bucket, and the hashes of their buckets, by which they are sorted."""
+    hashes = mix(entries["bucket"].view(np.uint64))
+    order = np.argsort(hashes)
+    hashes, entries = hashes[order], entries.take(order)
+    firsts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    merged = entries.take(firsts)
+    merged["leader"] = np.minimum.reduceat(entries["leader"], firsts)
+    merged["is_shared"] |= np.diff(firsts, append=len(entries)) > 1
+    return merged, hashes[firsts]
+
+
+def _deal_entries(shares: int, batches: Batches) -> Batches:
+    """Most buckets have a single member, so their entries travel packed and not as a row each."""
+    while several := list(islice(batches, 4)):
+        batch = pa.concat_batches(several)
+        buckets = batch["buckets"].flatten().to_numpy()
+        entries = np.zeros(len(buckets), _ENTRY)
+        entries["bucket"], entries["leader"] = buckets, np.repeat(batch["id"], len(buckets) // len(batch))
+        entries, hashes = _one_per_bucket(entries)
+        numbers, firsts = np.unique((hashes >> 32).view(np.int64) * shares >> 32, return_index=True)
+        yield pa.record_batch({"share": numbers, "entries": [part.tobytes() for part in np.split(entries, firsts[1:])]})
+
+
+def _leaders(share: pa.RecordBatch) -> pa.RecordBatch:
+    entries, _ = _one_per_bucket(np.frombuffer(b"".join(share["entries"].to_pylist()), _ENTRY))
+    return pa.record_batch({name: entries[name][entries["is_shared"]] for name in ("bucket", "leader")})
+
+
+def _bucket_followers(distinct: Staged, scratch: str) -> DataFrame:
     """`(bucket, id, leader)` for every member of a bucket but the least, which is its leader."""
+    signatures = distinct.rows.select("id", "buckets")
+    deal = partial(_deal_entries, 1 + distinct.count // _ITEMS_PER_SHARE)
+    dealt = map_batches(signatures, deal, "share long, entries binary")
+    leaders = Staged(map_groups(dealt, ["share"], _leaders, "bucket long, leader long"), scratch)
     members = signatures.select(F.explode("buckets").alias("bucket"), "id")
-    shared = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("members"))
-    leaders = shared.where("members > 1").drop("members")
-    return skew_join(members, leaders, "bucket").where("id != leader")
+    return members.join(leaders.for_lookup(), "bucket").where("id != leader")
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:

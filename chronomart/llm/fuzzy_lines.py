@@ -9,6 +9,7 @@ The words' votes are heavy-tailed, as in Li et al., "Sign Cauchy Projections and
 (2013). A small edit then flips about half as many bits as with votes of plus or minus one.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
@@ -26,7 +27,7 @@ from chronomart.operators.skew import skew_join
 from chronomart.sources.scratch import scratch_folder
 
 _SIGNS_TO_SPACES = bytes(code if ALPHANUMERIC[code] else ord(" ") for code in range(256))
-_VOTE_ROWS = 2**20
+_VOTE_ROWS = 2**18
 _LOUDEST_VOTE = 511
 
 
@@ -38,6 +39,18 @@ def _vote_table(bits: int, seed: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(np.where(draws & 1, magnitudes, -magnitudes).astype(np.int16), bits)
 
 
+def _sums(vectors_at: Callable[[np.ndarray], np.ndarray], offsets: np.ndarray) -> np.ndarray:
+    """The sum of the vectors between each two offsets. All sums advance together, the longest first."""
+    sizes = np.diff(offsets)
+    order = np.argsort(-sizes)
+    starts = offsets[order]
+    sums = vectors_at(starts)
+    for place in range(1, sizes.max()):
+        unfinished = np.count_nonzero(sizes > place)
+        sums[:unfinished] += vectors_at(starts[:unfinished] + place)
+    return sums[np.argsort(order)]
+
+
 def edit_distance(left: str, right: str) -> int:
     """Levenshtein distance by Myers's bit-vector algorithm, with a column of the table per number."""
     places: dict[str, int] = {}
@@ -106,15 +119,10 @@ class FuzzyLines:
 
     def fingerprints(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The blocks of each row's SimHash: for every bit, the sign of its features' summed votes."""
-        # Rows are cut into runs whose sums fit 16 bits. All runs then advance together, longest first.
-        runs = np.union1d(offsets[:-1], np.arange(0, len(features), 2**15 // (_LOUDEST_VOTE + 1)))
-        sizes = np.diff(runs, append=len(features))
-        order = np.argsort(-sizes)
-        starts, tallies = runs[order], np.zeros((len(runs), self.blocks * self.block_bits), np.int16)
-        for place in range(sizes.max()):
-            unfinished = np.count_nonzero(sizes > place)
-            tallies[:unfinished] += self.votes(features[starts[:unfinished] + place])
-        totals = np.add.reduceat(tallies[np.argsort(order)], np.searchsorted(runs, offsets[:-1]), dtype=np.int32)
+        # Rows are cut into runs whose sums fit 16 bits.
+        runs = np.union1d(offsets, np.arange(0, len(features), 2**15 // (_LOUDEST_VOTE + 1)))
+        tallies = _sums(lambda places: self.votes(features[places]), runs).astype(np.int32)
+        totals = _sums(lambda places: tallies[places], np.searchsorted(runs, offsets))
         bits = np.zeros((len(totals), self.blocks, 64), bool)
         bits[:, :, : self.block_bits] = totals.reshape(len(totals), self.blocks, -1) > 0
         return np.packbits(bits, bitorder="little").view("<u8").reshape(-1, self.blocks)
@@ -179,7 +187,7 @@ def _repeats(docs: DataFrame, similarity: FuzzyLines, scratch: str) -> DataFrame
     places = lines.select("id", "doc_id", "text_hash", "line")
 
     def texts_of(ids: DataFrame) -> DataFrame:
-        chosen = places.join(ids, "id").groupBy("doc_id", "text_hash")
+        chosen = places.join(ids, "id", "left_semi").groupBy("doc_id", "text_hash")
         wanted = Staged(chosen.agg(F.collect_list(F.struct("id", "line")).alias("wanted")), scratch)
         return map_batches(
             texts.join(wanted.for_lookup(), ["doc_id", "text_hash"]), _pick_lines, "id long, text string"
@@ -187,7 +195,7 @@ def _repeats(docs: DataFrame, similarity: FuzzyLines, scratch: str) -> DataFrame
 
     followers = similar_groups(lines, texts_of, similarity, scratch)
     members = followers.union(followers.selectExpr("group_id as id", "group_id").distinct())
-    grouped = Staged(places.join(members, "id"), scratch).rows
+    grouped = Staged(places.join(Staged(members, scratch).for_lookup(), "id"), scratch).rows
     place = F.struct("doc_id", "text_hash", "line")
     firsts = grouped.groupBy("group_id").agg(F.min(place).alias("kept"))
     return skew_join(grouped, firsts, "group_id").where(place != F.col("kept"))

@@ -129,7 +129,7 @@ def near_duplicates(docs: DataFrame, similarity: MinMaxHash = MinMaxHash()) -> D
         items = Staged(sketched.select("id", "digest", "sketch.*"), scratch).rows
 
         def texts_of(ids: DataFrame) -> DataFrame:
-            return texts.join(Staged(ids, scratch).for_lookup(), "id", "left_semi").where("text is not null")
+            return texts.join(ids, "id", "left_semi").where("text is not null")
 
         groups = similar_groups(items.where("n_shingles > 0 and id is not null"), texts_of, similarity, scratch)
         verdicts = items.join(groups, "id", "left").selectExpr(
