@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from chronomart.llm.grouping import LINKS, roots
 from chronomart.llm.tables import Staged
 from chronomart.llm.tasks import Batches, map_batches, map_groups, spans
-from chronomart.llm.words import mix
+from chronomart.llm.words import as_binary, mix
 from chronomart.operators.skew import skew_join
 
 # A band's value fills the low bits of its bucket, and the band's number those above.
@@ -49,11 +49,20 @@ class Similarity(Protocol):
     def matches(self, left: Any, right: Any) -> bool: ...
 
 
-def as_buckets(bands: np.ndarray) -> pa.ListArray:
-    """Rows of unsigned band values as lists of buckets."""
+def as_buckets(bands: np.ndarray) -> pa.Array:
+    """Rows of unsigned band values as binary values of 64-bit buckets."""
     rows, count = bands.shape
     buckets = bands | (np.arange(count, dtype=np.uint64) << BAND_BITS)
-    return pa.ListArray.from_arrays(np.arange(rows + 1) * count, buckets.ravel().view(np.int64))
+    return as_binary(buckets.ravel(), np.arange(rows + 1) * count)
+
+
+def _bucket_rows(packed: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), np.int64).reshape(len(packed), -1)
+
+
+def _members(items: pa.RecordBatch) -> pa.RecordBatch:
+    buckets = _bucket_rows(items["buckets"])
+    return pa.record_batch({"bucket": buckets.ravel(), "id": np.repeat(items["id"], buckets.shape[1])})
 
 
 def similar_groups(
@@ -113,10 +122,9 @@ def _one_per_bucket(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _deal_entries(shares: int, batches: Batches) -> Batches:
     """Most buckets have a single member, so their entries travel packed and not as a row each."""
     while several := list(islice(batches, 4)):
-        batch = pa.concat_batches(several)
-        buckets = batch["buckets"].flatten().to_numpy()
-        entries = np.zeros(len(buckets), _ENTRY)
-        entries["bucket"], entries["leader"] = buckets, np.repeat(batch["id"], len(buckets) // len(batch))
+        members = _members(pa.concat_batches(several))
+        entries = np.zeros(len(members), _ENTRY)
+        entries["bucket"], entries["leader"] = members["bucket"], members["id"]
         entries, hashes = _one_per_bucket(entries)
         numbers, firsts = np.unique((hashes >> 32).view(np.int64) * shares >> 32, return_index=True)
         yield pa.record_batch({"share": numbers, "entries": [part.tobytes() for part in np.split(entries, firsts[1:])]})
@@ -133,7 +141,7 @@ def _bucket_followers(distinct: Staged, scratch: str) -> DataFrame:
     deal = partial(_deal_entries, 1 + distinct.count // _ITEMS_PER_SHARE)
     dealt = map_batches(signatures, deal, "share long, entries binary")
     leaders = Staged(map_groups(dealt, ["share"], _leaders, "bucket long, leader long"), scratch)
-    members = signatures.select(F.explode("buckets").alias("bucket"), "id")
+    members = map_batches(signatures, partial(map, _members), "bucket long, id long")
     return members.join(leaders.for_lookup(), "bucket").where("id != leader")
 
 
@@ -143,10 +151,13 @@ def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
 
 
 def _close_to_leader(followers: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
+    def close_ones(batches: Batches) -> Batches:
+        for batch in batches:
+            differing = np.bitwise_count(_bucket_rows(batch["buckets"]) ^ _bucket_rows(batch["leader_buckets"]))
+            yield batch.select(["id", "leader"]).filter(differing.sum(axis=1) <= similarity.max_distance)
+
     pairs = _with_both(followers.select("id", "leader").distinct(), signatures, "buckets")
-    differing = F.zip_with("buckets", "leader_buckets", lambda own, other: F.bit_count(own.bitwiseXOR(other)))
-    distance = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
-    return pairs.where(distance <= similarity.max_distance).select("id", "leader")
+    return map_batches(pairs, close_ones, "id long, leader long")
 
 
 def _leader_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -196,7 +207,7 @@ def _open_tiles(followers: DataFrame, groups: Staged, signatures: DataFrame) ->
 
 def _candidates(similarity: Similarity, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the unconnected candidate pairs that this tile answers for, closest first."""
-    buckets = tile["buckets"].flatten().to_numpy().reshape(len(tile), -1)
+    buckets = _bucket_rows(tile["buckets"])
     strips, groups = tile["strip"].to_numpy(), tile["group_id"].to_numpy()
     bucket, row, column = (tile[key][0].as_py() for key in _TILE)
     left, right = np.flatnonzero(strips == row), np.flatnonzero(strips == column)

@@ -181,7 +181,7 @@ def _repeats(docs: DataFrame, similarity: FuzzyLines, scratch: str) -> DataFrame
     sketched = map_batches(
         texts.where("doc_id is not null"),
         partial(_sketch_lines, similarity),
-        "doc_id long, text_hash int, line int, digest long, buckets array<long>",
+        "doc_id long, text_hash int, line int, digest long, buckets binary",
     )
     lines = Staged(sketched.withColumn("id", F.monotonically_increasing_id()), scratch).rows
     places = lines.select("id", "doc_id", "text_hash", "line")

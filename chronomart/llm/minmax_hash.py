@@ -122,7 +122,7 @@ def near_duplicates(docs: DataFrame, similarity: MinMaxHash = MinMaxHash()) -> D
     A row with a null `doc_id` links with nothing, has a null component and is kept. Columns other
     than `doc_id` and `text` are ignored, and an empty table gives an empty result.
     """
-    sketch = map_texts(docs, similarity.sketch, "n_shingles long, buckets array<long>")
+    sketch = map_texts(docs, similarity.sketch, "n_shingles long, buckets binary")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     sketched = texts.select("id", F.unhex(F.sha2("text", 256)).alias("digest"), sketch.alias("sketch"))
     with scratch_folder(docs.sparkSession) as scratch:

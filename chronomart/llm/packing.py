@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from chronomart.llm.tables import Staged
 from chronomart.llm.tasks import Batches, map_batches, once_per_worker, spans, text_slices
-from chronomart.llm.words import WordEncoder, constants, expand_words, offsets_of, rows_of
+from chronomart.llm.words import WordEncoder, as_binary, constants, expand_words, offsets_of, rows_of
 from chronomart.sources.scratch import scratch_folder
 
 DIMENSIONS = 6
@@ -86,11 +86,6 @@ def _load(definition: str) -> tuple[Callable[[pa.Array], pa.ListArray], int]:
     return by_word if by_word(probe) == whole(probe) else whole, tokenizer.get_vocab_size()
 
 
-def _as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer((offsets * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
 def _tokenise(definition: str, end_id: int, batches: Batches) -> Batches:
     encode, size = once_per_worker(_load, definition)
     size = max(size, end_id + 1)
@@ -105,7 +100,7 @@ def _tokenise(definition: str, end_id: int, batches: Batches) -> Batches:
                 "doc_id": docs["doc_id"],
                 "curve_key": _curve_keys(ids, offsets, directions),
                 "doc_tokens": np.diff(offsets),
-                "ids": _as_binary(ids, offsets),
+                "ids": as_binary(ids, offsets),
             }
         )
 
@@ -150,7 +145,7 @@ def _cut(length: int, batches: Batches) -> Batches:
                 "sequence_id": sequences,
                 "offset": starts % length,
                 "curve_key": docs["curve_key"].take(owners),
-                "ids": _as_binary(ids, offsets_of(lengths)),
+                "ids": as_binary(ids, offsets_of(lengths)),
             }
         )
 

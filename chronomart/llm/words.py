@@ -48,6 +48,12 @@ def rows_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def as_binary(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each row's numbers as one binary value, which Spark stores and moves much faster than a list."""
+    buffers = [None, pa.py_buffer((offsets * numbers.itemsize).astype(np.int32)), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def fold_case(texts: pa.Array) -> pa.Array:
     """Lower case, with a space for each sign outside ASCII, so that `ALPHANUMERIC` finds the words."""
     return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pN\pM]", " ")
