@@ -75,26 +75,19 @@ def similar_groups(
     """
     sizes = items.groupBy("digest", "buckets").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     distinct = Staged(sizes, scratch)
-    followers = Staged(_bucket_followers(distinct, scratch), scratch).rows
-
-    def as_lookup(ids: DataFrame) -> DataFrame:
-        return Staged(ids.toDF("id").distinct(), scratch).for_lookup()
-
-    def fetch(ids: DataFrame) -> DataFrame:
-        return Staged(texts_of(as_lookup(ids)).distinct(), scratch).rows
-
-    either = F.explode(F.array("id", "leader"))
-    sharing = distinct.rows.join(as_lookup(followers.select(either)), "id")
+    followers = Staged(_bucket_followers(distinct, scratch), scratch)
+    sharing = distinct.rows.join(followers.ids_for_lookup("id", "leader"), "id")
     signatures = Staged(sharing.select("id", "buckets"), scratch).rows
-    pairs = Staged(_close_to_leader(followers, signatures, similarity), scratch).rows
-    texts = fetch(pairs.select(either))
-    groups = roots(_copy_links(items, distinct.rows).union(_leader_links(pairs, texts, similarity)), scratch)
 
-    tiles = _open_tiles(followers, groups, signatures)
+    pairs = Staged(_close_to_leader(followers.rows, signatures, similarity), scratch)
+    texts = Staged(texts_of(pairs.ids_for_lookup("id", "leader")).distinct(), scratch).rows
+    groups = roots(_copy_links(items, distinct.rows).union(_leader_links(pairs.rows, texts, similarity)), scratch)
+
+    tiles = _open_tiles(followers.rows, groups, signatures)
     screened = map_groups(tiles, _TILE, partial(_in_doubt, similarity), tiles.schema.toDDL())
     doubtful = Staged(screened, scratch)
     if doubtful.count:
-        tiles = doubtful.rows.join(fetch(doubtful.rows.select("id")), "id")
+        tiles = doubtful.rows.join(texts_of(doubtful.ids_for_lookup("id")).distinct(), "id")
         bridges = map_groups(tiles, _TILE, partial(_spanning_links, similarity), LINKS)
         groups = roots(groups.rows.union(bridges), scratch)
     return groups.rows.toDF("id", "group_id")

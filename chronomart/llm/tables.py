@@ -27,11 +27,19 @@ class Staged:
     def count(self) -> int:
         return self.rows.count()
 
+    @cached_property
+    def is_small(self) -> bool:
+        size = Files(self.rows.sparkSession, self.path).size(self.path)
+        return size <= BROADCAST_BYTES and self.count <= BROADCAST_ROWS
+
     def for_lookup(self) -> DataFrame:
         """The rows as one side of a join: broadcast if they measure small, and else shuffled."""
-        size = Files(self.rows.sparkSession, self.path).size(self.path)
-        is_small = size <= BROADCAST_BYTES and self.count <= BROADCAST_ROWS
-        return F.broadcast(self.rows) if is_small else self.rows
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def ids_for_lookup(self, *columns: str) -> DataFrame:
+        """Likewise the distinct values in these columns, as `id`."""
+        ids = self.rows.select(F.explode(F.array(*columns)).alias("id")).distinct()
+        return F.broadcast(ids) if self.is_small else ids
 
 
 def spare_name() -> str:
