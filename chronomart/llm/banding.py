@@ -138,19 +138,27 @@ def _bucket_followers(distinct: Staged, scratch: str) -> DataFrame:
     return members.join(leaders.for_lookup(), "bucket").where("id != leader")
 
 
-def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    """Add the column `name` of `values` for the `id` of each pair, and as `leader_<name>` for its leader."""
-    return pairs.join(values.toDF("leader", f"leader_{name}"), "leader").join(values, "id")
-
-
 def _close_to_leader(followers: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
     def close_ones(batches: Batches) -> Batches:
         for batch in batches:
             differing = np.bitwise_count(_bucket_rows(batch["buckets"]) ^ _bucket_rows(batch["leader_buckets"]))
             yield batch.select(["id", "leader"]).filter(differing.sum(axis=1) <= similarity.max_distance)
 
-    pairs = _with_both(followers.select("id", "leader").distinct(), signatures, "buckets")
-    return map_batches(pairs, close_ones, "id long, leader long")
+    pairs = followers.select("id", "leader").distinct().join(signatures.toDF("leader", "leader_buckets"), "leader")
+    return map_batches(pairs.join(signatures, "id"), close_ones, "id long, leader long")
+
+
+def _with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add `text` and `leader_text`. The n followers of a leader meet its text in about sqrt(n) lanes.
+
+    A plain join would have one task write that text n times, and adaptive execution would not split
+    it, because it sees only the few bytes of the pairs.
+    """
+    crowds = pairs.groupBy("leader").agg(F.floor(F.sqrt(F.count("*"))).alias("lanes"))
+    salted = skew_join(pairs, crowds, "leader").selectExpr("id", "leader", "pmod(xxhash64(id), lanes) as lane")
+    leaders = crowds.join(texts.toDF("leader", "leader_text"), "leader")
+    leaders = leaders.selectExpr("leader", "leader_text", "explode(sequence(0, lanes - 1)) as lane")
+    return salted.join(texts, "id").join(leaders, ["leader", "lane"])
 
 
 def _leader_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -162,7 +170,7 @@ def _leader_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) ->
                 is_link = [similarity.matches(prepare(own), prepare(other)) for own, other in both]
                 yield pa.record_batch({"node": batch["id"][span], "parent": batch["leader"][span]}).filter(is_link)
 
-    return map_batches(_with_both(pairs, texts, "text"), verify, LINKS)
+    return map_batches(_with_both_texts(pairs, texts), verify, LINKS)
 
 
 _TILE = ("bucket", "row", "column")

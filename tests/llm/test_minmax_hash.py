@@ -39,6 +39,15 @@ def test_components_are_those_of_comparing_all_pairs(spark, monkeypatch):
     assert rows(near_duplicates(documents(spark, enumerate(texts)))) == expected
 
 
+def test_the_followers_of_one_leader_meet_its_text_in_many_lanes(spark):
+    texts = spark.range(3_000).selectExpr("id", "string(id) as text")
+    pairs = texts.where("id between 1 and 2500 or id = 2999").selectExpr("id", "if(id < 2999, 0L, 2998L) as leader")
+    met = banding._with_both_texts(pairs, texts)
+    assert rows(met, "id", "text", "leader_text") == [(own, str(own), str(leader)) for own, leader in rows(pairs)]
+    sizes = [size for (size,) in rows(met.groupBy("leader", "lane").count(), "count")]
+    assert len(sizes) == 51 and max(sizes) < 100
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     long = prose(3, 60_000)
     pairs = [
