@@ -28,6 +28,9 @@ from chronomart.sources.scratch import scratch_folder
 
 _FAN_OUT = 16
 _LEAF_ROWS = 256
+# Beyond this many blocks they grow in size instead of number, until each holds this many components.
+_ENOUGH_BLOCKS = 64
+_BLOCK_COMPONENTS = 2**21
 _ROUNDING = 1e-9
 _IS_USABLE = (
     "vec_id is not null and exists(embedding, x -> x != 0) "
@@ -160,7 +163,7 @@ class GridJoin:
     """Links between vectors with a cosine of at least `threshold`.
 
     The grid lies on `dimensions` principal axes, which are fitted on about `sample_rows` vectors. They
-    and `block_rows` decide only how much work is skipped, never the result.
+    and `block_rows`, the least size of a block, decide only how the work is divided, never the result.
     """
 
     threshold: float = 0.9
@@ -176,16 +179,21 @@ class GridJoin:
         axes = np.linalg.svd(units - units.mean(axis=0), full_matrices=False).Vh[: self.dimensions]
         return _Grid(np.ascontiguousarray(axes.T), self.threshold)
 
+    def rows_per_block(self, count: int, length: int) -> int:
+        """A block is shuffled once for each partner, so blocks of twice the size halve the shuffle."""
+        return max(self.block_rows, min(math.ceil(count / _ENOUGH_BLOCKS), _BLOCK_COMPONENTS // length))
+
     def _linked(self, vectors: DataFrame, count: int, scratch: str) -> DataFrame:
         """`(id, links, parent)` by pair of blocks, for `count` distinct vectors of one length."""
         grid = self._grid(vectors, count)
+        block_rows = self.rows_per_block(count, len(grid.axes))
         keyed = vectors.withColumn("cell", map_values(vectors, F.col("embedding"), grid.sort_keys, "array<int>"))
         ranked = numbered(keyed, ["cell", "id"], "rank", start=0, within=scratch).drop("cell")
-        ranked = ranked.withColumn("interval", F.expr(f"rank div {self.block_rows}"))
+        ranked = ranked.withColumn("interval", F.expr(f"rank div {block_rows}"))
         box = ", ".join(f"{low} double, {high} double" for low, high in grid.bounds)
         schema = f"interval long, block struct<ids: binary, vectors: binary, weights: binary>, {box}"
         blocks = Staged(map_groups(ranked, ["interval"], grid.block, schema), scratch).rows
-        pairs = Staged(grid.close_intervals(blocks.drop("block"), math.ceil(count / self.block_rows)), scratch).rows
+        pairs = Staged(grid.close_intervals(blocks.drop("block"), math.ceil(count / block_rows)), scratch).rows
         for side in ("left", "right"):
             pairs = pairs.join(blocks.select("interval", "block").toDF(side, f"{side}_block"), side)
         return map_batches(pairs, grid.join_blocks, "id long, links long, parent long")

@@ -23,7 +23,7 @@ def brute_force(vectors, threshold):
     return [(n, is_link[n].sum() - 1, least[n], least[n] == n) for n in range(len(units))]
 
 
-@pytest.mark.parametrize("size, threshold, block_rows", [(3, 0.995, 40), (12, 0.8, 700)])
+@pytest.mark.parametrize("size, threshold, block_rows", [(3, 0.995, 40), (12, 0.8, 700), (4, 0.99, 1)])
 def test_links_are_those_of_comparing_all_pairs(spark, size, threshold, block_rows):
     vectors = np.random.default_rng(0).normal(size=(1_500, size)).astype(np.float32)
     vectors[::5], vectors[1::5] = vectors[0], vectors[0] + 0.1 * vectors[1::5]
@@ -31,6 +31,11 @@ def test_links_are_those_of_comparing_all_pairs(spark, size, threshold, block_ro
     assert rows(found) == brute_force(vectors, threshold)
 
 
+def test_blocks_grow_with_the_table_up_to_a_bounded_size():
+    sizes = [GridJoin().rows_per_block(count, 64) for count in (10, 250_000, 640_000, 10**9)]
+    assert sizes == [4_096, 4_096, 10_000, 32_768] and GridJoin().rows_per_block(10**9, 1_024) == 4_096
+
+
 def test_distant_intervals_are_never_paired(spark):
     boxes = spark.range(300).selectExpr("id as interval", "id * 0.3D as low0", "id * 0.3D + 0.1D as high0")
     pairs = grid_join._Grid(np.ones((1, 1)), 0.9).close_intervals(boxes, 300)
