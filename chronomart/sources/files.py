@@ -7,7 +7,8 @@ class Files:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -22,9 +23,12 @@ class Files:
         return self._system.getContentSummary(self._path(path)).getLength()
 
     def glob(self, pattern: str) -> list[str]:
-        """The matching paths, sorted."""
-        matches = self._system.globStatus(self._path(pattern)) or []
-        return sorted(match.getPath().toString() for match in matches)
+        """The matching paths, sorted. They leave the JVM as one string, and not in several calls each."""
+        matches = self._system.globStatus(self._path(pattern))
+        if not matches:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        return sorted(getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

@@ -8,7 +8,7 @@ the files in a folder.
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import lru_cache
 from urllib.parse import unquote
@@ -26,6 +26,8 @@ from chronomart.sources.scratch import materialize, scratch_folder
 
 Partition = dict[str, str | None]
 
+# A folder that gains more rows than this may need several tasks.
+ROWS_PER_WRITER = 1_000_000
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -125,15 +127,17 @@ class PublishedTable:
         rows are copied over without a shuffle if `keys` is small enough to broadcast. Keys that name
         their whole partitions save the search for them.
         """
-        state = self.state()
+        state, changes = self.state(), {}
         if not self.layout.whole:
             retired = self._folders_holding(keys, state)
         elif set(self.layout.levels) <= set(keys.columns):
-            retired = self._folders_for(stack([rows, keys]), state)
+            retired, changes = set(), self._rows_by_partition(stack([rows, keys]))
         else:
-            retired = self._folders_holding(keys, state) | self._folders_for(rows, state)
+            retired, changes = self._folders_holding(keys, state), self._rows_by_partition(rows)
+        retired |= {folder for folder in state.folders if tuple(partition_of(folder).values()) in changes}
         others = skew_join(self._listed(tuple(sorted(retired))), keys, keys.columns, "left_anti")
-        return state.followed_by(self._write(stack([self._gathered(rows), self._placed(others)])), retired, notes)
+        written = self._write(stack([self._dealt(rows, changes.values()), self._placed(others)]))
+        return state.followed_by(written, retired, notes)
 
     def publish(self, state: State) -> None:
         """Show a drafted state to readers. Fails if another was published since its draft began."""
@@ -180,9 +184,9 @@ class PublishedTable:
         holders = with_keys(stored, keys).select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct()
         return {_relative(unquote(folder)) for (folder,) in holders.collect()}
 
-    def _folders_for(self, rows: DataFrame, state: State) -> set[str]:
-        partitions = set(rows.selectExpr(*map("string({})".format, self.layout.levels.values())).distinct().collect())
-        return {folder for folder in state.folders if tuple(partition_of(folder).values()) in partitions}
+    def _rows_by_partition(self, rows: DataFrame) -> dict[tuple, int]:
+        levels = (F.expr(f"string({sql})") for sql in self.layout.levels.values())
+        return {tuple(values): count for *values, count in rows.groupBy(*levels).count().collect() if count}
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         typed = rows.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in self.schema.items()))
@@ -194,6 +198,16 @@ class PublishedTable:
         placed = self._placed(rows)
         return placed.hint("rebalance", *self.layout.levels) if self.layout.levels else placed
 
+    def _dealt(self, rows: DataFrame, counts: Collection[int]) -> DataFrame:
+        """Like `_gathered`, for rows whose partitions are known to hold at most `counts` of them.
+
+        Adaptive execution goes by bytes, so it would leave one task to write a few rows to every folder.
+        """
+        if len(counts) < 2 or max(counts) > ROWS_PER_WRITER:
+            return self._gathered(rows)
+        tasks = min(len(counts), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return self._placed(rows).repartition(tasks, *self.layout.levels)
+
     def _write(self, placed: DataFrame) -> list[str]:
         write = f"write=w{uuid4().hex}"
         if self.layout.order:

@@ -1,5 +1,8 @@
+import re
+
 import pytest
 
+from chronomart.sources import published
 from chronomart.sources.files import Files
 from chronomart.sources.published import Layout, PublishedTable
 from chronomart.sources.scratch import materialize, scratch_folder
@@ -46,6 +49,30 @@ def test_an_upsert_moves_rows_and_rewrites_only_the_files_that_held_them(spark,
     assert rows(table.read()) == expected and len(table.state().folders) == 3
 
 
+@pytest.mark.parametrize("rows_per_writer, is_dealt_by_folder", [(2, True), (1, False)])
+def test_a_few_rows_for_many_folders_get_several_writers(
+    spark, tmp_path, monkeypatch, rows_per_writer, is_dealt_by_folder
+):
+    monkeypatch.setattr(published, "ROWS_PER_WRITER", rows_per_writer)
+    table = PublishedTable(spark, str(tmp_path), SCHEMA, Layout.by("year", whole=True))
+    table.replace(frame(spark, [(0, "2000", "a")], **SCHEMA))
+    changed = [(key, str(2000 + key // 2), "b") for key in range(40)]
+    table.upsert(frame(spark, changed, **SCHEMA), ["id"])
+
+    writers = {re.search(r"part-\d+", file)[0] for file in table.read().inputFiles()}
+    assert rows(table.read()) == changed and len(table.state().folders) == 20
+    assert (len(writers) > 1) == is_dealt_by_folder
+
+
+def test_listed_paths_keep_odd_characters(spark, tmp_path):
+    names = ["a b", "c, d", "e\nf"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    files = Files(spark, str(tmp_path))
+    assert files.glob(f"{tmp_path}/*") == [f"file:{tmp_path}/{name}" for name in names]
+    assert files.glob(f"{tmp_path}/none") == files.glob(f"{tmp_path}/none*") == []
+
+
 def test_an_upsert_can_empty_a_partition(spark, table):
     table.upsert(frame(spark, [], **SCHEMA), ["id"], replacing=frame(spark, [(1,)], id="bigint"))
     assert rows(table.read(), "id") == [(2,), (3,)]
