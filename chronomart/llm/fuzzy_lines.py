@@ -9,9 +9,10 @@ The words' votes are heavy-tailed, as in Li et al., "Sign Cauchy Projections and
 (2013). A small edit then flips about half as many bits as with votes of plus or minus one.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from chronomart.sources.scratch import scratch_folder
 _SIGNS_TO_SPACES = bytes(code if ALPHANUMERIC[code] else ord(" ") for code in range(256))
 _VOTE_ROWS = 2**18
 _LOUDEST_VOTE = 511
+_VOTES_IN_16_BITS = 2**15 // (_LOUDEST_VOTE + 1)
 
 
 @lru_cache(maxsize=2)
@@ -39,16 +41,13 @@ def _vote_table(bits: int, seed: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(np.where(draws & 1, magnitudes, -magnitudes).astype(np.int16), bits)
 
 
-def _sums(vectors_at: Callable[[np.ndarray], np.ndarray], offsets: np.ndarray) -> np.ndarray:
-    """The sum of the vectors between each two offsets. All sums advance together, the longest first."""
+def _equally_long(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of one length at a time, with the places of their elements as one column per row."""
     sizes = np.diff(offsets)
-    order = np.argsort(-sizes)
-    starts = offsets[order]
-    sums = vectors_at(starts)
-    for place in range(1, sizes.max()):
-        unfinished = np.count_nonzero(sizes > place)
-        sums[:unfinished] += vectors_at(starts[:unfinished] + place)
-    return sums[np.argsort(order)]
+    order = np.argsort(sizes)
+    sizes, starts, steps = sizes[order], offsets[order], np.arange(sizes.max())[:, None]
+    for first, end in pairwise(np.flatnonzero(np.diff(sizes, prepend=-1, append=-1)).tolist()):
+        yield order[first:end], steps[: sizes[first]] + starts[first:end]
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -119,12 +118,16 @@ class FuzzyLines:
 
     def fingerprints(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The blocks of each row's SimHash: for every bit, the sign of its features' summed votes."""
-        # Rows are cut into runs whose sums fit 16 bits.
-        runs = np.union1d(offsets, np.arange(0, len(features), 2**15 // (_LOUDEST_VOTE + 1)))
-        tallies = _sums(lambda places: self.votes(features[places]), runs).astype(np.int32)
-        totals = _sums(lambda places: tallies[places], np.searchsorted(runs, offsets))
-        bits = np.zeros((len(totals), self.blocks, 64), bool)
-        bits[:, :, : self.block_bits] = totals.reshape(len(totals), self.blocks, -1) > 0
+        signs = np.empty((len(offsets) - 1, self.blocks * self.block_bits), bool)
+        for rows, places in _equally_long(offsets):
+            voters = features[places]
+            tallies = np.add.reduce(self.votes(voters[:_VOTES_IN_16_BITS]), dtype=np.int16)
+            for first in range(_VOTES_IN_16_BITS, len(voters), _VOTES_IN_16_BITS):
+                further = np.add.reduce(self.votes(voters[first : first + _VOTES_IN_16_BITS]), dtype=np.int16)
+                tallies = np.add(tallies, further, dtype=np.int32)
+            signs[rows] = tallies > 0
+        bits = np.zeros((len(signs), self.blocks, 64), bool)
+        bits[:, :, : self.block_bits] = signs.reshape(len(signs), self.blocks, -1)
         return np.packbits(bits, bitorder="little").view("<u8").reshape(-1, self.blocks)
 
     def prepare(self, text: str) -> str:
@@ -153,7 +156,8 @@ def _sketch_lines(similarity: FuzzyLines, batches: Batches) -> Batches:
             worded = np.flatnonzero(np.diff(words.offsets)) + span.start
             if not len(worded):
                 continue
-            hashes, offsets = mix(words.hashes()), np.unique(words.offsets)
+            hashes = mix(words.hashes())
+            offsets = np.append(words.offsets[worded - span.start], len(hashes))
             places = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
             digests = np.add.reduceat(mix(hashes + places.view(np.uint64)), offsets[:-1])
             yield pa.record_batch(

@@ -1,6 +1,7 @@
 """The words of many texts at once, as flat arrays with one offset per text."""
 
 import string
+import unicodedata
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from itertools import islice, pairwise
@@ -54,9 +55,23 @@ def as_binary(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def _is_sign(character: int) -> bool:
+    """Whether UTF-8 bytes, given as a little-endian number, are no letter, number or mark."""
+    return unicodedata.category(character.to_bytes(4, "little").decode()[0])[0] not in "LNM"
+
+
 def fold_case(texts: pa.Array) -> pa.Array:
-    """Lower case, with a space for each sign outside ASCII, so that `ALPHANUMERIC` finds the words."""
-    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pN\pM]", " ")
+    """Lower case, with spaces for each sign outside ASCII, so that `ALPHANUMERIC` finds the words."""
+    lower = pc.utf8_lower(texts)
+    validity, offsets, data = lower.buffers()
+    codes = np.pad(np.frombuffer(data or b"", np.uint8), (0, 3))
+    starts = np.flatnonzero(codes >= 0xC0)
+    lengths = 2 + (codes[starts] >= 0xE0) + (codes[starts] >= 0xF0)
+    characters = np.ndarray(len(codes) - 3, "<u4", codes, strides=1)[starts] & _LOW_BYTES[lengths]
+    signs = np.flatnonzero(np.isin(characters, list(filter(_is_sign, pc.unique(characters).to_pylist()))))
+    for place in range(4):
+        codes[starts[signs[lengths[signs] > place]] + place] = ord(" ")
+    return pa.Array.from_buffers(lower.type, len(lower), [validity, offsets, pa.py_buffer(codes)], offset=lower.offset)
 
 
 class Words:
