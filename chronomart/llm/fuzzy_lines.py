@@ -2,13 +2,16 @@
 
 A line is normalised to its lower-case words and gets a SimHash of their set. The fingerprint is cut
 into blocks; by the pigeonhole principle, two that differ in fewer bits than there are blocks agree
-in a block (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). Lines that agree in
-a block are verified by edit distance, and each connected group keeps its first occurrence.
+in a block (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007). Blocks alone miss
+short lines and lines with many edits, so a line also gets keys from a consistent sample of its runs
+of characters. Lines that agree in a block or a run are verified by edit distance, and each connected
+group keeps its first occurrence.
 
 The words' votes are heavy-tailed, as in Li et al., "Sign Cauchy Projections and Chi-Square Kernel"
 (2013). A small edit then flips about half as many bits as with votes of plus or minus one.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from chronomart.llm.banding import BAND_BITS, MAX_BANDS, as_buckets, similar_groups
 from chronomart.llm.tables import Staged, spare_name
 from chronomart.llm.tasks import Batches, map_batches, spans, text_slices
-from chronomart.llm.words import ALPHANUMERIC, Words, constants, distinct_per_row, fold_case, mix, rows_of
+from chronomart.llm.words import ALPHANUMERIC, Words, constants, distinct_per_row, fold_case, mix, offsets_of, rows_of
 from chronomart.operators.skew import skew_join
 from chronomart.sources.scratch import scratch_folder
 
@@ -31,6 +34,8 @@ _SIGNS_TO_SPACES = bytes(code if ALPHANUMERIC[code] else ord(" ") for code in ra
 _VOTE_ROWS = 2**18
 _LOUDEST_VOTE = 511
 _VOTES_IN_16_BITS = 2**15 // (_LOUDEST_VOTE + 1)
+_LONGEST_RUN = 20
+_NO_RUN = np.uint64(2**64 - 1)
 
 
 @lru_cache(maxsize=2)
@@ -50,6 +55,24 @@ def _equally_long(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]
         yield order[first:end], steps[: sizes[first]] + starts[first:end]
 
 
+def _least_runs(windows: np.ndarray, offsets: np.ndarray, length: int, bins: int, salt: np.uint64) -> np.ndarray:
+    """Each row's runs of `length` characters, dealt into bins by hash: the least hash of every bin.
+
+    `windows` holds the eight characters from each place on. The method is that of Li et al., "One
+    Permutation Hashing" (2012).
+    """
+    first, end = offsets[0], offsets[-1]
+    hashes = salt
+    for done in range(0, length, 8):
+        hashes = mix(hashes ^ windows[first + done : end + done] << 8 * max(0, done + 8 - length))
+    places = np.repeat(np.arange(len(offsets) - 1) * bins, np.diff(offsets))
+    places += (hashes >> 32).view(np.int64) * bins >> 32
+    hashes[np.maximum(offsets[1:, None] - np.arange(1, length), offsets[:-1, None]) - first] = _NO_RUN
+    least = np.full((len(offsets) - 1) * bins, _NO_RUN)
+    np.minimum.at(least, places, hashes)
+    return least.reshape(-1, bins)
+
+
 def edit_distance(left: str, right: str) -> int:
     """Levenshtein distance by Myers's bit-vector algorithm, with a column of the table per number."""
     places: dict[str, int] = {}
@@ -74,6 +97,13 @@ def _shared_start(left: str, right: str) -> int:
     return low
 
 
+def _differing_parts(left: str, right: str) -> tuple[str, str]:
+    """Both without the start and the end that they share, which leaves their edit distance as it is."""
+    start = _shared_start(left, right)
+    end = _shared_start(left[start:][::-1], right[start:][::-1])
+    return left[start : len(left) - end], right[start : len(right) - end]
+
+
 def _greedy_edits(left: str, right: str, anchor: int = 8, reach: int = 64) -> int:
     """An upper bound of the edit distance: after each difference, resume at the nearest shared anchor."""
     edits = 0
@@ -89,28 +119,42 @@ def _greedy_edits(left: str, right: str, anchor: int = 8, reach: int = 64) -> in
         left, right = left[skipped:], right[found:]
 
 
+def _keeps_enough_pieces(left: str, right: str, allowed: int, piece: int = 4) -> bool:
+    """A quick condition for `allowed` edits: each spoils one piece of `left` at most, and moves the rest by one."""
+    lost = 0
+    for start in range(0, len(left) - piece + 1, piece):
+        lost += right.find(left[start : start + piece], max(0, start - allowed), start + piece + allowed) < 0
+        if lost > allowed:
+            return False
+    return True
+
+
 @dataclass(frozen=True)
 class FuzzyLines:
-    """Lines whose fingerprints agree in a block and whose edit similarity is at least `threshold`.
+    """Lines that share a fingerprint block or a sampled run, with an edit similarity of at least `threshold`.
 
-    Edit similarity is 1 less the edit distance over the greater length. Fingerprints within
-    `blocks - 1` bits are sure to be compared, and those within `max_distance` bits whenever a block
-    agrees. Narrower blocks find more edits of short lines, at the price of more chance candidates.
+    Edit similarity is 1 less the edit distance over the greater length. Every pair that shares a key
+    is compared, but sharing one is a matter of probability. It is all but sure where words were
+    replaced, added or dropped. Where single characters were changed all along a line, few runs are
+    left intact or none, and the pair can be missed. `runs` is the size of each of a line's two samples.
     """
 
     threshold: float = 0.85
     blocks: int = 12
     block_bits: int = 28
     seed: int = 0
+    runs: int = 26
 
     def __post_init__(self):
         if not (0 < self.blocks <= MAX_BANDS and 0 < self.block_bits <= BAND_BITS and 0 < self.threshold <= 1):
             raise ValueError(f"at most {MAX_BANDS} blocks of at most {BAND_BITS} bits, and a threshold in (0, 1]")
+        if not 0 < 2 * self.runs <= MAX_BANDS - self.blocks:
+            raise ValueError(f"at least one run, and at most {MAX_BANDS} keys from the blocks and both samples")
 
     @property
     def max_distance(self) -> int:
-        """A quarter of the bits; unrelated lines differ in about half."""
-        return max(self.blocks - 1, self.blocks * self.block_bits // 4)
+        """All bits of the keys, because a few edits can change every word of a line."""
+        return self.blocks * self.block_bits + 2 * self.runs * BAND_BITS
 
     def votes(self, features: np.ndarray) -> np.ndarray:
         """What each hashed feature adds to the tally of each bit."""
@@ -130,6 +174,35 @@ class FuzzyLines:
         bits[:, :, : self.block_bits] = signs.reshape(len(signs), self.blocks, -1)
         return np.packbits(bits, bitorder="little").view("<u8").reshape(-1, self.blocks)
 
+    def run_length(self, size: float) -> int:
+        """Somewhat less than the longest stretch that the allowed edits, placed at random, tend to leave intact."""
+        intact = math.log1p((1 - self.threshold) * size) / -math.log(self.threshold)
+        return min(round(max(1, intact * 2 / 3, intact - 3)), _LONGEST_RUN)
+
+    def run_keys(self, lines: list[str], digests: np.ndarray) -> np.ndarray:
+        """Two samples of each prepared line's runs. Its digest stands in where it has too few.
+
+        Only lines of one size class share keys. The samples have their class bounds in turns, and so
+        far apart that two matching lines are in one class for at least one of them.
+        """
+        sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+        order = np.argsort(sizes)
+        codes = np.frombuffer("".join(f" {lines[row]} " for row in order.tolist()).encode("utf-32-le"), "<u4")
+        # A byte for each character, so that runs are equally long in all scripts.
+        letters = np.pad((codes ^ codes >> 8).astype(np.uint8), (0, _LONGEST_RUN + 7))
+        windows = np.ndarray(len(letters) - 7, "<u8", letters, strides=1).copy()
+        offsets, step = offsets_of(sizes[order] + 2), max(math.sqrt(2), 1 / self.threshold)
+        levels = (np.log(sizes[order]) / math.log(step)).astype(np.int64)
+        keys = np.full((len(lines), 2, self.runs), _NO_RUN)
+        for level, salt in enumerate(constants(levels[-1] + 2, self.seed)):
+            first, end = np.searchsorted(levels, [level - 1, level + 1])
+            # A class that is too short for a single edit can hold only exact repeats.
+            if first < end and (1 - self.threshold) * step ** (level + 1) >= 1:
+                length, bounds = self.run_length(step**level), offsets[first : end + 1]
+                keys[order[first:end], level % 2] = _least_runs(windows, bounds, length, self.runs, salt)
+        keys = keys.reshape(len(lines), -1)
+        return np.where(keys == _NO_RUN, digests[:, None], keys) & 2**BAND_BITS - 1
+
     def prepare(self, text: str) -> str:
         """The words of a line that `fold_case` has passed, with one space between them."""
         return b" ".join(text.encode().translate(_SIGNS_TO_SPACES).split()).decode()
@@ -138,10 +211,14 @@ class FuzzyLines:
         allowed = int((1 - self.threshold) * max(len(left), len(right)) + 1e-9)
         if abs(len(left) - len(right)) > allowed:
             return False
-        # Cutting equally much off both ends never adds distance, so unrelated lines fail on their first third.
-        cuts = (min(len(left), len(right)) * 2 // 3, 0)
-        return _greedy_edits(left, right) <= allowed or all(
-            edit_distance(left[: len(left) - cut], right[: len(right) - cut]) <= allowed for cut in cuts
+        if _greedy_edits(left, right) <= allowed:
+            return True
+        left, right = _differing_parts(left, right)
+        # Cutting equally much off both ends never adds distance, so unrelated lines fail on their beginnings.
+        rest = min(len(left), len(right)) - (2 * allowed - abs(len(left) - len(right)))
+        return _keeps_enough_pieces(left, right, allowed) and all(
+            edit_distance(left[: len(left) - cut], right[: len(right) - cut]) <= allowed
+            for cut in ((rest, 0) if rest > 0 else (0,))
         )
 
 
@@ -160,13 +237,15 @@ def _sketch_lines(similarity: FuzzyLines, batches: Batches) -> Batches:
             offsets = np.append(words.offsets[worded - span.start], len(hashes))
             places = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
             digests = np.add.reduceat(mix(hashes + places.view(np.uint64)), offsets[:-1])
+            blocks = similarity.fingerprints(*distinct_per_row(hashes, offsets))
+            runs = similarity.run_keys(list(map(similarity.prepare, lines.take(worded).to_pylist())), digests)
             yield pa.record_batch(
                 {
                     "doc_id": docs["doc_id"].take(owners[worded]),
                     "text_hash": docs["text_hash"].take(owners[worded]),
                     "line": (worded - first_lines[owners[worded]]).astype(np.int32),
                     "digest": digests.view(np.int64),
-                    "buckets": as_buckets(similarity.fingerprints(*distinct_per_row(hashes, offsets))),
+                    "buckets": as_buckets(np.hstack([blocks, runs])),
                 }
             )
 

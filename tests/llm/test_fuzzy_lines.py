@@ -68,6 +68,35 @@ def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch):
     assert 50 < len(expected) < 140 and rows(repeated_lines(docs, similarity)) == expected
 
 
+def test_the_defaults_find_what_edit_distance_alone_finds(spark):
+    draw, lines = random.Random(2), []
+    for seed, words in enumerate([2, 3, 5, 8, 12, 20, 35, 60] * 6):
+        line = prose(seed, words)
+        typos = draw.sample(range(len(line)), max(1, len(line) // 16))
+        lines += [
+            line,
+            with_words_changed(line, draw.sample(range(words), max(1, words // 8))),
+            " ".join("".join("q" if place in typos else letter for place, letter in enumerate(line)).split()),
+            line[len(line) * 3 // 20 :].strip(),
+        ]
+
+    def is_link(one, other):
+        shorter, longer = sorted((lines[one], lines[other]), key=len)
+        allowed = len(longer) * 3 // 20
+        return len(longer) - len(shorter) <= allowed and edit_distance(shorter, longer) <= allowed
+
+    firsts = components(range(len(lines)), is_link)
+    expected = [(line, 0, first, 0) for line, first in firsts.items() if line != first]
+    assert len(expected) > 100 and rows(repeated_lines(documents(spark, enumerate(lines)))) == expected
+
+
+@given(st.lists(st.text("ab é日", min_size=1, max_size=300), min_size=1, max_size=8))
+def test_run_keys_do_not_depend_on_neighbouring_lines(lines):
+    similarity, digests = FuzzyLines(), constants(len(lines))
+    alone = [similarity.run_keys([line], digests[row : row + 1])[0] for row, line in enumerate(lines)]
+    assert np.array_equal(similarity.run_keys(lines, digests), alone)
+
+
 def test_first_occurrences_and_wordless_lines_stay(spark):
     long = prose(5, 40_000)
     pairs = [
