@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.llm.automata import Automaton
+from chronomart.llm.tables import Staged
 from chronomart.llm.tasks import Batches, map_batches, map_texts, text_slices
 from chronomart.llm.words import Words, byte_set, offsets_of
 from chronomart.operators.rows import top_per_group
+from chronomart.sources.scratch import scratch_folder
 
 SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "log_odds": pa.float64()})
@@ -64,6 +66,8 @@ _VENDOR_SHAPES = {
 _TOKEN_LETTERS = byte_set((_BASE62 + "_-").encode())
 _BASE64_LETTERS = byte_set((_BASE62 + "_-+/").encode())
 SHORTEST_CANDIDATE = 12
+# What it costs a candidate to be twice as long as a format's longest value, or half as long as its shortest.
+_BITS_AT_TWICE = 16.0
 
 
 def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, str, re.Match]]:
@@ -137,6 +141,11 @@ class Format:
     automaton: Automaton
     lengths: range
 
+    def length_costs(self, lengths: np.ndarray) -> np.ndarray:
+        """The bits of further evidence that unusual lengths need, as a looping automaton hardly tells them apart."""
+        ratios = np.maximum(self.lengths[0] / lengths, lengths / self.lengths[-1])
+        return _BITS_AT_TWICE * (ratios - 1).clip(min=0)
+
 
 @dataclass(frozen=True)
 class SecretScanner:
@@ -151,9 +160,9 @@ class SecretScanner:
         initials = np.frombuffer(found.data, np.uint8)[found.starts]
         best: dict[tuple[int, int], tuple[float, str]] = {}
         for form in self.formats:
-            fitting = (found.lengths >= form.lengths.start) & (found.lengths < form.lengths.stop)
-            fitting &= np.isin(initials, list(form.automaton.states[0]))
-            columns = (values[fitting].tolist() for values in (found.starts, found.lengths, ordinary))
+            fitting = np.isin(initials, list(form.automaton.states[0]))
+            evidence = ordinary - form.length_costs(found.lengths)
+            columns = (values[fitting].tolist() for values in (found.starts, found.lengths, evidence))
             for start, length, bits in zip(*columns, strict=True):
                 odds = bits - form.automaton.cost(found.data[start : start + length], bits - self.min_log_odds)
                 if odds > best.get((start, length), (-np.inf,))[0]:
@@ -220,19 +229,24 @@ def fit_scanner(
 
     By default the credentials are what the rules find in `docs`, and the vendors' shapes. A format
     is fitted on at most `max_examples` distinct values of at most `longest_example` characters, drawn
-    by hash; null values and kinds with fewer than `min_examples` are left out. It accepts candidates
-    within the lengths of its examples that it makes `min_log_odds` bits likelier than the background.
+    by hash; null values and kinds with fewer than `min_examples` are left out. It scores candidates of
+    every length, and accepts those that it makes `min_log_odds` bits likelier than the background.
+    A length outside those of all the kind's values lowers the odds, the more the further out it lies.
     """
     if credentials is None:
         credentials = rule_labelled_credentials(docs).union(vendor_credentials(docs.sparkSession))
     # Padding and a full stop that ends the sentence are no part of a candidate.
     usable = credentials.select("kind", F.rtrim("value", F.lit("=.")).alias("value")).dropna()
-    usable = usable.where(F.length("value").between(SHORTEST_CANDIDATE, longest_example)).distinct()
-    examples = defaultdict(list)
-    for row in top_per_group(usable, ["kind"], [F.xxhash64("value"), "value"], max_examples, "place").collect():
-        examples[row.kind].append(row.value.encode())
+    size, examples = F.length("value"), defaultdict(list)
+    with scratch_folder(docs.sparkSession) as scratch:
+        usable = Staged(usable.where(size >= SHORTEST_CANDIDATE).distinct(), scratch).rows
+        bounds = usable.groupBy("kind").agg(F.min(size), F.max(size)).collect()
+        short = usable.where(size <= longest_example)
+        for row in top_per_group(short, ["kind"], [F.xxhash64("value"), "value"], max_examples, "place").collect():
+            examples[row.kind].append(row.value.encode())
+    lengths = {kind: range(shortest, longest + 1) for kind, shortest, longest in bounds}
     formats = [
-        Format(kind, Automaton.learn(values), range(min(map(len, values)), max(map(len, values)) + 1))
+        Format(kind, Automaton.learn(values), lengths[kind])
         for kind, values in sorted(examples.items())
         if len(values) >= min_examples
     ]

@@ -65,6 +65,23 @@ def test_unseen_tokens_of_learned_formats_are_found_without_a_keyword(scanner):
         assert found(scanner, text) == [("like_assign", own), ("like_github", vendor)]
 
 
+@pytest.mark.parametrize("change", [-4, -1, 1, 8])
+def test_tokens_of_unseen_lengths_are_found_and_masked(spark, scanner, change):
+    own, vendor = token(100, "acme-", string.digits, 20 + change), token(100, "ghp_", length=36 + change)
+    assert found(scanner, f"{own} or {vendor}") == [("like_assign", own), ("like_github", vendor)]
+    assert rows(scanner.redact(documents(spark, [(0, f"{own} or {vendor}")]), "#")) == [(0, "# or #")]
+
+
+def test_usual_lengths_come_from_all_values_and_not_from_the_sample(spark):
+    lengths = [40] * 200 + [300]
+    credentials = [("own", token(n, "", "0123456789abcdef", length)) for n, length in enumerate(lengths)]
+    labelled = frame(spark, credentials, kind="string", value="string")
+    scanner = fit_scanner(documents(spark, []), labelled, max_examples=50)
+    short = token(999, "", "0123456789abcdef", 31)
+    assert [form.lengths for form in scanner.formats] == [range(40, 301)]
+    assert found(scanner, f"{short} 4111111111111111") == [("like_own", short)]
+
+
 def test_ordinary_long_tokens_are_left_alone(scanner):
     text = "internationalization 4111111111111111 123e4567-e89b-12d3-a456-426614174000 some/long/path/to_a_file"
     assert found(scanner, f"{text} {token(1, 'abcd')}") == []
