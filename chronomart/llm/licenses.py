@@ -19,6 +19,8 @@ _SPELLINGS = {"licence": "license", "https:": "http:", " & ": " and ", "non-comm
 _WORD = r"[\p{L}\p{N}]+"
 # A line without letters or digits, such as an empty line of a comment, ends a paragraph.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+_SENTENCE_BREAK = r"\n|[.!?;:](?![\p{L}\p{N}])"
+_MATCHES = "array<struct<minus_dice: double, minus_shared: int, license: string>>"
 _ROUNDING = 1e-9
 
 
@@ -69,6 +71,52 @@ def _passages(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n")))
 
 
+def _sentences(text: Column) -> Column:
+    """For each sentence that has words: its `own` bigrams, and as `joined` also the one that leads into it."""
+
+    def described(sentences: Column) -> Column:
+        def of_sentence(words: Column, place: Column) -> Column:
+            word_before = F.element_at(F.get(sentences, place - 1), -1)
+            own, joined = F.concat_ws(" ", words), F.concat_ws(" ", word_before, words)
+            return F.struct(_bigrams(own).alias("own"), _bigrams(joined).alias("joined"))
+
+        return F.transform(sentences, of_sentence)
+
+    worded = F.transform(F.split(text, _SENTENCE_BREAK), lambda part: F.regexp_extract_all(part, F.lit(_WORD), 0))
+    return _let(F.filter(worded, lambda words: F.size(words) > 0), described)
+
+
+def _growing_runs(first: Column, later: Column, most: Column, best_match) -> Column:
+    """The best match of the `first` sentence with none, one, two... `later` ones, up to `most` bigrams."""
+
+    def grown(bigrams: Column, matches: Column) -> Column:
+        return F.struct(bigrams.alias("bigrams"), F.concat(matches, F.array(best_match(bigrams))).alias("matches"))
+
+    def extended(run: Column, sentence: Column) -> Column:
+        longer = _let(F.array_union(run["bigrams"], sentence["joined"]), lambda both: grown(both, run["matches"]))
+        return F.when(F.size(run["bigrams"]) <= most, longer).otherwise(run)
+
+    return F.aggregate(later, grown(first["own"], F.array().cast(_MATCHES)), extended, lambda run: run["matches"])
+
+
+def _unbeaten(by_start: Column, reach: int, same_license: bool) -> Column:
+    """Of the matches listed by first sentence, those that no overlapping one with a wider margin beats."""
+
+    def of_start(matches: Column, place: Column) -> Column:
+        def beats(rival: Column, match: Column) -> Column:
+            overlaps = (rival["first"] <= match["last"]) & (match["first"] <= rival["last"])
+            wins = overlaps & (rival["margin"] > match["margin"] + _ROUNDING)
+            return wins & (rival["best"]["license"] == match["best"]["license"]) if same_license else wins
+
+        def survivors(rivals: Column) -> Column:
+            return F.filter(matches, lambda match: ~F.exists(rivals, lambda rival: beats(rival, match)))
+
+        nearby = F.flatten(F.slice(by_start, F.greatest(place - reach, F.lit(0)) + 1, 2 * reach + 1))
+        return F.when(F.size(matches) > 0, _let(nearby, survivors)).otherwise(matches)
+
+    return F.transform(by_start, of_start)
+
+
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.85
 ) -> DataFrame:
@@ -79,9 +127,14 @@ def scan_licenses(
     lists the identifiers so found; `license` and `dice` are those of the match that shares the most
     bigrams. Ties go to the higher coefficient, then to the identifier that sorts first.
 
+    So is every run of consecutive sentences that could have a template's size, across lines and
+    paragraphs; a line feed also ends a sentence. Of overlapping runs, the one counts that clears the
+    threshold by the most bigrams, so that a part of one licence is not taken for another.
+
     Sets of sizes `a` and `b` reach at most `2 min(a, b) / (a + b)`, which rules out templates that
     are too long or too short before any set is intersected. Passages with too few bigrams of any
-    template are ruled out in the same way. Neither bound loses a match.
+    template are ruled out in the same way, and so are templates of which the whole text holds too
+    little. None of these bounds loses a match.
 
     Texts are read whole, however long. Without a match, as for null and empty texts, the list is
     empty and the other two are null. Each row is scanned by itself, so repeated rows get equal
@@ -100,13 +153,24 @@ def scan_licenses(
     vocabulary = sorted({bigram for _, bigrams in compiled for bigram in bigrams})
     longest = max(len(bigrams) for _, bigrams in compiled)
     least_ratio = threshold / (2 - threshold) - _ROUNDING
+    # So many further sentences, even of one word each, fill the longest template's size bound.
+    reach = int(longest * (2 - threshold) / threshold) + 1
+
+    def familiar(passage: Column) -> Column:
+        return F.filter(passage, lambda bigram: bigram.isin(vocabulary))
 
     def could_match(passage: Column) -> Column:
         needed = F.size(passage) * least_ratio
-        familiar = F.filter(passage, lambda bigram: bigram.isin(vocabulary))
-        return F.when((needed > 0) & (needed <= longest), F.size(familiar) >= needed)
+        return F.when((needed > 0) & (needed <= longest), F.size(familiar(passage)) >= needed)
 
-    def best_match(passage: Column) -> Column:
+    def possible_templates(held: Column) -> Column:
+        def is_possible(template: Column) -> Column:
+            needed = F.size(template["bigrams"]) * least_ratio
+            return F.when(F.size(held) >= needed, F.size(F.array_intersect(held, template["bigrams"])) >= needed)
+
+        return F.filter(library, is_possible)
+
+    def best_match(passage: Column, possible: Column) -> Column:
         def fits(template: Column) -> Column:
             sizes = F.size(passage), F.size(template["bigrams"])
             return F.least(*sizes) >= F.greatest(*sizes) * least_ratio
@@ -122,7 +186,41 @@ def scan_licenses(
                 ),
             )
 
-        return F.array_min(F.transform(F.filter(library, fits), scored))
+        return F.array_min(F.transform(F.filter(possible, fits), scored))
+
+    def is_match(best: Column) -> Column:
+        return -best["minus_dice"] >= threshold - _ROUNDING
+
+    def run_matches(sentences: Column, possible: Column) -> Column:
+        most = F.array_max(F.transform(possible, lambda template: F.size(template["bigrams"]))) / least_ratio
+
+        def starting_at(sentence: Column, place: Column) -> Column:
+            def placed(best: Column, further: Column) -> Column:
+                margin = -best["minus_shared"] * (1 + F.try_divide(F.lit(threshold), best["minus_dice"]))
+                ends = place.alias("first"), (place + further).alias("last")
+                return F.struct(best.alias("best"), margin.alias("margin"), *ends)
+
+            # A run whose first sentence adds nothing of a template does at least as well without it.
+            leading_out = F.slice(F.get(sentences, place + 1)["joined"], 1, 1)
+            added = F.coalesce(F.concat(sentence["own"], leading_out), sentence["own"])
+            is_start = F.exists(possible, lambda template: F.arrays_overlap(added, template["bigrams"]))
+            later = F.slice(sentences, place + 2, reach)
+            runs = _growing_runs(sentence, later, most, lambda passage: best_match(passage, possible))
+            runs = F.transform(F.when(is_start, runs).otherwise(F.array()), placed)
+            return F.filter(runs, lambda run: is_match(run["best"]))
+
+        # Each licence first gets its tightest run, lest a padded one swallow a notice that stands beside it.
+        tightest = _let(F.transform(sentences, starting_at), lambda runs: _unbeaten(runs, reach, same_license=True))
+        return F.flatten(_let(tightest, lambda runs: _unbeaten(runs, reach, same_license=False)))["best"]
+
+    def all_matches(text: Column) -> Column:
+        def among(possible: Column) -> Column:
+            passages = F.filter(F.transform(_passages(text), _bigrams), could_match)
+            whole = F.filter(F.transform(passages, lambda passage: best_match(passage, possible)), is_match)
+            runs = _let(_sentences(text), lambda sentences: run_matches(sentences, possible))
+            return F.when(F.size(possible) > 0, F.concat(whole, runs)).otherwise(F.array())
+
+        return _let(_let(familiar(_bigrams(text)), possible_templates), among)
 
     def summary(matches: Column) -> Column:
         fields = ("minus_shared", "minus_dice", "license")
@@ -130,7 +228,5 @@ def scan_licenses(
         names = F.array_sort(F.array_distinct(matches["license"]))
         return F.struct(main["license"].alias("license"), (-main["minus_dice"]).alias("dice"), names.alias("licenses"))
 
-    passages = F.transform(_let(_normalised(F.coalesce("text", F.lit(""))), _passages), _bigrams)
-    best = F.transform(F.filter(passages, could_match), best_match)
-    matches = F.filter(best, lambda match: -match["minus_dice"] >= threshold - _ROUNDING)
+    matches = _let(_normalised(F.coalesce("text", F.lit(""))), all_matches)
     return with_fields(docs, _let(matches, summary))

@@ -33,6 +33,32 @@ def test_notices_headers_and_whole_texts_are_told_apart(spark):
     ]
 
 
+def test_licences_are_found_across_paragraphs_and_within_lines(spark):
+    def in_clauses(identifier):
+        return re.sub(r"\s(?=\d\. |THIS SOFTWARE IS)", "\n\n", longest_wording(identifier))
+
+    notice = "Released under the MIT License."
+    statements = [
+        in_clauses("BSD-2-Clause"),
+        in_clauses("BSD-3-Clause"),
+        f"{notice} Have fun!",
+        f"{notice} {in_clauses('BSD-3-Clause')}",
+        "\n\n".join(longest_wording("GPL-3.0").split()),
+        f"{in_clauses('BSD-2-Clause')}\n\n{in_clauses('BSD-3-Clause')}",
+        f"Released under the {prose(3, 9)}. Ask the MIT License office.",
+    ]
+    texts = [f"{prose(1, 300)}\n{statement}\n{prose(2, 300)}" for statement in statements]
+    assert rows(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "license", "dice", "licenses") == [
+        (0, "BSD-2-Clause", 1.0, ["BSD-2-Clause"]),
+        (1, "BSD-3-Clause", 1.0, ["BSD-3-Clause"]),
+        (2, "MIT", 1.0, ["MIT"]),
+        (3, "BSD-3-Clause", 1.0, ["BSD-3-Clause", "MIT"]),
+        (4, "GPL-3.0", 1.0, ["GPL-3.0"]),
+        (5, "BSD-3-Clause", 1.0, ["BSD-2-Clause", "BSD-3-Clause"]),
+        (6, None, None, []),
+    ]
+
+
 def test_the_size_bounds_lose_no_match(spark):
     draw = random.Random(0)
     templates = [(f"size {size}", prose(0, size)) for size in (4, 9, 13, 30, 70)]
