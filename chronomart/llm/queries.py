@@ -18,7 +18,7 @@ from chronomart.llm.licenses import scan_licenses
 from chronomart.llm.minmax_hash import MinMaxHash, near_duplicates
 from chronomart.llm.packing import pack
 from chronomart.llm.piece_transducer import encode_pieces
-from chronomart.llm.secret_scan import RULES, describe_spans, fit_scanner
+from chronomart.llm.secret_scan import RULES, describe_spans, fit_scanner, whole_matches
 from chronomart.llm.toxicity import ToxicityModel, fit_toxicity
 from chronomart.sources.scratch import scratch_folder
 
@@ -70,13 +70,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many secrets each rule finds, a digest of their spans, and all spans."""
+    """Per document: how many secrets each rule finds, a digest of their whole matches, and all spans."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
-    found = fit_scanner(docs).scan(docs)
+    found = fit_scanner(docs).scan(docs).withColumn("secrets", whole_matches(F.col("secrets")))
     return found.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),

@@ -26,7 +26,10 @@ from chronomart.operators.rows import top_per_group
 from chronomart.sources.scratch import scratch_folder
 
 SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "log_odds": pa.float64()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "log_odds": pa.float64()}
+        | {"match_start": pa.int32()}
+    )
 )
 
 
@@ -179,15 +182,17 @@ class SecretScanner:
         by_row = [[] for _ in range(len(texts))]
         covered = [np.zeros(size, bool) for size in pc.binary_length(texts).to_pylist()]
         for row, kind, match in _rule_matches(texts):
-            by_row[row].append((kind, *match.span(1), None))
+            by_row[row].append((kind, *match.span(1), None, match.start()))
             covered[row][slice(*match.span(1))] = True
         for row, kind, start, end, odds in self._format_matches(texts):
             if not covered[row][start:end].all():
-                by_row[row].append((f"like_{kind}", start, end, odds))
+                by_row[row].append((f"like_{kind}", start, end, odds, start))
         return pa.array([sorted(found, key=lambda span: span[1]) for found in by_row], SPANS)
 
     def scan(self, docs: DataFrame) -> DataFrame:
-        """Add `secrets`: the `(kind, start, end, log_odds)` of every secret in the whole `text`.
+        """Add `secrets`: the `(kind, start, end, log_odds, match_start)` of every secret in the whole `text`.
+
+        The secret itself begins at `start`, and its match, which includes any keyword, at `match_start`.
 
         Positions count code points, and ends are exclusive. Each rule gives its leftmost
         non-overlapping matches, with null log odds. A candidate that the rules do not cover is added
@@ -196,7 +201,7 @@ class SecretScanner:
         repeated rows get equal results and nulls elsewhere do no harm. A column named `secrets` is
         replaced, and an empty table gives an empty result.
         """
-        kind = "array<struct<kind: string, start: int, end: int, log_odds: double>>"
+        kind = "array<struct<kind: string, start: int, end: int, log_odds: double, match_start: int>>"
         return docs.withColumn("secrets", map_texts(docs, self.spans, kind))
 
     def redact(self, docs: DataFrame, mask: str = "<SECRET>") -> DataFrame:
@@ -253,6 +258,16 @@ def fit_scanner(
     return SecretScanner(formats, _background_costs(docs), min_log_odds)
 
 
+def whole_matches(spans: Column) -> Column:
+    """Spans that start with their keyword, if any. They are ordered by that start, and then as the rules are."""
+
+    def widened(span: Column) -> Column:
+        rank = F.coalesce(F.nullifzero(F.array_position(F.lit(list(RULES)), span.kind)), F.lit(len(RULES) + 1))
+        return F.struct(span.match_start.alias("start"), rank, span.end.alias("end"), span.kind.alias("kind"))
+
+    return F.sort_array(F.transform(spans, widened))
+
+
 def describe_spans(spans: Column) -> Column:
     """Spans as `kind:start:end`, joined by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

@@ -4,6 +4,7 @@ import math
 import random
 import re
 import string
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chronomart.llm.automata import Automaton
+from chronomart.llm.queries import document_secrets
 from chronomart.llm.secret_scan import RULES, fit_scanner
 from tests.llm.support import documents, prose
 from tests.support import frame, rows
@@ -105,3 +107,12 @@ def test_nothing_is_learned_from_too_few_or_null_credentials(spark):
     credentials = [(None, "a" * 20), ("own", None), *[("own", "b" * 20)] * 99]
     scanner = fit_scanner(documents(spark, []), frame(spark, credentials, kind="string", value="string"))
     assert scanner.formats == [] and scanner.scan(documents(spark, [])).collect() == []
+
+
+def test_reported_spans_are_whole_matches_with_their_keyword(spark, tmp_path):
+    texts = [f'é token = "{"0123abcd" * 4}" secret=short AKIA{"Q7" * 6}', "API_KEY:abcdefgh", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 1, 1, "assign:2:43,hex:11:43,access:58:74"), (1, 0, 0, "assign:0:16"), (0, 0, 0, "")]
+    assert rows(document_secrets(spark, str(tmp_path))) == [
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans) for doc_id, (*counts, spans) in enumerate(expected)
+    ]
