@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from chronomart.model import Schema, ddl
 from chronomart.operators.rows import stack
+from chronomart.operators.sieve import sifted, without_keys
 from chronomart.operators.skew import skew_join
 from chronomart.session import literal_rows
 from chronomart.sources.files import Files
@@ -82,8 +83,9 @@ def with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     The range of the leading key reaches the Parquet statistics, so other ids are skipped unread.
     """
     leading = F.col(keys.columns[0])
-    least, greatest = keys.agg(F.min(leading), F.max(leading)).first()
-    return skew_join(stored.where(leading.between(F.lit(least), F.lit(greatest))), keys, keys.columns, "left_semi")
+    least, greatest, count = keys.agg(F.min(leading), F.max(leading), F.count("*")).first()
+    doubtful, _ = sifted(stored.where(leading.between(F.lit(least), F.lit(greatest))), keys, count)
+    return skew_join(doubtful, keys, keys.columns, "left_semi")
 
 
 class PublishedTable:
@@ -124,8 +126,8 @@ class PublishedTable:
         """Write the state in which `rows` replace the rows with `keys`. Both are read several times.
 
         Only folders that lose a row are rewritten, and whole partitions that gain one. Their other
-        rows are copied over without a shuffle if `keys` is small enough to broadcast. Keys that name
-        their whole partitions save the search for them.
+        rows are copied over without a shuffle, but for the few that a filter of many `keys` lets pass. Keys
+        that name their whole partitions save the search for them.
         """
         state, changes = self.state(), {}
         if not self.layout.whole:
@@ -135,8 +137,9 @@ class PublishedTable:
         else:
             retired, changes = self._folders_holding(keys, state), self._rows_by_partition(rows)
         retired |= {folder for folder in state.folders if tuple(partition_of(folder).values()) in changes}
-        others = skew_join(self._listed(tuple(sorted(retired))), keys, keys.columns, "left_anti")
-        written = self._write(stack([self._dealt(rows, changes.values()), self._placed(others)]))
+        *shuffled, copied = without_keys(self._listed(tuple(sorted(retired))), keys)
+        moving = stack([rows.select(*self.schema), *shuffled])
+        written = self._write(stack([self._dealt(moving, () if shuffled else changes.values()), self._placed(copied)]))
         return state.followed_by(written, retired, notes)
 
     def publish(self, state: State) -> None:
@@ -212,7 +215,7 @@ class PublishedTable:
         write = f"write=w{uuid4().hex}"
         if self.layout.order:
             placed = placed.sortWithinPartitions(*self.layout.levels, *self.layout.order)
-        placed.write.partitionBy(*self.layout.levels).parquet(f"{self.path}/data/{write}")
+        placed.write.partitionBy(*self.layout.levels).parquet(f"{self.path}/data/{write}", compression="zstd")
         return [_relative(path) for path in self._folders_of(write)]
 
     def _folders_of(self, write: str) -> list[str]:
