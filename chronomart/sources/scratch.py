@@ -39,7 +39,7 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write `rows` as a plain Parquet table in place of what `path` held, and read them back."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 

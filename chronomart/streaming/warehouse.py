@@ -11,6 +11,7 @@ from chronomart.model import DIMENSIONS, FEEDS, LINES, ORDERS
 from chronomart.operators.facts import Unmatched, keyed_again, latest_lines, latest_orders, with_headers
 from chronomart.operators.history import dated
 from chronomart.operators.rows import stack
+from chronomart.operators.sieve import without_keys
 from chronomart.operators.skew import skew_join
 from chronomart.plans.dimensions import DimensionLoader
 from chronomart.plans.loads import Rules, for_each_dimension
@@ -76,7 +77,7 @@ class WarehouseStream:
         lines = self._refreshed(batch, mentioned).withColumn("is_refreshed", F.lit(True))
         earliest = batch.rows.agg(F.min("last_updated")).first()[0]
         if earliest is not None:
-            lines = stack([lines, self._overtaken(batch, earliest).join(mentioned, "order_id", "left_anti")])
+            lines = stack([lines, self._overtaken(batch, earliest, mentioned)])
         return materialize(lines, batch.scratch)
 
     def _refreshed(self, batch: Batch, mentioned: DataFrame) -> DataFrame:
@@ -87,15 +88,17 @@ class WarehouseStream:
         copies = stack([with_keys(self._lines.read(), mentioned).select(*LINES.staging_schema), batch.staged(LINES)])
         return with_headers(latest_lines(copies), headers, "left")
 
-    def _overtaken(self, batch: Batch, earliest: int) -> DataFrame:
-        """The stored lines that one of the batch's versions, which begin at `earliest`, may now cover."""
+    def _overtaken(self, batch: Batch, earliest: int, mentioned: DataFrame) -> DataFrame:
+        """The stored lines of orders not `mentioned` that the batch's versions, from `earliest` on, may now cover."""
         reaches_back = self._rules.unmatched is Unmatched.FIRST_VERSION
 
         def is_in_reach(partition: dict) -> bool:
             month = partition["order_month"]
             return month is not None and (reaches_back or int(month) >= earliest // _MONTH_MS)
 
-        lines, conditions = self._lines.read(is_in_reach), []
+        lines, conditions = stack(without_keys(self._lines.read(is_in_reach), mentioned)), []
+        if not reaches_back:
+            lines = lines.where(F.col("order_date") >= earliest)
         for dimension in DIMENSIONS:
             since = f"{dimension.role}_changed"
             versions = dated(batch.staged(dimension.feed), dimension)
