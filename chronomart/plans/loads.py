@@ -175,7 +175,7 @@ def roll_back(staging: Staging, warehouse: Warehouse, load_date: str) -> None:
         facts, notes = star.fact.read(), star.fact.state().notes
         undone = materialize(facts.where(~kept).select(*LINES.key), scratch)
         stranded = stack(
-            facts.where(kept).join(history.where(~kept).selectExpr(f"surrogate_key as {key}"), key, "left_semi")
+            with_keys(facts.where(kept), history.where(~kept).selectExpr(f"surrogate_key as {key}"))
             for key, history in ((each.fact_key, rows) for each, rows in star.histories().items())
         )
         stranded = materialize(stranded.distinct(), scratch)
