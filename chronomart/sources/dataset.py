@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chronomart.model import TRACKING_SCHEMA, Dimension, Feed, Schema, ddl
 from chronomart.sources.landing import LandingZone
+from chronomart.sources.sizing import size_tasks_for
 
 
 class Source(Protocol):
@@ -56,6 +57,7 @@ class Dataset:
 
     def staged(self, feed: Feed) -> DataFrame:
         if self._landing:
+            size_tasks_for(self.spark, self._landing.table_folder(feed))
             return self._landing.read(feed)
         return self._read(f"staging_{feed.name}", feed.staging_schema)
 
@@ -73,4 +75,5 @@ class Dataset:
         return self._read(f"legacy_{dimension.name}", dimension.schema)
 
     def _read(self, name: str, schema: Schema) -> DataFrame:
+        size_tasks_for(self.spark, self.path(name))
         return self.spark.read.schema(ddl(schema)).parquet(self.path(name))

@@ -12,6 +12,7 @@ from chronomart.operators.rows import per_table
 from chronomart.sources.landing import LandingZone
 from chronomart.sources.published import PublishedTable
 from chronomart.sources.scratch import scratch_folder, store
+from chronomart.sources.sizing import size_tasks_for
 
 
 class Batch:
@@ -70,6 +71,7 @@ def follow(
 
     for feed in consumer.feeds:
         landing.files.make_folder(landing.table_folder(feed))
+        size_tasks_for(spark, landing.table_folder(feed))
     rows = per_table(landing.read_stream, consumer.feeds)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(deliver).option("checkpointLocation", progress)
