@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from chronomart.functions.money import line_amount
 from chronomart.functions.text import UNKNOWN
 from chronomart.functions.times import day_number, utc_year
-from chronomart.model import CUSTOMER, FACT_SCHEMA, LINES, ORDERS, PRODUCT, UNKNOWN_KEY, Dimension
+from chronomart.model import CUSTOMER, DIMENSIONS, FACT_SCHEMA, LINES, ORDERS, PRODUCT, UNKNOWN_KEY, Dimension
 from chronomart.operators.history import spans
 from chronomart.operators.rows import keep_greatest, stack
-from chronomart.operators.skew import has_hot_key, skew_join
+from chronomart.operators.sieve import sifted
+from chronomart.operators.skew import afresh, has_hot_key, skew_join
 from chronomart.operators.timeline import Timelines
 from chronomart.session import concurrently
+from chronomart.sources.scratch import materialize
 
 Histories = Mapping[Dimension, DataFrame]
 
@@ -146,6 +148,49 @@ def _with_version_as_loaded(
     return found.where(is_seen).drop("_day", "_unseen_from", "_seen_at")
 
 
+def _as_loaded_lookup(
+    history: DataFrame, dimension: Dimension, since: str, unmatched: Unmatched, scratch: str
+) -> Callable[[DataFrame], DataFrame]:
+    """`_with_version_as_loaded` as a step, with one join for the short histories that were loaded in order.
+
+    There a version counts from the day it was opened, and has no end until the next one is opened.
+    """
+    key, timelines = dimension.key, Timelines.measured(history, dimension.key, scratch)
+    opened = F.when(F.col("load_date") > since, day_number("load_date")).otherwise(-(2**31)).alias("_opened")
+    versions = spans(history, key, F.col("surrogate_key").alias(dimension.fact_key), opened)
+    following = {"_next_opened": "_opened", "_next_from": "valid_from"}
+    versions = timelines.neighbours(versions, "valid_from", {"_previous_from": "valid_from"}, following)
+    unusual = versions.where("_next_opened < _opened").select(key)
+    unusual = materialize((unusual if timelines.short else unusual.union(timelines.long_keys)).distinct(), scratch)
+    all_usual = unusual.isEmpty()
+
+    ended = F.expr("if(valid_to = _next_from, _next_opened, null)")
+    versions = versions.withColumns({dimension.fact_effective: F.col("valid_from"), "_ended": ended})
+    if unmatched is Unmatched.FIRST_VERSION:
+        firsts = versions.where("_previous_from is null").drop("valid_to", "_ended")
+        versions = stack([versions, firsts.withColumnRenamed("valid_from", "valid_to")])
+    bounds = ["valid_from", "valid_to", "_opened", "_ended"]
+    versions = versions.selectExpr(f"{afresh(key)} as _key", dimension.fact_key, dimension.fact_effective, *bounds)
+    covers = F.expr(
+        f"{key} = _key and _opened <= _day and (valid_from is null or valid_from <= order_date)"
+        " and (valid_to is null or order_date < valid_to or _day < _ended)"
+    )
+
+    def in_one_join(rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumn("_day", day_number("load_date"))
+        found = numbered.join(versions, covers, "left" if unmatched is Unmatched.UNKNOWN_MEMBER else "inner")
+        found = found.withColumn(key, F.expr(afresh(key))).drop("_key", "_day", *bounds)
+        return found.fillna({dimension.fact_key: UNKNOWN_KEY}) if unmatched is Unmatched.UNKNOWN_MEMBER else found
+
+    def by_kind(rows: DataFrame) -> DataFrame:
+        rows = materialize(rows, scratch)
+        usual, others = (skew_join(rows, unusual, key, how) for how in ("left_anti", "left_semi"))
+        others = _with_version_as_loaded(others, history, dimension, since, unmatched, scratch)
+        return stack([in_one_join(usual), others])
+
+    return in_one_join if all_usual else by_kind
+
+
 def replay_facts(
     staged_orders: DataFrame,
     staged_lines: DataFrame,
@@ -157,11 +202,30 @@ def replay_facts(
     """The facts that one load per date, from `since` on, would leave, in a single pass.
 
     Lines pair with the headers of their own load date and see the versions opened up to it. Of
-    the dates on which a line loads, the last one wins.
+    the dates on which a line loads, the last one wins. Only the sales of orders that landed on
+    several dates are shuffled to find that out.
     """
-    same_load = ["order_id", "load_date"]
-    orders = keep_greatest(staged_orders, same_load)
-    orders = _with_version_as_loaded(orders, histories[CUSTOMER], CUSTOMER, since, unmatched, scratch)
-    lines = skew_join(staged_lines, orders, same_load)
-    sales = _with_version_as_loaded(lines, histories[PRODUCT], PRODUCT, since, unmatched, scratch)
-    return as_facts(keep_greatest(sales, LINES.key, ["load_date", "quantity", "unit_price"]))
+    same_load, day = ["order_id", "load_date"], day_number("load_date")
+
+    def landed_again() -> DataFrame:
+        dates = staged_orders.groupBy("order_id").agg((F.min(day) < F.max(day)).alias("several"))
+        return materialize(dates.where("several").select("order_id"), scratch)
+
+    steps = [partial(_as_loaded_lookup, histories[each], each, since, unmatched, scratch) for each in DIMENSIONS]
+    steps += [landed_again, partial(has_hot_key, staged_lines, "order_id")]
+    with_customers, with_products, repeated, is_hot = concurrently(staged_lines.sparkSession, steps)
+
+    def once_and_again(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+        doubtful, cleared = sifted(staged, repeated, repeated.count())
+        keys = repeated if cleared else F.broadcast(repeated)
+        once, again = (skew_join(doubtful, keys, "order_id", how) for how in ("left_anti", "left_semi"))
+        return stack([once, *cleared]), again
+
+    def sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
+        orders = with_customers(keep_greatest(orders, same_load))
+        lines = lines if is_hot else lines.repartition(*same_load)
+        lines = keep_greatest(lines, [*same_load, "product_id"], ["quantity", "unit_price"])
+        return with_products(skew_join(lines, orders, same_load) if is_hot else lines.join(orders, same_load))
+
+    once, again = map(sales, once_and_again(staged_orders), once_and_again(staged_lines))
+    return as_facts(stack([once, keep_greatest(again, LINES.key, ["load_date"])]))
