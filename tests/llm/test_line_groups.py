@@ -4,11 +4,12 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chronomart.llm import banding, fuzzy_lines, tables
-from chronomart.llm.edit_distances import Beginnings, edit_distance
+from chronomart.llm import banding, fuzzy_lines, line_groups, tables
+from chronomart.llm.edit_distances import Beginnings, edit_distance, half_bytes
 from chronomart.llm.fuzzy_lines import FuzzyLines, repeated_lines
 from chronomart.sources.files import Files
 from tests.llm.support import components, documents, prose, with_words_changed
@@ -59,3 +60,49 @@ def test_lines_with_a_common_beginning_and_a_large_family_are_grouped_exactly(sp
     firsts |= dict.fromkeys(range(len(lines), len(lines) + len(family)), len(lines))
     expected = [(line, 0, first, 0) for line, first in firsts.items() if line != first]
     assert rows(repeated_lines(documents(spark, enumerate(lines + family)))) == expected
+
+
+def test_half_bytes_give_the_distances_of_their_letters():
+    texts, draw = ["", "é日😀x", *(2 * prose(n % 9, n) for n in range(25))], np.random.default_rng(1)
+    beginnings = Beginnings(half_bytes(pa.array(texts)).to_pylist())
+    left, right = draw.integers(len(texts), size=(2, 1_000))
+    found = beginnings.least_distances(left, right, beginnings.sizes[left], beginnings.sizes[right])
+    letters = [bytes(ord(letter) % 16 for letter in text) for text in texts]
+    assert found.tolist() == [edit_distance(letters[a], letters[b]) for a, b in zip(left, right)]
+    assert (found <= [edit_distance(texts[a], texts[b]) for a, b in zip(left, right)]).all()
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.85, 0.9, 1.0])
+def test_sizes_that_can_match_stay_in_their_bucket(threshold):
+    longer = np.arange(1, 20_000)
+    shorter = longer - FuzzyLines(threshold).allowed_edits(longer)
+    steps = np.sort(line_groups._size_steps(np.column_stack([shorter, longer]), threshold)).astype(np.int64)
+    assert line_groups._may_have_partner(np.repeat(longer, 2), steps.ravel()).all()
+
+
+class OneKey(FuzzyLines):
+    def keys(self, lines, digests):
+        return np.ones((len(lines), 1), np.uint64)
+
+
+def test_the_members_of_a_crowd_move_once(spark, monkeypatch):
+    seated, apply = [], line_groups.map_batches
+
+    def counted(members, *arguments):
+        if "strip" in members.columns:
+            seated.append(members.count())
+        return apply(members, *arguments)
+
+    monkeypatch.setattr(line_groups, "map_batches", counted)
+    lines = [*(prose(n, 20) for n in range(1_500)), f"{prose(7, 20)} x"]
+    assert rows(repeated_lines(documents(spark, enumerate(lines)), OneKey())) == [(1_500, 0, 7, 0)]
+    assert seated[0] == len(lines)
+
+
+def test_a_crowd_that_is_cut_into_strips_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(banding, "TILE_SIDE", 4)
+    draw, opening = random.Random(4), prose("opening", 15)
+    lines = [f"{opening} {with_words_changed(prose(n % 40, 15), draw.sample(range(15), 2), n)}" for n in range(120)]
+    firsts = components(range(len(lines)), lambda one, other: FuzzyLines().matches(lines[one], lines[other]))
+    expected = [(line, 0, first, 0) for line, first in firsts.items() if line != first]
+    assert len(expected) > 20 and rows(repeated_lines(documents(spark, enumerate(lines)), OneKey())) == expected
