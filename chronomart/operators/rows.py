@@ -14,6 +14,13 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)
 
 
+def partly(rows: DataFrame, chosen: Column | bool, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All rows, with `step` applied to those that are `chosen`, which is never null."""
+    if isinstance(chosen, bool):
+        return step(rows) if chosen else rows
+    return stack([step(rows.where(chosen)), rows.where(~chosen)])
+
+
 def per_table(report: Callable[[Feed], DataFrame], feeds: Iterable[Feed] = FEEDS) -> DataFrame:
     """The same report for several tables, one below the other, led by `table_name`."""
     return stack(report(feed).select(F.lit(feed.name).alias("table_name"), "*") for feed in feeds)

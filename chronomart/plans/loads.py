@@ -22,6 +22,7 @@ from chronomart.sources.catalog import Catalog
 from chronomart.sources.dataset import Source, Staging, landed_on, landed_since
 from chronomart.sources.published import with_keys
 from chronomart.sources.scratch import materialize, scratch_folder
+from chronomart.sources.sizing import needs_gathering
 from chronomart.sources.warehouse import Warehouse
 
 
@@ -152,9 +153,9 @@ def rebuild(
             loader.rebuild(staged, rules.on_change, unknown_member=rules.unmatched is Unmatched.UNKNOWN_MEMBER)
 
         steps = [partial(landed_dates, staging), partial(for_each_dimension, staging, star, rebuild_dimension)]
-        dates, _ = concurrently(warehouse.spark, steps)
+        dates, _, gather = concurrently(warehouse.spark, [*steps, lambda: needs_gathering(staging.staged(LINES))])
         facts = build_facts(staging.staged(ORDERS), staging.staged(LINES), star.histories(), rules.unmatched, scratch)
-        star.fact.replace(facts, loaded=dates, first_date="", repaired=max(dates, default=""))
+        star.fact.replace(facts, gather, loaded=dates, first_date="", repaired=max(dates, default=""))
 
 
 def publish_day(warehouse: Warehouse, facts: DataFrame, load_date: str) -> None:

@@ -14,11 +14,11 @@ from functools import lru_cache
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.model import Schema, ddl
-from chronomart.operators.rows import stack
+from chronomart.operators.rows import partly, stack
 from chronomart.operators.sieve import sifted, without_keys
 from chronomart.operators.skew import skew_join
 from chronomart.session import literal_rows
@@ -114,12 +114,13 @@ class PublishedTable:
         """The rows now published in the `wanted` partitions. Later changes do not affect the result."""
         return self._listed(tuple(sorted(folder for folder in self.state().folders if wanted(partition_of(folder)))))
 
-    def draft(self, rows: DataFrame, gather: bool = True, **notes) -> State:
+    def draft(self, rows: DataFrame, gather: Column | bool = True, **notes) -> State:
         """Write the state in which `rows` replace the table.
 
         Rows that fall in only a few folders need not `gather` by folder first, which saves a shuffle.
+        As a condition, it tells for each row whether it must.
         """
-        state, placed = self.state(), self._gathered(rows) if gather else self._placed(rows)
+        state, placed = self.state(), partly(self._placed(rows), gather, self._gathered)
         return state.followed_by(self._write(placed), state.folders, notes)
 
     def draft_upsert(self, rows: DataFrame, keys: DataFrame, **notes) -> State:
@@ -152,7 +153,7 @@ class PublishedTable:
         """Publish `notes` with the rows as they are."""
         self.publish(self.state().followed_by([], [], notes))
 
-    def replace(self, rows: DataFrame, gather: bool = True, **notes) -> None:
+    def replace(self, rows: DataFrame, gather: Column | bool = True, **notes) -> None:
         """Draft and publish in one go."""
         self.publish(self.draft(rows, gather, **notes))
 
@@ -163,7 +164,12 @@ class PublishedTable:
         self.publish(self.state().followed_by(self._write(self._gathered(rows)), [], notes))
 
     def upsert(
-        self, rows: DataFrame, on: Sequence[str], replacing: DataFrame | None = None, gather: bool = True, **notes
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        replacing: DataFrame | None = None,
+        gather: Column | bool = True,
+        **notes,
     ) -> None:
         """Add `rows` in place of the stored rows with their keys, or with the keys `replacing`."""
         if not self.state().folders:

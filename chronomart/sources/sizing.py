@@ -2,13 +2,17 @@
 
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chronomart.sources.files import Files
 
 # Tables up to this size need no more tasks than Spark gives them.
 SMALL_TABLE_BYTES = 32 * 2**20
 STORED_BYTES_PER_PARTITION = 2 * 2**20
+# A load date with more rows than this, and more than this share of all, is a bulk load.
+BULK_ROWS = 1_000_000
+BULK_SHARE = 0.1
 _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _TASK_BYTES = {
     "spark.sql.files.maxPartitionBytes": 6 * 2**20,
@@ -33,3 +37,16 @@ def size_tasks_for(spark: SparkSession, path: str) -> None:
     with _raising:
         present = spark.conf.get(_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
         spark.conf.set(_PARTITIONS, max(int(present), size // STORED_BYTES_PER_PARTITION))
+
+
+def needs_gathering(staged: DataFrame) -> Column | bool:
+    """Which of the rows that are made from `staged` must be shuffled by folder before they are written.
+
+    Those of a bulk load need not: they fill good files in whichever tasks they are.
+    """
+    counts = staged.groupBy("load_date").count().collect()
+    least = max(BULK_ROWS, BULK_SHARE * sum(count for _, count in counts))
+    bulk = [day for day, count in counts if count > least]
+    if len(bulk) in (0, len(counts)):
+        return not bulk
+    return F.coalesce(~F.col("load_date").isin(bulk), F.lit(True))
