@@ -35,6 +35,14 @@ def latest_orders(staged: DataFrame) -> DataFrame:
     return keep_greatest(staged, ORDERS.key, ["load_date"])
 
 
+def latest_keyed_orders(copies: DataFrame, **measures: Column) -> DataFrame:
+    """The `latest_orders` that found a customer, of `copies` that were all looked up, with `measures` over those.
+
+    Choosing after the lookup leaves the headers partitioned by order, ready to meet their lines.
+    """
+    return keep_greatest(copies, ORDERS.key, ["load_date"], **measures).where(f"{CUSTOMER.fact_key} is not null")
+
+
 def latest_lines(staged: DataFrame, **measures: Column) -> DataFrame:
     """One row per order and product: the copy that landed last, with `measures` over all copies."""
     return keep_greatest(staged, LINES.key, ["load_date"], **measures)
@@ -63,7 +71,12 @@ def order_lines(
 
 
 def version_lookup(
-    history: DataFrame, dimension: Dimension, unmatched: Unmatched, scratch: str | None, at: str = "order_date"
+    history: DataFrame,
+    dimension: Dimension,
+    unmatched: Unmatched,
+    scratch: str | None,
+    at: str = "order_date",
+    how: str = "inner",
 ) -> Callable[[DataFrame], DataFrame]:
     """A step that adds the surrogate key and start of the version valid `at`, be it closed or active."""
     pointer = [
@@ -81,7 +94,7 @@ def version_lookup(
     timelines = Timelines.measured(history, dimension.key, scratch)
     if unmatched is Unmatched.UNKNOWN_MEMBER:
         return lambda rows: timelines.look_up(rows, versions, at, "left").fillna({dimension.fact_key: UNKNOWN_KEY})
-    return lambda rows: timelines.look_up(rows, versions, at)
+    return lambda rows: timelines.look_up(rows, versions, at, how)
 
 
 def as_facts(sales: DataFrame) -> DataFrame:
@@ -107,8 +120,8 @@ def build_facts(
     """
 
     def with_customers() -> DataFrame:
-        look_up = version_lookup(histories[CUSTOMER], CUSTOMER, unmatched, scratch)
-        return order_lines(staged_lines, look_up(latest_orders(staged_orders)))
+        look_up = version_lookup(histories[CUSTOMER], CUSTOMER, unmatched, scratch, how="left")
+        return order_lines(staged_lines, latest_keyed_orders(look_up(staged_orders)))
 
     steps = [with_customers, partial(version_lookup, histories[PRODUCT], PRODUCT, unmatched, scratch)]
     lines, with_products = concurrently(staged_lines.sparkSession, steps)

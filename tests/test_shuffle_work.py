@@ -2,11 +2,13 @@
 
 import pytest
 
+from chronomart.operators.facts import Unmatched
 from chronomart.plans import loads
 from chronomart.sources import sizing
 from tests.support import DAY_1, DAY_2, customer, product, rows, rows_moved
 
 LINE_COUNT = 20_000
+ORDER_COUNT = 10_000
 
 
 @pytest.fixture(autouse=True)
@@ -25,9 +27,30 @@ def bulk_then_day(make_dataset):
     )
 
 
+@pytest.fixture
+def many_headers(make_dataset):
+    """Order 0 is corrected to a time before its customer's first version, and order 1 lands twice on one day."""
+    orders = [(order, 1, 5, 1.0, DAY_1) for order in range(ORDER_COUNT)]
+    return make_dataset(
+        staging_customers=[customer(1, 3, DAY_1)],
+        staging_products=[product(1, 0, DAY_1)],
+        staging_orders=[*orders, (0, 1, 2, 1.0, DAY_2), (1, 1, 6, 1.0, DAY_1)],
+        staging_order_details=[(order, 1, 1, 1.0, DAY_1) for order in range(ORDER_COUNT)],
+    )
+
+
 def test_a_rebuild_gathers_only_the_facts_of_small_loads(spark, bulk_then_day, warehouse):
     with rows_moved(spark) as moved:
         loads.rebuild(bulk_then_day, warehouse)
     assert moved["shuffled"] < 2.3 * LINE_COUNT
     assert rows(warehouse.fact.read().groupBy("load_date").count()) == [(DAY_1, LINE_COUNT - 80), (DAY_2, 80)]
     assert sum(f"load_date={DAY_2}" in file for file in warehouse.fact.read().inputFiles()) == 1
+
+
+@pytest.mark.parametrize("unmatched, corrected", [(Unmatched.UNKNOWN_MEMBER, [(0, 2, None)]), (Unmatched.DROP, [])])
+def test_a_rebuild_shuffles_headers_and_lines_twice_each(spark, many_headers, warehouse, unmatched, corrected):
+    with rows_moved(spark) as moved:
+        loads.rebuild(many_headers, warehouse, unmatched)
+    assert moved["shuffled"] < 4.3 * ORDER_COUNT
+    first = rows(warehouse.fact.read().where("order_id < 3"), "order_id", "order_date", "customer_effective")
+    assert first == [*corrected, (1, 6, 3), (2, 5, 3)]
