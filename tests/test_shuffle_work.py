@@ -47,7 +47,10 @@ def test_a_rebuild_gathers_only_the_facts_of_small_loads(spark, bulk_then_day, w
     assert sum(f"load_date={DAY_2}" in file for file in warehouse.fact.read().inputFiles()) == 1
 
 
-@pytest.mark.parametrize("unmatched, corrected", [(Unmatched.UNKNOWN_MEMBER, [(0, 2, None)]), (Unmatched.DROP, [])])
+@pytest.mark.parametrize(
+    "unmatched, corrected",
+    [(Unmatched.UNKNOWN_MEMBER, [(0, 2, None)]), (Unmatched.DROP, []), (Unmatched.FIRST_VERSION, [(0, 2, 3)])],
+)
 def test_a_rebuild_shuffles_headers_and_lines_twice_each(spark, many_headers, warehouse, unmatched, corrected):
     with rows_moved(spark) as moved:
         loads.rebuild(many_headers, warehouse, unmatched)
