@@ -215,14 +215,13 @@ def replay_facts(
     """The facts that one load per date, from `since` on, would leave, in a single pass.
 
     Lines pair with the headers of their own load date and see the versions opened up to it. Of
-    the dates on which a line loads, the last one wins. Only the sales of orders that landed on
-    several dates are shuffled to find that out.
+    the dates on which a line loads, the last one wins. Only the orders that landed several times,
+    and their sales, are shuffled to find that out.
     """
-    same_load, day = ["order_id", "load_date"], day_number("load_date")
+    same_load = ["order_id", "load_date"]
 
     def landed_again() -> DataFrame:
-        dates = staged_orders.groupBy("order_id").agg((F.min(day) < F.max(day)).alias("several"))
-        return materialize(dates.where("several").select("order_id"), scratch)
+        return materialize(staged_orders.groupBy("order_id").count().where("count > 1").select("order_id"), scratch)
 
     steps = [partial(_as_loaded_lookup, histories[each], each, since, unmatched, scratch) for each in DIMENSIONS]
     steps += [landed_again, partial(has_hot_key, staged_lines, "order_id")]
@@ -235,10 +234,11 @@ def replay_facts(
         return stack([once, *cleared]), again
 
     def sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
-        orders = with_customers(keep_greatest(orders, same_load))
+        orders = with_customers(orders)
         lines = lines if is_hot else lines.repartition(*same_load)
         lines = keep_greatest(lines, [*same_load, "product_id"], ["quantity", "unit_price"])
         return with_products(skew_join(lines, orders, same_load) if is_hot else lines.join(orders, same_load))
 
-    once, again = map(sales, once_and_again(staged_orders), once_and_again(staged_lines))
+    single, copies = once_and_again(staged_orders)
+    once, again = map(sales, (single, keep_greatest(copies, same_load)), once_and_again(staged_lines))
     return as_facts(stack([once, keep_greatest(again, LINES.key, ["load_date"])]))

@@ -138,7 +138,7 @@ def catch_up(staging: Staging, warehouse: Warehouse) -> list[str]:
     orders, lines = (landed_since(staging, feed, since) for feed in (ORDERS, LINES))
     with scratch_folder(warehouse.spark) as scratch:
         facts = replay_facts(orders, lines, warehouse.histories(), since, rules.unmatched, scratch)
-        warehouse.fact.upsert(facts, LINES.key, loaded=loaded + pending)
+        warehouse.fact.upsert(facts, LINES.key, gather=needs_gathering(lines), loaded=loaded + pending)
     return pending
 
 

@@ -57,3 +57,11 @@ def test_a_rebuild_shuffles_headers_and_lines_twice_each(spark, many_headers, wa
     assert moved["shuffled"] < 4.3 * ORDER_COUNT
     first = rows(warehouse.fact.read().where("order_id < 3"), "order_id", "order_date", "customer_effective")
     assert first == [*corrected, (1, 6, 3), (2, 5, 3)]
+
+
+def test_a_backlog_chooses_only_among_the_headers_that_have_copies(spark, many_headers, warehouse):
+    with rows_moved(spark) as moved:
+        loads.catch_up(many_headers, warehouse)
+    assert moved["shuffled"] < 5.3 * ORDER_COUNT
+    times = [(order, 6 if order == 1 else 5) for order in range(ORDER_COUNT)]
+    assert rows(warehouse.fact.read(), "order_id", "order_date") == times
