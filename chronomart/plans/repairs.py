@@ -10,6 +10,7 @@ from chronomart.model import CUSTOMER, FACT_SCHEMA, LINES, ORDERS, PRODUCT, Dime
 from chronomart.operators.facts import Unmatched, build_facts, latest_orders
 from chronomart.operators.history import spans
 from chronomart.operators.rows import stack
+from chronomart.operators.sieve import sifted
 from chronomart.operators.skew import skew_join
 from chronomart.operators.timeline import Timelines
 from chronomart.plans.dimensions import DimensionLoader
@@ -41,7 +42,8 @@ def _news(loader: DimensionLoader, last_key: int, since: str, scratch: str) -> D
 
 def _overtaken(rows: DataFrame, news: DataFrame, dimension: Dimension, scratch: str) -> DataFrame:
     """The orders of those `rows` that were loaded without sight of the version that now covers them."""
-    covered = Timelines.measured(news, dimension.key, scratch).look_up(rows, news, "order_date")
+    concerned, _ = sifted(rows, news.select(dimension.key), news.count())
+    covered = Timelines.measured(news, dimension.key, scratch).look_up(concerned, news, "order_date")
     return covered.where("seen_on > load_date").select("order_id")
 
 

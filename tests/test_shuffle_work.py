@@ -2,8 +2,10 @@
 
 import pytest
 
+from chronomart.model import CUSTOMER
+from chronomart.operators import sieve
 from chronomart.operators.facts import Unmatched
-from chronomart.plans import loads
+from chronomart.plans import loads, repairs
 from chronomart.sources import sizing
 from tests.support import DAY_1, DAY_2, customer, product, rows, rows_moved
 
@@ -65,3 +67,14 @@ def test_a_backlog_chooses_only_among_the_headers_that_have_copies(spark, many_h
     assert moved["shuffled"] < 5.3 * ORDER_COUNT
     times = [(order, 6 if order == 1 else 5) for order in range(ORDER_COUNT)]
     assert rows(warehouse.fact.read(), "order_id", "order_date") == times
+
+
+def test_orders_of_customers_without_new_versions_are_not_shuffled(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sieve, "FEW_KEYS", 10)
+    orders = spark.range(ORDER_COUNT).selectExpr(
+        "id as order_id", "id as customer_id", "5L as order_date", f"'{DAY_1}' as load_date"
+    )
+    news = spark.range(100).selectExpr("id as customer_id", "0 as valid_from", "9 as valid_to", f"'{DAY_2}' as seen_on")
+    with rows_moved(spark) as moved:
+        assert rows(repairs._overtaken(orders, news, CUSTOMER, str(tmp_path))) == [(n,) for n in range(100)]
+    assert moved["shuffled"] < ORDER_COUNT / 5
