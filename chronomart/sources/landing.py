@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.times import checked_date, epoch_ms
 from chronomart.model import MONEY, TIME, Feed, ddl
-from chronomart.operators.rows import stack
+from chronomart.operators.rows import partly, stack
 from chronomart.sources.files import Files
+from chronomart.sources.sizing import needs_gathering
 
 _DATE_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 _FOLDER_NAME = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
@@ -27,6 +28,11 @@ def as_landed(rows: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _gathered_by_date(rows: DataFrame) -> DataFrame:
+    shared = rows.withColumn("_writer", F.pmod(F.spark_partition_id(), F.lit(WRITERS_PER_DATE)))
+    return shared.hint("rebalance", "load_date", "_writer").drop("_writer")
+
+
 class LandingZone:
     """The dated folders below `root`. Their files have no `load_date`: the folder's name is it."""
 
@@ -75,9 +81,8 @@ class LandingZone:
         """Lay out staged rows of many load dates in one pass. Dates that have a folder keep it."""
         incoming = f"{self.root}/_incoming_{uuid4().hex}"
         missing = staged.where(~F.col("load_date").isin(self.dates(feed)))
-        shared = missing.withColumn("_writer", F.pmod(F.spark_partition_id(), F.lit(WRITERS_PER_DATE)))
-        balanced = shared.hint("rebalance", "load_date", "_writer").drop("_writer")
-        balanced.write.partitionBy("load_date").parquet(incoming)
+        balanced = partly(missing, needs_gathering(missing), _gathered_by_date)
+        balanced.write.partitionBy("load_date").parquet(incoming, compression="zstd")
         for folder in self.files.glob(f"{incoming}/load_date=*"):
             self.files.move(folder, self.folder(feed, folder.rpartition("=")[2]))
         self.files.remove(incoming)

@@ -2,11 +2,12 @@
 
 import pytest
 
-from chronomart.model import CUSTOMER
+from chronomart.model import CUSTOMER, LINES
 from chronomart.operators import sieve
 from chronomart.operators.facts import Unmatched
 from chronomart.plans import loads, repairs
 from chronomart.sources import sizing
+from chronomart.sources.landing import LandingZone
 from tests.support import DAY_1, DAY_2, customer, product, rows, rows_moved
 
 LINE_COUNT = 20_000
@@ -78,3 +79,10 @@ def test_orders_of_customers_without_new_versions_are_not_shuffled(spark, monkey
     with rows_moved(spark) as moved:
         assert rows(repairs._overtaken(orders, news, CUSTOMER, str(tmp_path))) == [(n,) for n in range(100)]
     assert moved["shuffled"] < ORDER_COUNT / 5
+
+
+def test_a_bulk_load_lands_without_a_shuffle(spark, bulk_then_day, tmp_path):
+    landing, lines = LandingZone(spark, str(tmp_path)), bulk_then_day.staged(LINES)
+    with rows_moved(spark) as moved:
+        landing.land_history(LINES, lines)
+    assert moved["shuffled"] < 100 and rows(landing.read(LINES), *lines.columns) == rows(lines)
