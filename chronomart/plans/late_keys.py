@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.times import day_number
 from chronomart.model import CUSTOMER, DIMENSIONS, LINES, ORDERS, PRODUCT, Dimension
-from chronomart.operators.facts import as_facts, order_lines
+from chronomart.operators.facts import as_facts, latest_keyed_orders, order_lines
 from chronomart.operators.hindsight import look_up_as_known
 from chronomart.operators.history import dated, spans
-from chronomart.operators.rows import keep_greatest, stack
+from chronomart.operators.rows import stack
 from chronomart.operators.skew import skew_join
 from chronomart.operators.timeline import Timelines
 from chronomart.session import concurrently
@@ -84,7 +84,7 @@ class LateKeys:
         history = self._warehouse.dimension(dimension).read().drop(*dimension.attributes)
         return materialize(history.join(arrivals, identity), self._scratch)
 
-    def _with_version(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
+    def _with_version(self, rows: DataFrame, dimension: Dimension, how: str = "inner") -> DataFrame:
         history = self._versions[dimension]
         versions = spans(
             history,
@@ -93,12 +93,12 @@ class LateKeys:
             F.col("effective_date").alias(dimension.fact_effective),
             F.col("arrival_day").alias(f"{dimension.role}_arrival_day"),
         )
-        return Timelines.measured(history, dimension.key, self._scratch).look_up(rows, versions, "order_date")
+        return Timelines.measured(history, dimension.key, self._scratch).look_up(rows, versions, "order_date", how)
 
     def _keyed_today(self) -> DataFrame:
         staged, arrival = self._staging.staged, F.min("load_date")
-        orders = keep_greatest(staged(ORDERS), ORDERS.key, ["load_date"], order_arrival=arrival)
-        lines = order_lines(staged(LINES), self._with_version(orders, CUSTOMER), line_arrival=arrival)
+        orders = latest_keyed_orders(self._with_version(staged(ORDERS), CUSTOMER, "left"), order_arrival=arrival)
+        lines = order_lines(staged(LINES), orders, line_arrival=arrival)
         return (
             self._with_version(lines, PRODUCT)
             .withColumn("keyed_on", F.greatest("order_arrival", "line_arrival"))

@@ -22,6 +22,7 @@ from chronomart.session import concurrently, literal_rows
 from chronomart.sources.catalog import Catalog
 from chronomart.sources.dataset import Dataset
 from chronomart.sources.scratch import scratch_folder
+from chronomart.sources.sizing import needs_gathering
 from chronomart.sources.warehouse import FACT, TRACKING, Warehouse
 
 
@@ -160,7 +161,7 @@ def fact_rekey_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     loads.for_each_dimension(dataset, warehouse, DimensionLoader.rebuild)
     with scratch_folder(spark) as scratch:
         keys = LateKeys(dataset, warehouse, scratch)
-        warehouse.fact.replace(keys.facts_as_first_keyed())
+        warehouse.fact.replace(keys.facts_as_first_keyed(), needs_gathering(dataset.staged(LINES)))
         warehouse.fact.upsert(keys.corrected_facts(), LINES.key)
     return keys.changes()
 

@@ -6,6 +6,7 @@ from chronomart.model import CUSTOMER, LINES
 from chronomart.operators import sieve
 from chronomart.operators.facts import Unmatched
 from chronomart.plans import loads, repairs
+from chronomart.runs.loads import fact_rekey_late_changes
 from chronomart.sources import sizing
 from chronomart.sources.landing import LandingZone
 from tests.support import DAY_1, DAY_2, customer, product, rows, rows_moved
@@ -86,3 +87,9 @@ def test_a_bulk_load_lands_without_a_shuffle(spark, bulk_then_day, tmp_path):
     with rows_moved(spark) as moved:
         landing.land_history(LINES, lines)
     assert moved["shuffled"] < 100 and rows(landing.read(LINES), *lines.columns) == rows(lines)
+
+
+def test_keying_again_shuffles_headers_and_lines_twice_each(spark, many_headers):
+    with rows_moved(spark) as moved:
+        assert rows(fact_rekey_late_changes(spark, many_headers.folder)) == []
+    assert moved["shuffled"] < 4.3 * ORDER_COUNT
