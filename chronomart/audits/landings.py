@@ -11,6 +11,7 @@ from chronomart.model import CUSTOMERS, DIMENSIONS, FEEDS, LINES, ORDERS, PRODUC
 from chronomart.operators.rows import per_table, primary_key, stack
 from chronomart.session import literal_rows
 from chronomart.sources.dataset import Dataset
+from chronomart.sources.published import with_keys
 from chronomart.sources.scratch import materialize
 
 # The source's foreign keys as (name, child, parent). The child refers to the parent's id column.
@@ -95,8 +96,13 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str, after: str = FIRST
 
 
 def duplicate_keys(staged: DataFrame, feed: Feed) -> DataFrame:
-    """Keys with several rows on one load date; one variant means that they are exact repeats."""
-    keys = _distinct_rows(staged).groupBy("load_date", *primary_key(feed))
+    """Keys with several rows on one load date; one variant means that they are exact repeats.
+
+    Counting hashes of the keys clears most rows, so that only the others are held and compared whole.
+    """
+    hashed = staged.withColumn("_hash", F.xxhash64("load_date", *feed.key))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    keys = _distinct_rows(with_keys(hashed, repeated).drop("_hash")).groupBy("load_date", *primary_key(feed))
     return keys.agg(count_sum("copies").alias("copies"), F.count("*").alias("variants")).where("copies > 1")
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from chronomart.audits.landings import duplicate_keys
 from chronomart.model import CUSTOMER, LINES
 from chronomart.operators import sieve
 from chronomart.operators.facts import Unmatched
@@ -93,3 +94,11 @@ def test_keying_again_shuffles_headers_and_lines_twice_each(spark, many_headers)
     with rows_moved(spark) as moved:
         assert rows(fact_rekey_late_changes(spark, many_headers.folder)) == []
     assert moved["shuffled"] < 4.3 * ORDER_COUNT
+
+
+def test_only_rows_with_a_repeated_key_are_compared_whole(spark, bulk_then_day, monkeypatch):
+    monkeypatch.setattr(sieve, "FEW_KEYS", 10)
+    lines = bulk_then_day.staged(LINES)
+    with rows_moved(spark) as moved:
+        found = rows(duplicate_keys(lines.union(lines.where("order_id = 9")), LINES))
+    assert found == [(DAY_1, 9, key, 2, 1) for key in range(40)] and moved["shuffled"] < 1.2 * LINE_COUNT
