@@ -44,7 +44,9 @@ def pair_arrivals(known: DataFrame, orders: DataFrame, lines: DataFrame) -> Data
         bare_headers = headers.join(items.select("order_id").distinct(), "order_id", "left_anti")
         rows = stack([skew_join(earliest(items), headers, "order_id", "left"), bare_headers])
     else:
-        rows = earliest(items.repartition("order_id")).join(headers, "order_id", "full")
+        # The least struct is found by the sort that the join needs anyway; the least date would take two hash tables.
+        first = F.min(F.struct(F.to_date("line_on").alias("day")))["day"].alias("line_on")
+        rows = items.repartition("order_id").groupBy(*LINES.key).agg(first).join(headers, "order_id", "full")
 
     line_delay = F.datediff("line_on", "header_on")
     status = (

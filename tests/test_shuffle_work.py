@@ -3,14 +3,15 @@
 import pytest
 
 from chronomart.audits.landings import duplicate_keys
-from chronomart.model import CUSTOMER, LINES
+from chronomart.model import CUSTOMER, LINES, ORDERS
 from chronomart.operators import sieve
 from chronomart.operators.facts import Unmatched
 from chronomart.plans import loads, repairs
+from chronomart.plans.pairing import LinePairing, pair_arrivals
 from chronomart.runs.loads import fact_rekey_late_changes
 from chronomart.sources import sizing
 from chronomart.sources.landing import LandingZone
-from tests.support import DAY_1, DAY_2, customer, product, rows, rows_moved
+from tests.support import DAY_1, DAY_2, customer, executed_plan, product, rows, rows_moved
 
 LINE_COUNT = 20_000
 ORDER_COUNT = 10_000
@@ -102,3 +103,10 @@ def test_only_rows_with_a_repeated_key_are_compared_whole(spark, bulk_then_day,
     with rows_moved(spark) as moved:
         found = rows(duplicate_keys(lines.union(lines.where("order_id = 9")), LINES))
     assert found == [(DAY_1, 9, key, 2, 1) for key in range(40)] and moved["shuffled"] < 1.2 * LINE_COUNT
+
+
+def test_pairing_holds_no_hash_table_of_all_lines(many_headers, warehouse):
+    pairs = pair_arrivals(LinePairing(warehouse).read(), many_headers.staged(ORDERS), many_headers.staged(LINES))
+    steps = executed_plan(pairs).splitlines()
+    assert not [step for step in steps if "HashAggregate" in step and "product_id" in step]
+    assert rows(pairs.groupBy("line_on", "status").count()) == [(DAY_1, "same_day", ORDER_COUNT)]
