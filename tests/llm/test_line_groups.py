@@ -8,12 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chronomart.llm import banding, fuzzy_lines, line_groups, tables
+from chronomart.llm import banding, fuzzy_lines, line_groups, parcels, tables
 from chronomart.llm.edit_distances import Beginnings, edit_distance, half_bytes
 from chronomart.llm.fuzzy_lines import FuzzyLines, repeated_lines
 from chronomart.sources.files import Files
 from tests.llm.support import components, documents, prose, with_words_changed
-from tests.support import rows
+from tests.support import rows, rows_moved
+
+LONGS = st.integers(-(2**63), 2**63 - 1)
 
 
 def test_distances_of_many_pairs_agree_with_those_of_single_ones():
@@ -106,3 +108,40 @@ def test_a_crowd_that_is_cut_into_strips_loses_no_pair(spark, monkeypatch):
     firsts = components(range(len(lines)), lambda one, other: FuzzyLines().matches(lines[one], lines[other]))
     expected = [(line, 0, first, 0) for line, first in firsts.items() if line != first]
     assert len(expected) > 20 and rows(repeated_lines(documents(spark, enumerate(lines)), OneKey())) == expected
+
+
+def test_seats_are_not_shuffled_row_by_row_a_second_time(spark, monkeypatch):
+    monkeypatch.setattr(banding, "TILE_SIDE", 2)
+    lines = [*(prose(n, 20) for n in range(799)), f"{prose(7, 20)} x"]
+    with rows_moved(spark) as moved:
+        assert rows(repeated_lines(documents(spark, enumerate(lines)), OneKey())) == [(799, 0, 7, 0)]
+    seats = len(lines) // 8 * len(lines)
+    assert moved["shuffled"] < 2 * seats
+
+
+def test_tiles_take_turns_when_lines_have_many_seats(spark, monkeypatch):
+    seated, apply = [], line_groups.map_batches
+
+    def counted(members, *arguments):
+        if "strip" in members.columns:
+            seated.append(members.count())
+        return apply(members, *arguments)
+
+    monkeypatch.setattr(line_groups, "map_batches", counted)
+    monkeypatch.setattr(banding, "TILE_SIDE", 5)
+    lines = [prose(n % 100, 20) + " x" * (n // 100) for n in range(200)]
+    found = repeated_lines(documents(spark, enumerate(lines)), OneKey())
+    assert rows(found) == [(100 + n, 0, n, 0) for n in range(100)]
+    assert sum(seated) >= 10 * len(lines) and max(seated) < 6 * len(lines)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(-2, 2), LONGS, st.binary(), st.none() | st.lists(LONGS)), max_size=30))
+def test_parcels_deliver_every_row_with_all_others_of_its_key(sent):
+    schema = pa.schema({"key": pa.int32(), "id": pa.int64(), "text": pa.binary(), "others": pa.list_(pa.int64())})
+    batch = pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in sent], schema)
+    packed = [parcel for task in (batch[:3], batch[3:]) for parcel in parcels.pack(schema, ["key"], 3, [task])]
+    shares = list(parcels.unpack(schema, [pa.concat_batches(packed).sort_by("share")] if packed else []))
+    arrived = [tuple(row.values()) for share in shares for row in share.to_pylist()]
+    assert sorted(arrived) == sorted((*row[:3], row[3] or []) for row in sent)
+    assert sum(len(share["key"].unique()) for share in shares) == len({row[0] for row in sent})
