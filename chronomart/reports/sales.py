@@ -59,26 +59,22 @@ def sales_cube(spark: SparkSession, location: str, target: str | None = None) ->
 
     An order has one year, one tier and one customer, so its count adds up over all of those and
     is only made distinct per category. Rolling up in that order fans the lines out twice, where a
-    plain cube with two distinct counts would do so 24 times.
+    plain cube with two distinct counts would do so 24 times. An order is counted at its first line,
+    found by sorting: grouping by order would make the task that joins a best seller hold all its orders.
     """
     sales = open_star(spark, location).sales(customer=[tier()], product=[category()])
-    lines = sales.select(
-        "order_id",
-        "customer_id",
-        utc_year("order_date").alias("order_year"),
-        "tier",
-        F.explode(F.array("category", F.lit(ALL))).alias("category"),
-        "quantity",
-        "unit_price",
+    in_order = Window.partitionBy("order_id", "customer_id", "order_year", "tier").orderBy("category")
+    lines = (
+        sales.withColumn("order_year", utc_year("order_date"))
+        .withColumn("previous", F.lag("category").over(in_order))
+        .withColumn("category", F.explode(F.array("category", F.lit(ALL))))
     )
+    is_first = F.isnull("previous") | ~F.col("category").isin(F.lit(ALL), F.col("previous"))
     axes = ["order_year", "tier", "category"]
     line_count = count_sum("line_count").alias("line_count")
     amounts = [count_sum("units").alias("units"), money_sum("revenue").alias("revenue")]
-    orders = lines.groupBy(*axes, "customer_id", "order_id").agg(
-        F.count("*").alias("line_count"), *units_and_revenue()
-    )
-    customers = orders.groupBy(*axes, "customer_id").agg(
-        line_count, F.count("*").alias("order_count"), *amounts
+    customers = lines.groupBy(*axes, "customer_id").agg(
+        F.count("*").alias("line_count"), F.count_if(is_first).alias("order_count"), *units_and_revenue()
     )
     for axis in ("order_year", "tier"):
         customers = customers.withColumn(axis, F.explode(F.array(axis, F.lit(ALL))))

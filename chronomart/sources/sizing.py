@@ -17,6 +17,7 @@ _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _TASK_BYTES = {
     "spark.sql.files.maxPartitionBytes": 6 * 2**20,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 32 * 2**20,
 }
 _raising = Lock()
 

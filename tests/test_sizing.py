@@ -24,3 +24,14 @@ def test_tasks_do_not_grow_with_the_table(own_session, make_dataset, size):
     tasks = [task for (task,) in orders.selectExpr("spark_partition_id()").collect()]
     assert len(tasks) == size and max(map(tasks.count, set(tasks))) < 1_000
     assert own_session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1k"
+
+
+def test_a_hot_key_is_split_before_it_outgrows_two_tasks(spark, make_dataset, monkeypatch):
+    monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", 0)
+    session = spark.newSession()
+    Dataset(session, make_dataset().folder).staged(LINES)
+    task, hot = (
+        session.conf.get(f"spark.sql.adaptive.{name}", None)
+        for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    )
+    assert hot is not None and int(task) < int(hot) <= 2 * int(task)
