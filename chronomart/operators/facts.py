@@ -11,11 +11,11 @@ from chronomart.functions.money import line_amount
 from chronomart.functions.text import UNKNOWN
 from chronomart.functions.times import day_number, utc_year
 from chronomart.model import CUSTOMER, DIMENSIONS, FACT_SCHEMA, LINES, ORDERS, PRODUCT, UNKNOWN_KEY, Dimension
+from chronomart.operators import sieve
 from chronomart.operators.history import spans
 from chronomart.operators.rows import keep_greatest, stack
-from chronomart.operators.sieve import sifted
 from chronomart.operators.skew import afresh, has_hot_key, skew_join
-from chronomart.operators.timeline import Timelines
+from chronomart.operators.timeline import SHORT_TIMELINE, Timelines
 from chronomart.session import concurrently
 from chronomart.sources.scratch import materialize
 
@@ -77,6 +77,7 @@ def version_lookup(
     scratch: str | None,
     at: str = "order_date",
     how: str = "inner",
+    broadcast: bool = False,
 ) -> Callable[[DataFrame], DataFrame]:
     """A step that adds the surrogate key and start of the version valid `at`, be it closed or active."""
     pointer = [
@@ -91,6 +92,8 @@ def version_lookup(
         )
         before_first = first.select(dimension.key, F.expr("effective_date as valid_to"), *pointer)
         versions = stack([versions, before_first])
+    if broadcast:
+        versions = F.broadcast(versions)
     timelines = Timelines.measured(history, dimension.key, scratch)
     if unmatched is Unmatched.UNKNOWN_MEMBER:
         return lambda rows: timelines.look_up(rows, versions, at, "left").fillna({dimension.fact_key: UNKNOWN_KEY})
@@ -107,25 +110,52 @@ def as_facts(sales: DataFrame) -> DataFrame:
     return sales.withColumns(derived).selectExpr(*FACT_SCHEMA)
 
 
+def best_sellers(staged_lines: DataFrame, staged_products: DataFrame, scratch: str) -> DataFrame | None:
+    """The ids of the products with the most lines per version, as many as leave their versions fit to broadcast.
+
+    None if the catalog is so small that Spark broadcasts it whole, or if no product is worth it.
+    """
+    if staged_products.count() <= sieve.FEW_KEYS:
+        return None
+    versions = staged_products.groupBy(PRODUCT.key).agg(F.count("*").alias("versions"))
+    sold = staged_lines.groupBy(PRODUCT.key).count().join(versions, PRODUCT.key)
+    sold = sold.where(f"versions <= {SHORT_TIMELINE} and count > versions")
+    graded = materialize(sold.withColumn("grade", F.expr("floor(8 * log2(count / versions))")), scratch)
+    room, least = sieve.FEW_KEYS, None
+    for grade, size in sorted(graded.groupBy("grade").sum("versions").collect(), reverse=True):
+        if (room := room - size) >= 0:
+            least = grade
+    return None if least is None else graded.where(F.col("grade") >= least).select(PRODUCT.key)
+
+
 def build_facts(
     staged_orders: DataFrame,
     staged_lines: DataFrame,
     histories: Histories,
     unmatched: Unmatched = Unmatched.DROP,
     scratch: str | None = None,
+    popular: DataFrame | None = None,
 ) -> DataFrame:
     """One fact per line that has a header, whichever dates the two landed on.
 
-    Customers are looked up once per order, before the headers are spread over the lines.
+    Customers are looked up once per order, before the headers are spread over the lines. Lines of the
+    `popular` products, the `best_sellers`, meet their versions by broadcast and so move only once.
     """
 
-    def with_customers() -> DataFrame:
-        look_up = version_lookup(histories[CUSTOMER], CUSTOMER, unmatched, scratch, how="left")
-        return order_lines(staged_lines, latest_keyed_orders(look_up(staged_orders)))
+    def part(rows: DataFrame, is_popular: bool) -> DataFrame:
+        how = "left_semi" if is_popular else "left_anti"
+        return rows if popular is None else rows.join(F.broadcast(popular), PRODUCT.key, how).select(*rows.columns)
 
-    steps = [with_customers, partial(version_lookup, histories[PRODUCT], PRODUCT, unmatched, scratch)]
-    lines, with_products = concurrently(staged_lines.sparkSession, steps)
-    return as_facts(with_products(lines))
+    kinds = [False] if popular is None else [False, True]
+    steps = [partial(version_lookup, histories[CUSTOMER], CUSTOMER, unmatched, scratch, how="left")]
+    steps += [
+        partial(version_lookup, part(histories[PRODUCT], kind), PRODUCT, unmatched, scratch, broadcast=kind)
+        for kind in kinds
+    ]
+    with_customers, *with_products = concurrently(staged_lines.sparkSession, steps)
+    orders = latest_keyed_orders(with_customers(staged_orders))
+    lines = (order_lines(part(staged_lines, kind), orders) for kind in kinds)
+    return as_facts(stack(look_up(rows) for look_up, rows in zip(with_products, lines, strict=True)))
 
 
 def keyed_again(sales: DataFrame, histories: Histories, unmatched: Unmatched, scratch: str) -> DataFrame:
@@ -228,7 +258,7 @@ def replay_facts(
     with_customers, with_products, repeated, is_hot = concurrently(staged_lines.sparkSession, steps)
 
     def once_and_again(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-        doubtful, cleared = sifted(staged, repeated, repeated.count())
+        doubtful, cleared = sieve.sifted(staged, repeated, repeated.count())
         keys = repeated if cleared else F.broadcast(repeated)
         once, again = (skew_join(doubtful, keys, "order_id", how) for how in ("left_anti", "left_semi"))
         return stack([once, *cleared]), again

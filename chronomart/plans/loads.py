@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.times import checked_date, shift_days
-from chronomart.model import DIMENSIONS, FEEDS, LINES, ORDERS, Dimension
-from chronomart.operators.facts import Unmatched, build_facts, keyed_again, replay_facts
+from chronomart.model import DIMENSIONS, FEEDS, LINES, ORDERS, PRODUCTS, Dimension
+from chronomart.operators.facts import Unmatched, best_sellers, build_facts, keyed_again, replay_facts
 from chronomart.operators.rows import stack
 from chronomart.plans.dimensions import DimensionLoader
 from chronomart.plans.extract import extract_changes
@@ -152,9 +152,15 @@ def rebuild(
         def rebuild_dimension(loader: DimensionLoader, staged: DataFrame) -> None:
             loader.rebuild(staged, rules.on_change, unknown_member=rules.unmatched is Unmatched.UNKNOWN_MEMBER)
 
-        steps = [partial(landed_dates, staging), partial(for_each_dimension, staging, star, rebuild_dimension)]
-        dates, _, gather = concurrently(warehouse.spark, [*steps, lambda: needs_gathering(staging.staged(LINES))])
-        facts = build_facts(staging.staged(ORDERS), staging.staged(LINES), star.histories(), rules.unmatched, scratch)
+        steps = [
+            partial(landed_dates, staging),
+            partial(for_each_dimension, staging, star, rebuild_dimension),
+            lambda: needs_gathering(staging.staged(LINES)),
+            lambda: best_sellers(staging.staged(LINES), staging.staged(PRODUCTS), scratch),
+        ]
+        dates, _, gather, popular = concurrently(warehouse.spark, steps)
+        orders, lines = staging.staged(ORDERS), staging.staged(LINES)
+        facts = build_facts(orders, lines, star.histories(), rules.unmatched, scratch, popular)
         star.fact.replace(facts, gather, loaded=dates, first_date="", repaired=max(dates, default=""))
 
 

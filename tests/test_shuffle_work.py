@@ -110,3 +110,27 @@ def test_pairing_holds_no_hash_table_of_all_lines(many_headers, warehouse):
     steps = executed_plan(pairs).splitlines()
     assert not [step for step in steps if "HashAggregate" in step and "product_id" in step]
     assert rows(pairs.groupBy("line_on", "status").count()) == [(DAY_1, "same_day", ORDER_COUNT)]
+
+
+@pytest.mark.parametrize(
+    "unmatched, early, unstaged",
+    [(Unmatched.FIRST_VERSION, [3], []), (Unmatched.DROP, [], []), (Unmatched.UNKNOWN_MEMBER, [None], [None])],
+)
+def test_a_rebuild_shuffles_the_lines_of_best_sellers_once(
+    spark, make_dataset, warehouse, monkeypatch, unmatched, early, unstaged
+):
+    """Products 0 to 9 are in every order, and the others in three. Product 40 was never staged."""
+    monkeypatch.setattr(sieve, "FEW_KEYS", 25)
+    sold = [(order, key) for order in range(1_000) for key in range(41 if order < 3 else 10)]
+    dataset = make_dataset(
+        staging_customers=[customer(1, 0, DAY_1)],
+        staging_products=[product(key, start, DAY_1) for key in range(40) for start in (3, 6)],
+        staging_orders=[(order, 1, order % 3 * 3, 1.0, DAY_1) for order in range(1_000)],
+        staging_order_details=[(*line, 1, 1.0, DAY_1) for line in sold],
+    )
+    with rows_moved(spark) as moved:
+        loads.rebuild(dataset, warehouse, unmatched)
+    starts = [early, [3], [6]]
+    expected = [(order, key, start) for order, key in sold for start in (unstaged if key == 40 else starts[order % 3])]
+    assert rows(warehouse.fact.read(), "order_id", "product_id", "product_effective") == expected
+    assert moved["shuffled"] < 1.6 * len(sold)
