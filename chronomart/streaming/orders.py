@@ -1,6 +1,7 @@
 """Streams of order headers and lines."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,14 @@ from chronomart.functions.times import day_number, shift_days, utc_date
 from chronomart.model import LINES, ORDERS, Feed
 from chronomart.operators.facts import latest_orders
 from chronomart.operators.history import spans
-from chronomart.operators.rows import stack
+from chronomart.operators.rows import per_table, stack
+from chronomart.operators.sieve import sifted
 from chronomart.operators.skew import skew_join
 from chronomart.operators.timeline import Timelines
 from chronomart.plans.summary import adjust_totals
+from chronomart.session import concurrently
 from chronomart.sources.published import Layout, with_keys
-from chronomart.sources.scratch import materialize, store
+from chronomart.sources.scratch import materialize
 from chronomart.sources.warehouse import Warehouse
 from chronomart.streaming.landed import Batch
 
@@ -51,19 +54,20 @@ class PairingStream:
         return self._pairs.read()
 
     def consume(self, batch: Batch) -> None:
-        arrived = batch.rows.withColumn("is_new", F.lit(True))
-        related = skew_join(self._held.read(), arrived.select("order_id").distinct(), "order_id", "left_semi")
-        distinct = (
-            stack([related.withColumn("is_new", F.lit(False)), arrived])
-            .groupBy(*self._held.schema)
-            .agg(F.every("is_new").alias("is_new"))
-        )
-        rows = store(distinct, f"{batch.scratch}/window", "table_name")
+        related = self._held_for(batch)
+
+        def distinct(feed: Feed) -> DataFrame:
+            """Each table by itself: tasks hold none of the other's columns, and need no sort to write them apart."""
+            known = related.where(F.col("table_name") == feed.name).selectExpr(*feed.staging_schema, "false as is_new")
+            copies = stack([known, batch.staged(feed).withColumn("is_new", F.lit(True))])
+            once = copies.groupBy(*feed.staging_schema).agg(F.every("is_new").alias("is_new"))
+            return materialize(once, batch.scratch)
+
+        stored = concurrently(self._held.spark, (partial(distinct, feed) for feed in self.feeds))
+        rows = {feed.name: table for feed, table in zip(self.feeds, stored, strict=True)}
 
         def side(feed: Feed, name: str) -> DataFrame:
-            return rows.where(F.col("table_name") == feed.name).selectExpr(
-                *feed.landed_schema, f"load_date as {name}_on", f"is_new as new_{name}"
-            )
+            return rows[feed.name].selectExpr(*feed.landed_schema, f"load_date as {name}_on", f"is_new as new_{name}")
 
         # Pairs go first: once its rows are held, the batch would bring nothing new.
         if not batch.is_in(self._pairs):
@@ -75,7 +79,17 @@ class PairingStream:
             joined = lines.join(headers, ["order_id", "period"])
             close = F.abs(F.datediff("line_on", "header_on")) <= self.max_days
             self._pairs.append(joined.where(close).where("new_line or new_header"), **batch.receipt)
-        self._hold(rows.where("is_new"))
+        self._hold(per_table(lambda feed: rows[feed.name].where("is_new"), self.feeds))
+
+    def _held_for(self, batch: Batch) -> DataFrame:
+        """The held rows of the batch's orders. Hardly any others are shuffled to find them."""
+        held = self._held.read()
+        if not self._held.state().folders:
+            return held
+        mentioned = materialize(batch.rows.select("order_id").distinct(), batch.scratch)
+        doubtful, cleared = sifted(held, mentioned, mentioned.count())
+        # Ids compress so well that their stored size would let millions of them pass for a small table.
+        return skew_join(doubtful, mentioned.hint("merge" if cleared else "broadcast"), "order_id", "left_semi")
 
     def _hold(self, new_rows: DataFrame) -> None:
         """Add to the held rows, and let go of those that the slower table has left behind."""

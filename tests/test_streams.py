@@ -132,3 +132,16 @@ def test_headers_that_run_ahead_are_held_until_the_lines_have_passed(site, wareh
     assert rows(stream.read(), "order_id", "product_id") == [(1, 1), (1, 2)]
     held = warehouse.table("pairing_window", {"load_date": "string"}).read()
     assert (DAY_1,) not in rows(held)
+
+
+def test_pairing_moves_only_the_held_rows_that_a_batch_mentions(spark, site, warehouse, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stream, held = PairingStream(warehouse), 5_000
+    site.land(LINES, *((order, 1, 1, 2.0, DAY_1) for order in range(held)))
+    site.run(stream)
+    site.land(LINES, (7, 1, 1, 2.0, DAY_1))
+    site.land(ORDERS, *[(7, None, 5, 2.0, DAY_2)] * 2)
+    with rows_moved(spark) as moved:
+        site.run(stream)
+    assert rows(stream.read()) == [(7, 1, None, 5, 1, 2.0, 2.0, DAY_2, DAY_1)]
+    assert moved["shuffled"] < held / 50
