@@ -145,3 +145,64 @@ def test_parcels_deliver_every_row_with_all_others_of_its_key(sent):
     arrived = [tuple(row.values()) for share in shares for row in share.to_pylist()]
     assert sorted(arrived) == sorted((*row[:3], row[3] or []) for row in sent)
     assert sum(len(share["key"].unique()) for share in shares) == len({row[0] for row in sent})
+
+
+@pytest.mark.parametrize("limit", [0, 1, 7, 40, 150])
+def test_distances_are_exact_up_to_their_limits(limit):
+    draw, texts = random.Random(limit), []
+    for seed in range(300):
+        text = edited = prose(seed, 150)[: draw.choice([1, 63, 64, 65, 128, 300, 640, 700])]
+        # Edits in a few long stretches take the best path to the edge of the band.
+        for _ in range(draw.randint(0, 3)):
+            place, size = draw.choice([0, draw.randint(0, len(edited)), len(edited)]), limit // 2 + draw.randint(0, 1)
+            added, dropped = draw.choice([(size, 0), (0, size), (1, 1)])
+            edited = edited[:place] + "x" * added + edited[place + dropped :]
+        texts += [text, edited]
+    beginnings, (left, right) = Beginnings(texts), np.arange(len(texts)).reshape(-1, 2).T
+    sizes, limits = beginnings.sizes, np.full(len(left), limit)
+    found = beginnings.least_distances(left, right, sizes[left], sizes[right], limits)
+    assert found.tolist() == [min(edit_distance(texts[a], texts[b]), limit + 1) for a, b in zip(left, right)]
+
+
+@given(st.sets(st.integers(0, 2**62) | st.integers(0, 70_000), min_size=1))
+def test_packed_places_come_back_as_they_were(places):
+    packed = line_groups._pack(np.array(sorted(places)))
+    assert line_groups._unpack(packed, len(places)).tolist() == sorted(places)
+
+
+def test_the_sets_of_keys_are_all_keys():
+    lines, digests = pa.array(["é日", *(prose(n, n) for n in range(1, 80))]), np.arange(80, dtype=np.uint64)
+    sets = {first: keys_of(lines, digests) for first, keys_of in FuzzyLines().key_sets().items()}
+    columns = {first + band: keys for first, found in sets.items() for band, keys in enumerate(found.T.tolist())}
+    assert columns == dict(enumerate(FuzzyLines().keys(lines, digests).T.tolist()))
+
+
+def test_no_shuffle_holds_half_the_keys_of_many_lines(spark, monkeypatch):
+    moved, apply = [], line_groups.map_groups
+
+    def counted(dealt, *arguments):
+        moved.append(dealt.selectExpr("sum(length(tags)) div 4").first()[0])
+        return apply(dealt, *arguments)
+
+    monkeypatch.setattr(line_groups, "map_groups", counted)
+    monkeypatch.setattr(line_groups, "_TEXTS_PER_SHARE", 50)
+    lines = [prose(n % 100, 5 + n % 100) + " x" * (n // 100) for n in range(200)]
+    assert rows(repeated_lines(documents(spark, enumerate(lines)))) == [(100 + n, 0, n, 0) for n in range(100)]
+    assert sum(moved) == 64 * len(lines) and max(moved) < sum(moved) / 2
+
+
+def test_members_of_a_tile_are_not_compared_once_they_are_connected(monkeypatch):
+    compared, measure = [], Beginnings.least_distances
+
+    def counted(beginnings, left, *arguments):
+        compared.append(len(left))
+        return measure(beginnings, left, *arguments)
+
+    monkeypatch.setattr(Beginnings, "least_distances", counted)
+    ids = np.arange(2_000)
+    texts = {"text": half_bytes(pa.array([f"page {n:04} of the manual " for n in ids])), "size": np.full_like(ids, 24)}
+    seats = dict.fromkeys(line_groups._SEAT, np.zeros_like(ids)) | {"id": ids, "group_id": ids}
+    members = pa.record_batch(seats | texts | {"crowds": pa.nulls(len(ids), pa.list_(pa.int64()))})
+    doubtful = line_groups._in_doubt(FuzzyLines(), members)
+    assert len(doubtful) == len(ids) and len(doubtful["part"].unique()) == 1
+    assert sum(compared) < len(ids) ** 2 / 8
